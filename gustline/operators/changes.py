@@ -1,0 +1,26 @@
+"""The difference between two versions of a keyed table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def changed_rows(
+    before: DataFrame, after: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """One row per key whose values differ; null equals null.
+
+    `change_type` is 'inserted', 'updated' or 'deleted'. The structs `old` and `new` hold the
+    values, and are null on a side that lacks the key.
+    """
+    old = before.select(*keys, F.struct(*values).alias("old"))
+    new = after.select(*keys, F.struct(*values).alias("new"))
+    change_type = (
+        F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
+    )
+    return (
+        old.join(new, list(keys), "full")
+        .where(~F.equal_null("old", "new"))
+        .select(*keys, change_type.alias("change_type"), "old", "new")
+    )
