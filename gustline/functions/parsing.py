@@ -1,7 +1,7 @@
 """Strict conversions from text. Malformed text gives null and never fails a job.
 
 Spark's casts accept more than a logger should send ('1d', '0x1p3', '2025-3-1T4'), so each
-conversion checks the shape of the text first.
+conversion checks the characters of the text first and leaves only the rest to the cast.
 """
 
 from pyspark.sql import Column
@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
-_DECIMAL = r"(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?"
-_NUMBER = rf"(?i)\A *+(?:[+-]?(?:{_DECIMAL}|inf(?:inity)?)|nan) *+\z"
+_NUMBER = r"\A *+(?:[0-9.eE+-]++|(?i:nan|[+-]?inf(?:inity)?)) *+\z"
 
 
 def is_blank(text: Column) -> Column:
@@ -35,7 +34,7 @@ def parse_number(text: Column) -> Column:
 
 def captured_integer(text: Column, pattern: str) -> Column:
     """The digits that a pattern's first group captures, if it matches and they fit 64 bits."""
-    return F.regexp_extract(text, pattern, 1).try_cast("bigint")
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0).try_cast("bigint")
 
 
 def file_name(path: Column) -> Column:

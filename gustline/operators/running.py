@@ -10,11 +10,6 @@ from gustline.operators.crowding import CrowdedKeys
 from gustline.sources.scratch import materialize
 
 _AGGREGATE = {"sum": F.sum, "min": F.min, "max": F.max}
-_MERGE = {
-    "sum": lambda one, other: F.coalesce(one + other, one, other),
-    "min": F.least,
-    "max": F.greatest,
-}
 
 
 class Running(NamedTuple):
@@ -55,7 +50,7 @@ def with_running(
     carries = {f"{name}_carry": spec._replace(value=name) for name, spec in columns.items()}
     carried = _windowed(totals, keys, ["block"], carries).drop(*columns)
     merged = {
-        name: _MERGE[spec.function](F.col(name), F.col(f"{name}_carry"))
+        name: _with_carry(spec, F.col(name), F.col(f"{name}_carry"))
         for name, spec in columns.items()
     }
     whole = _windowed(blocks, block_keys, order, columns).join(carried, block_keys)
@@ -64,6 +59,14 @@ def with_running(
     )
 
 
+def _with_carry(spec: Running, within_block: Column, carry: Column) -> Column:
+    if spec.over == "all":
+        return carry
+    if spec.function == "sum":
+        return F.coalesce(within_block + carry, within_block, carry)
+    return (F.least if spec.function == "min" else F.greatest)(within_block, carry)
+
+
 def _windowed(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:

@@ -75,7 +75,7 @@ def _revise(
     warehouse: Warehouse, batch: DataFrame, fleet: Fleet, batch_no: int, settings: Settings
 ) -> list[date]:
     """Merge a batch and judge its days again: one row can change the flags of all turbines."""
-    days = merge_latest_readings(warehouse, check(batch, fleet, settings), batch_no)
+    days = merge_latest_readings(warehouse, check(batch, fleet, settings), batch_no).days
     measurements = complete(warehouse.latest_readings.read_days(days), settings)
     rows = judge_measurements(measurements, settings).withColumn(DAY, F.to_date("window_start"))
     live_anomalies_table(warehouse).replace_days(rows, covering=days)
