@@ -1,4 +1,4 @@
-"""When turbines and their source groups were silent.
+"""When turbines and their source groups were silent, and when turbines stood still.
 
 The span runs from the fleet's earliest reading to its latest. A row counts as a report even if all
 its readings are null.
@@ -7,11 +7,19 @@ its readings are null.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import hour_start
+from gustline.analytics.power import speed_bin
+from gustline.functions.clock import hour_number, hour_start
+from gustline.functions.stats import total
 from gustline.operators.coverage import Span, daily_coverage, missing_stretches
+from gustline.operators.lookup import join_lookup
 from gustline.operators.runs import merge_runs
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet, source_group
+from gustline.sources.scratch import materialize
+from gustline.telemetry import UNKNOWN_MODEL
+
+# Wind speeds in m/s at which any turbine should run: clear of both cut-in and storm cut-out.
+_GOOD_WIND = (5.0, 20.0)
 
 
 def find_outages(readings: DataFrame, fleet: Fleet) -> DataFrame:
@@ -47,3 +55,33 @@ def count_group_outages(readings: DataFrame, fleet: Fleet, settings: Settings) -
         hours(F.bit_or("missing").bitwiseAND(F.bit_or("reported"))).alias("partial_hours"),
         hours(F.bit_and("reported")).alias("complete_hours"),
     )
+
+
+def find_standstills(readings: DataFrame, fleet: Fleet, *, min_hours: int = 3) -> DataFrame:
+    """One row per run of hours in which a listed turbine reported no power despite good wind.
+
+    Each hour's lost energy is the mean power of the running turbines of the same model at that
+    wind speed, or 0 if none was ever seen. The end is exclusive.
+    """
+    power, curve = F.col("power_output"), ["model", "speed_bin"]
+    in_good_wind = (
+        fleet.describe(readings.where(F.col("wind_speed").between(*_GOOD_WIND)), "model")
+        .fillna({"model": UNKNOWN_MODEL})
+        .withColumn("speed_bin", speed_bin())
+    )
+    usual = in_good_wind.where(power > 0).groupBy(*curve).agg(F.avg(power).alias("lost"))
+    idle_hours = join_lookup(in_good_wind.where(power == 0), materialize(usual), curve, "left")
+    stretches = idle_hours.withColumns({"start": hour_number("timestamp"), "length": F.lit(1)})
+    start, length = F.col("start"), F.col("length")
+    return (
+        merge_runs(stretches, ["turbine_id"], {"lost": total, "wind_speed": F.sum})
+        .where(length >= min_hours)
+        .select(
+            "turbine_id",
+            hour_start(start).alias("standstill_start"),
+            hour_start(start + length).alias("standstill_end"),
+            length.alias("standstill_hours"),
+            (F.col("wind_speed") / length).alias("avg_wind_speed"),
+            F.col("lost").alias("lost_energy_mwh"),
+        )
+    )

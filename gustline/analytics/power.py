@@ -1,4 +1,4 @@
-"""Measures of a turbine's power: daily, trailing, by wind speed, and corrected for gaps."""
+"""Measures of power: daily, trailing, hour to hour, by wind speed, and corrected for gaps."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,30 @@ def trailing_power(readings: DataFrame, *, hours: int = 24) -> DataFrame:
     return with_nearby_hours(series, "turbine_id", columns, back=hours).drop("power_output")
 
 
+def find_ramps(readings: DataFrame, fleet: Fleet, *, min_share: float = 0.2) -> DataFrame:
+    """The hours in which a farm's output rose or fell by at least a share of its rated power.
+
+    Only rated turbines that were metered in both hours count, so a gap doesn't look like a ramp.
+    """
+
+    def change(nearby: NearbyHours) -> dict[str, Column]:
+        return {"change": F.col("power_output") - nearby.at("power_output", -1)}
+
+    rated = fleet.describe(readings, "farm_id", "rated_power_mw").where("rated_power_mw > 0")
+    return (
+        with_nearby_hours(rated, "turbine_id", change, back=1)
+        .where(F.isnotnull("change"))
+        .groupBy("farm_id", "timestamp")
+        .agg(
+            F.count("*").alias("turbine_count"),
+            F.sum("change").alias("power_change_mw"),
+            F.sum("rated_power_mw").alias("rated_power_mw"),
+        )
+        .withColumn("ramp_share", F.col("power_change_mw") / F.col("rated_power_mw"))
+        .where(F.round(F.abs("ramp_share"), 9) >= min_share)
+    )
+
+
 def tabulate_power_curves(readings: DataFrame, fleet: Fleet) -> DataFrame:
     """Measured power per turbine model and wind speed bin, the yardstick for expected output."""
     paired = readings.where(F.isnotnull("wind_speed") & F.isnotnull("power_output"))

@@ -19,6 +19,12 @@ def source_group_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.count_group_outages(data.readings, data.fleet, FIRST_RUN)
 
 
+def standstill_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When turbines stood still in good wind, and how much energy that cost."""
+    data = Dataset(spark, data_dir)
+    return availability.find_standstills(data.readings, data.fleet)
+
+
 def fleet_energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly energy, completeness and capacity factor by turbine, farm and fleet."""
     data = Dataset(spark, data_dir)
@@ -42,6 +48,12 @@ def rolling_power_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     return power.trailing_power(Dataset(spark, data_dir).readings)
 
 
+def farm_power_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a farm's output jumped by a fifth of its rated power or more."""
+    data = Dataset(spark, data_dir)
+    return power.find_ramps(data.readings, data.fleet)
+
+
 def power_curve_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine model's measured power against wind speed."""
     data = Dataset(spark, data_dir)
@@ -60,6 +72,12 @@ def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     return wind.draw_wind_roses(data.readings, data.fleet)
 
 
+def farm_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each farm's wind speed distribution and wind power density."""
+    data = Dataset(spark, data_dir)
+    return wind.fit_wind_distributions(data.readings, data.fleet)
+
+
 def correlated_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turbines of each farm that see the same wind."""
     data = Dataset(spark, data_dir)

@@ -1,14 +1,20 @@
 """The wind that farms and turbines see."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.angles import compass_sector
-from gustline.functions.stats import total
+from gustline.functions.stats import stddev, total
 from gustline.operators.correlation import correlation_clusters
 from gustline.operators.lookup import with_group_stats
 from gustline.sources.fleet import Fleet
 
+# Of the standard atmosphere at sea level, in kg per cubic metre.
+_AIR_DENSITY = 1.225
+_EULER_GAMMA = 0.5772156649015329
+
 
 def draw_wind_roses(readings: DataFrame, fleet: Fleet, *, sectors: int = 16) -> DataFrame:
     """Per farm and compass sector: how often the wind came from there, its speed and its yield."""
@@ -25,6 +31,29 @@ def draw_wind_roses(readings: DataFrame, fleet: Fleet, *, sectors: int = 16) ->
     )
 
 
+def fit_wind_distributions(readings: DataFrame, fleet: Fleet) -> DataFrame:
+    """Per farm: the Weibull distribution of its wind speeds, and the power that its wind carries.
+
+    Shape and scale follow from the mean and deviation of the speeds' logarithms, so one pass is
+    enough. Calms have no logarithm and are counted apart. Speeds that never vary have no fit.
+    """
+    speed = F.col("wind_speed")
+    log_speed = F.when(speed > 0, F.log(speed))
+    shape = F.try_divide(F.lit(math.pi / math.sqrt(6)), stddev(log_speed))
+    return (
+        fleet.describe(readings.where(speed.isNotNull()), "farm_id")
+        .groupBy("farm_id")
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.count_if(speed == 0).alias("calm_count"),
+            F.avg(speed).alias("avg_wind_speed"),
+            shape.alias("weibull_shape"),
+            F.exp(F.avg(log_speed) + _EULER_GAMMA / shape).alias("weibull_scale"),
+            (_AIR_DENSITY / 2 * F.avg(speed**3)).alias("power_density_w_m2"),
+        )
+    )
+
+
 def group_by_shared_wind(
     readings: DataFrame, fleet: Fleet, *, min_shared_hours: int = 48, min_correlation: float = 0.98
 ) -> DataFrame:

@@ -16,6 +16,12 @@ def farm_peer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return yardsticks.judge_within_farms(averages, data.readings, data.fleet, FIRST_RUN)
 
 
+def capacity_peer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turbine's daily share of its rated power judged against those of all turbines."""
+    data = Dataset(spark, data_dir)
+    return yardsticks.judge_by_capacity_factor(daily_averages(data.readings), data.fleet, FIRST_RUN)
+
+
 def source_group_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's daily average judged against the others of its group of five."""
     averages = daily_averages(Dataset(spark, data_dir).readings)
@@ -36,8 +42,9 @@ def sigma_clipped_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting job's daily flags, joined into episodes."""
     data = Dataset(spark, data_dir)
-    measurements = silver.measurements_of(silver.build_ledger(data.raw, data.fleet, FIRST_RUN))
-    return triage.find_streaks(gold.judge_measurements(measurements, FIRST_RUN))
+    ledger = silver.build_ledger(data.raw, data.fleet, FIRST_RUN)
+    averages = gold.window_averages(silver.measurements_of(ledger, FIRST_RUN), FIRST_RUN)
+    return triage.find_streaks(gold.judge_averages(averages, FIRST_RUN))
 
 
 def worst_turbines_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,23 @@ def judge_within_farms(
     )
 
 
+def judge_by_capacity_factor(averages: DataFrame, fleet: Fleet, settings: Settings) -> DataFrame:
+    """The standard rule on output as a share of rated power, for turbines with a rating.
+
+    In a fleet of mixed sizes, the rule on plain MW flags large turbines just for being large.
+    """
+    rated = fleet.describe(averages, "rated_power_mw").where("rated_power_mw > 0")
+    shares = rated.withColumn("capacity_factor", F.col(AVERAGE) / F.col("rated_power_mw"))
+    return judge_against_peers(shares, [DAY], "capacity_factor", settings.sigma).select(
+        DAY,
+        "turbine_id",
+        "capacity_factor",
+        F.col("peer_mean").alias("fleet_capacity_factor"),
+        "z_score",
+        "is_anomaly",
+    )
+
+
 def judge_within_source_groups(averages: DataFrame, settings: Settings) -> DataFrame:
     """Judge a turbine against the other turbines of its source group.
 

@@ -29,7 +29,7 @@ def bearing(mean_east: Column, mean_north: Column) -> Column:
 
     Vectors that cancel give 0, so that the answer never depends on the order of summation.
     """
-    angle = F.round(F.pmod(vector_angle(mean_east, mean_north), 360.0), DECIMALS) % 360.0
+    angle = _on_compass(vector_angle(mean_east, mean_north))
     return F.when(F.hypot(mean_east, mean_north) < _CANCELLED, 0.0).otherwise(angle)
 
 
@@ -41,7 +41,12 @@ def signed_turn(eastward: Column, northward: Column) -> Column:
 
 def shorter_arc(first: Column, second: Column) -> Column:
     """The distance between two angles, from 0 to 180."""
-    return F.abs(F.pmod(first - second + 180.0, 360.0) - 180.0)
+    return F.abs(_shorter_turn(second, first))
+
+
+def part_way(start: Column, end: Column, share: Column) -> Column:
+    """The angle, within [0, 360), that lies a share of the shorter way from one to another."""
+    return _on_compass(start + share * _shorter_turn(start, end))
 
 
 def compass_sector(angle: Column, sectors: int) -> Column:
@@ -58,3 +63,11 @@ def direction_of_others(own: Column, east_sum: Column, north_sum: Column, count:
     others_east, others_north = east_sum - east(own), north_sum - north(own)
     length = F.try_divide(F.hypot(others_east, others_north), count - 1)
     return F.when(length >= SHORTEST_MEAN_VECTOR, vector_angle(others_east, others_north))
+
+
+def _shorter_turn(start: Column, end: Column) -> Column:
+    return F.pmod(end - start + 180.0, 360.0) - 180.0
+
+
+def _on_compass(angle: Column) -> Column:
+    return F.round(F.pmod(angle, 360.0), DECIMALS) % 360.0

@@ -4,12 +4,15 @@ Spark's casts accept more than a logger should send ('1d', '0x1p3', '2025-3-1T4'
 conversion checks the characters of the text first and leaves only the rest to the cast.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
-_NUMBER = r"\A *+(?:[0-9.eE+-]++|(?i:nan|[+-]?inf(?:inity)?)) *+\z"
+_DECIMAL = r"\A *+[0-9.eE+-]++ *+\z"
+_NOT_FINITE = r"\A *+(?i:nan|[+-]?inf(?:inity)?) *+\z"
 
 
 def is_blank(text: Column) -> Column:
@@ -29,12 +32,19 @@ def parse_integer(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A decimal number, NaN or an infinity; spaces around it are allowed."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(text.rlike(_DECIMAL) | text.rlike(_NOT_FINITE), text.try_cast("double"))
+
 
+def trailing_number(text: Column, prefix: str, suffix: str, *, likely: Column) -> Column:
+    """N if the text ends in the prefix, the digits N and the suffix, and N fits 64 bits.
 
-def captured_integer(text: Column, pattern: str) -> Column:
-    """The digits that a pattern's first group captures, if it matches and they fit 64 bits."""
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0).try_cast("bigint")
+    Args:
+        likely: The number that most rows have. Trying it first spares them the pattern search.
+    """
+    usual_end = F.concat(F.lit(prefix), likely.cast("string"), F.lit(suffix))
+    pattern = rf"{re.escape(prefix)}([0-9]+){re.escape(suffix)}\z"
+    searched = F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0).try_cast("bigint")
+    return F.when((likely >= 0) & text.endswith(usual_end), likely).otherwise(searched)
 
 
 def file_name(path: Column) -> Column:

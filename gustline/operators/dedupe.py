@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gustline.functions.stats import total
 from gustline.operators.crowding import CrowdedKeys
 
 COPIES = "duplicate_count"
@@ -19,38 +20,47 @@ LAST_LOAD = "last_load"
 LANE = "lane"
 
 
+def latest_copy(
+    recency: Sequence[str], values: Sequence[str], among: Column | None = None
+) -> Column:
+    """An aggregate: the winner among a group's rows, as a struct of its recency and its values."""
+    copy = F.struct(*dict.fromkeys([*recency, *values]))
+    return F.max(copy if among is None else F.when(among, copy))
+
+
 def keep_latest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """The winner of each key, with the number of its copies as `duplicate_count`.
 
     Each task reduces its copies of a key to one before the shuffle, so no key can crowd a task.
     """
+    winner = latest_copy(recency, [name for name in rows.columns if name not in keys])
     return (
         rows.groupBy(*keys)
-        .agg(F.max(_ranked(rows, keys, recency)).alias("winner"), F.count("*").alias(COPIES))
+        .agg(winner.alias("winner"), F.count("*").alias(COPIES))
         .select(*keys, "winner.*", COPIES)
     )
 
 
 def merge_latest(
-    stored: DataFrame, fresh: DataFrame, keys: Sequence[str], recency: Sequence[str], load_no: int
+    stored: DataFrame, copies: DataFrame, keys: Sequence[str], recency: Sequence[str], load_no: int
 ) -> DataFrame:
-    """Combine stored winners with those of a further load, adding up their copies.
+    """Let a further load's copies compete with stored winners, and add them to the counts.
 
-    Each row remembers the last load that reached it, and ignores loads that aren't later. So
-    merging a load again, after a failure or by mistake, counts nothing twice.
+    Each winner remembers the last load that it has met, and counts only later ones. So merging a
+    load again, after a failure or by mistake, counts nothing twice.
     """
-    copy = _ranked(fresh, [*keys, COPIES], recency)
-    old = stored.select(*keys, copy.alias("old"), F.col(COPIES).alias("old_copies"), LAST_LOAD)
-    new = fresh.select(*keys, copy.alias("new"), F.col(COPIES).alias("new_copies"))
-    applies = F.col("new").isNotNull() & F.nvl(F.col(LAST_LOAD) < load_no, F.lit(True))
-    added = F.when(applies, F.col("new_copies")).otherwise(0)
-    merged = old.join(new, list(keys), "full").select(
-        *keys,
-        F.when(applies, F.greatest("old", "new")).otherwise(F.col("old")).alias("winner"),
-        (F.zeroifnull("old_copies") + added).alias(COPIES),
-        F.when(applies, load_no).otherwise(F.col(LAST_LOAD)).alias(LAST_LOAD),
+    winner = latest_copy(recency, [name for name in copies.columns if name not in keys])
+    added = F.when(F.max(LAST_LOAD) >= load_no, 0).otherwise(F.count_if(F.isnull(LAST_LOAD)))
+    return (
+        stored.unionByName(copies, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            winner.alias("winner"),
+            (total(COPIES) + added).alias(COPIES),
+            F.greatest(F.max(LAST_LOAD), F.lit(load_no)).alias(LAST_LOAD),
+        )
+        .select(*keys, "winner.*", COPIES, LAST_LOAD)
     )
-    return merged.select(*keys, "winner.*", COPIES, LAST_LOAD)
 
 
 def mark_latest(
@@ -94,8 +104,3 @@ def _compete(
     wins = F.col("is_latest") & (F.col("copy_rank") == 1)
     marked = ranked.withColumns({"is_latest": wins, COPIES: F.when(wins, F.col(COPIES))})
     return marked.drop("copy_rank")
-
-
-def _ranked(rows: DataFrame, without: Sequence[str], recency: Sequence[str]) -> Column:
-    """A row as a struct that sorts by recency."""
-    return F.struct(*recency, *(name for name in rows.columns if name not in (*without, *recency)))

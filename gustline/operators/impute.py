@@ -9,11 +9,13 @@ from gustline.functions import angles
 
 Estimator = Callable[[Column, WindowSpec], Column]
 
+# Spark's quantile summary keeps every value of a group that is much smaller than its accuracy.
+_KEEP_ALL_VALUES = 2**31 - 1
+
 
 def lower_median(value: Column, group: WindowSpec) -> Column:
     """The exact median, or the lower middle value of an even count: always a measured value."""
-    ordered = F.sort_array(F.collect_list(value).over(group))
-    return F.get(ordered, F.shiftright(F.count(value).over(group) - 1, 1).cast("int"))
+    return F.approx_percentile(value, 0.5, _KEEP_ALL_VALUES).over(group)
 
 
 def circular_mean(value: Column, group: WindowSpec) -> Column:

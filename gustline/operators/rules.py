@@ -14,11 +14,12 @@ class Rule(NamedTuple):
     broken_if: Column
 
 
-def waive(rules: Sequence[Rule], codes: Collection[str]) -> list[Rule]:
-    """The rules without those that have one of the codes. An unknown code is an error."""
+def waive(rules: Sequence[Rule], codes: Collection[str]) -> tuple[list[Rule], list[Rule]]:
+    """The rules that stay in force, and those with one of the codes. Unknown codes are an error."""
     if unknown := set(codes) - {rule.code for rule in rules}:
         raise ValueError(f"cannot waive unknown rules: {', '.join(sorted(unknown))}")
-    return [rule for rule in rules if rule.code not in codes]
+    enforced = [rule for rule in rules if rule.code not in codes]
+    return enforced, [rule for rule in rules if rule.code in codes]
 
 
 def broken_codes(rules: Sequence[Rule]) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gustline.operators.peers import judge_against_peers
 from gustline.settings import Settings
-from gustline.sources.scratch import materialize
+from gustline.sources.scratch import materialize, scratch_scope
 from gustline.sources.tables import Table, days_of
 from gustline.sources.warehouse import Warehouse
 from gustline.telemetry import AVERAGE, DAY, TURBINE_DAY
@@ -16,6 +16,7 @@ def daily_power_table(warehouse: Warehouse) -> Table:
     return warehouse.table(warehouse.gold, "daily_power")
 
 
+@scratch_scope()
 def refresh_daily_power(
     warehouse: Warehouse, readings: DataFrame, load_no: int, settings: Settings
 ) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gustline.functions import stats
 from gustline.operators.peers import VERDICT, judge_against_peers
 from gustline.settings import Settings
-from gustline.sources.scratch import materialize
+from gustline.sources.scratch import materialize, scratch_scope
 from gustline.sources.warehouse import Warehouse
 from gustline.telemetry import AVERAGE, SUPERSEDED_CODE, TURBINE_WINDOW
 
@@ -38,7 +38,7 @@ def summarise(
 
     hours = settings.window_hours
     counts = {name: F.count_if(F.col("counts_as") == name) for name in ROW_COUNTS}
-    windows = rows.groupBy(F.window("timestamp", f"{hours} hours"), "turbine_id").agg(
+    windows = rows.groupBy(_window(settings), "turbine_id").agg(
         F.lit(hours).alias("expected_count"),
         *(count.cast("int").alias(name) for name, count in counts.items()),
         F.round(100 * counts["observed_count"] / hours, 2).alias("completeness_pct"),
@@ -47,8 +47,19 @@ def summarise(
         stats.mean("power_output").alias(AVERAGE),
         stats.stddev("power_output").alias("stddev_power_output_mw"),
     )
-    edges = (F.col(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end"))
-    return windows.select(*edges, *windows.columns[1:])
+    return _with_edges(windows)
+
+
+def window_averages(measurements: DataFrame, settings: Settings, *apart: str) -> DataFrame:
+    """Just the summary's count and average, for each turbine and window with a measurement.
+
+    Args:
+        apart: Columns that tell independent sets of measurements apart.
+    """
+    windows = measurements.groupBy(_window(settings), "turbine_id", *apart).agg(
+        F.count("*").cast("int").alias("observed_count"), stats.mean("power_output").alias(AVERAGE)
+    )
+    return _with_edges(windows)
 
 
 def flag_anomalies(summary: DataFrame, settings: Settings) -> DataFrame:
@@ -67,14 +78,12 @@ def flag_anomalies(summary: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def judge_measurements(measurements: DataFrame, settings: Settings) -> DataFrame:
-    """The count, average and verdict of each measured turbine-window, without publishing.
+def judge_averages(averages: DataFrame, settings: Settings) -> DataFrame:
+    """Add the verdict to the `window_averages` of all turbines, without publishing anything.
 
-    They equal the reporting job's, since rejects and gaps only add windows without an average.
+    It equals the reporting job's, since rejects and gaps only add windows without an average.
     """
-    summary = summarise(measurements, settings=settings)
-    averages = materialize(summary.select(*TURBINE_WINDOW, "observed_count", AVERAGE))
-    judged = judge_against_peers(averages, ["window_start"], AVERAGE, settings.sigma)
+    judged = judge_against_peers(materialize(averages), ["window_start"], AVERAGE, settings.sigma)
     return judged.select(*averages.columns, *VERDICT)
 
 
@@ -86,11 +95,16 @@ def publish_gold(
     settings: Settings,
 ) -> None:
     """Replace the summary table, then the anomalies table, which is derived from it."""
+    publish_summary(warehouse, summarise(measurements, rejects, gaps, settings=settings))
+    with scratch_scope():
+        anomalies = flag_anomalies(warehouse.power_summary.read(), settings)
+        warehouse.power_anomalies.overwrite(anomalies.withColumn("created_at", F.now()))
+
+
+def publish_summary(warehouse: Warehouse, summary: DataFrame) -> None:
+    """Replace the summary table alone."""
     warehouse.create_schemas()
-    summary = summarise(measurements, rejects, gaps, settings=settings)
     warehouse.power_summary.overwrite(summary.withColumn("created_at", F.now()))
-    anomalies = flag_anomalies(warehouse.power_summary.read(), settings)
-    warehouse.power_anomalies.overwrite(anomalies.withColumn("created_at", F.now()))
 
 
 def read_report(warehouse: Warehouse) -> DataFrame:
@@ -99,6 +113,15 @@ def read_report(warehouse: Warehouse) -> DataFrame:
     return warehouse.power_summary.read().join(verdicts, TURBINE_WINDOW)
 
 
+def _window(settings: Settings) -> Column:
+    return F.window("timestamp", f"{settings.window_hours} hours")
+
+
+def _with_edges(windows: DataFrame) -> DataFrame:
+    edges = (F.col(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end"))
+    return windows.select(*edges, *windows.columns[1:])
+
+
 def _label(rows: DataFrame, count_name: Column, *values: str) -> DataFrame:
     placed = rows.where(F.isnotnull("turbine_id"))
     return placed.select("turbine_id", "timestamp", count_name.alias("counts_as"), *values)

@@ -9,12 +9,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.operators.dedupe import COPIES
+from gustline.operators.dedupe import COPIES, keep_latest
 from gustline.operators.impute import fill_nulls
 from gustline.operators.peers import VERDICT
 from gustline.operators.tally import tally
 from gustline.plans import bronze, gold, silver
-from gustline.plans.incremental import merge_load
+from gustline.plans.incremental import OLD_READINGS, merge_load
 from gustline.plans.replay import replay_rejects
 from gustline.plans.validation import RESCUED_CODE, check, parse
 from gustline.settings import FIRST_RUN
@@ -23,6 +23,7 @@ from gustline.sources.fleet import Fleet
 from gustline.sources.warehouse import Warehouse
 from gustline.telemetry import (
     AVERAGE,
+    DAY,
     IMPUTED_FLAGS,
     LINEAGE,
     RAW_TEXTS,
@@ -40,10 +41,11 @@ def cleaned_warehouse(raw: DataFrame, fleet: Fleet) -> Warehouse:
     return warehouse
 
 
-def reported_warehouse(raw: DataFrame, fleet: Fleet) -> Warehouse:
-    """A scratch warehouse in which the cleaning job and the reporting job have run."""
+def summarised_warehouse(raw: DataFrame, fleet: Fleet) -> Warehouse:
+    """A scratch warehouse with the cleaned tables and the summary that is published from them."""
     warehouse = cleaned_warehouse(raw, fleet)
-    gold.publish_gold(warehouse, *silver.read_silver(warehouse), FIRST_RUN)
+    summary = gold.summarise(*silver.read_silver(warehouse), settings=FIRST_RUN)
+    gold.publish_summary(warehouse, summary)
     return warehouse
 
 
@@ -88,7 +90,8 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid copy of each turbine-hour, and how many copies there were."""
     data = Dataset(spark, data_dir)
-    winners = silver.latest_valid(check(data.raw, data.fleet, FIRST_RUN))
+    copies = silver.valid_copies(check(data.raw, data.fleet, FIRST_RUN))
+    winners = keep_latest(copies.drop(DAY, *silver.GROUPS), TURBINE_HOUR, silver.RECENCY)
     return winners.select(*TURBINE_HOUR, *READINGS, *LINEAGE, COPIES)
 
 
@@ -112,14 +115,15 @@ def silver_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning job's measurements."""
     data = Dataset(spark, data_dir)
     measurements = cleaned_warehouse(data.raw, data.fleet).measurements.read()
-    return measurements.select(*silver.MEASUREMENT_COLUMNS)
+    return measurements.select(*silver.MEASUREMENT_COLUMNS, "run_id")
 
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning job's rejects, with their codes joined by commas."""
     data = Dataset(spark, data_dir)
-    rejects = cleaned_warehouse(data.raw, data.fleet).rejects.read().drop("rejected_at")
-    return rejects.withColumn("validation_errors", F.array_join("validation_errors", ","))
+    rejects = cleaned_warehouse(data.raw, data.fleet).rejects.read()
+    joined = rejects.withColumn("validation_errors", F.array_join("validation_errors", ","))
+    return joined.drop("outcome", COPIES, "rejected_at")
 
 
 def silver_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,13 +161,15 @@ def silver_configured_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_power_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power statistics and completeness for each turbine and day, from raw rows."""
     data = Dataset(spark, data_dir)
-    return reported_warehouse(data.raw, data.fleet).power_summary.read().drop("created_at")
+    return summarised_warehouse(data.raw, data.fleet).power_summary.read().drop("created_at")
 
 
 def gold_power_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's daily average judged against those of all turbines, from raw rows."""
     data = Dataset(spark, data_dir)
-    return reported_warehouse(data.raw, data.fleet).power_anomalies.read().drop("created_at")
+    warehouse = cleaned_warehouse(data.raw, data.fleet)
+    gold.publish_gold(warehouse, *silver.read_silver(warehouse), FIRST_RUN)
+    return warehouse.power_anomalies.read().drop("created_at")
 
 
 def gold_custom_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,15 +212,11 @@ def publish_replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turbine-hour whose readings change when recovered logger rows are merged in."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
-    merge_load(warehouse, data.raw, data.fleet, 1, FIRST_RUN)
-    changes = merge_load(warehouse, data.backfill, data.fleet, 2, FIRST_RUN)
-    old, new = (
-        [F.col(f"{side}.{reading}").alias(f"{side}_{reading}") for reading in READINGS]
-        for side in ("old", "new")
-    )
-    return changes.where(F.array(*old) != F.array(*new)).select(
-        *TURBINE_HOUR, "change_type", *old, *new
+    warehouse = cleaned_warehouse(data.raw, data.fleet)
+    changes = merge_load(warehouse, data.backfill, data.fleet, 1, FIRST_RUN)
+    new = [F.when(silver.is_complete(), F.col(name)).alias(f"new_{name}") for name in READINGS]
+    return changes.where(F.array(*OLD_READINGS) != F.array(*new)).select(
+        *TURBINE_HOUR, "change_type", *OLD_READINGS, *new
     )
 
 

@@ -5,12 +5,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.operators.dedupe import COPIES
-from gustline.plans.silver import Outcome, build_ledger, publish_silver
+from gustline.operators.dedupe import COPIES, keep_latest
+from gustline.operators.lookup import join_lookup
+from gustline.plans.silver import RECENCY, Outcome, build_ledger, complete, publish_ledger
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet
+from gustline.sources.scratch import materialize
 from gustline.sources.warehouse import Warehouse
-from gustline.telemetry import READINGS, TURBINE_HOUR
+from gustline.telemetry import DATED_HOUR, READINGS, TURBINE_DAY, TURBINE_HOUR
 
 
 def replay_rejects(
@@ -23,19 +25,34 @@ def replay_rejects(
     turbine-hour with replayed rows: whether it was measured before and is now, and its values now.
     """
     relaxed = replace(settings, waived_rules=(*settings.waived_rules, waived_rule))
-    publish_silver(warehouse, raw, fleet, relaxed)
-
-    is_replayed = F.col("validation_errors") == F.array(F.lit(waived_rule))
-    before = (
-        build_ledger(raw, fleet, settings)
-        .where(is_replayed | Outcome.ACCEPTED.applies)
-        .groupBy(*TURBINE_HOUR)
-        .agg(
-            F.count_if(is_replayed).alias("replayed_rows"),
-            F.bool_or(Outcome.ACCEPTED.applies).alias("was_measured"),
-        )
-        .where(F.col("replayed_rows") > 0)
+    ledger = materialize(build_ledger(raw, fleet, relaxed, keep=["waived_codes"]))
+    publish_ledger(warehouse, ledger, fleet, relaxed)
+
+    is_replayed = F.find_in_set(F.lit(waived_rule), "waived_codes") > 0
+    valid = ledger.where(~Outcome.INVALID.applies).withColumn("is_replayed", is_replayed)
+    affected_days = materialize(valid.where("is_replayed").select(*TURBINE_DAY).distinct())
+    affected = join_lookup(valid, affected_days, TURBINE_DAY)
+
+    accepted = Outcome.ACCEPTED.applies
+    values = [*READINGS, COPIES]
+    now = affected.groupBy(*TURBINE_HOUR).agg(
+        F.count_if("is_replayed").alias("replayed_rows"),
+        F.bool_or(accepted).alias("is_measured"),
+        *(F.max(F.when(accepted, F.col(name))).alias(name) for name in values),
+    )
+    return (
+        now.where("replayed_rows > 0")
+        .join(_measured_before(affected), TURBINE_HOUR, "left")
+        .fillna({"was_measured": False})
+        .select(*TURBINE_HOUR, "replayed_rows", "was_measured", "is_measured", *values)
     )
-    return before.join(warehouse.measurements.read(), TURBINE_HOUR, "left").select(
-        *before.columns, F.isnotnull(COPIES).alias("is_measured"), *READINGS, COPIES
+
+
+def _measured_before(affected: DataFrame) -> DataFrame:
+    """Clean the affected turbine-days again, without the replayed rows."""
+    # A row that beat all copies also beats fewer, so it doesn't need the texts that it has shed.
+    copies = affected.where("NOT is_replayed").select(
+        *DATED_HOUR, (~Outcome.SUPERSEDED.applies).alias("has_won"), *RECENCY, *READINGS
     )
+    winners = keep_latest(copies, DATED_HOUR, ["has_won", *RECENCY])
+    return complete(winners).select(*TURBINE_HOUR, F.lit(True).alias("was_measured"))

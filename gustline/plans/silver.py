@@ -1,9 +1,10 @@
 """The cleaning job: raw rows become measurements, rejects and gaps.
 
-One scan and one shuffle decide the fate of every raw row. The result is the ledger, of which
-measurements and rejects are two disjoint parts, so no row can be lost or counted twice.
+One shuffle decides the fate of every raw row. The result is the ledger, of which measurements and
+rejects are two disjoint parts, so no row can be lost or counted twice.
 """
 
+from collections.abc import Sequence
 from enum import StrEnum
 from typing import NamedTuple
 
@@ -12,15 +13,17 @@ from pyspark.sql import functions as F
 
 from gustline.operators.coverage import Span, missing_hours
 from gustline.operators.crowding import find_crowded
-from gustline.operators.dedupe import COPIES, LANE, keep_latest, mark_latest
+from gustline.operators.dedupe import COPIES, LANE, mark_latest
 from gustline.operators.impute import circular_mean, fill_nulls, lower_median
 from gustline.operators.rules import Rule, broken_codes, code_list
 from gustline.plans.validation import parse, validate
+from gustline.session import run_together
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet
-from gustline.sources.scratch import cached, materialize
+from gustline.sources.scratch import materialize, scratch_scope
 from gustline.sources.warehouse import Warehouse
 from gustline.telemetry import (
+    DAY,
     GAP_REASON,
     IMPUTED_FLAGS,
     RAW_TEXTS,
@@ -42,22 +45,11 @@ RECENCY = (
 
 FILLS = {"wind_speed": lower_median, "wind_direction": circular_mean, "power_output": lower_median}
 
-_GROUPS = ("source_group_id", "expected_source_group_id")
-_PLACE = ("timestamp", "measurement_date", "turbine_id", "source_file", *_GROUPS)
+GROUPS = ("source_group_id", "expected_source_group_id")
+_PLACE = ("timestamp", DAY, "turbine_id", "source_file", *GROUPS)
 _ARRIVAL = ("ingestion_timestamp", "source_file_modified_at")
-_ORIGINALS = tuple(f"{reading}_original" for reading in READINGS)
-
-MEASUREMENT_COLUMNS = (*_PLACE, *READINGS, *IMPUTED_FLAGS, COPIES, *_ARRIVAL, "run_id")
-REJECT_COLUMNS = (
-    *RAW_TEXTS,
-    *_PLACE,
-    *_ORIGINALS,
-    *READINGS,
-    "validation_errors",
-    *_ARRIVAL,
-    "rejected_at",
-    "run_id",
-)
+
+MEASUREMENT_COLUMNS = (*_PLACE, *READINGS, *IMPUTED_FLAGS, COPIES, *_ARRIVAL)
 
 
 class Outcome(StrEnum):
@@ -70,7 +62,7 @@ class Outcome(StrEnum):
 
     @property
     def applies(self) -> Column:
-        """Whether a ledger row has this outcome."""
+        """Whether a row of the ledger or of the rejects has this outcome."""
         return F.col("outcome") == self.value
 
 
@@ -82,26 +74,49 @@ class Cleaned(NamedTuple):
     gaps: DataFrame
 
 
-def build_ledger(raw: DataFrame, fleet: Fleet, settings: Settings) -> DataFrame:
-    """One row per raw row, with its `outcome` and the list of its `validation_errors`.
+@scratch_scope()
+def publish_silver(warehouse: Warehouse, raw: DataFrame, fleet: Fleet, settings: Settings) -> None:
+    """Clean raw rows and replace the measurements, rejects and gaps tables with the result."""
+    publish_ledger(warehouse, materialize(build_ledger(raw, fleet, settings)), fleet, settings)
+
+
+def read_silver(warehouse: Warehouse) -> Cleaned:
+    """The three published tables."""
+    return Cleaned(warehouse.measurements.read(), warehouse.rejects.read(), warehouse.gaps.read())
+
+
+def clean(raw: DataFrame, fleet: Fleet, settings: Settings) -> Cleaned:
+    """Clean raw rows without publishing anything."""
+    ledger = materialize(build_ledger(raw, fleet, settings))
+    measurements = measurements_of(ledger, settings)
+    return Cleaned(measurements, rejects_of(ledger, settings), gaps_of(measurements, fleet))
+
+
+def build_ledger(
+    raw: DataFrame, fleet: Fleet, settings: Settings, *, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per raw row, with its `outcome` and its comma-joined `error_codes`.
 
     Valid rows compete for their turbine-hour, so an invalid newer copy never displaces a valid
     one. A winner's null readings are filled from the winners of its turbine-day. If one stays
-    null the row is unfillable, and no older copy takes its place.
+    null the row is unfillable, and no older copy takes its place. Only rejects keep their texts.
+
+    Args:
+        keep: Further columns of the validated rows to carry along.
     """
     parsed = parse(raw, settings)
     ranked = mark_latest(
         validate(parsed, fleet, settings),
         group=TURBINE_DAY,
         within=["timestamp"],
-        recency=RECENCY,
+        recency=[*RECENCY, *keep],
         competes=F.col("is_valid"),
         crowded=find_crowded(parsed, TURBINE_DAY),
     )
-    unfilled = ranked.withColumns(dict(zip(_ORIGINALS, map(F.col, READINGS), strict=True)))
-    filled = fill_nulls(unfilled, [*TURBINE_DAY, LANE], FILLS, among=F.col("is_latest"))
+    filled = fill_nulls(ranked, [*TURBINE_DAY, LANE], FILLS, among=F.col("is_latest"))
 
     is_invalid, has_lost = ~F.col("is_valid"), ~F.col("is_latest")
+    is_reject = has_lost | ~is_complete()
     still_null = [Rule(code, F.isnull(reading)) for reading, code in UNFILLABLE_CODES.items()]
     codes = (
         F.when(is_invalid, F.col("error_codes"))
@@ -111,23 +126,64 @@ def build_ledger(raw: DataFrame, fleet: Fleet, settings: Settings) -> DataFrame:
     outcome = (
         F.when(is_invalid, Outcome.INVALID.value)
         .when(has_lost, Outcome.SUPERSEDED.value)
-        .when(_is_complete(), Outcome.ACCEPTED.value)
-        .otherwise(Outcome.UNFILLABLE.value)
+        .when(is_reject, Outcome.UNFILLABLE.value)
+        .otherwise(Outcome.ACCEPTED.value)
+    )
+    texts = (F.when(is_reject, F.col(text)).alias(text) for text in RAW_TEXTS)
+    return filled.select(
+        *MEASUREMENT_COLUMNS, outcome.alias("outcome"), codes.alias("error_codes"), *texts, *keep
     )
-    stamps = {"run_id": F.lit(settings.run_id), "rejected_at": F.now()}
-    return filled.withColumns(
-        {"outcome": outcome, "validation_errors": code_list(codes), **stamps}
-    ).select("outcome", *dict.fromkeys(MEASUREMENT_COLUMNS + REJECT_COLUMNS))
 
 
-def measurements_of(ledger: DataFrame) -> DataFrame:
-    """One valid, complete row per turbine-hour."""
-    return ledger.where(Outcome.ACCEPTED.applies).select(*MEASUREMENT_COLUMNS)
+def publish_ledger(
+    warehouse: Warehouse, ledger: DataFrame, fleet: Fleet, settings: Settings
+) -> None:
+    """Replace the three tables with the parts of a stored ledger."""
+    warehouse.create_schemas()
+    measurements, rejects = measurements_of(ledger, settings), rejects_of(ledger, settings)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.measurements.overwrite(measurements, by_day=True),
+        lambda: warehouse.rejects.overwrite(rejects),
+        lambda: warehouse.gaps.overwrite(gaps_of(measurements, fleet)),
+    )
+    if warehouse.unfillable_hours.exists():
+        # Loads have been merged into the old tables. Later ones must start from the new tables.
+        warehouse.revisions.clear()
+        publish_unfillable_hours(warehouse)
 
 
-def rejects_of(ledger: DataFrame) -> DataFrame:
-    """Every other raw row, with its original texts and all its reasons."""
-    return ledger.where(~Outcome.ACCEPTED.applies).select(*REJECT_COLUMNS)
+def publish_unfillable_hours(warehouse: Warehouse) -> None:
+    """List the rejected winners by day, since a merged load may bring the values that they lack."""
+    winners = warehouse.rejects.read().where(Outcome.UNFILLABLE.applies)
+    flags = {
+        flag: F.isnull(f"{reading}_original") & F.isnotnull(reading)
+        for reading, flag in zip(READINGS, IMPUTED_FLAGS, strict=True)
+    }
+    rows = winners.withColumns(flags).select(*MEASUREMENT_COLUMNS, "run_id")
+    warehouse.unfillable_hours.overwrite(rows, by_day=True)
+
+
+def measurements_of(ledger: DataFrame, settings: Settings) -> DataFrame:
+    """One valid, complete row per turbine-hour."""
+    accepted = ledger.where(Outcome.ACCEPTED.applies)
+    return accepted.select(*MEASUREMENT_COLUMNS, F.lit(settings.run_id).alias("run_id"))
+
+
+def rejects_of(ledger: DataFrame, settings: Settings) -> DataFrame:
+    """Every other raw row, with its original texts and the list of all its reasons."""
+    return ledger.where(~Outcome.ACCEPTED.applies).select(
+        *RAW_TEXTS,
+        *_PLACE,
+        *(value.alias(f"{reading}_original") for reading, value in unfilled_readings().items()),
+        *READINGS,
+        code_list(F.col("error_codes")).alias("validation_errors"),
+        "outcome",
+        COPIES,
+        *_ARRIVAL,
+        F.now().alias("rejected_at"),
+        F.lit(settings.run_id).alias("run_id"),
+    )
 
 
 def gaps_of(measurements: DataFrame, fleet: Fleet) -> DataFrame:
@@ -135,49 +191,35 @@ def gaps_of(measurements: DataFrame, fleet: Fleet) -> DataFrame:
     turbines = fleet.register.select("turbine_id")
     return missing_hours(measurements, turbines, "turbine_id", Span.of(measurements)).select(
         "timestamp",
-        "measurement_date",
+        DAY,
         "turbine_id",
         F.lit(GAP_REASON).alias("missing_reason"),
         F.now().alias("gap_detected_at"),
     )
 
 
-def latest_valid(checked: DataFrame) -> DataFrame:
-    """Each turbine-hour's winner, unfilled, with all that it takes to compete again later."""
-    copies = checked.where("is_valid").select(
-        *TURBINE_HOUR, *RECENCY, "measurement_date", *_GROUPS, *READINGS
-    )
-    return keep_latest(copies, TURBINE_HOUR, RECENCY)
-
-
-def complete(winners: DataFrame, settings: Settings) -> DataFrame:
-    """The measurements that the winners of whole turbine-days give."""
-    filled = fill_nulls(winners, TURBINE_DAY, FILLS).where(_is_complete())
-    return filled.withColumn("run_id", F.lit(settings.run_id)).select(*MEASUREMENT_COLUMNS)
-
+def valid_copies(checked: DataFrame) -> DataFrame:
+    """The valid rows, with just what it takes to compete for an hour and to be its measurement."""
+    return checked.where("is_valid").select(*TURBINE_HOUR, DAY, *RECENCY, *GROUPS, *READINGS)
 
-def clean(raw: DataFrame, fleet: Fleet, settings: Settings) -> Cleaned:
-    """Clean raw rows without publishing anything."""
-    ledger = materialize(build_ledger(raw, fleet, settings))
-    measurements = measurements_of(ledger)
-    return Cleaned(measurements, rejects_of(ledger), gaps_of(measurements, fleet))
 
+def complete(winners: DataFrame, *apart: str) -> DataFrame:
+    """The winners of whole turbine-days, filled, without those that are unfillable.
 
-def publish_silver(
-    warehouse: Warehouse, raw: DataFrame, fleet: Fleet, settings: Settings
-) -> None:
-    """Clean raw rows and replace the measurements, rejects and gaps tables with the result."""
-    warehouse.create_schemas()
-    with cached(build_ledger(raw, fleet, settings)) as ledger:
-        warehouse.measurements.overwrite(measurements_of(ledger), by_day=True)
-        warehouse.rejects.overwrite(rejects_of(ledger))
-    warehouse.gaps.overwrite(gaps_of(warehouse.measurements.read(), fleet))
+    Args:
+        apart: Columns that tell independent sets of winners apart.
+    """
+    return fill_nulls(winners, [*TURBINE_DAY, *apart], FILLS).where(is_complete())
 
 
-def read_silver(warehouse: Warehouse) -> Cleaned:
-    """The three published tables."""
-    return Cleaned(warehouse.measurements.read(), warehouse.rejects.read(), warehouse.gaps.read())
+def is_complete() -> Column:
+    """Whether a row has all its readings."""
+    return F.expr(" AND ".join(f"{reading} IS NOT NULL" for reading in READINGS))
 
 
-def _is_complete() -> Column:
-    return F.expr(" AND ".join(f"{reading} IS NOT NULL" for reading in READINGS))
+def unfilled_readings() -> dict[str, Column]:
+    """A filled row's readings as they were sent."""
+    return {
+        reading: F.when(~F.col(flag), F.col(reading))
+        for reading, flag in zip(READINGS, IMPUTED_FLAGS, strict=True)
+    }

@@ -7,7 +7,7 @@ from gustline.functions import parsing
 from gustline.operators.rules import Rule, broken_codes, waive
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet, source_group
-from gustline.telemetry import LIMITS, READINGS, RESCUED, SOURCE_GROUP_PATTERN
+from gustline.telemetry import GROUP_FILE_PREFIX, GROUP_FILE_SUFFIX, LIMITS, READINGS, RESCUED
 
 FIELD_PARSERS = {
     "timestamp": parsing.parse_timestamp,
@@ -15,6 +15,7 @@ FIELD_PARSERS = {
     **dict.fromkeys(READINGS, parsing.parse_number),
 }
 
+UNLISTED_CODE = "invalid_turbine_id"
 MISROUTED_CODE = "turbine_file_mismatch"
 RESCUED_CODE = "rescued_data_present"
 
@@ -38,12 +39,14 @@ def parse(raw: DataFrame, settings: Settings) -> DataFrame:
         F.nvl(optional("ingestion_timestamp", "timestamp"), F.now()).alias("ingestion_timestamp"),
     )
     typed = {field: parser(F.col(f"raw_{field}")) for field, parser in FIELD_PARSERS.items()}
-    name = parsing.file_name(F.col("source_file"))
+    path, own_group = F.col("source_file"), source_group(settings.turbines_per_file)
     derived = {
         "measurement_date": F.to_date("timestamp"),
-        "source_file_name": name,
-        "source_group_id": parsing.captured_integer(name, SOURCE_GROUP_PATTERN),
-        "expected_source_group_id": source_group(settings.turbines_per_file),
+        "source_file_name": parsing.file_name(path),
+        "source_group_id": parsing.trailing_number(
+            path, GROUP_FILE_PREFIX, GROUP_FILE_SUFFIX, likely=own_group
+        ),
+        "expected_source_group_id": own_group,
     }
     return texts.withColumns(typed).withColumns(derived)
 
@@ -54,7 +57,7 @@ def rules() -> list[Rule]:
     return [
         Rule("invalid_timestamp", time.isNull()),
         Rule("timestamp_not_on_hour", F.unix_seconds(time) % 3600 != 0),
-        Rule("invalid_turbine_id", ~F.col("is_listed")),
+        Rule(UNLISTED_CODE, ~F.col("is_listed")),
         Rule("invalid_source_file", file_group.isNull()),
         Rule(MISROUTED_CODE, file_group != F.col("expected_source_group_id")),
         *(rule for reading in READINGS for rule in _reading_rules(reading)),
@@ -72,9 +75,13 @@ def _reading_rules(reading: str) -> tuple[Rule, Rule]:
 
 
 def validate(parsed: DataFrame, fleet: Fleet, settings: Settings) -> DataFrame:
-    """Add `is_listed`, the comma-joined `error_codes` of all broken rules, and `is_valid`."""
-    codes = broken_codes(waive(rules(), settings.waived_rules))
-    coded = fleet.mark_listed(parsed).withColumn("error_codes", codes)
+    """Add `is_listed`, the comma-joined `error_codes` of all broken rules, and `is_valid`.
+
+    Broken rules that the settings waive don't count. Their codes go to `waived_codes` instead.
+    """
+    enforced, waived = waive(rules(), settings.waived_rules)
+    codes = {"error_codes": broken_codes(enforced), "waived_codes": broken_codes(waived)}
+    coded = fleet.mark_listed(parsed).withColumns(codes)
     return coded.withColumn("is_valid", F.col("error_codes") == "")
 
 

@@ -1,10 +1,12 @@
-"""How much the figures owe to filled values, and how good the fill rules are."""
+"""How much the figures owe to filled values, how good the fill rules are, and an alternative."""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gustline.functions import angles
-from gustline.telemetry import IMPUTED_FLAGS, READINGS, TURBINE_DAY
+from gustline.functions.clock import hour_number
+from gustline.operators.nearby import NearbyHours, with_nearby_hours
+from gustline.telemetry import IMPUTED_FLAGS, READINGS, TURBINE_DAY, TURBINE_HOUR
 
 
 def measure_imputation_impact(measurements: DataFrame) -> DataFrame:
@@ -46,6 +48,40 @@ def backtest_fills(readings: DataFrame) -> DataFrame:
     )
 
 
+def interpolate_short_holes(readings: DataFrame, *, reach_hours: int = 3) -> DataFrame:
+    """Fill nulls on the line between the nearest known values before and after them.
+
+    This follows the weather more closely than a day's median, but needs a value within
+    `reach_hours` on both sides. Directions turn the shorter way. No hour is invented.
+    """
+    hour = hour_number("timestamp").alias("hour")
+
+    def anchors(nearby: NearbyHours) -> dict[str, Column]:
+        columns = {}
+        for name in READINGS:
+            known = F.when(F.isnotnull(name), F.struct(hour, F.col(name).alias("value")))
+            columns[f"{name}_from"] = F.max(known).over(nearby.between(-reach_hours, -1))
+            columns[f"{name}_to"] = F.min(known).over(nearby.between(1, reach_hours))
+        return columns
+
+    def fill(name: str) -> Column:
+        start, end = F.col(f"{name}_from"), F.col(f"{name}_to")
+        share = (hour - start["hour"]) / (end["hour"] - start["hour"])
+        if name == "wind_direction":
+            return angles.part_way(start["value"], end["value"], share)
+        return start["value"] + share * (end["value"] - start["value"])
+
+    anchored = with_nearby_hours(
+        readings, "turbine_id", anchors, back=reach_hours, ahead=reach_hours
+    )
+    flags = zip(READINGS, IMPUTED_FLAGS, strict=True)
+    return anchored.select(
+        *TURBINE_HOUR,
+        *(F.coalesce(name, fill(name)).alias(name) for name in READINGS),
+        *((F.isnull(name) & fill(name).isNotNull()).alias(flag) for name, flag in flags),
+    )
+
+
 def _median_error(value: Column, day: WindowSpec) -> Column:
     """Taking out a value at or below the others' middle moves that middle up by one place."""
     ordered = F.sort_array(F.collect_list(value).over(day))

@@ -1,20 +1,22 @@
 """How late rows arrive, and what late and corrected rows change."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import hours_between
-from gustline.functions.parsing import parse_timestamp
 from gustline.functions.stats import total
 from gustline.operators.crowding import find_crowded
-from gustline.operators.dedupe import keep_latest
+from gustline.operators.dedupe import keep_latest, latest_copy
+from gustline.operators.peers import judge_against_peers
 from gustline.operators.running import Running, with_running
 from gustline.plans import gold, silver
 from gustline.settings import Settings
-from gustline.sources.fleet import Fleet
 from gustline.sources.scratch import materialize
-from gustline.telemetry import AVERAGE, READINGS, TURBINE_HOUR
+from gustline.telemetry import AVERAGE, DATED_HOUR, DAY, READINGS, TURBINE_HOUR
 
+_EDITIONS = ("early", "final")
 _NEGLIGIBLE_MW = 1e-9
 
 
@@ -59,6 +61,37 @@ def measure_arrival_lag(checked: DataFrame) -> DataFrame:
     )
 
 
+def measure_settlement(checked: DataFrame, waits: Sequence[int] = (6, 24, 72, 168)) -> DataFrame:
+    """Per measured day and hours waited after its end: how many of its turbine-hours were in.
+
+    An hour is in with its first valid copy. It is settled when no further copy follows.
+    """
+    day_end = F.date_add(DAY, 1).cast("timestamp")
+    hours = (
+        checked.where("is_valid")
+        .groupBy(*DATED_HOUR)
+        .agg(
+            hours_between(day_end, F.min("ingestion_timestamp")).alias("first_after"),
+            hours_between(day_end, F.max("ingestion_timestamp")).alias("last_after"),
+        )
+    )
+
+    def progress(wait: int) -> Column:
+        return F.struct(
+            F.lit(wait).alias("waited_hours"),
+            F.count("*").alias("turbine_hours"),
+            F.count_if(F.col("first_after") <= wait).alias("arrived_hours"),
+            F.count_if(F.col("last_after") <= wait).alias("settled_hours"),
+        )
+
+    return (
+        hours.groupBy(DAY)
+        .agg(F.array(*map(progress, waits)).alias("progress"))
+        .select(DAY, F.inline("progress"))
+        .withColumn("arrived_pct", 100 * F.col("arrived_hours") / F.col("turbine_hours"))
+    )
+
+
 def trace_reading_history(checked: DataFrame) -> DataFrame:
     """Each turbine-hour's successive values, with the ingestion times between which they held.
 
@@ -94,32 +127,41 @@ def trace_reading_history(checked: DataFrame) -> DataFrame:
 
 
 def find_restatements(
-    raw: DataFrame, fleet: Fleet, settings: Settings, *, deadline_hours: int = 48
+    checked: DataFrame, settings: Settings, *, deadline_hours: int = 48
 ) -> DataFrame:
     """The turbine-windows whose count, average or flag changed through rows that came late.
 
     The early figures use only rows ingested less than `deadline_hours` after their day began.
+    One pass over the rows finds each hour's early and final winner.
     """
-    day_start = F.date_trunc("day", parse_timestamp(F.col("timestamp")))
-    in_time = raw.where(hours_between(day_start, "ingestion_timestamp") < deadline_hours)
-    figures = ("observed_count", AVERAGE, "is_anomaly")
-    keys = ["window_start", "turbine_id"]
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        measurements = silver.measurements_of(silver.build_ledger(rows, fleet, settings))
-        judged = gold.judge_measurements(measurements, settings)
-        return judged.select(*keys, *(F.col(each).alias(f"{name}_{each}") for each in figures))
-
+    day_start = F.date_trunc("day", "timestamp")
+    is_in_time = hours_between(day_start, "ingestion_timestamp") < deadline_hours
+    winners = (
+        silver.valid_copies(checked)
+        .groupBy(*DATED_HOUR)
+        .agg(
+            latest_copy(silver.RECENCY, READINGS, among=is_in_time).alias("early"),
+            latest_copy(silver.RECENCY, READINGS).alias("final"),
+        )
+        .unpivot(DATED_HOUR, list(_EDITIONS), "edition", "winner")
+        .where(F.isnotnull("winner"))
+        .select(*DATED_HOUR, "edition", *(f"winner.{reading}" for reading in READINGS))
+    )
+    averages = gold.window_averages(silver.complete(winners, "edition"), settings, "edition")
+    peers = ["edition", "window_start"]
+    judged = judge_against_peers(materialize(averages), peers, AVERAGE, settings.sigma)
+
+    side_by_side = judged.groupBy("window_start", "turbine_id").agg(
+        *(
+            F.max(F.when(F.col("edition") == edition, F.col(figure))).alias(f"{edition}_{figure}")
+            for figure in ("observed_count", AVERAGE, "is_anomaly")
+            for edition in _EDITIONS
+        )
+    )
     differs = (
         (F.col("early_observed_count") != F.col("final_observed_count"))
         | (F.col("early_is_anomaly") != F.col("final_is_anomaly"))
         | (F.abs(F.col(f"early_{AVERAGE}") - F.col(f"final_{AVERAGE}")) > _NEGLIGIBLE_MW)
     )
-    return (
-        side(in_time, "early")
-        .join(side(raw, "final"), keys, "full")
-        .fillna(0, ["early_observed_count", "final_observed_count"])
-        .fillna(False)
-        .where(differs)
-        .select(*keys, *(f"{name}_{each}" for each in figures for name in ("early", "final")))
-    )
+    counts = [f"{edition}_observed_count" for edition in _EDITIONS]
+    return side_by_side.fillna(0, counts).fillna(False).where(differs)

@@ -1,9 +1,11 @@
 """The data-quality reports as one-off runs over a dataset folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gustline.operators.rules import code_list
 from gustline.plans import silver
-from gustline.plans.queries import reported_warehouse
+from gustline.plans.queries import summarised_warehouse
 from gustline.plans.validation import check
 from gustline.quality import formats, imputation, lateness, rejects, sketches
 from gustline.quality.reconciliation import reconcile_layers
@@ -15,7 +17,8 @@ from gustline.telemetry import TURBINE_HOUR
 
 def error_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which reject reasons occur on each ingestion day, and how widely."""
-    return rejects.count_error_codes(silver.rejects_of(_ledger(Dataset(spark, data_dir))))
+    ledger = _ledger(Dataset(spark, data_dir))
+    return rejects.count_error_codes(silver.rejects_of(ledger, FIRST_RUN))
 
 
 def source_file_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,13 +31,20 @@ def misrouted_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.find_misrouted_turbines(_checked(Dataset(spark, data_dir)))
 
 
+def register_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turbines that report without being listed, and listed ones that never report usably."""
+    data = Dataset(spark, data_dir)
+    return rejects.compare_with_register(_checked(data), data.fleet)
+
+
 def gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each expected turbine-hour has no measurement."""
     data = Dataset(spark, data_dir)
-    ledger = materialize(_ledger(data).select(*TURBINE_HOUR, "outcome", "validation_errors"))
+    ledger = materialize(_ledger(data).select(*TURBINE_HOUR, "outcome", "error_codes"))
     accepted = silver.Outcome.ACCEPTED.applies
     gaps = silver.gaps_of(ledger.where(accepted), data.fleet)
-    return rejects.explain_gaps(gaps, ledger.where(~accepted))
+    codes = code_list(F.col("error_codes"))
+    return rejects.explain_gaps(gaps, ledger.where(~accepted).withColumn("validation_errors", codes))
 
 
 def reject_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +55,7 @@ def reject_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily row counts of the raw table and of the tables published from it."""
     data = Dataset(spark, data_dir)
-    warehouse = reported_warehouse(data.raw, data.fleet)
+    warehouse = summarised_warehouse(data.raw, data.fleet)
     return reconcile_layers(data.raw, silver.read_silver(warehouse), warehouse.power_summary.read())
 
 
@@ -69,6 +79,11 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.measure_arrival_lag(_checked(Dataset(spark, data_dir)))
 
 
+def day_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each day was 6 hours, a day, three days and a week after it ended."""
+    return lateness.measure_settlement(_checked(Dataset(spark, data_dir)))
+
+
 def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each turbine-hour's readings."""
     return lateness.trace_reading_history(_checked(Dataset(spark, data_dir)))
@@ -76,13 +91,12 @@ def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures and flags that changed through rows over a day late."""
-    data = Dataset(spark, data_dir)
-    return lateness.find_restatements(data.raw, data.fleet, FIRST_RUN)
+    return lateness.find_restatements(_checked(Dataset(spark, data_dir)), FIRST_RUN)
 
 
 def imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where filled values enter the daily figures."""
-    measurements = silver.measurements_of(_ledger(Dataset(spark, data_dir)))
+    measurements = silver.measurements_of(_ledger(Dataset(spark, data_dir)), FIRST_RUN)
     return imputation.measure_imputation_impact(measurements)
 
 
@@ -91,6 +105,11 @@ def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputation.backtest_fills(Dataset(spark, data_dir).readings)
 
 
+def impute_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived readings with short holes bridged from the neighbouring hours."""
+    return imputation.interpolate_short_holes(Dataset(spark, data_dir).readings)
+
+
 def approx_daily_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet-wide daily percentiles of wind speed and power."""
     return sketches.daily_quantiles(Dataset(spark, data_dir).readings)

@@ -7,7 +7,8 @@ from gustline.functions.stats import total
 from gustline.operators.rules import code_list
 from gustline.operators.sampling import sample_per_group
 from gustline.plans.silver import Outcome
-from gustline.plans.validation import MISROUTED_CODE
+from gustline.plans.validation import MISROUTED_CODE, UNLISTED_CODE
+from gustline.sources.fleet import Fleet
 from gustline.sources.scratch import materialize
 from gustline.telemetry import RAW_TEXTS, TURBINE_HOUR, UNFILLABLE_CODES
 
@@ -107,3 +108,29 @@ def sample_invalid_rows(checked: DataFrame, *, per_code: int = 20, seed: int = 0
     return drawn.join(code_rows, "error_code").select(
         "error_code", "sample_no", "code_rows", *texts
     )
+
+
+def compare_with_register(checked: DataFrame, fleet: Fleet) -> DataFrame:
+    """The turbines about which the register and the raw rows disagree.
+
+    The `finding` is 'unlisted' for an id whose rows would be usable if only it were listed,
+    'never_sent' for a listed turbine without rows, and 'never_valid' for one without a valid row.
+    """
+    senders = (
+        checked.where(F.isnotnull("turbine_id"))
+        .groupBy("turbine_id")
+        .agg(
+            F.count("*").alias("raw_rows"),
+            F.count_if(F.col("error_codes").isin("", UNLISTED_CODE)).alias("usable_rows"),
+            F.max("ingestion_timestamp").alias("last_ingested_at"),
+        )
+    )
+    listed = fleet.register.select("turbine_id", F.lit(True).alias("is_listed"))
+    finding = F.when(~F.col("is_listed"), "unlisted").when(F.col("raw_rows") == 0, "never_sent")
+    return (
+        senders.join(listed, "turbine_id", "full")
+        .fillna({"raw_rows": 0, "usable_rows": 0, "is_listed": False})
+        .where(F.col("is_listed") == (F.col("usable_rows") == 0))
+        .withColumn("finding", finding.otherwise("never_valid"))
+        .drop("is_listed")
+    )

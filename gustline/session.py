@@ -1,8 +1,10 @@
 """Spark session set-up, and the size limits that operators read from the session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -34,7 +36,6 @@ _PREFERRED = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -65,9 +66,21 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Master and resources come from `conf` or from spark-submit."""
     own = {
+        "spark.ui.enabled": "false",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Recording the call site of every column expression triples the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name).config(map={**own, **(conf or {})})
     return configure(builder.getOrCreate())
+
+
+def run_together(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Submit independent writes at once, so that each uses the cores that the others leave idle.
+
+    All of them run to their end. The first failure is raised after that.
+    """
+    with ThreadPoolExecutor(len(writes)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in running:
+        write.result()

@@ -7,6 +7,7 @@ and each line is joined to the layout that its file's header describes.
 
 import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from gustline.functions.csv_text import header_names, split_fields
 from gustline.operators.lookup import join_lookup
 from gustline.sources import storage
+from gustline.sources.scratch import cached
 from gustline.telemetry import RESCUED, TEXT_FIELDS
 
 FILE_VERSION = ["source_file", "source_file_modified_at"]
@@ -60,15 +62,22 @@ class LandingFolder:
         ]
 
 
+def numbered(lines: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Give lines a `line_id` that rises in reading order, and that holds throughout a block.
+
+    Each action would otherwise cut the files into splits anew, for as many executors as are alive.
+    """
+    return cached(lines.withColumn("line_id", F.monotonically_increasing_id()))
+
+
 def file_layouts(lines: DataFrame) -> DataFrame:
-    """One row per file version, which says where its header is and what its fields mean.
+    """One row per file version among `numbered` lines: where its header is and what it means.
 
     `positions` holds the index of each known field, or -1. `spare_names` holds, for each header
     column, the name under which its values are rescued, or null if it is a known field.
     """
     headers = (
-        _numbered(lines)
-        .where("in_first_block")
+        lines.where("in_first_block")
         .groupBy(*FILE_VERSION)
         .agg(F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header"))
         .withColumn("names", header_names(F.col("header")))
@@ -93,7 +102,7 @@ def text_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     are kept in `_rescued_data`, as a JSON object. `layouts` must come from these same `lines`.
     """
     split = (
-        join_lookup(_numbered(lines), layouts, FILE_VERSION)
+        join_lookup(lines, layouts, FILE_VERSION)
         .where((F.col("line_id") != F.col("header_id")) & (F.col("line") != ""))
         .withColumn("fields", split_fields(F.col("line")))
     )
@@ -120,10 +129,5 @@ def _positional_name(index: Column) -> Column:
     return F.concat(F.lit("_c"), index.cast("string"))
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Ids rise in reading order, and are the same in every scan of the same file splits."""
-    return lines.withColumn("line_id", F.monotonically_increasing_id())
-
-
 def _without_wildcards(path: str) -> str:
     return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)

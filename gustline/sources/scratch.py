@@ -2,13 +2,15 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
-from uuid import uuid4
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.session import is_local
-from gustline.sources import storage
+from gustline.sources.storage import TemporaryFolder
+
+_CLEAN_UP: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -20,7 +22,21 @@ def scratch_folder(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="gustline-"))
         shared = context.getCheckpointDir()
-    return storage.make_temporary_folder(spark, shared, f"gustline-{uuid4().hex}")
+    folder = TemporaryFolder(spark, shared)
+    if clean_up := _CLEAN_UP.get():
+        clean_up.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block or a decorated function makes, as soon as it ends.
+
+    Outside a scope they last as long as the application, since lazy results may still read them.
+    """
+    with ExitStack() as clean_up:
+        clean_up.callback(_CLEAN_UP.reset, _CLEAN_UP.set(clean_up))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few file-system calls that the DataFrame API lacks, for any store that Spark can read."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -14,14 +16,20 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toUri().getPath()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Make a folder that didn't exist before. It is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{name}"
-    file_system, target = _resolve(spark, path)
-    if file_system.exists(target) or not file_system.mkdirs(target):
-        raise OSError(f"cannot make a new folder at {path}")
-    file_system.deleteOnExit(target)
-    return file_system.makeQualified(target).toString()
+class TemporaryFolder:
+    """A folder that didn't exist before. It is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        path = f"{parent.rstrip('/')}/gustline-{uuid4().hex}"
+        self._file_system, self._target = _resolve(spark, path)
+        if self._file_system.exists(self._target) or not self._file_system.mkdirs(self._target):
+            raise OSError(f"cannot make a new folder at {path}")
+        self._file_system.deleteOnExit(self._target)
+        self.path: str = self._file_system.makeQualified(self._target).toString()
+
+    def remove(self) -> None:
+        self._file_system.delete(self._target, True)
+        self._file_system.cancelDeleteOnExit(self._target)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,6 +50,13 @@ class Table:
         """The rows of some days. Other partitions aren't opened."""
         return self.read().where(F.col(DAY).isin(list(days)))
 
+    def loads_from(self, column: str, first: int) -> list[int]:
+        """The numbers of the loads that have rows, from `first` upwards."""
+        if not self.exists():
+            return []
+        later = self.read().where(F.col(column) >= first).select(column).distinct()
+        return sorted(row[column] for row in later.collect())
+
     def overwrite(self, rows: DataFrame, *, by_day: bool = False) -> None:
         """Replace the table, schema included."""
         if by_day:
@@ -88,31 +95,42 @@ class Table:
         if not self.exists():
             self._save(balanced, partitions)
             return
-        emptied = set(covering).difference(days_of(rows)) if covering else ()
+        covering = list(covering)
+        old_files = self._files_of(covering)
         writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partitions).parquet(self.location)
         self.spark.catalog.recoverPartitions(self.name)
-        for day in emptied:
-            nothing = self.spark.createDataFrame([], rows.drop(DAY).schema)
-            self._overwrite_partition(nothing, DAY, day)
+
+        leftovers = old_files & self._files_of(covering)
+        for day in covering:
+            if any(f"/{DAY}={day}/" in path for path in leftovers):
+                nothing = self.spark.createDataFrame([], rows.drop(DAY).schema)
+                self._overwrite_partition(nothing, DAY, day)
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], *, delete: DataFrame | None = None
+        self, rows: DataFrame, keys: Sequence[str], *, delete_if: Column | None = None
     ) -> None:
-        """Insert or replace `rows` by key, and remove the rows whose keys are in `delete`.
+        """Insert or replace `rows` by key. Those that meet `delete_if` remove their key instead.
 
-        Only the days that they touch are rewritten. Both inputs are read more than once.
+        Only the days that they touch are rewritten. `rows` is read more than once.
         """
+        staying = rows if delete_if is None else rows.where(~delete_if)
         if not self.exists():
-            self.replace_days(rows)
-            return
-        touched = rows.select(*keys, DAY)
-        if delete is not None:
-            touched = touched.unionByName(delete.select(*keys, DAY))
-        if days := days_of(touched):
-            kept = self.read_days(days).join(touched, list(keys), "left_anti")
-            shrinking = () if delete is None else days_of(delete)
-            self.replace_days(rows.unionByName(kept), covering=shrinking)
+            self.replace_days(staying)
+        elif days := days_of(rows):
+            kept = self.read_days(days).join(rows, list(keys), "left_anti")
+            self.replace_days(staying.unionByName(kept), covering=() if delete_if is None else days)
+
+    def clear(self) -> None:
+        """Replace the table, if there is one, with an empty one of the same layout."""
+        if self.exists():
+            self._save(self.spark.createDataFrame([], self.read().schema), self._partitions())
+
+    def _files_of(self, days: Sequence[date]) -> set[str]:
+        return set(self.read_days(days).inputFiles()) if days else set()
+
+    def _partitions(self) -> list[str]:
+        return [each.name for each in self.spark.catalog.listColumns(self.name) if each.isPartition]
 
     def _save(self, rows: DataFrame, partitions: Sequence[str]) -> None:
         writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partitions)
@@ -136,6 +154,6 @@ class Table:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return False
             raise
-        if any(column.isPartition for column in self.spark.catalog.listColumns(self.name)):
+        if self._partitions():
             self.spark.catalog.recoverPartitions(self.name)
         return True

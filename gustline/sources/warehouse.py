@@ -79,14 +79,19 @@ class Warehouse:
         return self.table(self.silver, "gaps")
 
     @property
-    def quarantine(self) -> Table:
-        """The invalid rows of each incremental load."""
-        return self.table(self.silver, "quarantine")
+    def load_quarantine(self) -> Table:
+        """The invalid rows of each merged load."""
+        return self.table(self.silver, "load_quarantine")
 
     @property
-    def latest_readings(self) -> Table:
-        """The latest valid copy of each turbine-hour over all incremental loads, unfilled."""
-        return self.table(self.silver, "latest_readings")
+    def revisions(self) -> Table:
+        """The turbine-hours that each merged load has changed."""
+        return self.table(self.silver, "revisions")
+
+    @property
+    def unfillable_hours(self) -> Table:
+        """The winners that lack a value to be a measurement. Only kept where loads are merged."""
+        return self.table(self.silver, "unfillable_hours")
 
     @property
     def power_summary(self) -> Table:

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import HOURS_PER_DAY, hour_number
-from gustline.plans.gold import judge_measurements
-from gustline.plans.incremental import merge_latest_readings
+from gustline.plans.gold import judge_averages, window_averages
 from gustline.plans.silver import complete
-from gustline.plans.validation import check
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet
-from gustline.sources.scratch import materialize
+from gustline.sources.scratch import cached, materialize
 from gustline.sources.tables import Table, days_of
 from gustline.sources.warehouse import Warehouse
+from gustline.streaming.cleaning import batch_copies, merge_copies
 from gustline.streaming.runner import StreamRunner
-from gustline.telemetry import AVERAGE, DAY, TURBINE_WINDOW
+from gustline.telemetry import AVERAGE, DAY, TURBINE_DAY, TURBINE_WINDOW
 
 _EVIDENCE = ("observed_count", AVERAGE, "z_score")
 
@@ -48,7 +47,7 @@ def raise_early_alerts(
     *,
     settle_hours: int = 48,
 ) -> None:
-    """Keep the anomaly table, and log after each batch how the alerts have changed.
+    """Run in place of `keep_anomalies`, to also log after each batch how the alerts have changed.
 
     An alert is 'raised' as soon as a turbine is flagged, without waiting for the rest of the
     window's rows. It is 'retracted' if later rows, its own or its peers', lift the flag. It is
@@ -74,11 +73,18 @@ def _prepare(warehouse: Warehouse, settings: Settings) -> None:
 def _revise(
     warehouse: Warehouse, batch: DataFrame, fleet: Fleet, batch_no: int, settings: Settings
 ) -> list[date]:
-    """Merge a batch and judge its days again: one row can change the flags of all turbines."""
-    days = merge_latest_readings(warehouse, check(batch, fleet, settings), batch_no).days
-    measurements = complete(warehouse.latest_readings.read_days(days), settings)
-    rows = judge_measurements(measurements, settings).withColumn(DAY, F.to_date("window_start"))
-    live_anomalies_table(warehouse).replace_days(rows, covering=days)
+    """Average the touched turbine-days anew. Any of them can change the flags of all its peers."""
+    winners = warehouse.table(warehouse.silver, "live_winners")
+    verdicts = live_anomalies_table(warehouse)
+    with cached(batch_copies(batch, fleet, settings)) as copies:
+        days = merge_copies(winners, copies, batch_no)
+        touched = copies.select(*TURBINE_DAY).distinct()
+        measurements = complete(winners.read_days(days).join(touched, TURBINE_DAY, "left_semi"))
+        averages = window_averages(measurements, settings, DAY)
+        if verdicts.exists():
+            untouched = verdicts.read_days(days).join(touched, TURBINE_DAY, "left_anti")
+            averages = averages.unionByName(untouched.select(*averages.columns))
+        verdicts.replace_days(judge_averages(averages, settings), covering=days)
     return days
 
 

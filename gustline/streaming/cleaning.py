@@ -1,16 +1,22 @@
 """Streams of raw rows: validation, and the latest copy of each turbine-hour."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gustline.plans.incremental import merge_latest_readings, quarantine_invalid
+from gustline.operators.dedupe import LAST_LOAD, keep_latest, merge_latest
+from gustline.plans.incremental import quarantine_invalid
+from gustline.plans.silver import RECENCY
 from gustline.plans.validation import check
+from gustline.session import run_together
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet
 from gustline.sources.scratch import cached
-from gustline.sources.tables import Table
+from gustline.sources.tables import Table, days_of
 from gustline.sources.warehouse import Warehouse
 from gustline.streaming.runner import StreamRunner
-from gustline.telemetry import LINEAGE, READINGS, TURBINE_HOUR
+from gustline.telemetry import DATED_HOUR, LINEAGE, READINGS, TURBINE_HOUR
 
 
 def accepted_table(warehouse: Warehouse) -> Table:
@@ -18,6 +24,16 @@ def accepted_table(warehouse: Warehouse) -> Table:
     return warehouse.table(warehouse.silver, "accepted")
 
 
+def quarantine_table(warehouse: Warehouse) -> Table:
+    """Every invalid raw row, with its texts and its codes."""
+    return warehouse.table(warehouse.silver, "quarantine")
+
+
+def latest_readings_table(warehouse: Warehouse) -> Table:
+    """The latest valid copy of each turbine-hour, unfilled, and the number of its copies."""
+    return warehouse.table(warehouse.silver, "latest_readings")
+
+
 def route_rows(
     warehouse: Warehouse, raw: DataFrame, fleet: Fleet, runner: StreamRunner, settings: Settings
 ) -> None:
@@ -27,12 +43,16 @@ def route_rows(
     simply written again.
     """
     warehouse.create_schemas()
+    accepted, quarantine = accepted_table(warehouse), quarantine_table(warehouse)
 
     def write(batch: DataFrame, batch_no: int) -> None:
         with cached(check(batch, fleet, settings)) as checked:
             valid = checked.where("is_valid").select(*TURBINE_HOUR, *READINGS, *LINEAGE)
-            accepted_table(warehouse).put_load(valid, "load_no", batch_no)
-            quarantine_invalid(warehouse, checked, batch_no, settings)
+            run_together(
+                batch.sparkSession,
+                lambda: accepted.put_load(valid, "load_no", batch_no),
+                lambda: quarantine_invalid(quarantine, checked, batch_no, settings),
+            )
 
     runner.run(raw, write)
 
@@ -47,6 +67,23 @@ def keep_latest_readings(
     warehouse.create_schemas()
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        merge_latest_readings(warehouse, check(batch, fleet, settings), batch_no)
+        with cached(batch_copies(batch, fleet, settings)) as copies:
+            merge_copies(latest_readings_table(warehouse), copies, batch_no)
 
     runner.run(raw, write)
+
+
+def batch_copies(raw: DataFrame, fleet: Fleet, settings: Settings) -> DataFrame:
+    """The valid rows, with the texts that break ties, since a batch may end within a file."""
+    return check(raw, fleet, settings).where("is_valid").select(*DATED_HOUR, *RECENCY, *READINGS)
+
+
+def merge_copies(winners: Table, copies: DataFrame, batch_no: int) -> list[date]:
+    """Merge a cached batch of copies into a table of winners, and return the days it touches."""
+    days = days_of(copies)
+    if winners.exists():
+        merged = merge_latest(winners.read_days(days), copies, DATED_HOUR, RECENCY, batch_no)
+    else:
+        merged = keep_latest(copies, DATED_HOUR, RECENCY).withColumn(LAST_LOAD, F.lit(batch_no))
+    winners.replace_days(merged)
+    return days

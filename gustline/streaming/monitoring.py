@@ -1,4 +1,4 @@
-"""Streams of typed readings: window statistics, reporting sessions and a status board.
+"""Streams of typed readings: window statistics and a status board.
 
 Spark's state store does the counting and hands each batch whole, current values. Writing them
 replaces rows rather than adding to them, so a replayed batch counts nothing twice.
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import hour_number
-from gustline.functions.stats import total
 from gustline.operators.coverage import Span
 from gustline.plans.gold import summarise
 from gustline.settings import Settings
@@ -25,11 +24,6 @@ def live_summary_table(warehouse: Warehouse) -> Table:
     return warehouse.table(warehouse.gold, "live_power_summary")
 
 
-def sessions_table(warehouse: Warehouse) -> Table:
-    """Each turbine's stretches of steady reporting, open ones included."""
-    return warehouse.table(warehouse.gold, "reporting_sessions")
-
-
 def status_table(warehouse: Warehouse) -> Table:
     """Each listed turbine's last report, last known power and hours of silence."""
     return warehouse.table(warehouse.gold, "turbine_status")
@@ -53,27 +47,6 @@ def keep_power_summary(
     runner.run(summary, write, "update")
 
 
-def keep_reporting_sessions(
-    warehouse: Warehouse, readings: DataFrame, runner: StreamRunner, *, max_pause_hours: int = 3
-) -> None:
-    """Group each turbine's readings into sessions with no pause above `max_pause_hours`.
-
-    A late reading can join two sessions of any age, so the whole table is replaced each time.
-    """
-    warehouse.create_schemas()
-    sessions = (
-        readings.groupBy("turbine_id", F.session_window("timestamp", f"{max_pause_hours} hours"))
-        .agg(
-            F.min("timestamp").alias("first_timestamp"),
-            F.max("timestamp").alias("last_timestamp"),
-            F.count("*").alias("reading_count"),
-            total("power_output").alias("energy_mwh"),
-        )
-        .drop("session_window")
-    )
-    runner.run(sessions, lambda batch, _: sessions_table(warehouse).overwrite(batch), "complete")
-
-
 def keep_turbine_status(
     warehouse: Warehouse, readings: DataFrame, fleet: Fleet, runner: StreamRunner
 ) -> None:

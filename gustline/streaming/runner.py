@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gustline.sources.scratch import scratch_scope
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -25,8 +27,8 @@ class StreamRunner:
     ) -> None:
         """Call `write` with each batch and its number. After a failure a batch comes again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
-        query = writer.start(checkpointLocation=self.checkpoint)
+        writer = stream.writeStream.outputMode(mode).trigger(**trigger)
+        query = writer.foreachBatch(scratch_scope()(write)).start(checkpointLocation=self.checkpoint)
         try:
             query.awaitTermination()
         finally:

@@ -14,6 +14,7 @@ AVERAGE = "avg_power_output_mw"
 
 TURBINE_HOUR = ["turbine_id", "timestamp"]
 TURBINE_DAY = ["turbine_id", DAY]
+DATED_HOUR = [*TURBINE_DAY, "timestamp"]
 TURBINE_WINDOW = ["window_start", "window_end", "turbine_id"]
 
 # Lowest and highest plausible value, both allowed: m/s, degrees and MW.
@@ -24,7 +25,8 @@ LIMITS = {
 }
 
 # A file's name ends in the number of the group of turbines that it reports on.
-SOURCE_GROUP_PATTERN = r"data_group_([0-9]+)\.csv\z"
+GROUP_FILE_PREFIX = "data_group_"
+GROUP_FILE_SUFFIX = ".csv"
 
 # Reasons given for rows that break no rule yet yield no measurement, and for absent hours.
 SUPERSEDED_CODE = "duplicate_turbine_hour"
