@@ -4,7 +4,7 @@ from gustline.plans.bronze import ingest
 from gustline.plans.gold import flag_anomalies, publish_gold, summarise
 from gustline.plans.incremental import merge_load
 from gustline.plans.job import TaskFailed, run_job
-from gustline.plans.silver import Cleaned, clean, publish_silver, read_silver
+from gustline.plans.silver import Cleaned, clean, gaps_of, publish_silver, read_silver
 from gustline.session import build_session, configure
 from gustline.settings import Settings
 from gustline.sources.dataset import Dataset
@@ -22,6 +22,7 @@ __all__ = [
     "clean",
     "configure",
     "flag_anomalies",
+    "gaps_of",
     "ingest",
     "merge_load",
     "publish_gold",

@@ -38,9 +38,8 @@ def find_streaks(anomalies: DataFrame) -> DataFrame:
 
 def rank_shortfalls(averages: DataFrame, fleet: Fleet, *, top: int = 10) -> DataFrame:
     """Each day's turbines that fall furthest below the mean of their own farm."""
-    with_farm_mean = with_group_stats(
-        fleet.describe(averages, "farm_id"), ["farm_id", DAY], stats.mean(AVERAGE).alias("farm_mean")
-    )
+    listed, farm_mean = fleet.describe(averages, "farm_id"), stats.mean(AVERAGE).alias("farm_mean")
+    with_farm_mean = with_group_stats(listed, ["farm_id", DAY], farm_mean)
     # Spark keeps only each task's first rows of a day before it shuffles for this ranking.
     worst_first = Window.partitionBy(DAY).orderBy(F.desc("shortfall_mw"), "turbine_id")
     return (

@@ -92,7 +92,7 @@ def judge_within_source_groups(averages: DataFrame, settings: Settings) -> DataF
 
 
 def judge_by_median(averages: DataFrame, settings: Settings) -> DataFrame:
-    """Judge by the fleet's exact median and median absolute deviation, which failures can't move."""
+    """Judge by the exact median and median absolute deviation, which failures can't move."""
     rounded = averages.select(DAY, "turbine_id", F.round(AVERAGE, 9).alias(AVERAGE))
     medians = group_medians(rounded, [DAY], AVERAGE, "median_power_output_mw")
     centred = join_lookup(rounded, materialize(medians), [DAY])

@@ -1,8 +1,9 @@
-"""Command line: run the whole job, one of its tasks, an incremental merge or a report."""
+"""Command line: run the whole job, one of its tasks, a merge, a stream or a report."""
 
 import argparse
 import inspect
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
@@ -12,16 +13,22 @@ from gustline.analytics import queries as analytics
 from gustline.anomalies import queries as anomalies
 from gustline.learning import queries as learning
 from gustline.plans import queries as plans
-from gustline.plans.bronze import ingest
+from gustline.plans.bronze import ingest, publish_compacted
+from gustline.plans.daily_refresh import refresh_daily_power
 from gustline.plans.gold import publish_gold
 from gustline.plans.incremental import merge_load
 from gustline.plans.job import run_job
-from gustline.plans.silver import publish_silver, read_silver
+from gustline.plans.silver import gaps_of, publish_silver, read_silver
 from gustline.quality import queries as quality
 from gustline.session import build_session
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet
 from gustline.sources.warehouse import Warehouse
+from gustline.streaming.anomalies import keep_anomalies, raise_early_alerts
+from gustline.streaming.cleaning import keep_latest_readings, route_rows
+from gustline.streaming.monitoring import keep_power_summary, keep_turbine_status
+from gustline.streaming.runner import StreamRunner, parquet_stream
+from gustline.streaming.sessions import keep_reporting_sessions
 
 
 def dataset_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -47,9 +54,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"gustline {args.command}")
     if args.command == "query":
         _show_or_save(dataset_queries()[args.name](spark, args.data), args.output)
-        return
+    else:
+        run = _run_stream if args.command == "stream" else _run_batch
+        warehouse = Warehouse(spark, **_given(args, Warehouse))
+        warehouse.create_schemas()
+        run(args, warehouse, settings)
 
-    warehouse = Warehouse(spark, **_given(args, Warehouse))
+
+def _run_batch(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+    spark = warehouse.spark
     match args.command:
         case "run":
             run_job(warehouse, args.landing, args.checkpoint, _fleet(spark, args), settings)
@@ -59,10 +72,36 @@ def main(argv: Sequence[str] | None = None) -> None:
             publish_silver(warehouse, warehouse.raw.read(), _fleet(spark, args), settings)
         case "report":
             publish_gold(warehouse, *read_silver(warehouse), settings)
+        case "compact":
+            publish_compacted(warehouse, warehouse.raw.read())
         case "merge":
-            rows = spark.read.parquet(args.rows)
-            changes = merge_load(warehouse, rows, _fleet(spark, args), args.load_no, settings)
+            rows, fleet = spark.read.parquet(args.rows), _fleet(spark, args)
+            changes = merge_load(warehouse, rows, fleet, args.load_no, settings)
+            warehouse.gaps.overwrite(gaps_of(warehouse.measurements.read(), fleet))
             changes.groupBy("change_type").count().show()
+        case "refresh":
+            refresh_daily_power(warehouse, spark.read.parquet(args.rows), args.load_no, settings)
+
+
+def _run_stream(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> None:
+    spark = warehouse.spark
+    rows = parquet_stream(spark, args.rows, args.files_per_batch)
+    runner = StreamRunner(args.checkpoint, args.interval)
+    match args.name:
+        case "validate":
+            route_rows(warehouse, rows, _fleet(spark, args), runner, settings)
+        case "latest":
+            keep_latest_readings(warehouse, rows, _fleet(spark, args), runner, settings)
+        case "anomalies":
+            keep_anomalies(warehouse, rows, _fleet(spark, args), runner, settings)
+        case "alerts":
+            raise_early_alerts(warehouse, rows, _fleet(spark, args), runner, settings)
+        case "summary":
+            keep_power_summary(warehouse, rows, runner, settings)
+        case "sessions":
+            keep_reporting_sessions(warehouse, rows, runner)
+        case "status":
+            keep_turbine_status(warehouse, rows, _fleet(spark, args), runner)
 
 
 def _show_or_save(rows: DataFrame, output: str | None) -> None:
@@ -85,43 +124,74 @@ def _fleet(spark: SparkSession, args: argparse.Namespace) -> Fleet:
 
 
 def _parser() -> argparse.ArgumentParser:
-    tables, landing, cleaning, reporting = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-
-    tables.add_argument("--warehouse", dest="root", required=True, help="folder of the tables")
-    tables.add_argument("--catalog", help="catalog of the layer schemas")
-    for layer in ("bronze", "silver", "gold"):
-        tables.add_argument(f"--{layer}-schema", dest=layer, help=f"default: {layer}")
-    tables.add_argument("--run-id", help="stamped on written rows; default: random")
-
-    landing.add_argument("--landing", required=True, help="folder tree of landed CSV files")
-    landing.add_argument("--checkpoint", required=True, help="folder for the ingest's progress")
-    landing.add_argument("--files-per-load", type=int, help="most files committed in one step")
-
-    fleet = cleaning.add_mutually_exclusive_group(required=True)
-    fleet.add_argument("--register", help="Parquet table with one row per turbine_id")
-    fleet.add_argument("--turbines", type=int, help="the fleet is the ids from 1 to this number")
-    cleaning.add_argument("--turbines-per-file", type=int, help="default: 5")
-    cleaning.add_argument(
-        "--waive", dest="waived_rules", action="append", metavar="CODE", help="skip a rule"
-    )
-
-    reporting.add_argument("--window-hours", type=int, help="default: 24")
-    reporting.add_argument("--sigma", type=float, help="default: 2")
-
+    options = _shared_options()
     parser = argparse.ArgumentParser(prog="gustline", description=__doc__)
-    add = parser.add_subparsers(dest="command", required=True).add_parser
-    add("run", parents=[tables, landing, cleaning, reporting], help="ingest, clean and report")
-    add("ingest", parents=[tables, landing], help="load new and changed files into the raw table")
-    add("clean", parents=[tables, cleaning], help="rebuild measurements, rejects and gaps")
-    add("report", parents=[tables, reporting], help="rebuild the summary and the anomaly flags")
-
-    merge = add("merge", parents=[tables, cleaning], help="merge raw rows into the measurements")
-    merge.add_argument("--rows", required=True, help="Parquet table of the load's raw rows")
-    merge.add_argument("--load-no", type=int, required=True, help="higher for each new load")
-
-    add("list", help="list the queries")
-    query = add("query", help="run one query over a dataset folder")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def add(choices, name: str, groups: str, summary: str) -> None:
+        parents = [options[group] for group in ("tables", *groups.split())]
+        choices.add_parser(name, parents=parents, help=summary, description=summary)
+
+    add(commands, "run", "landing fleet rules window sigma", "ingest, clean and report")
+    add(commands, "ingest", "landing", "load new and changed files into the raw table")
+    add(commands, "clean", "fleet rules", "rebuild measurements, rejects and gaps")
+    add(commands, "report", "window sigma", "rebuild the summary and the anomaly flags")
+    add(commands, "compact", "", "write a copy of the raw table without repeated lines")
+    add(commands, "merge", "load fleet rules", "merge raw rows into measurements and gaps")
+    add(commands, "refresh", "load sigma", "add typed readings to the daily power table")
+
+    stream = commands.add_parser("stream", help="keep a table current from a growing folder")
+    streams = stream.add_subparsers(dest="name", required=True)
+    add(streams, "validate", "stream fleet rules", "raw rows to accepted rows and a quarantine")
+    add(streams, "latest", "stream fleet rules", "raw rows to the latest copy of each hour")
+    add(streams, "anomalies", "stream fleet rules window sigma", "raw rows to anomaly flags")
+    add(streams, "alerts", "stream fleet rules window sigma", "raw rows to flags and alerts")
+    add(streams, "summary", "stream window", "typed readings to window statistics")
+    add(streams, "sessions", "stream", "typed readings to stretches of steady reporting")
+    add(streams, "status", "stream fleet", "typed readings to a status board")
+
+    commands.add_parser("list", help="list the queries")
+    query = commands.add_parser("query", help="run one query over a dataset folder")
     query.add_argument("name", choices=dataset_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
     query.add_argument("--output", help="new Parquet folder for the result; default: show rows")
     return parser
+
+
+def _shared_options() -> dict[str, argparse.ArgumentParser]:
+    """Groups of options that several commands take."""
+    options = defaultdict(lambda: argparse.ArgumentParser(add_help=False))
+
+    add = options["tables"].add_argument
+    add("--warehouse", dest="root", required=True, help="folder of the tables")
+    add("--catalog", help="catalog of the layer schemas")
+    for layer in ("bronze", "silver", "gold"):
+        add(f"--{layer}-schema", dest=layer, help=f"default: {layer}")
+    add("--run-id", help="stamped on written rows; default: random")
+
+    add = options["landing"].add_argument
+    add("--landing", required=True, help="folder tree of landed CSV files")
+    add("--checkpoint", required=True, help="folder for the ingest's progress")
+    add("--files-per-load", type=int, help="most files committed in one step")
+
+    add = options["fleet"].add_mutually_exclusive_group(required=True).add_argument
+    add("--register", help="Parquet table with one row per turbine_id")
+    add("--turbines", type=int, help="the fleet is the ids from 1 to this number")
+
+    add = options["rules"].add_argument
+    add("--turbines-per-file", type=int, help="default: 5")
+    add("--waive", dest="waived_rules", action="append", metavar="CODE", help="skip a rule")
+
+    options["window"].add_argument("--window-hours", type=int, help="default: 24")
+    options["sigma"].add_argument("--sigma", type=float, help="default: 2")
+
+    add = options["load"].add_argument
+    add("--rows", required=True, help="Parquet table of the load's rows")
+    add("--load-no", type=int, required=True, help="higher for each new load")
+
+    add = options["stream"].add_argument
+    add("--rows", required=True, help="folder to which Parquet files are added")
+    add("--checkpoint", required=True, help="folder for the stream's progress")
+    add("--interval", help="such as '5 minutes'; default: stop when all rows are read")
+    add("--files-per-batch", type=int, help="default: all new files")
+    return dict(options)

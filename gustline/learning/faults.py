@@ -10,6 +10,7 @@ from gustline.functions.clock import HOURS_PER_DAY
 from gustline.functions.stats import clamp, total
 from gustline.learning.holdout import holdout_start
 from gustline.learning.power_curve import PowerCurve
+from gustline.operators.lookup import join_lookup
 from gustline.sources.fleet import Fleet
 from gustline.sources.scratch import materialize
 from gustline.telemetry import DAY
@@ -34,7 +35,7 @@ def score_recent_visits(
     described = _describe_days(curve.predict(readings)).withColumnRenamed(DAY, "inspected_on")
     visit = ["turbine_id", "inspected_on"]
     features = [name for name in described.columns if name not in visit]
-    visits = materialize(inspections.join(described, visit, "left").fillna(0.0, features))
+    visits = join_lookup(inspections, materialize(described), visit, "left").fillna(0.0, features)
     examples = VectorAssembler(inputCols=features, outputCol="features").transform(visits)
 
     is_recent = F.col("inspected_on") >= start

@@ -5,7 +5,7 @@ result depends on it.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -60,3 +60,13 @@ def find_crowded(rows: DataFrame, keys: Sequence[str]) -> CrowdedKeys | None:
         .toArrow()
     )
     return CrowdedKeys(keys, spark.createDataFrame(largest)) if largest.num_rows else None
+
+
+def by_size(
+    rows: DataFrame, crowded: CrowdedKeys | None, compute: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Apply a computation to ordinary and to crowded keys apart, telling it which are crowded."""
+    if crowded is None:
+        return compute(rows, False)
+    ordinary, crowd = crowded.split(rows)
+    return compute(ordinary, False).unionByName(compute(crowd, True))

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from gustline.functions.stats import total
 from gustline.operators.crowding import CrowdedKeys
+from gustline.session import CROWD_ROWS
 
 COPIES = "duplicate_count"
 LAST_LOAD = "last_load"
 
-# Rows that can't win are spread over lanes, one per input partition. Contenders have no lane.
+# A crowded group's rows are spread over many short lanes. Rows that may still win have no lane.
 LANE = "lane"
+_LANES_AT_LIMIT = 20
 
 
 def latest_copy(
@@ -81,16 +83,24 @@ def mark_latest(
         group: The leading columns of the key, by which the rows are shuffled.
         within: The remaining columns of the key.
         competes: Which rows may win and are counted. The others only pass through.
-        crowded: Groups too large for one task. Their copies first compete within each input
-            partition, and only the best of each goes on to meet the others.
+        crowded: Groups too large for one task. Their copies first compete within their lanes,
+            and only the best of each goes on to meet the others.
     """
     rows = rows.withColumns({"is_latest": competes, COPIES: F.lit(1).cast("bigint")})
+    rows = rows.withColumn(LANE, F.lit(0))
     if crowded is not None:
         ordinary, crowd = crowded.split(rows)
-        heats = _compete(crowd.withColumn(LANE, F.spark_partition_id()), group, within, recency)
-        rows = ordinary.unionByName(heats.drop(LANE))
-    in_lanes = rows.withColumn(LANE, F.when(~F.col("is_latest"), F.spark_partition_id()))
-    return _compete(in_lanes.repartition(*group, LANE), group, within, recency)
+        rows = ordinary.unionByName(_compete(_in_short_lanes(crowd), group, within, recency))
+    finals = rows.withColumn(LANE, F.when(~F.col("is_latest"), F.col(LANE)))
+    return _compete(finals.repartition(*group, LANE), group, within, recency)
+
+
+def _in_short_lanes(rows: DataFrame) -> DataFrame:
+    """Cut each partition into lanes. Sorting it first makes a retried task cut the same ones."""
+    length = max(CROWD_ROWS.of(rows.sparkSession) // _LANES_AT_LIMIT, 2)
+    content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    lane = F.floor(F.monotonically_increasing_id() / length)
+    return rows.sortWithinPartitions(content).withColumn(LANE, lane)
 
 
 def _compete(

@@ -53,7 +53,8 @@ def fit_levels(tile: pd.DataFrame) -> pd.DataFrame:
     strengths, directions = np.linalg.eigh(laplacian * np.outer(scale, scale))
     is_real = strengths > _NOISE
     steps = directions[:, is_real].T @ (residual * scale) / strengths[is_real]
-    return pd.DataFrame({"member": members, "level": means + directions[:, is_real] @ steps * scale})
+    levels = means + directions[:, is_real] @ steps * scale
+    return pd.DataFrame({"member": members, "level": levels})
 
 
 def _shared_moments(left: pd.DataFrame, right: pd.DataFrame, max_cells: int) -> np.ndarray:

@@ -17,7 +17,7 @@ class Rule(NamedTuple):
 def waive(rules: Sequence[Rule], codes: Collection[str]) -> tuple[list[Rule], list[Rule]]:
     """The rules that stay in force, and those with one of the codes. Unknown codes are an error."""
     if unknown := set(codes) - {rule.code for rule in rules}:
-        raise ValueError(f"cannot waive unknown rules: {', '.join(sorted(unknown))}")
+        raise ValueError(f"not among the rules that can be waived: {', '.join(sorted(unknown))}")
     enforced = [rule for rule in rules if rule.code not in codes]
     return enforced, [rule for rule in rules if rule.code in codes]
 

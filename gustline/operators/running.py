@@ -6,7 +6,6 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.operators.crowding import CrowdedKeys
 from gustline.sources.scratch import materialize
 
 _AGGREGATE = {"sum": F.sum, "min": F.min, "max": F.max}
@@ -26,21 +25,19 @@ def with_running(
     order: Sequence[str],
     columns: Mapping[str, Running],
     *,
-    crowded: CrowdedKeys | None,
+    in_blocks: bool,
 ) -> DataFrame:
     """Add running aggregates within each key's rows.
 
     Args:
         order: Columns that sort a key's rows without ties.
-        crowded: Keys too large for one task. Their rows are cut into consecutive blocks, and each
-            block's own running values are combined with the totals of the other blocks. `rows`
-            is then read more than once.
+        in_blocks: For keys too large for one task. Their rows are cut into consecutive blocks, and
+            each block's own running values are combined with the totals of the other blocks.
     """
-    if crowded is None:
+    if not in_blocks:
         return _windowed(rows, keys, order, columns)
 
-    ordinary, crowd = crowded.split(rows)
-    ranged = crowd.repartitionByRange(*keys, *order)
+    ranged = rows.repartitionByRange(*keys, *order)
     blocks = materialize(ranged.withColumn("block", F.spark_partition_id()))
     block_keys = [*keys, "block"]
 
@@ -54,9 +51,7 @@ def with_running(
         for name, spec in columns.items()
     }
     whole = _windowed(blocks, block_keys, order, columns).join(carried, block_keys)
-    return _windowed(ordinary, keys, order, columns).unionByName(
-        whole.withColumns(merged).drop("block", *carries)
-    )
+    return whole.withColumns(merged).drop("block", *carries)
 
 
 def _with_carry(spec: Running, within_block: Column, carry: Column) -> Column:

@@ -105,8 +105,9 @@ def build_ledger(
         keep: Further columns of the validated rows to carry along.
     """
     parsed = parse(raw, settings)
+    needed = (*_PLACE, *_ARRIVAL, *RAW_TEXTS, *READINGS, "error_codes", "is_valid", *keep)
     ranked = mark_latest(
-        validate(parsed, fleet, settings),
+        validate(parsed, fleet, settings).select(*needed),
         group=TURBINE_DAY,
         within=["timestamp"],
         recency=[*RECENCY, *keep],
@@ -141,11 +142,12 @@ def publish_ledger(
     """Replace the three tables with the parts of a stored ledger."""
     warehouse.create_schemas()
     measurements, rejects = measurements_of(ledger, settings), rejects_of(ledger, settings)
+    gaps = gaps_of(measurements, fleet)
     run_together(
         warehouse.spark,
         lambda: warehouse.measurements.overwrite(measurements, by_day=True),
         lambda: warehouse.rejects.overwrite(rejects),
-        lambda: warehouse.gaps.overwrite(gaps_of(measurements, fleet)),
+        lambda: warehouse.gaps.overwrite(gaps),
     )
     if warehouse.unfillable_hours.exists():
         # Loads have been merged into the old tables. Later ones must start from the new tables.

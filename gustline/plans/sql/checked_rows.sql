@@ -15,7 +15,10 @@ SELECT
             'invalid_wind_direction', NULL
         ),
         if(wind_direction NOT BETWEEN 0 AND 359, 'wind_direction_out_of_range', NULL),
-        if(power_output IS NULL AND trim(raw_power_output, ' ') <> '', 'invalid_power_output', NULL),
+        if(
+            power_output IS NULL AND trim(raw_power_output, ' ') <> '',
+            'invalid_power_output', NULL
+        ),
         if(power_output NOT BETWEEN 0 AND 10, 'power_output_out_of_range', NULL),
         if(trim(_rescued_data, ' ') <> '', 'rescued_data_present', NULL)
     ], lambda code: code IS NOT NULL) AS codes

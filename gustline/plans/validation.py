@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions import parsing
+from gustline.functions.clock import SECONDS_PER_HOUR
 from gustline.operators.rules import Rule, broken_codes, waive
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet, source_group
@@ -51,13 +52,20 @@ def parse(raw: DataFrame, settings: Settings) -> DataFrame:
     return texts.withColumns(typed).withColumns(derived)
 
 
-def rules() -> list[Rule]:
-    """The checks on a parsed row, in the order in which their codes are reported."""
-    time, file_group = F.col("timestamp"), F.col("source_group_id")
+def key_rules() -> list[Rule]:
+    """The checks that a row names an expected turbine-hour. Their codes are reported first."""
+    time = F.col("timestamp")
     return [
         Rule("invalid_timestamp", time.isNull()),
-        Rule("timestamp_not_on_hour", F.unix_seconds(time) % 3600 != 0),
+        Rule("timestamp_not_on_hour", F.unix_seconds(time) % SECONDS_PER_HOUR != 0),
         Rule(UNLISTED_CODE, ~F.col("is_listed")),
+    ]
+
+
+def content_rules() -> list[Rule]:
+    """The other checks, in the order in which their codes are reported. These can be waived."""
+    file_group = F.col("source_group_id")
+    return [
         Rule("invalid_source_file", file_group.isNull()),
         Rule(MISROUTED_CODE, file_group != F.col("expected_source_group_id")),
         *(rule for reading in READINGS for rule in _reading_rules(reading)),
@@ -79,9 +87,10 @@ def validate(parsed: DataFrame, fleet: Fleet, settings: Settings) -> DataFrame:
 
     Broken rules that the settings waive don't count. Their codes go to `waived_codes` instead.
     """
-    enforced, waived = waive(rules(), settings.waived_rules)
-    codes = {"error_codes": broken_codes(enforced), "waived_codes": broken_codes(waived)}
-    coded = fleet.mark_listed(parsed).withColumns(codes)
+    enforced, waived = waive(content_rules(), settings.waived_rules)
+    coded = fleet.mark_listed(parsed).withColumns(
+        {"error_codes": broken_codes(key_rules() + enforced), "waived_codes": broken_codes(waived)}
+    )
     return coded.withColumn("is_valid", F.col("error_codes") == "")
 
 

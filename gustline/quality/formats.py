@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gustline.functions.csv_text import first_line, header_names
 from gustline.functions.parsing import is_blank, object_keys
 from gustline.functions.stats import total
-from gustline.operators.crowding import find_crowded
+from gustline.operators.crowding import by_size, find_crowded
 from gustline.operators.running import Running, with_running
 from gustline.plans.validation import FIELD_PARSERS
 from gustline.telemetry import RESCUED, TEXT_FIELDS
@@ -19,14 +19,12 @@ def compare_headers(file_versions: DataFrame) -> DataFrame:
     headers = file_versions.select(
         "file_path", "modified_at", header_names(first_line(F.col("content"))).alias("names")
     )
-    version = F.struct("modified_at", "names")
-    with_previous = with_running(
-        headers,
-        ["file_path"],
-        ["modified_at"],
-        {"previous": Running("max", version, "before")},
-        crowded=find_crowded(file_versions, ["file_path"]),
-    )
+    previous = {"previous": Running("max", F.struct("modified_at", "names"), "before")}
+
+    def look_back(rows: DataFrame, is_crowded: bool) -> DataFrame:
+        return with_running(rows, ["file_path"], ["modified_at"], previous, in_blocks=is_crowded)
+
+    with_previous = by_size(headers, find_crowded(file_versions, ["file_path"]), look_back)
     expected = F.lit(list(TEXT_FIELDS))
     unknown = F.filter("names", lambda name: ~name.isin(*TEXT_FIELDS))
     is_reordered = F.array_intersect("names", expected) != F.array_intersect(expected, "names")

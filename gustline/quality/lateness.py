@@ -1,13 +1,14 @@
 """How late rows arrive, and what late and corrected rows change."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import hours_between
 from gustline.functions.stats import total
-from gustline.operators.crowding import find_crowded
+from gustline.operators.crowding import by_size, find_crowded
 from gustline.operators.dedupe import keep_latest, latest_copy
 from gustline.operators.peers import judge_against_peers
 from gustline.operators.running import Running, with_running
@@ -30,29 +31,21 @@ def measure_arrival_lag(checked: DataFrame) -> DataFrame:
         .groupBy(*TURBINE_HOUR, "ingestion_timestamp")
         .agg(F.count("*").alias("rows"))
     ).withColumn("lag", hours_between("timestamp", "ingestion_timestamp"))
-    crowded = find_crowded(arrivals, ["turbine_id"])
-
-    in_time_order = with_running(
-        arrivals,
-        ["turbine_id"],
-        ["timestamp", "ingestion_timestamp"],
-        {"overtaken_at": Running("min", "ingestion_timestamp", "after")},
-        crowded=crowded,
-    )
-    in_lag_order = with_running(
-        in_time_order,
-        ["turbine_id"],
-        ["lag", "timestamp"],
-        {"quicker": Running("sum", "rows", "before"), "all_rows": Running("sum", "rows", "all")},
-        crowded=crowded,
-    )
+
+    def place(rows: DataFrame, is_crowded: bool) -> DataFrame:
+        running = partial(with_running, keys=["turbine_id"], in_blocks=is_crowded)
+        overtaken = {"overtaken_at": Running("min", "ingestion_timestamp", "after")}
+        rows = running(rows, order=["timestamp", "ingestion_timestamp"], columns=overtaken)
+        ranks = {"quicker": Running("sum", "rows", "before"), "all": Running("sum", "rows", "all")}
+        return running(rows, order=["lag", "timestamp"], columns=ranks)
 
     def percentile(percent: int) -> Column:
         position = F.zeroifnull("quicker") + F.col("rows")
-        return F.min(F.when(100 * position >= percent * F.col("all_rows"), F.col("lag")))
+        return F.min(F.when(100 * position >= percent * F.col("all"), F.col("lag")))
 
     is_overtaken = F.col("overtaken_at") < F.col("ingestion_timestamp")
-    return in_lag_order.groupBy("turbine_id").agg(
+    placed = by_size(arrivals, find_crowded(arrivals, ["turbine_id"]), place)
+    return placed.groupBy("turbine_id").agg(
         F.sum("rows").alias("row_count"),
         percentile(50).alias("median_lag_hours"),
         percentile(95).alias("p95_lag_hours"),
@@ -104,19 +97,19 @@ def trace_reading_history(checked: DataFrame) -> DataFrame:
     states = keep_latest(copies, [*TURBINE_HOUR, arrival], tie_breaks).select(
         *TURBINE_HOUR, F.col(arrival).alias("valid_from"), "state"
     )
-    crowded = find_crowded(checked, TURBINE_HOUR)
 
-    previous = {"previous": Running("max", F.struct("valid_from", "state"), "before")}
-    changes = (
-        with_running(states, TURBINE_HOUR, ["valid_from"], previous, crowded=crowded)
-        .where(~F.equal_null("previous.state", "state"))
-        .drop("previous")
-    )
-    neighbours = {
-        "earlier_versions": Running("sum", F.lit(1), "before"),
-        "valid_to": Running("min", "valid_from", "after"),
-    }
-    return with_running(changes, TURBINE_HOUR, ["valid_from"], neighbours, crowded=crowded).select(
+    def number(rows: DataFrame, is_crowded: bool) -> DataFrame:
+        def running(rows: DataFrame, **columns: Running) -> DataFrame:
+            return with_running(rows, TURBINE_HOUR, ["valid_from"], columns, in_blocks=is_crowded)
+
+        compared = running(rows, previous=Running("max", F.struct("valid_from", "state"), "before"))
+        return running(
+            compared.where(~F.equal_null("previous.state", "state")).drop("previous"),
+            earlier_versions=Running("sum", F.lit(1), "before"),
+            valid_to=Running("min", "valid_from", "after"),
+        )
+
+    return by_size(states, find_crowded(checked, TURBINE_HOUR), number).select(
         *TURBINE_HOUR,
         (F.zeroifnull("earlier_versions") + 1).cast("int").alias("version_no"),
         "state.*",

@@ -43,8 +43,8 @@ def gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = materialize(_ledger(data).select(*TURBINE_HOUR, "outcome", "error_codes"))
     accepted = silver.Outcome.ACCEPTED.applies
     gaps = silver.gaps_of(ledger.where(accepted), data.fleet)
-    codes = code_list(F.col("error_codes"))
-    return rejects.explain_gaps(gaps, ledger.where(~accepted).withColumn("validation_errors", codes))
+    coded = ledger.withColumn("validation_errors", code_list(F.col("error_codes")))
+    return rejects.explain_gaps(gaps, coded.where(~accepted))
 
 
 def reject_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:

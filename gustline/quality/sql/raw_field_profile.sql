@@ -4,7 +4,9 @@ WITH fields AS (
         ingestion_timestamp::DATE AS ingestion_date,
         unnest(['timestamp', 'turbine_id', 'wind_speed', 'wind_direction', 'power_output'])
             AS field_name,
-        unnest([raw_timestamp, raw_turbine_id, raw_wind_speed, raw_wind_direction, raw_power_output])
+        unnest([
+            raw_timestamp, raw_turbine_id, raw_wind_speed, raw_wind_direction, raw_power_output
+        ])
             AS text,
         unnest([epoch(timestamp), turbine_id, wind_speed, wind_direction, power_output]) AS parsed
     FROM parsed_rows

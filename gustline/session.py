@@ -52,9 +52,8 @@ def configure(spark: SparkSession) -> SparkSession:
         **_PREFERRED,
         # Spark would otherwise start one listing task for every small file of a stream's batch.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(cores, 16)),
+        "spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(200, 4 * cores)),
     }
-    if is_local(spark):
-        preferred["spark.sql.shuffle.partitions"] = str(cores)
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -5,9 +5,18 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many of a folder's entries have a name that matches a pattern; 0 without the folder."""
+    file_system, target = _resolve(spark, folder)
+    if not file_system.exists(target):
+        return 0
+    return len(file_system.listStatus(target, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, which means the same in any working directory."""
     file_system, target = _resolve(spark, path)
-    return file_system.exists(target)
+    return file_system.makeQualified(target).toString()
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,10 @@ from pyspark.sql.types import StructType
 from gustline.sources import storage
 from gustline.telemetry import DAY
 
+# Patterns for the names in a table's folder: all that Spark would read, and those that it writes.
+_VISIBLE_ENTRIES = "[!_.]*"
+_TABLE_ENTRIES = "{part-*.parquet,*=*}"
+
 
 def quoted(*parts: str) -> str:
     """A multi-part SQL name whose parts may hold any character."""
@@ -61,6 +66,9 @@ class Table:
         """Replace the table, schema included."""
         if by_day:
             self._save(rows.hint("rebalance", DAY), [DAY])
+            if self.spark.sql(f"SHOW PARTITIONS {self.name}").isEmpty():
+                # A later session needs one file from which to learn the columns.
+                self._empty_day(date(1970, 1, 1))
         else:
             self._save(rows, [])
 
@@ -104,8 +112,7 @@ class Table:
         leftovers = old_files & self._files_of(covering)
         for day in covering:
             if any(f"/{DAY}={day}/" in path for path in leftovers):
-                nothing = self.spark.createDataFrame([], rows.drop(DAY).schema)
-                self._overwrite_partition(nothing, DAY, day)
+                self._empty_day(day)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], *, delete_if: Column | None = None
@@ -126,6 +133,18 @@ class Table:
         if self.exists():
             self._save(self.spark.createDataFrame([], self.read().schema), self._partitions())
 
+    def _empty_day(self, day: date) -> None:
+        nothing = self.spark.createDataFrame([], self.read().drop(DAY).schema)
+        self._overwrite_partition(nothing, DAY, day)
+
+    def _overwrite_partition(self, rows: DataFrame, column: str, value: int | str | date) -> None:
+        rows.sparkSession.sql(
+            f"INSERT OVERWRITE TABLE {self.name} PARTITION ({quoted(column)} = :value)"
+            " BY NAME SELECT * FROM {rows}",
+            args={"value": str(value)},
+            rows=rows,
+        )
+
     def _files_of(self, days: Sequence[date]) -> set[str]:
         return set(self.read_days(days).inputFiles()) if days else set()
 
@@ -133,20 +152,15 @@ class Table:
         return [each.name for each in self.spark.catalog.listColumns(self.name) if each.isPartition]
 
     def _save(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+        entries = partial(storage.count_entries, self.spark, self.location)
+        if entries(_VISIBLE_ENTRIES) > entries(_TABLE_ENTRIES):
+            raise FileExistsError(f"{self.location} holds files that don't belong to a table")
         writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partitions)
         writer.options(path=self.location, partitionOverwriteMode="static").saveAsTable(self.name)
 
-    def _overwrite_partition(self, rows: DataFrame, column: str, value: int | str | date) -> None:
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE TABLE {self.name} PARTITION ({quoted(column)} = :value)"
-            " BY NAME SELECT * FROM {rows}",
-            args={"value": str(value)},
-            rows=rows,
-        )
-
     def _register_files(self) -> bool:
         """Enter an earlier session's files in the catalog, which forgets without a metastore."""
-        if not storage.exists(self.spark, f"{self.location}/_SUCCESS"):
+        if not storage.count_entries(self.spark, self.location, _TABLE_ENTRIES):
             return False
         try:
             self.spark.catalog.createTable(self.name, self.location, "parquet", mergeSchema="true")

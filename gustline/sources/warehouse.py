@@ -1,12 +1,14 @@
 """The three layers of tables that the jobs publish."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from gustline.session import configure
+from gustline.sources import storage
 from gustline.sources.scratch import scratch_folder
 from gustline.sources.tables import Table, quoted
 
@@ -47,11 +49,17 @@ class Warehouse:
         for schema in (self.bronze, self.silver, self.gold):
             self.spark.sql(
                 f"CREATE SCHEMA IF NOT EXISTS {quoted(self.catalog, schema)} LOCATION :folder",
-                args={"folder": f"{self.root}/{schema}"},
+                args={"folder": f"{self._location}/{schema}"},
             )
 
     def table(self, schema: str, name: str) -> Table:
-        return Table(self.spark, quoted(self.catalog, schema, name), f"{self.root}/{schema}/{name}")
+        location = f"{self._location}/{schema}/{name}"
+        return Table(self.spark, quoted(self.catalog, schema, name), location)
+
+    @cached_property
+    def _location(self) -> str:
+        """The catalog would take a relative root to lie below its own folder."""
+        return storage.qualified(self.spark, self.root)
 
     @property
     def raw(self) -> Table:

@@ -12,7 +12,6 @@ from gustline.operators.coverage import Span
 from gustline.plans.gold import summarise
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet
-from gustline.sources.scratch import cached
 from gustline.sources.tables import Table
 from gustline.sources.warehouse import Warehouse
 from gustline.streaming.runner import StreamRunner
@@ -40,9 +39,8 @@ def keep_power_summary(
         .withColumn(DAY, F.to_date("window_start"))
     )
 
-    def write(batch: DataFrame, _: int) -> None:
-        with cached(batch) as changed:
-            live_summary_table(warehouse).upsert(changed, ["turbine_id", "window_start"])
+    def write(changed: DataFrame, _: int) -> None:
+        live_summary_table(warehouse).upsert(changed, ["turbine_id", "window_start"])
 
     runner.run(summary, write, "update")
 
@@ -63,9 +61,8 @@ def keep_turbine_status(
         F.max_by("power_output", time_with_power).alias("last_power_output_mw"),
     )
 
-    def write(batch: DataFrame, _: int) -> None:
-        with cached(batch) as current:
-            status_table(warehouse).overwrite(_status_board(current, fleet))
+    def write(current: DataFrame, _: int) -> None:
+        status_table(warehouse).overwrite(_status_board(current, fleet))
 
     runner.run(reports, write, "complete")
 

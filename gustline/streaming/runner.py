@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.sources.scratch import scratch_scope
+from gustline.sources.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -25,10 +25,20 @@ class StreamRunner:
     def run(
         self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
-        """Call `write` with each batch and its number. After a failure a batch comes again."""
+        """Call `write` with each batch and its number. After a failure a batch comes again.
+
+        Args:
+            mode: 'update' or 'complete' for an aggregate. Its batches are stored first and read in
+                the caller's session, because Spark turns off adaptive execution in the stream's.
+        """
+
+        @scratch_scope()
+        def write_batch(batch: DataFrame, batch_no: int) -> None:
+            write(batch if mode == "append" else materialize(batch, stream.sparkSession), batch_no)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).trigger(**trigger)
-        query = writer.foreachBatch(scratch_scope()(write)).start(checkpointLocation=self.checkpoint)
+        writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
+        query = writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
         try:
             query.awaitTermination()
         finally:

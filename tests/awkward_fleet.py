@@ -43,13 +43,13 @@ _ODD_TEXTS = {
         *('{"a":1} x', "[1]", "null", "{'a':1}"),
     ],
     "source_file": [
-        *("data_group_1.csv", "a/old_data_group_01.csv", "a/data_group_2.csv", "a/DATA_GROUP_1.CSV"),
+        *("data_group_1.csv", "a/old_data_group_01.csv", "a/data_group_2.csv", "DATA_GROUP_1.CSV"),
         *("data_group_1.csv/", "a/data_group_1.csv\n", "a/data_group_99999999999999999999.csv", ""),
     ],
 }
 
 
-def write_awkward_fleet(folder: Path, seed: int = 0) -> None:
+def write_awkward_fleet(folder: Path, seed: int = 0, *, without_rows: bool = False) -> None:
     rng = random.Random(seed)
     readings = _readings(rng)
     tables = {
@@ -61,7 +61,8 @@ def write_awkward_fleet(folder: Path, seed: int = 0) -> None:
         "landing_files": _landing_files(),
     }
     for name, rows in tables.items():
-        pq.write_table(pa.Table.from_pylist(rows), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(rows)
+        pq.write_table(table.slice(0, 0) if without_rows else table, folder / f"{name}.parquet")
 
 
 def _register() -> list[dict]:

@@ -1,13 +1,27 @@
 """Small inputs for tests."""
 
+import os
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gustline.session import BROADCAST_BYTES, CROWD_ROWS, MATRIX_CELLS
+
+# With these, every operator takes the route that it takes on a very large, skewed table.
+TINY_LIMITS = {
+    BROADCAST_BYTES.key: "-1",
+    CROWD_ROWS.key: "20",
+    MATRIX_CELLS.key: "200",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+HEADER = "timestamp,turbine_id,wind_speed,wind_direction,power_output"
 RAW_SCHEMA = (
     "timestamp string, turbine_id string, wind_speed string, wind_direction string,"
     " power_output string, _rescued_data string, source_file string,"
@@ -61,6 +75,14 @@ def reading_frame(spark: SparkSession, *readings: dict) -> DataFrame:
     return frame(spark, READING_SCHEMA, readings)
 
 
+def land(folder: Path, name: str, *lines: str, modified: float = 30) -> None:
+    """Write a logger's file, or overwrite it, as of so many hours after the Monday's midnight."""
+    path = folder / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("\n".join(lines).encode())
+    os.utime(path, (at(modified).timestamp(),) * 2)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted rows as tuples, or as plain values if there is one column."""
     picked = rows.select(*columns) if columns else rows

@@ -1,11 +1,15 @@
 """Comparing results as bags of rows, with each other and with their plain SQL statement."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -17,6 +21,21 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+@contextmanager
+def started_together(
+    request: pytest.FixtureRequest, query: Callable[[str], DataFrame]
+) -> Iterator[dict[str, Future]]:
+    """Start the query of each `name` that the module's selected tests take, a few at a time.
+
+    On small inputs a query spends most of its time planning, which uses a single core.
+    """
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(6) as threads:
+        yield {name: threads.submit(lambda each: query(each).toArrow(), name) for name in names}
+        threads.shutdown(cancel_futures=True)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and rows must agree. Row order and floating-point noise don't matter."""
     actual, expected = _normalised(actual), _normalised(expected)

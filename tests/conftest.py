@@ -4,16 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from gustline import Warehouse, build_session
-from gustline.session import BROADCAST_BYTES, CROWD_ROWS, MATRIX_CELLS
+from gustline import Dataset, Warehouse, build_session
 from tests.awkward_fleet import write_awkward_fleet
+from tests.building import TINY_LIMITS
 
-_TINY_LIMITS = {
-    BROADCAST_BYTES.key: "-1",
-    CROWD_ROWS.key: "20",
-    MATRIX_CELLS.key: "200",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+# Tests run much code on few rows, which the JVM's optimising compiler only slows down.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -24,18 +20,20 @@ def spark(tmp_path_factory):
     session = build_session(
         "gustline tests",
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            # Tests run much code on few rows, which the optimising compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # All cores, and a second attempt for a task that fails.
+            "spark.master": "local[*,2]",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -52,11 +50,26 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["awkward", "sf0.01"])
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_awkward_fleet(folder, without_rows=True)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session", params=["awkward", "sample"])
 def data_dir(request) -> str:
-    if request.param == "awkward":
-        return request.getfixturevalue("awkward_dir")
-    return str(request.getfixturevalue("data_root") / request.param)
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def awkward(spark, awkward_dir) -> Dataset:
+    return Dataset(spark, awkward_dir)
 
 
 @pytest.fixture
@@ -67,16 +80,25 @@ def warehouse(spark) -> Warehouse:
 
 
 @pytest.fixture
-def tiny_limits(spark):
-    """Make every operator take the route that it takes on a very large, skewed table."""
-    for key, value in _TINY_LIMITS.items():
-        spark.conf.set(key, value)
-    yield
-    for key in _TINY_LIMITS:
-        spark.conf.unset(key)
+def set_conf(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(params=["small", "large"])
-def either_route(request):
+def either_route(request, set_conf):
+    """Run a test twice: as for a small table, and as for a very large, skewed one."""
     if request.param == "large":
-        request.getfixturevalue("tiny_limits")
+        set_conf(TINY_LIMITS)
