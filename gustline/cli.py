@@ -16,9 +16,9 @@ from gustline.plans import queries as plans
 from gustline.plans.bronze import ingest, publish_compacted
 from gustline.plans.daily_refresh import refresh_daily_power
 from gustline.plans.gold import publish_gold
-from gustline.plans.incremental import merge_load
+from gustline.plans.incremental import merge_load, read_current
 from gustline.plans.job import run_job
-from gustline.plans.silver import gaps_of, publish_silver, read_silver
+from gustline.plans.silver import publish_gaps, publish_silver
 from gustline.quality import queries as quality
 from gustline.session import build_session
 from gustline.settings import Settings
@@ -65,19 +65,20 @@ def _run_batch(args: argparse.Namespace, warehouse: Warehouse, settings: Setting
     spark = warehouse.spark
     match args.command:
         case "run":
-            run_job(warehouse, args.landing, args.checkpoint, _fleet(spark, args), settings)
+            paths, fleet = (args.landing, args.checkpoint), _fleet(spark, args)
+            run_job(warehouse, *paths, fleet, settings, incremental=args.incremental)
         case "ingest":
             ingest(warehouse, args.landing, args.checkpoint, settings)
         case "clean":
             publish_silver(warehouse, warehouse.raw.read(), _fleet(spark, args), settings)
         case "report":
-            publish_gold(warehouse, *read_silver(warehouse), settings)
+            publish_gold(warehouse, *read_current(warehouse), settings)
         case "compact":
             publish_compacted(warehouse, warehouse.raw.read())
         case "merge":
             rows, fleet = spark.read.parquet(args.rows), _fleet(spark, args)
-            changes = merge_load(warehouse, rows, fleet, args.load_no, settings)
-            warehouse.gaps.overwrite(gaps_of(warehouse.measurements.read(), fleet))
+            changes = merge_load(warehouse, rows, fleet, args.load_id, settings)
+            publish_gaps(warehouse, fleet)
             changes.groupBy("change_type").count().show()
         case "refresh":
             refresh_daily_power(warehouse, spark.read.parquet(args.rows), args.load_no, settings)
@@ -132,13 +133,13 @@ def _parser() -> argparse.ArgumentParser:
         parents = [options[group] for group in ("tables", *groups.split())]
         choices.add_parser(name, parents=parents, help=summary, description=summary)
 
-    add(commands, "run", "landing fleet rules window sigma", "ingest, clean and report")
+    add(commands, "run", "landing fleet rules window sigma mode", "ingest, clean and report")
     add(commands, "ingest", "landing", "load new and changed files into the raw table")
     add(commands, "clean", "fleet rules", "rebuild measurements, rejects and gaps")
     add(commands, "report", "window sigma", "rebuild the summary and the anomaly flags")
     add(commands, "compact", "", "write a copy of the raw table without repeated lines")
-    add(commands, "merge", "load fleet rules", "merge raw rows into measurements and gaps")
-    add(commands, "refresh", "load sigma", "add typed readings to the daily power table")
+    add(commands, "merge", "merge fleet rules", "merge raw rows into measurements and gaps")
+    add(commands, "refresh", "refresh sigma", "add typed readings to the daily power table")
 
     stream = commands.add_parser("stream", help="keep a table current from a growing folder")
     streams = stream.add_subparsers(dest="name", required=True)
@@ -184,9 +185,14 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
 
     options["window"].add_argument("--window-hours", type=int, help="default: 24")
     options["sigma"].add_argument("--sigma", type=float, help="default: 2")
+    options["mode"].add_argument("--incremental", action="store_true", help="clean new rows only")
 
-    add = options["load"].add_argument
-    add("--rows", required=True, help="Parquet table of the load's rows")
+    add = options["merge"].add_argument
+    add("--rows", required=True, help="Parquet table of the load's raw rows")
+    add("--load-id", required=True, help="a name for the load; it is merged only once")
+
+    add = options["refresh"].add_argument
+    add("--rows", required=True, help="Parquet table of the load's typed readings")
     add("--load-no", type=int, required=True, help="higher for each new load")
 
     add = options["stream"].add_argument

@@ -10,7 +10,7 @@ from gustline.operators.peers import VERDICT, judge_against_peers
 from gustline.settings import Settings
 from gustline.sources.scratch import materialize, scratch_scope
 from gustline.sources.warehouse import Warehouse
-from gustline.telemetry import AVERAGE, SUPERSEDED_CODE, TURBINE_WINDOW
+from gustline.telemetry import AVERAGE, SUPERSEDED_CODE, TURBINE_HOUR, TURBINE_WINDOW
 
 ROW_COUNTS = ("observed_count", "rejected_count", "superseded_count", "gap_count")
 
@@ -25,19 +25,21 @@ def summarise(
     """Power statistics and completeness for each turbine and window that occurs in any input.
 
     All inputs need `turbine_id` and `timestamp`; rows with a null in either count nowhere. A
-    reject counts as superseded rather than rejected if it has `validation_errors` that say so.
+    reject counts as superseded rather than rejected if it has `validation_errors` that say so,
+    and stands for several rejects if it has a `row_count`.
+
     The inputs are labelled and counted together, which takes a single shuffle of partial sums.
     `measurements` may be a stream.
     """
     labelled = [_label(measurements, F.lit("observed_count"), "power_output")]
     if rejects is not None:
-        labelled.append(_label(rejects, _reject_label(rejects)))
+        labelled.append(_label_rejects(rejects))
     if gaps is not None:
         labelled.append(_label(gaps, F.lit("gap_count")))
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
 
     hours = settings.window_hours
-    counts = {name: F.count_if(F.col("counts_as") == name) for name in ROW_COUNTS}
+    counts = {name: stats.total("rows", F.col("counts_as") == name) for name in ROW_COUNTS}
     windows = rows.groupBy(_window(settings), "turbine_id").agg(
         F.lit(hours).alias("expected_count"),
         *(count.cast("int").alias(name) for name, count in counts.items()),
@@ -122,13 +124,16 @@ def _with_edges(windows: DataFrame) -> DataFrame:
     return windows.select(*edges, *windows.columns[1:])
 
 
-def _label(rows: DataFrame, count_name: Column, *values: str) -> DataFrame:
-    placed = rows.where(F.isnotnull("turbine_id"))
-    return placed.select("turbine_id", "timestamp", count_name.alias("counts_as"), *values)
+def _label(table: DataFrame, counts_as: Column, *values: str, rows: Column | int = 1) -> DataFrame:
+    labels = counts_as.alias("counts_as"), F.lit(rows).alias("rows")
+    return table.where(F.isnotnull("turbine_id")).select(*TURBINE_HOUR, *labels, *values)
 
 
-def _reject_label(rejects: DataFrame) -> Column:
-    if "validation_errors" not in rejects.columns:
-        return F.lit("rejected_count")
-    has_lost = F.array_contains("validation_errors", SUPERSEDED_CODE)
-    return F.when(has_lost, "superseded_count").otherwise("rejected_count")
+def _label_rejects(rejects: DataFrame) -> DataFrame:
+    counts_as, rows = F.lit("rejected_count"), F.lit(1)
+    if "validation_errors" in rejects.columns:
+        has_lost = F.array_contains("validation_errors", SUPERSEDED_CODE)
+        counts_as = F.when(has_lost, "superseded_count").otherwise(counts_as)
+    if "row_count" in rejects.columns:
+        rows = F.coalesce("row_count", rows)
+    return _label(rejects, counts_as, rows=rows)

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 from gustline.plans.bronze import ingest
 from gustline.plans.gold import publish_gold
-from gustline.plans.silver import publish_silver, read_silver
+from gustline.plans.incremental import merge_new_loads, read_current
+from gustline.plans.silver import publish_silver
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet
 from gustline.sources.warehouse import Warehouse
@@ -27,17 +28,34 @@ class TaskFailed(RuntimeError):
 
 
 def run_job(
-    warehouse: Warehouse, landing_path: str, checkpoint_path: str, fleet: Fleet, settings: Settings
+    warehouse: Warehouse,
+    landing_path: str,
+    checkpoint_path: str,
+    fleet: Fleet,
+    settings: Settings,
+    *,
+    incremental: bool = False,
 ) -> None:
     """Ingest, clean and report. First runs, later runs and restarts are all this one call.
 
-    The tasks hand over through tables only. Ingest skips what is loaded already and the other
-    two replace their tables, so a restart repairs whatever a failed run left behind.
+    The tasks hand over through tables only. Each either skips what it has done already or
+    replaces its tables, so a restart repairs whatever a failed run left behind.
+
+    Args:
+        incremental: Merge just the new raw rows instead of cleaning all history again. The reports
+            are the same as long as the fleet and the rules are; after a change, run without it.
     """
+
+    def clean() -> None:
+        if incremental:
+            merge_new_loads(warehouse, fleet, settings)
+        else:
+            publish_silver(warehouse, warehouse.raw.read(), fleet, settings)
+
     _run_in_order(
         ingest=lambda: ingest(warehouse, landing_path, checkpoint_path, settings),
-        clean=lambda: publish_silver(warehouse, warehouse.raw.read(), fleet, settings),
-        report=lambda: publish_gold(warehouse, *read_silver(warehouse), settings),
+        clean=clean,
+        report=lambda: publish_gold(warehouse, *read_current(warehouse), settings),
     )
 
 

@@ -26,6 +26,7 @@ from gustline.telemetry import (
     DAY,
     IMPUTED_FLAGS,
     LINEAGE,
+    LOAD_ID,
     RAW_TEXTS,
     READINGS,
     TURBINE_DAY,
@@ -56,7 +57,7 @@ def bronze_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.create_schemas()
     bronze.append_raw(warehouse, data.raw, "history")
     bronze.append_raw(warehouse, data.backfill, "backfill")
-    return warehouse.raw.read().drop(bronze.LOAD_ID)
+    return warehouse.raw.read().drop(LOAD_ID)
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +214,7 @@ def backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turbine-hour whose readings change when recovered logger rows are merged in."""
     data = Dataset(spark, data_dir)
     warehouse = cleaned_warehouse(data.raw, data.fleet)
-    changes = merge_load(warehouse, data.backfill, data.fleet, 1, FIRST_RUN)
+    changes = merge_load(warehouse, data.backfill, data.fleet, "backfill", FIRST_RUN)
     new = [F.when(silver.is_complete(), F.col(name)).alias(f"new_{name}") for name in READINGS]
     return changes.where(F.array(*OLD_READINGS) != F.array(*new)).select(
         *TURBINE_HOUR, "change_type", *OLD_READINGS, *new

@@ -139,8 +139,9 @@ def build_ledger(
 def publish_ledger(
     warehouse: Warehouse, ledger: DataFrame, fleet: Fleet, settings: Settings
 ) -> None:
-    """Replace the three tables with the parts of a stored ledger."""
+    """Replace the three tables with the parts of a stored ledger. This undoes all merges."""
     warehouse.create_schemas()
+    warehouse.merged_loads.clear()
     measurements, rejects = measurements_of(ledger, settings), rejects_of(ledger, settings)
     gaps = gaps_of(measurements, fleet)
     run_together(
@@ -149,21 +150,11 @@ def publish_ledger(
         lambda: warehouse.rejects.overwrite(rejects),
         lambda: warehouse.gaps.overwrite(gaps),
     )
-    if warehouse.unfillable_hours.exists():
-        # Loads have been merged into the old tables. Later ones must start from the new tables.
-        warehouse.revisions.clear()
-        publish_unfillable_hours(warehouse)
 
 
-def publish_unfillable_hours(warehouse: Warehouse) -> None:
-    """List the rejected winners by day, since a merged load may bring the values that they lack."""
-    winners = warehouse.rejects.read().where(Outcome.UNFILLABLE.applies)
-    flags = {
-        flag: F.isnull(f"{reading}_original") & F.isnotnull(reading)
-        for reading, flag in zip(READINGS, IMPUTED_FLAGS, strict=True)
-    }
-    rows = winners.withColumns(flags).select(*MEASUREMENT_COLUMNS, "run_id")
-    warehouse.unfillable_hours.overwrite(rows, by_day=True)
+def publish_gaps(warehouse: Warehouse, fleet: Fleet) -> None:
+    """Replace the gaps table alone, from the keys of the published measurements."""
+    warehouse.gaps.overwrite(gaps_of(warehouse.measurements.read(), fleet))
 
 
 def measurements_of(ledger: DataFrame, settings: Settings) -> DataFrame:

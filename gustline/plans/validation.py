@@ -5,10 +5,19 @@ from pyspark.sql import functions as F
 
 from gustline.functions import parsing
 from gustline.functions.clock import SECONDS_PER_HOUR
-from gustline.operators.rules import Rule, broken_codes, waive
+from gustline.operators.rules import Rule, broken_codes, code_list, waive
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet, source_group
-from gustline.telemetry import GROUP_FILE_PREFIX, GROUP_FILE_SUFFIX, LIMITS, READINGS, RESCUED
+from gustline.telemetry import (
+    GROUP_FILE_PREFIX,
+    GROUP_FILE_SUFFIX,
+    LIMITS,
+    LINEAGE,
+    RAW_TEXTS,
+    READINGS,
+    RESCUED,
+    TURBINE_HOUR,
+)
 
 FIELD_PARSERS = {
     "timestamp": parsing.parse_timestamp,
@@ -97,3 +106,15 @@ def validate(parsed: DataFrame, fleet: Fleet, settings: Settings) -> DataFrame:
 def check(raw: DataFrame, fleet: Fleet, settings: Settings) -> DataFrame:
     """Parse and validate raw rows."""
     return validate(parse(raw, settings), fleet, settings)
+
+
+def quarantined(checked: DataFrame, settings: Settings) -> DataFrame:
+    """The invalid rows with their texts, their lineage and the list of their codes."""
+    return checked.where("NOT is_valid").select(
+        *RAW_TEXTS,
+        RESCUED,
+        *TURBINE_HOUR,
+        *LINEAGE,
+        code_list(F.col("error_codes")).alias("validation_errors"),
+        F.lit(settings.run_id).alias("run_id"),
+    )

@@ -67,6 +67,9 @@ def build_session(
     own = {
         "spark.ui.enabled": "false",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # The application has one user, so its queries and streams can share generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the call site of every column expression triples the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

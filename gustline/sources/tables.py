@@ -1,5 +1,6 @@
 """Named Parquet tables, with writes that can safely be repeated after a failure."""
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -55,20 +56,26 @@ class Table:
         """The rows of some days. Other partitions aren't opened."""
         return self.read().where(F.col(DAY).isin(list(days)))
 
-    def loads_from(self, column: str, first: int) -> list[int]:
-        """The numbers of the loads that have rows, from `first` upwards."""
+    def partition_values(self) -> list[str]:
+        """The loads or the days by which the table is partitioned, as the catalog names them."""
         if not self.exists():
             return []
-        later = self.read().where(F.col(column) >= first).select(column).distinct()
-        return sorted(row[column] for row in later.collect())
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return sorted(name.partition("=")[2] for (name,) in partitions)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to a table without partitions. Unlike the other writes, a repeat adds more."""
+        if self.exists():
+            rows.write.insertInto(self.name)
+        else:
+            self._save(rows, [])
 
     def overwrite(self, rows: DataFrame, *, by_day: bool = False) -> None:
         """Replace the table, schema included."""
         if by_day:
             self._save(rows.hint("rebalance", DAY), [DAY])
-            if self.spark.sql(f"SHOW PARTITIONS {self.name}").isEmpty():
-                # A later session needs one file from which to learn the columns.
-                self._empty_day(date(1970, 1, 1))
+            if not self.partition_values():
+                self._add_empty_file(DAY, date(1970, 1, 1))
         else:
             self._save(rows, [])
 
@@ -78,8 +85,13 @@ class Table:
         Columns match by name. Those that the table lacks are added to it and are null in its
         earlier rows, which aren't rewritten. Those that the rows lack are null in them.
         """
+        # A later session infers the column's type from the folder names.
+        if isinstance(load, str) and not re.fullmatch(r"[A-Za-z][A-Za-z0-9_.-]*", load):
+            raise ValueError(f"{load!r} must be a letter followed by letters, digits or any of _.-")
         if not self.exists():
             self._save(rows.withColumn(column, F.lit(load)), [column])
+            if not self.partition_values():
+                self._add_empty_file(column, load)
             return
         session = rows.sparkSession
         known = {name.lower() for name in session.table(self.name).columns}
@@ -112,7 +124,8 @@ class Table:
         leftovers = old_files & self._files_of(covering)
         for day in covering:
             if any(f"/{DAY}={day}/" in path for path in leftovers):
-                self._empty_day(day)
+                self._overwrite_partition(self._no_rows().drop(DAY), DAY, day)
+                self._add_empty_file(DAY, day)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], *, delete_if: Column | None = None
@@ -131,11 +144,15 @@ class Table:
     def clear(self) -> None:
         """Replace the table, if there is one, with an empty one of the same layout."""
         if self.exists():
-            self._save(self.spark.createDataFrame([], self.read().schema), self._partitions())
+            self._save(self._no_rows(), self._partitions())
+
+    def _no_rows(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.read().schema).limit(0)
 
-    def _empty_day(self, day: date) -> None:
-        nothing = self.spark.createDataFrame([], self.read().drop(DAY).schema)
-        self._overwrite_partition(nothing, DAY, day)
+    def _add_empty_file(self, column: str, value: int | str | date) -> None:
+        """A later session learns the columns from the files, so an empty table needs one too."""
+        folder = f"{self.location}/{column}={value}"
+        self._no_rows().drop(column).write.parquet(folder, mode="append")
 
     def _overwrite_partition(self, rows: DataFrame, column: str, value: int | str | date) -> None:
         rows.sparkSession.sql(

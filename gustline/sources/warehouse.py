@@ -86,6 +86,11 @@ class Warehouse:
         """Every expected turbine-hour without a measurement."""
         return self.table(self.silver, "gaps")
 
+    @property
+    def merged_loads(self) -> Table:
+        """The loads that are in the measurements. Only kept where loads are merged."""
+        return self.table(self.silver, "merged_loads")
+
     @property
     def load_quarantine(self) -> Table:
         """The invalid rows of each merged load."""
@@ -98,7 +103,7 @@ class Warehouse:
 
     @property
     def unfillable_hours(self) -> Table:
-        """The winners that lack a value to be a measurement. Only kept where loads are merged."""
+        """The winners that lack a value to be a measurement, as of the last merge."""
         return self.table(self.silver, "unfillable_hours")
 
     @property

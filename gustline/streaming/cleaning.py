@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.operators.dedupe import LAST_LOAD, keep_latest, merge_latest
-from gustline.plans.incremental import quarantine_invalid
 from gustline.plans.silver import RECENCY
-from gustline.plans.validation import check
+from gustline.plans.validation import check, quarantined
 from gustline.session import run_together
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet
@@ -50,8 +49,8 @@ def route_rows(
             valid = checked.where("is_valid").select(*TURBINE_HOUR, *READINGS, *LINEAGE)
             run_together(
                 batch.sparkSession,
-                lambda: accepted.put_load(valid, "load_no", batch_no),
-                lambda: quarantine_invalid(quarantine, checked, batch_no, settings),
+                lambda: accepted.put_load(valid, "batch_no", batch_no),
+                lambda: quarantine.put_load(quarantined(checked, settings), "batch_no", batch_no),
             )
 
     runner.run(raw, write)

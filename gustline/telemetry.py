@@ -10,6 +10,7 @@ LINEAGE = ("source_file", "source_file_modified_at", "ingestion_timestamp")
 IMPUTED_FLAGS = tuple(f"{reading}_was_imputed" for reading in READINGS)
 
 DAY = "measurement_date"
+LOAD_ID = "load_id"
 AVERAGE = "avg_power_output_mw"
 
 TURBINE_HOUR = ["turbine_id", "timestamp"]

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gustline import Fleet, Settings, clean, merge_load, publish_silver
+from gustline import Fleet, Settings, clean, merge_load, publish_silver, summarise
 from gustline.plans.daily_refresh import daily_power_table, refresh_daily_power
+from gustline.plans.incremental import read_current
 from gustline.plans.replay import replay_rejects
 from gustline.sources.tables import Table
 from tests.building import at, line, raw_frame, reading, reading_frame, values
@@ -23,9 +24,9 @@ def rebuild(spark, warehouse):
 def merge(spark, warehouse):
     """A function that merges lines and returns each changed hour with its kind of change."""
 
-    def merge_lines(load_no: int, *lines: dict) -> list[tuple]:
+    def merge_lines(load_id: str, *lines: dict) -> list[tuple]:
         raw, fleet = raw_frame(spark, *lines), Fleet.numbered(spark, 2)
-        return values(merge_load(warehouse, raw, fleet, load_no, RUN), "timestamp", "change_type")
+        return values(merge_load(warehouse, raw, fleet, load_id, RUN), "timestamp", "change_type")
 
     return merge_lines
 
@@ -35,17 +36,14 @@ def published(warehouse) -> list[tuple]:
 
 
 def test_loads_in_any_order_add_up_to_a_full_rebuild(awkward, warehouse):
-    load_no = F.pmod(F.xxhash64("ingestion_timestamp", "source_file"), 3)
-    publish_silver(warehouse, awkward.raw.where(load_no == 0), awkward.fleet, RUN)
-    for number in (1, 2):
-        merge_load(warehouse, awkward.raw.where(load_no == number), awkward.fleet, number, RUN)
+    part = F.pmod(F.xxhash64("ingestion_timestamp", "source_file"), 3)
+    publish_silver(warehouse, awkward.raw.where(part == 0), awkward.fleet, RUN)
+    for number, load_id in ((1, "west"), (2, "east")):
+        merge_load(warehouse, awkward.raw.where(part == number), awkward.fleet, load_id, RUN)
 
-    whole = clean(awkward.raw, awkward.fleet, RUN)
-    merged = warehouse.measurements.read()
-    assert_same_rows(merged, whole.measurements.select(*merged.columns))
-    invalid = "outcome = 'invalid'"
-    set_aside = warehouse.rejects.read().where(invalid), warehouse.load_quarantine.read()
-    assert sum(rows.count() for rows in set_aside) == whole.rejects.where(invalid).count()
+    merged, whole = read_current(warehouse), clean(awkward.raw, awkward.fleet, RUN)
+    assert_same_rows(merged.measurements.select(*whole.measurements.columns), whole.measurements)
+    assert_same_rows(*(summarise(*each[:2], settings=RUN) for each in (merged, whole)))
 
 
 def test_withdrawing_a_value_deletes_its_fills_and_a_new_one_restores_them(
@@ -55,11 +53,12 @@ def test_withdrawing_a_value_deletes_its_fills_and_a_new_one_restores_them(
     other_day = warehouse.measurements.read_days([at(30).date()]).inputFiles()
 
     withdrawal = line(1, 0, None, loaded=101)
-    assert merge(1, withdrawal) == [(at(0), "deleted"), (at(1), "deleted")]
+    assert merge("withdrawal", withdrawal) == [(at(0), "deleted"), (at(1), "deleted")]
     assert published(warehouse) == [(at(30), 5, 1)]
 
-    assert merge(2, line(1, 2, "3", loaded=102)) == [(at(hour), "inserted") for hour in range(3)]
-    merge(1, withdrawal)
+    restored = merge("new-value", line(1, 2, "3", loaded=102))
+    assert restored == [(at(hour), "inserted") for hour in range(3)]
+    merge("withdrawal", withdrawal)
     assert published(warehouse) == [(at(0), 3, 2), (at(1), 3, 1), (at(2), 3, 1), (at(30), 5, 1)]
     assert warehouse.measurements.read_days([at(30).date()]).inputFiles() == other_day
 
@@ -76,21 +75,22 @@ def test_a_failed_merge_is_completed_by_repeating_it(warehouse, rebuild, merge,
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
         patch.setattr(Table, "upsert", fail_on_measurements)
-        merge(5, *load)
+        merge("card", *load)
+    with pytest.raises(RuntimeError, match="card must be repeated first"):
+        merge("next-card", line(1, 5))
     for _ in range(2):
-        merge(5, *load)
+        merge("card", *load)
         assert published(warehouse) == [(at(0), 3, 2), (at(30), 4, 1), (at(31), 4, 1)]
-    with pytest.raises(ValueError, match="cannot follow load 5"):
-        merge(4, *load)
 
 
 def test_merging_starts_afresh_after_a_full_rebuild(warehouse, rebuild, merge):
     rebuild(line(1, 0, None))
-    assert merge(1, line(1, 0, "bad")) == []
-    merge(2, line(1, 1, None))
+    assert merge("invalid", line(1, 0, "bad")) == []
+    merge("card", line(1, 1, None))
     rebuild(line(1, 2, None))
-    merge(1, line(1, 3, "4"))
+    merge("card", line(1, 3, "4"))
     assert published(warehouse) == [(at(2), 4, 1), (at(3), 4, 1)]
+    assert read_current(warehouse).rejects.isEmpty()
 
 
 def test_a_replayed_row_competes_and_fills_like_any_other(spark, warehouse):

@@ -9,6 +9,7 @@ from gustline.cli import dataset_queries, main
 from gustline.plans.gold import ROW_COUNTS, read_report
 from gustline.sources.tables import Table
 from tests.building import HEADER, at, land, line, raw_frame, reading, reading_frame, values
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -61,6 +62,23 @@ def test_a_failed_task_stops_the_job_and_a_restart_completes_it(
     ]
 
 
+def test_incremental_runs_report_what_a_full_run_reports(spark, warehouse, landing, tmp_path):
+    def run(**options):
+        paths = str(landing), str(tmp_path / "progress")
+        run_job(warehouse, *paths, Fleet.numbered(spark, 3), Settings(), **options)
+        return read_report(warehouse).drop("created_at").toArrow()
+
+    land(landing, "old/data_group_1.csv", HEADER, f"{at(-20)},1,7,90,2")
+    run(incremental=True)
+    old_day = warehouse.measurements.read_days([at(-20).date()]).inputFiles()
+
+    lines = f"{at(0)},1,7,90,4.0", f"{at(0)},2,7,90,", f"{at(30)},3,7,90,1", f"{at(30)},9,7,90,1"
+    land(landing, "data_group_1.csv", HEADER, *lines, modified=40)
+    merged = run(incremental=True)
+    assert warehouse.measurements.read_days([at(-20).date()]).inputFiles() == old_day
+    assert_same_rows(merged, run())
+
+
 def test_tasks_hand_over_through_files_alone(spark, command, landing, tmp_path):
     loading = f"ingest --landing={landing} --checkpoint={tmp_path}/progress"
     assert command(loading, "bronze", "turbine_raw").count() == 4
@@ -68,7 +86,7 @@ def test_tasks_hand_over_through_files_alone(spark, command, landing, tmp_path):
     assert command("clean --turbines=2", "silver", "gaps").count() == 1
 
     raw_frame(spark, line(2, 1, "5")).write.parquet(f"{tmp_path}/card")
-    merging = f"merge --rows={tmp_path}/card --load-no=1 --turbines=2"
+    merging = f"merge --rows={tmp_path}/card --load-id=card --turbines=2"
     assert command(merging, "silver", "gaps").isEmpty()
     summary = command("report --window-hours=2", "gold", "power_summary")
     assert values(summary, "avg_power_output_mw", "completeness_pct") == [(1, 100), (4, 100)]

@@ -53,7 +53,13 @@ def test_a_load_widens_the_schema_and_replaces_only_itself(spark, table):
 
     assert values(table.read(), "a", "b", "c") == [("a1", "b1", None), ("a2", None, "c2")]
     assert first_files < set(table.read().inputFiles())
-    assert table.loads_from("load", 2) == [2]
+    assert table.partition_values() == ["1", "2"]
+
+
+@pytest.mark.parametrize("load", ["007", "2024-09-02", "a/b", ""])
+def test_a_load_name_must_stay_a_plain_text_as_a_folder_name(spark, table, load):
+    with pytest.raises(ValueError, match="must be a letter"):
+        table.put_load(spark.range(1), "load", load)
 
 
 def test_an_upsert_rewrites_only_its_days_and_may_empty_one(spark, table):
