@@ -1,7 +1,7 @@
 -- needs: expected_readings
 WITH hours AS (
     SELECT
-        floor((turbine_id - 1) / 5)::BIGINT + 1 AS source_group_id,
+        turbine_id // 5 + (turbine_id % 5 > 0)::BIGINT AS source_group_id,
         timestamp,
         count(*) AS turbine_count,
         count_if(is_present) AS present

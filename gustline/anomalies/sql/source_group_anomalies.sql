@@ -3,14 +3,14 @@ WITH compared AS (
     SELECT
         measurement_date,
         turbine_id,
-        floor((turbine_id - 1) / 5)::BIGINT + 1 AS source_group_id,
+        turbine_id // 5 + (turbine_id % 5 > 0)::BIGINT AS source_group_id,
         count(own) OVER others AS peer_count,
         own AS avg_power_output_mw,
         avg(own) OVER others AS peer_mean_mw,
         stddev_samp(own) OVER others AS peer_stddev_mw
     FROM daily_averages
     WINDOW others AS (
-        PARTITION BY measurement_date, floor((turbine_id - 1) / 5)
+        PARTITION BY measurement_date, turbine_id // 5 + (turbine_id % 5 > 0)::BIGINT
         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
     )
 )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.learning import clusters, faults, forecast, outliers, power_curve
-from gustline.plans.silver import clean
+from gustline.plans.silver import clean_keys
 from gustline.settings import FIRST_RUN
 from gustline.sources.dataset import Dataset
 
@@ -34,4 +34,5 @@ def learned_turbine_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each turbine-day is across power, wind, completeness and rejects together."""
     data = Dataset(spark, data_dir)
-    return outliers.score_turbine_days(clean(data.raw, data.fleet, FIRST_RUN), data.fleet)
+    cleaned = clean_keys(data.raw, data.fleet, FIRST_RUN, "wind_speed", "power_output")
+    return outliers.score_turbine_days(cleaned, data.fleet)

@@ -188,7 +188,7 @@ def gold_custom_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_uncoded_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary's counts when the rejects carry no codes, so that none counts as superseded."""
     data = Dataset(spark, data_dir)
-    measurements, rejects, gaps = silver.clean(data.raw, data.fleet, FIRST_RUN)
+    measurements, rejects, gaps = silver.clean_keys(data.raw, data.fleet, FIRST_RUN, "power_output")
     summary = gold.summarise(measurements, rejects.select(*TURBINE_HOUR), gaps, settings=FIRST_RUN)
     return summary.select(*TURBINE_WINDOW, *gold.ROW_COUNTS)
 

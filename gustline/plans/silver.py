@@ -23,6 +23,7 @@ from gustline.sources.fleet import Fleet
 from gustline.sources.scratch import materialize, scratch_scope
 from gustline.sources.warehouse import Warehouse
 from gustline.telemetry import (
+    DATED_HOUR,
     DAY,
     GAP_REASON,
     IMPUTED_FLAGS,
@@ -92,6 +93,15 @@ def clean(raw: DataFrame, fleet: Fleet, settings: Settings) -> Cleaned:
     return Cleaned(measurements, rejects_of(ledger, settings), gaps_of(measurements, fleet))
 
 
+def clean_keys(raw: DataFrame, fleet: Fleet, settings: Settings, *values: str) -> Cleaned:
+    """Like `clean`, but for reports: it stores only the keys, the codes and the named values."""
+    ledger = build_ledger(raw, fleet, settings).select(*DATED_HOUR, *values, "error_codes")
+    stored, codes = materialize(ledger), F.col("error_codes")
+    measurements = stored.where(codes == "").drop(codes)
+    rejects = stored.where(codes != "").withColumn("validation_errors", code_list(codes))
+    return Cleaned(measurements, rejects.drop(codes), gaps_of(measurements, fleet))
+
+
 def build_ledger(
     raw: DataFrame, fleet: Fleet, settings: Settings, *, keep: Sequence[str] = ()
 ) -> DataFrame:

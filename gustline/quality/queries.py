@@ -1,9 +1,7 @@
 """The data-quality reports as one-off runs over a dataset folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gustline.operators.rules import code_list
 from gustline.plans import silver
 from gustline.plans.queries import summarised_warehouse
 from gustline.plans.validation import check
@@ -11,8 +9,6 @@ from gustline.quality import formats, imputation, lateness, rejects, sketches
 from gustline.quality.reconciliation import reconcile_layers
 from gustline.settings import FIRST_RUN
 from gustline.sources.dataset import Dataset
-from gustline.sources.scratch import materialize
-from gustline.telemetry import TURBINE_HOUR
 
 
 def error_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,11 +36,8 @@ def register_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each expected turbine-hour has no measurement."""
     data = Dataset(spark, data_dir)
-    ledger = materialize(_ledger(data).select(*TURBINE_HOUR, "outcome", "error_codes"))
-    accepted = silver.Outcome.ACCEPTED.applies
-    gaps = silver.gaps_of(ledger.where(accepted), data.fleet)
-    coded = ledger.withColumn("validation_errors", code_list(F.col("error_codes")))
-    return rejects.explain_gaps(gaps, coded.where(~accepted))
+    cleaned = silver.clean_keys(data.raw, data.fleet, FIRST_RUN)
+    return rejects.explain_gaps(cleaned.gaps, cleaned.rejects)
 
 
 def reject_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:

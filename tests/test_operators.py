@@ -158,9 +158,9 @@ def test_the_median_of_a_large_group_is_exact(spark, rng):
     assert values(medians) == [(key, statistics.median_low(each)) for key, each in groups.items()]
 
 
-def test_clipping_goes_on_until_no_outlier_is_left(spark, rng):
+def test_clipping_goes_on_until_no_outlier_is_left(spark, rng, either_route):
     groups = {
-        "flat": [0.3] * 12,
+        "flat": [0.3] * 30,
         "layered": [*(rng.gauss(0, 1) for _ in range(60)), 9.0, -80.0, 900.0, 9000.0],
         "single": [1.0],
     }
