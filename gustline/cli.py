@@ -9,6 +9,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+import gustline
 from gustline.analytics import queries as analytics
 from gustline.anomalies import queries as anomalies
 from gustline.learning import queries as learning
@@ -126,7 +127,7 @@ def _fleet(spark: SparkSession, args: argparse.Namespace) -> Fleet:
 
 def _parser() -> argparse.ArgumentParser:
     options = _shared_options()
-    parser = argparse.ArgumentParser(prog="gustline", description=__doc__)
+    parser = argparse.ArgumentParser(prog="gustline", description=gustline.__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(choices, name: str, groups: str, summary: str) -> None:

@@ -1,7 +1,7 @@
 """Named Parquet tables, with writes that can safely be repeated after a failure."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gustline.sources import storage
-from gustline.telemetry import DAY
+from gustline.telemetry import DAY, LOAD_ID
 
 # Patterns for the names in a table's folder: all that Spark would read, and those that it writes.
 _VISIBLE_ENTRIES = "[!_.]*"
 _TABLE_ENTRIES = "{part-*.parquet,*=*}"
+# The partition value, by type, under which a table without rows keeps its one empty file.
+_PLACEHOLDERS = {"date": "1970-01-01", "int": "0", "string": "none"}
 
 
 def quoted(*parts: str) -> str:
@@ -63,6 +65,14 @@ class Table:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return sorted(name.partition("=")[2] for (name,) in partitions)
 
+    def loads(self, besides: Iterable[str] = ()) -> list[str]:
+        """Each `load_id` that has rows. Those in `besides` are left out, and aren't opened."""
+        others = set(self.partition_values()).difference(besides)
+        if not others:
+            return []
+        found = self.read().where(F.col(LOAD_ID).isin(others)).select(LOAD_ID).distinct()
+        return sorted(load_id for (load_id,) in found.collect())
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to a table without partitions. Unlike the other writes, a repeat adds more."""
         if self.exists():
@@ -74,8 +84,6 @@ class Table:
         """Replace the table, schema included."""
         if by_day:
             self._save(rows.hint("rebalance", DAY), [DAY])
-            if not self.partition_values():
-                self._add_empty_file(DAY, date(1970, 1, 1))
         else:
             self._save(rows, [])
 
@@ -90,8 +98,6 @@ class Table:
             raise ValueError(f"{load!r} must be a letter followed by letters, digits or any of _.-")
         if not self.exists():
             self._save(rows.withColumn(column, F.lit(load)), [column])
-            if not self.partition_values():
-                self._add_empty_file(column, load)
             return
         session = rows.sparkSession
         known = {name.lower() for name in session.table(self.name).columns}
@@ -125,7 +131,7 @@ class Table:
         for day in covering:
             if any(f"/{DAY}={day}/" in path for path in leftovers):
                 self._overwrite_partition(self._no_rows().drop(DAY), DAY, day)
-                self._add_empty_file(DAY, day)
+                self._add_empty_file({DAY: day})
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], *, delete_if: Column | None = None
@@ -149,10 +155,10 @@ class Table:
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.read().schema).limit(0)
 
-    def _add_empty_file(self, column: str, value: int | str | date) -> None:
+    def _add_empty_file(self, partition: Mapping[str, object]) -> None:
         """A later session learns the columns from the files, so an empty table needs one too."""
-        folder = f"{self.location}/{column}={value}"
-        self._no_rows().drop(column).write.parquet(folder, mode="append")
+        folder = "/".join(f"{column}={value}" for column, value in partition.items())
+        self._no_rows().drop(*partition).write.parquet(f"{self.location}/{folder}", mode="append")
 
     def _overwrite_partition(self, rows: DataFrame, column: str, value: int | str | date) -> None:
         rows.sparkSession.sql(
@@ -174,6 +180,9 @@ class Table:
             raise FileExistsError(f"{self.location} holds files that don't belong to a table")
         writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partitions)
         writer.options(path=self.location, partitionOverwriteMode="static").saveAsTable(self.name)
+        if partitions and not self.partition_values():
+            types = dict(rows.dtypes)
+            self._add_empty_file({column: _PLACEHOLDERS[types[column]] for column in partitions})
 
     def _register_files(self) -> bool:
         """Enter an earlier session's files in the catalog, which forgets without a metastore."""

@@ -4,7 +4,7 @@ from uuid import uuid4
 
 import pytest
 
-from gustline import Fleet, Settings, TaskFailed, run_job
+from gustline import Fleet, Settings, TaskFailed, ingest, run_job
 from gustline.cli import dataset_queries, main
 from gustline.plans.gold import ROW_COUNTS, read_report
 from gustline.sources.tables import Table
@@ -79,6 +79,15 @@ def test_incremental_runs_report_what_a_full_run_reports(spark, warehouse, landi
     assert_same_rows(merged, run())
 
 
+def test_a_run_that_loads_no_line_does_not_hide_the_next_load(spark, warehouse, landing, tmp_path):
+    job = warehouse, str(landing), str(tmp_path / "progress"), Fleet.numbered(spark, 3)
+    ingest(*job[:3], Settings())
+    for name, lines in (("empty.csv", ()), ("b/data_group_1.csv", (HEADER, f"{at(0)},3,7,90,1"))):
+        land(landing, name, *lines)
+        run_job(*job, Settings(), incremental=True)
+    assert values(warehouse.measurements.read(), "turbine_id") == [1, 1, 2, 3]
+
+
 def test_tasks_hand_over_through_files_alone(spark, command, landing, tmp_path):
     loading = f"ingest --landing={landing} --checkpoint={tmp_path}/progress"
     assert command(loading, "bronze", "turbine_raw").count() == 4

@@ -90,6 +90,15 @@ def test_an_empty_table_by_day_is_found_again_too(spark, table):
     assert values(table.read()) == [(1, "a", MONDAY)]
 
 
+def test_a_cleared_table_is_found_again_too(spark, table):
+    table.put_load(spark.range(3), "load_id", "first")
+    table.clear()
+    spark.sql(f"DROP TABLE {table.name}")
+    assert table.read().isEmpty()
+    table.put_load(spark.range(1), "load_id", "second")
+    assert values(table.read()) == [(0, "second")]
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     outer = materialize(spark.range(3))
     with pytest.raises(ZeroDivisionError), scratch_scope():
