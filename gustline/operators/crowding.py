@@ -4,6 +4,7 @@ The keys are found from a sample. That only decides which of two exact methods a
 result depends on it.
 """
 
+import math
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -40,26 +41,35 @@ class CrowdedKeys:
 
 
 def find_crowded(rows: DataFrame, keys: Sequence[str]) -> CrowdedKeys | None:
-    """The keys with more than `spark.gustline.crowdRows` rows, or None if there are none.
+    """The keys that are worth splitting, or None if there are none.
 
-    The list holds at most four keys per shuffle partition, the largest, which bounds what is
-    broadcast. A key that misses the list has under a quarter of an average partition's rows and
-    needs no splitting.
+    Such a key has more than `spark.gustline.crowdRows` rows, and more than a quarter of an average
+    shuffle partition's. So there are at most four per partition, which bounds what is broadcast.
     """
     spark = rows.sparkSession
     limit = CROWD_ROWS.of(spark)
     hits_at_limit = min(limit, _HITS_AT_LIMIT)
-    largest = (
+    most_keys = _KEYS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names = [f"crowded_{key}" for key in keys]
+    # The first row counts the whole sample, and the largest keys follow.
+    counts = (
         rows.select(*keys)
+        .toDF(*names)
         .sample(hits_at_limit / limit, seed=0)
-        .groupBy(*(F.col(key).alias(f"crowded_{key}") for key in keys))
-        .agg(F.ceil(F.count("*") / hits_at_limit).alias("slices"))
-        .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"))
-        .limit(_KEYS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        .groupingSets([names, []], *names)
+        .agg(F.count("*").alias("hits"), (F.grouping_id() > 0).alias("is_total"))
+        .where(F.col("hits") > hits_at_limit)
+        .orderBy(F.desc("is_total"), F.desc("hits"))
+        .limit(most_keys + 1)
         .toArrow()
     )
-    return CrowdedKeys(keys, spark.createDataFrame(largest)) if largest.num_rows else None
+    all_hits, *hits = counts["hits"].to_pylist() or [0]
+    threshold = max(hits_at_limit, all_hits / most_keys)
+    slices = [math.ceil(each / threshold) for each in hits if each > threshold]
+    if not slices:
+        return None
+    listing = counts.select(names).slice(1, len(slices)).append_column("slices", [slices])
+    return CrowdedKeys(keys, spark.createDataFrame(listing))
 
 
 def by_size(

@@ -21,7 +21,7 @@ class Limit:
 
 # The largest lookup table, in uncompressed bytes, that is broadcast.
 BROADCAST_BYTES = Limit("spark.gustline.broadcastBytes", 64 * 1024 * 1024)
-# A key with more rows than this is spread over several tasks.
+# A key with no more rows than this is never spread over several tasks.
 CROWD_ROWS = Limit("spark.gustline.crowdRows", 100_000)
 # The most cells of a turbine-by-hour or turbine-by-turbine matrix that one task builds.
 MATRIX_CELLS = Limit("spark.gustline.matrixCells", 1_000_000)

@@ -25,7 +25,7 @@ from gustline.operators.running import Running, with_running
 from gustline.operators.runs import merge_runs
 from gustline.operators.sampling import sample_per_group
 from gustline.operators.two_way_fit import fit_member_levels
-from gustline.session import MATRIX_CELLS
+from gustline.session import CROWD_ROWS, MATRIX_CELLS
 from tests.building import at, frame, reading, reading_frame, values
 
 CELLS = "farm bigint, turbine bigint, timestamp timestamp, value double"
@@ -68,6 +68,11 @@ def test_only_keys_well_above_the_limit_are_crowded(spark):
     assert [part.count() for part in parts] == [400_000, 200_000]
 
 
+def test_keys_that_are_small_next_to_a_partition_are_not_crowded(spark, set_conf):
+    set_conf({CROWD_ROWS.key: "10"})
+    assert find_crowded(spark.range(5000).select((F.col("id") % 100).alias("key")), ["key"]) is None
+
+
 @pytest.mark.parametrize("in_blocks", [False, True])
 def test_running_aggregates(spark, rng, set_conf, in_blocks):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -63,3 +63,9 @@ def test_a_flood_of_one_row_is_spread_over_many_tasks(spark, set_conf, changes):
     rows_per_task = [rows for _, rows in ledger.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(rows_per_task) == 32_000
     assert max(rows_per_task) < 32_000 / 3
+
+
+def test_a_flood_is_cut_into_lanes_in_an_order_that_a_retry_repeats(awkward, set_conf, plan_of):
+    set_conf({CROWD_ROWS.key: "100"})
+    plan = plan_of(build_ledger(awkward.raw, awkward.fleet, Settings()))
+    assert re.search(r"monotonically_increasing_id.*\n.*Sort \[xxhash64", plan)
