@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import HOURS_PER_DAY, hour_number, hour_start, midnight_hour
+from gustline.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -46,9 +47,8 @@ def expected_hours(entities: DataFrame, span: Span) -> DataFrame:
     begin = F.greatest(span.first - midnight, F.lit(0))
     end = F.least(span.last + 1 - midnight, F.lit(HOURS_PER_DAY))
     # A register is small enough to be read by a few tasks, but each of its rows becomes many.
-    tasks = int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        entities.repartition(tasks, *entities.columns)
+        entities.repartition(shuffle_partitions(entities.sparkSession), *entities.columns)
         .withColumn("measurement_date", F.explode(days))
         .withColumn("expected", _bit(end) - _bit(begin))
     )

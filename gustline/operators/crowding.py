@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.session import CROWD_ROWS
+from gustline.session import CROWD_ROWS, shuffle_partitions
 
 # The sample is just large enough for a key at the limit to show up about this often.
 _HITS_AT_LIMIT = 100
@@ -49,7 +49,7 @@ def find_crowded(rows: DataFrame, keys: Sequence[str]) -> CrowdedKeys | None:
     spark = rows.sparkSession
     limit = CROWD_ROWS.of(spark)
     hits_at_limit = min(limit, _HITS_AT_LIMIT)
-    most_keys = _KEYS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_keys = _KEYS_PER_PARTITION * shuffle_partitions(spark)
     names = [f"crowded_{key}" for key in keys]
     # The first row counts the whole sample, and the largest keys follow.
     counts = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.stats import total
 from gustline.operators.crowding import CrowdedKeys
-from gustline.session import CROWD_ROWS
+from gustline.session import CROWD_ROWS, shuffle_partitions
 
 COPIES = "duplicate_count"
 LAST_LOAD = "last_load"
@@ -100,7 +100,9 @@ def _in_short_lanes(rows: DataFrame) -> DataFrame:
     length = max(CROWD_ROWS.of(rows.sparkSession) // _LANES_AT_LIMIT, 2)
     content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
     lane = F.floor(F.monotonically_increasing_id() / length)
-    return rows.sortWithinPartitions(content).withColumn(LANE, lane)
+    in_lanes = rows.sortWithinPartitions(content).withColumn(LANE, lane)
+    # Copies compress so well that adaptive execution would put all lanes back into a few tasks.
+    return in_lanes.repartition(shuffle_partitions(rows.sparkSession), LANE)
 
 
 def _compete(

@@ -44,6 +44,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle cuts its rows, before any are merged for being small."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Put a session on UTC and fill in preferred settings that its owner has left unset."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
