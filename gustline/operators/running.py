@@ -27,7 +27,7 @@ def with_running(
     *,
     in_blocks: bool,
 ) -> DataFrame:
-    """Add running aggregates within each key's rows.
+    """Add running aggregates within each key's rows. The keys must not be null.
 
     Args:
         order: Columns that sort a key's rows without ties.

@@ -109,6 +109,26 @@ def test_a_stream_resumes_from_the_command_line(spark, command, tmp_path):
         assert values(summary, "observed_count") == [hour]
 
 
+@pytest.mark.parametrize(
+    ("words", "layer", "table"),
+    [
+        ("stream validate --turbines=1", "silver", "accepted"),
+        ("stream latest --turbines=1", "silver", "latest_readings"),
+        ("stream anomalies --turbines=1 --window-hours=6", "gold", "live_power_anomalies"),
+        ("stream alerts --turbines=1 --sigma=3", "gold", "live_power_anomalies"),
+        ("stream sessions", "gold", "reporting_sessions"),
+        ("stream status --turbines=1", "gold", "turbine_status"),
+        ("refresh --load-no=1", "gold", "daily_power"),
+    ],
+)
+def test_each_command_fills_its_table(spark, command, tmp_path, words, layer, table):
+    # Typed values read as text too, so this one row serves as a raw row and as a reading.
+    row = reading_frame(spark, reading(1, 0, wind_speed=7.0, wind_direction=90.0))
+    row.selectExpr("*", "'data_group_1.csv' AS source_file").write.parquet(f"{tmp_path}/inbox")
+    progress = f"--checkpoint={tmp_path}/progress" if words.startswith("stream") else ""
+    assert command(f"{words} --rows={tmp_path}/inbox {progress}", layer, table).count() == 1
+
+
 def test_a_query_is_saved_from_the_command_line(spark, awkward_dir, tmp_path):
     main(["query", "wind_rose", f"--data={awkward_dir}", f"--output={tmp_path}/rose"])
     assert set(values(spark.read.parquet(f"{tmp_path}/rose"), "sector")) == set(range(16))

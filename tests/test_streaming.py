@@ -145,6 +145,21 @@ def test_a_late_older_reading_never_replaces_a_newer_status(spark, warehouse, de
     ]
 
 
+def test_a_stream_with_an_interval_waits_for_further_rows(spark, tmp_path):
+    inbox, seen = f"{tmp_path}/inbox", []
+
+    def write(batch, batch_no):
+        seen.extend(values(batch, "turbine_id"))
+        if batch_no:
+            raise OSError("a stop made up for the test")
+        reading_frame(spark, reading(2, 0)).write.parquet(inbox, mode="append")
+
+    reading_frame(spark, reading(1, 0)).write.parquet(inbox)
+    with pytest.raises(StreamingQueryException, match="made up for the test"):
+        StreamRunner(f"{tmp_path}/progress", "1 second").run(parquet_stream(spark, inbox), write)
+    assert seen == [1, 2]
+
+
 @pytest.mark.parametrize("mode", ["append", "update"])
 def test_batches_are_written_with_adaptive_execution(spark, deliver, mode):
     """Without it, all rows of a day would be written by one task."""
