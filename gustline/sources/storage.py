@@ -13,6 +13,20 @@ def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.listStatus(target, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and subfolders; none without the folder."""
+    file_system, target = _resolve(spark, folder)
+    if not file_system.exists(target):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(target)]
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which every store does in one step. It must not exist yet."""
+    file_system, target = _resolve(spark, path)
+    file_system.create(target, False).close()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, which means the same in any working directory."""
     file_system, target = _resolve(spark, path)
