@@ -4,6 +4,7 @@ from gustline.plans.bronze import ingest
 from gustline.plans.gold import flag_anomalies, publish_gold, summarise
 from gustline.plans.incremental import merge_load
 from gustline.plans.job import TaskFailed, run_job
+from gustline.plans.preview import Preview, preview
 from gustline.plans.silver import Cleaned, clean, gaps_of, publish_silver, read_silver
 from gustline.session import build_session, configure
 from gustline.settings import Settings
@@ -15,6 +16,7 @@ __all__ = [
     "Cleaned",
     "Dataset",
     "Fleet",
+    "Preview",
     "Settings",
     "TaskFailed",
     "Warehouse",
@@ -25,6 +27,7 @@ __all__ = [
     "gaps_of",
     "ingest",
     "merge_load",
+    "preview",
     "publish_gold",
     "publish_silver",
     "read_silver",

@@ -17,9 +17,9 @@ from gustline.plans import queries as plans
 from gustline.plans.bronze import ingest, publish_compacted
 from gustline.plans.daily_refresh import refresh_daily_power
 from gustline.plans.gold import publish_gold
-from gustline.plans.incremental import merge_load, read_current
+from gustline.plans.incremental import merge_load
 from gustline.plans.job import run_job
-from gustline.plans.silver import publish_gaps, publish_silver
+from gustline.plans.silver import publish_silver, read_silver
 from gustline.quality import queries as quality
 from gustline.session import build_session
 from gustline.settings import Settings
@@ -73,13 +73,12 @@ def _run_batch(args: argparse.Namespace, warehouse: Warehouse, settings: Setting
         case "clean":
             publish_silver(warehouse, warehouse.raw.read(), _fleet(spark, args), settings)
         case "report":
-            publish_gold(warehouse, *read_current(warehouse), settings)
+            publish_gold(warehouse, *read_silver(warehouse), settings)
         case "compact":
             publish_compacted(warehouse, warehouse.raw.read())
         case "merge":
             rows, fleet = spark.read.parquet(args.rows), _fleet(spark, args)
-            changes = merge_load(warehouse, rows, fleet, args.load_id, settings)
-            publish_gaps(warehouse, fleet)
+            changes = merge_load(warehouse, rows, fleet, args.load_id, settings, report=True)
             changes.groupBy("change_type").count().show()
         case "refresh":
             refresh_daily_power(warehouse, spark.read.parquet(args.rows), args.load_no, settings)
@@ -139,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     add(commands, "clean", "fleet rules", "rebuild measurements, rejects and gaps")
     add(commands, "report", "window sigma", "rebuild the summary and the anomaly flags")
     add(commands, "compact", "", "write a copy of the raw table without repeated lines")
-    add(commands, "merge", "merge fleet rules", "merge raw rows into measurements and gaps")
+    add(commands, "merge", "merge fleet rules window sigma", "merge raw rows through all layers")
     add(commands, "refresh", "refresh sigma", "add typed readings to the daily power table")
 
     stream = commands.add_parser("stream", help="keep a table current from a growing folder")

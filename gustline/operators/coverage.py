@@ -40,17 +40,28 @@ class Span:
         return 0 if self.first_hour is None else self.last_hour - self.first_hour + 1
 
 
-def expected_hours(entities: DataFrame, span: Span) -> DataFrame:
+class LazySpan:
+    """A span that is found by a subquery of the plan that uses it, and so starts no job."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        bounds = rows.agg(F.array(F.min("timestamp"), F.max("timestamp"))).scalar()
+        self.first, self.last = hour_number(bounds[0]), hour_number(bounds[1])
+
+
+def expected_hours(entities: DataFrame, span: Span | LazySpan) -> DataFrame:
     """One row per entity and day of the span; `expected` holds the day's hours within the span."""
-    days = F.sequence(F.to_date(hour_start(span.first)), F.to_date(hour_start(span.last)))
+    first, last = F.col("first_hour"), F.col("last_hour")
+    days = F.sequence(F.to_date(hour_start(first)), F.to_date(hour_start(last)))
     midnight = midnight_hour("measurement_date")
-    begin = F.greatest(span.first - midnight, F.lit(0))
-    end = F.least(span.last + 1 - midnight, F.lit(HOURS_PER_DAY))
+    begin = F.greatest(first - midnight, F.lit(0))
+    end = F.least(last + 1 - midnight, F.lit(HOURS_PER_DAY))
     # A register is small enough to be read by a few tasks, but each of its rows becomes many.
     return (
         entities.repartition(shuffle_partitions(entities.sparkSession), *entities.columns)
+        .withColumns({"first_hour": span.first, "last_hour": span.last})
         .withColumn("measurement_date", F.explode(days))
         .withColumn("expected", _bit(end) - _bit(begin))
+        .drop("first_hour", "last_hour")
     )
 
 
@@ -61,7 +72,9 @@ def reported_hours(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def daily_coverage(rows: DataFrame, entities: DataFrame, key: str, span: Span) -> DataFrame:
+def daily_coverage(
+    rows: DataFrame, entities: DataFrame, key: str, span: Span | LazySpan
+) -> DataFrame:
     """One row per entity and day of the span, with `expected`, `reported` and `missing` hours."""
     return (
         expected_hours(entities, span)
@@ -71,7 +84,9 @@ def daily_coverage(rows: DataFrame, entities: DataFrame, key: str, span: Span) -
     )
 
 
-def missing_hours(rows: DataFrame, entities: DataFrame, key: str, span: Span) -> DataFrame:
+def missing_hours(
+    rows: DataFrame, entities: DataFrame, key: str, span: Span | LazySpan
+) -> DataFrame:
     """One row per entity and hour of the span at which it has no row."""
     hours = _each_hour(daily_coverage(rows, entities, key, span), F.col("missing"))
     timestamp = hour_start(midnight_hour("measurement_date") + F.col("hour_of_day"))

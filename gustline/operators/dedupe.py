@@ -6,6 +6,7 @@ partition picks the same winner.
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,7 +73,7 @@ def mark_latest(
     recency: Sequence[str],
     *,
     competes: Column,
-    crowded: CrowdedKeys | None,
+    crowded: CrowdedKeys | Literal["any"] | None,
 ) -> DataFrame:
     """Keep every row, and add `is_latest` and, for winners, `duplicate_count`.
 
@@ -84,11 +85,13 @@ def mark_latest(
         within: The remaining columns of the key.
         competes: Which rows may win and are counted. The others only pass through.
         crowded: Groups too large for one task. Their copies first compete within their lanes,
-            and only the best of each goes on to meet the others.
+            and only the best of each goes on to meet the others. 'any' treats all groups so.
     """
     rows = rows.withColumns({"is_latest": competes, COPIES: F.lit(1).cast("bigint")})
     rows = rows.withColumn(LANE, F.lit(0))
-    if crowded is not None:
+    if crowded == "any":
+        rows = _compete(_in_short_lanes(rows), group, within, recency)
+    elif crowded is not None:
         ordinary, crowd = crowded.split(rows)
         rows = ordinary.unionByName(_compete(_in_short_lanes(crowd), group, within, recency))
     finals = rows.withColumn(LANE, F.when(~F.col("is_latest"), F.col(LANE)))

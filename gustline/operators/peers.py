@@ -27,16 +27,21 @@ def strays(value: str, sigma: Column | float) -> Column:
 def judge_against_peers(
     rows: DataFrame, peers: Sequence[str], value: str, sigma: float, *, also: Sequence[Column] = ()
 ) -> DataFrame:
-    """Add the peer statistics, `z_score`, `is_anomaly` and `evaluation_status`.
-
-    A row is one of its own peers. Without a value, or if its peers don't vary, it has no score
-    and is no anomaly.
+    """Add the peer statistics and the verdict. A row is one of its own peers.
 
     Args:
         rows: Read twice, so it should be stored.
         peers: The columns that peers have in common. A peer group may be of any size.
         also: Further aggregates of the peer group to add in the same pass.
     """
+    return with_verdict(with_group_stats(rows, peers, *peer_stats(value), *also), value, sigma)
+
+
+def with_verdict(rows: DataFrame, value: str, sigma: float) -> DataFrame:
+    """Add `z_score`, `is_anomaly` and `evaluation_status` to rows that have their `peer_stats`.
+
+    Without a value, or if its peers don't vary, a row has no score and is no anomaly.
+    """
     can_judge = F.isnotnull(value) & (F.col("peer_stddev") > 0)
     score = (F.col(value) - F.col("peer_mean")) / F.col("peer_stddev")
     status = (
@@ -44,7 +49,7 @@ def judge_against_peers(
         .when(F.isnull(value), "missing_measurements")
         .otherwise("insufficient_variance")
     )
-    return with_group_stats(rows, peers, *peer_stats(value), *also).withColumns(
+    return rows.withColumns(
         {
             "z_score": F.when(can_judge, F.round(score, SCORE_DECIMALS)),
             "is_anomaly": strays(value, sigma),

@@ -38,7 +38,7 @@ def refresh_daily_power(
             F.max("power_output").alias("highest"),
         )
     )
-    sums_table.replace_days(sums.withColumn("load_no", F.lit(load_no)), split_by=["load_no"])
+    sums_table.replace_parts(sums.withColumn("load_no", F.lit(load_no)), by=[DAY, "load_no"])
 
     is_flat = F.min("lowest") == F.max("highest")
     average = F.when(is_flat, F.min("lowest")).otherwise(F.sum("energy") / F.sum("hours"))
@@ -53,6 +53,6 @@ def refresh_daily_power(
     )
     last_load = F.max("load_no").alias("last_load")
     judged = judge_against_peers(averages, [DAY], AVERAGE, settings.sigma, also=[last_load])
-    daily_power_table(warehouse).replace_days(
+    daily_power_table(warehouse).replace_parts(
         judged.select(*TURBINE_DAY, "observed_count", AVERAGE, "z_score", "is_anomaly", "last_load")
     )

@@ -1,12 +1,13 @@
 """The reporting job: power summaries per turbine and window, and anomaly flags."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions import stats
-from gustline.operators.peers import VERDICT, judge_against_peers
+from gustline.operators.peers import VERDICT, judge_against_peers, peer_stats, with_verdict
 from gustline.settings import Settings
 from gustline.sources.scratch import materialize, scratch_scope
 from gustline.sources.warehouse import Warehouse
@@ -64,9 +65,19 @@ def window_averages(measurements: DataFrame, settings: Settings, *apart: str) ->
     return _with_edges(windows)
 
 
-def flag_anomalies(summary: DataFrame, settings: Settings) -> DataFrame:
-    """Judge each turbine's average power against those of all turbines in the same window."""
-    judged = judge_against_peers(summary, ["window_start"], AVERAGE, settings.sigma)
+def flag_anomalies(
+    summary: DataFrame, settings: Settings, *, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Judge each turbine's average power against those of all turbines in the same window.
+
+    This starts no job and stores nothing. `keep` names further columns of the summary to pass on.
+    """
+    peers = summary.groupBy("window_start").agg(*peer_stats(AVERAGE))
+    judged = with_verdict(summary.join(peers, "window_start"), AVERAGE, settings.sigma)
+    return _with_thresholds(judged, settings, keep)
+
+
+def _with_thresholds(judged: DataFrame, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
     mean, deviation = F.col("peer_mean"), F.col("peer_stddev")
     margin = deviation * settings.sigma
     return judged.select(
@@ -77,6 +88,7 @@ def flag_anomalies(summary: DataFrame, settings: Settings) -> DataFrame:
         (mean - margin).alias("lower_threshold_mw"),
         (mean + margin).alias("upper_threshold_mw"),
         *VERDICT,
+        *keep,
     )
 
 
@@ -99,7 +111,9 @@ def publish_gold(
     """Replace the summary table, then the anomalies table, which is derived from it."""
     publish_summary(warehouse, summarise(measurements, rejects, gaps, settings=settings))
     with scratch_scope():
-        anomalies = flag_anomalies(warehouse.power_summary.read(), settings)
+        summary = warehouse.power_summary.read()
+        judged = judge_against_peers(summary, ["window_start"], AVERAGE, settings.sigma)
+        anomalies = _with_thresholds(judged, settings)
         warehouse.power_anomalies.overwrite(anomalies.withColumn("created_at", F.now()))
 
 

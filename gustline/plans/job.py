@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 from gustline.plans.bronze import ingest
 from gustline.plans.gold import publish_gold
-from gustline.plans.incremental import merge_new_loads, read_current
-from gustline.plans.silver import publish_silver
+from gustline.plans.incremental import merge_new_loads
+from gustline.plans.silver import publish_silver, read_silver
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet
 from gustline.sources.warehouse import Warehouse
@@ -55,7 +55,7 @@ def run_job(
     _run_in_order(
         ingest=lambda: ingest(warehouse, landing_path, checkpoint_path, settings),
         clean=clean,
-        report=lambda: publish_gold(warehouse, *read_current(warehouse), settings),
+        report=lambda: publish_gold(warehouse, *read_silver(warehouse), settings),
     )
 
 

@@ -15,11 +15,13 @@ from gustline.operators.peers import VERDICT
 from gustline.operators.tally import tally
 from gustline.plans import bronze, gold, silver
 from gustline.plans.incremental import OLD_READINGS, merge_load
+from gustline.plans.preview import preview, totals_by_window
 from gustline.plans.replay import replay_rejects
 from gustline.plans.validation import RESCUED_CODE, check, parse
 from gustline.settings import FIRST_RUN
 from gustline.sources.dataset import Dataset
 from gustline.sources.fleet import Fleet
+from gustline.sources.scratch import materialize
 from gustline.sources.warehouse import Warehouse
 from gustline.telemetry import (
     AVERAGE,
@@ -42,6 +44,15 @@ def cleaned_warehouse(raw: DataFrame, fleet: Fleet) -> Warehouse:
     return warehouse
 
 
+def loaded_warehouse(raw: DataFrame, fleet: Fleet) -> Warehouse:
+    """A scratch warehouse that has the rows in its raw table and has cleaned them from there."""
+    warehouse = Warehouse.scratch(raw.sparkSession)
+    warehouse.create_schemas()
+    bronze.append_raw(warehouse, raw, "history")
+    silver.publish_silver(warehouse, warehouse.raw.read(), fleet, FIRST_RUN)
+    return warehouse
+
+
 def summarised_warehouse(raw: DataFrame, fleet: Fleet) -> Warehouse:
     """A scratch warehouse with the cleaned tables and the summary that is published from them."""
     warehouse = cleaned_warehouse(raw, fleet)
@@ -213,14 +224,38 @@ def publish_replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turbine-hour whose readings change when recovered logger rows are merged in."""
     data = Dataset(spark, data_dir)
-    warehouse = cleaned_warehouse(data.raw, data.fleet)
+    warehouse = loaded_warehouse(data.raw, data.fleet)
     changes = merge_load(warehouse, data.backfill, data.fleet, "backfill", FIRST_RUN)
-    new = [F.when(silver.is_complete(), F.col(name)).alias(f"new_{name}") for name in READINGS]
+    new = [F.col(name).alias(f"new_{name}") for name in READINGS]
     return changes.where(F.array(*OLD_READINGS) != F.array(*new)).select(
         *TURBINE_HOUR, "change_type", *OLD_READINGS, *new
     )
 
 
+def backfill_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report once recovered logger rows are merged in, and again after the next full run."""
+    data = Dataset(spark, data_dir)
+    warehouse = loaded_warehouse(data.raw, data.fleet)
+
+    def report_at(stage: str) -> DataFrame:
+        figures = ("window_start", "turbine_id", *gold.ROW_COUNTS, AVERAGE, *VERDICT)
+        return gold.read_report(warehouse).select(F.lit(stage).alias("stage"), *figures)
+
+    gold.publish_gold(warehouse, *silver.read_silver(warehouse), FIRST_RUN)
+    for _ in range(2):
+        merge_load(warehouse, data.backfill, data.fleet, "backfill", FIRST_RUN, report=True)
+    merged = materialize(report_at("merged"))
+    silver.publish_silver(warehouse, warehouse.raw.read(), data.fleet, FIRST_RUN)
+    gold.publish_gold(warehouse, *silver.read_silver(warehouse), FIRST_RUN)
+    return merged.union(report_at("rebuilt"))
+
+
+def dry_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's tables would hold, worked out without publishing or storing anything."""
+    data = Dataset(spark, data_dir)
+    return totals_by_window(preview(data.raw, data.fleet, FIRST_RUN).summary, FIRST_RUN)
+
+
 def reject_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turbine-hours that are affected when rows with rescued data are let through."""
     data = Dataset(spark, data_dir)

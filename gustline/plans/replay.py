@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from gustline.operators.dedupe import COPIES, keep_latest
 from gustline.operators.lookup import join_lookup
-from gustline.plans.silver import RECENCY, Outcome, build_ledger, complete, publish_ledger
+from gustline.plans.silver import (
+    RECENCY,
+    Outcome,
+    build_ledger,
+    complete,
+    publish_ledger,
+    unfilled_readings,
+)
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet
 from gustline.sources.scratch import materialize
@@ -50,8 +57,9 @@ def replay_rejects(
 
 def _measured_before(affected: DataFrame) -> DataFrame:
     """Clean the affected turbine-days again, without the replayed rows."""
+    as_sent = affected.where("NOT is_replayed").withColumns(unfilled_readings())
     # A row that beat all copies also beats fewer, so it doesn't need the texts that it has shed.
-    copies = affected.where("NOT is_replayed").select(
+    copies = as_sent.select(
         *DATED_HOUR, (~Outcome.SUPERSEDED.applies).alias("has_won"), *RECENCY, *READINGS
     )
     winners = keep_latest(copies, DATED_HOUR, ["has_won", *RECENCY])

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.operators.coverage import Span, missing_hours
+from gustline.operators.coverage import LazySpan, Span, missing_hours
 from gustline.operators.crowding import find_crowded
 from gustline.operators.dedupe import COPIES, LANE, mark_latest
 from gustline.operators.impute import circular_mean, fill_nulls, lower_median
@@ -27,6 +27,7 @@ from gustline.telemetry import (
     DAY,
     GAP_REASON,
     IMPUTED_FLAGS,
+    LOAD_ID,
     RAW_TEXTS,
     READINGS,
     SUPERSEDED_CODE,
@@ -52,6 +53,9 @@ _ARRIVAL = ("ingestion_timestamp", "source_file_modified_at")
 
 MEASUREMENT_COLUMNS = (*_PLACE, *READINGS, *IMPUTED_FLAGS, COPIES, *_ARRIVAL)
 
+# Recorded like a load, to say that the cleaned tables were built from the raw table.
+_REBUILD = "(rebuild)"
+
 
 class Outcome(StrEnum):
     """What became of a raw row."""
@@ -87,8 +91,12 @@ def read_silver(warehouse: Warehouse) -> Cleaned:
 
 
 def clean(raw: DataFrame, fleet: Fleet, settings: Settings) -> Cleaned:
-    """Clean raw rows without publishing anything."""
-    ledger = materialize(build_ledger(raw, fleet, settings))
+    """Clean raw rows lazily: this starts no job, stores nothing and needs no scratch folder.
+
+    Every use of a result computes it anew, and without a look at the data all keys are treated as
+    possibly crowded. So where several results are wanted, `publish_silver` is cheaper.
+    """
+    ledger = decide(parse(raw, settings), fleet, settings, lazily=True)
     measurements = measurements_of(ledger, settings)
     return Cleaned(measurements, rejects_of(ledger, settings), gaps_of(measurements, fleet))
 
@@ -99,13 +107,26 @@ def clean_keys(raw: DataFrame, fleet: Fleet, settings: Settings, *values: str) -
     stored, codes = materialize(ledger), F.col("error_codes")
     measurements = stored.where(codes == "").drop(codes)
     rejects = stored.where(codes != "").withColumn("validation_errors", code_list(codes))
-    return Cleaned(measurements, rejects.drop(codes), gaps_of(measurements, fleet))
+    gaps = gaps_of(measurements, fleet, Span.of(measurements))
+    return Cleaned(measurements, rejects.drop(codes), gaps)
 
 
 def build_ledger(
     raw: DataFrame, fleet: Fleet, settings: Settings, *, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per raw row, with its `outcome` and its comma-joined `error_codes`.
+    """Parse raw rows and `decide` about them."""
+    return decide(parse(raw, settings), fleet, settings, keep=keep)
+
+
+def decide(
+    parsed: DataFrame,
+    fleet: Fleet,
+    settings: Settings,
+    *,
+    keep: Sequence[str] = (),
+    lazily: bool = False,
+) -> DataFrame:
+    """The ledger: one row per parsed row, with its `outcome` and its comma-joined `error_codes`.
 
     Valid rows compete for their turbine-hour, so an invalid newer copy never displaces a valid
     one. A winner's null readings are filled from the winners of its turbine-day. If one stays
@@ -113,16 +134,17 @@ def build_ledger(
 
     Args:
         keep: Further columns of the validated rows to carry along.
+        lazily: Whether to do without measuring the fleet and sampling the rows.
     """
-    parsed = parse(raw, settings)
+    keep = [*keep, *_load_of(parsed)]
     needed = (*_PLACE, *_ARRIVAL, *RAW_TEXTS, *READINGS, "error_codes", "is_valid", *keep)
     ranked = mark_latest(
-        validate(parsed, fleet, settings).select(*needed),
+        validate(parsed, fleet.unmeasured() if lazily else fleet, settings).select(*needed),
         group=TURBINE_DAY,
         within=["timestamp"],
         recency=[*RECENCY, *keep],
         competes=F.col("is_valid"),
-        crowded=find_crowded(parsed, TURBINE_DAY),
+        crowded="any" if lazily else find_crowded(parsed, TURBINE_DAY),
     )
     filled = fill_nulls(ranked, [*TURBINE_DAY, LANE], FILLS, among=F.col("is_latest"))
 
@@ -149,22 +171,35 @@ def build_ledger(
 def publish_ledger(
     warehouse: Warehouse, ledger: DataFrame, fleet: Fleet, settings: Settings
 ) -> None:
-    """Replace the three tables with the parts of a stored ledger. This undoes all merges."""
+    """Replace the three tables with the parts of a stored ledger.
+
+    If it comes from the raw table, its loads are recorded, so that further ones can be merged in.
+    """
     warehouse.create_schemas()
     warehouse.merged_loads.clear()
+    warehouse.revisions.clear()
     measurements, rejects = measurements_of(ledger, settings), rejects_of(ledger, settings)
-    gaps = gaps_of(measurements, fleet)
     run_together(
         warehouse.spark,
-        lambda: warehouse.measurements.overwrite(measurements, by_day=True),
-        lambda: warehouse.rejects.overwrite(rejects),
-        lambda: warehouse.gaps.overwrite(gaps),
+        lambda: warehouse.measurements.overwrite(measurements, by=[DAY]),
+        lambda: warehouse.rejects.overwrite(rejects, by=_load_of(ledger)),
+        lambda: warehouse.gaps.overwrite(gaps_of(measurements, fleet, Span.of(measurements))),
     )
+    if _load_of(ledger):
+        warehouse.merged_loads.append(days_by_load(ledger, _REBUILD))
 
 
 def publish_gaps(warehouse: Warehouse, fleet: Fleet) -> None:
     """Replace the gaps table alone, from the keys of the published measurements."""
-    warehouse.gaps.overwrite(gaps_of(warehouse.measurements.read(), fleet))
+    measurements = warehouse.measurements.read()
+    warehouse.gaps.overwrite(gaps_of(measurements, fleet, Span.of(measurements)))
+
+
+def days_by_load(ledger: DataFrame, record: str) -> DataFrame:
+    """The days on which each load has valid rows, and a row named `record`, all in one file."""
+    days = ledger.select(LOAD_ID, F.when(~Outcome.INVALID.applies, F.col(DAY)).alias(DAY))
+    named = ledger.sparkSession.range(0, 1, 1, 1).select(F.lit(record), F.lit(None))
+    return days.union(named).distinct().coalesce(1)
 
 
 def measurements_of(ledger: DataFrame, settings: Settings) -> DataFrame:
@@ -186,13 +221,18 @@ def rejects_of(ledger: DataFrame, settings: Settings) -> DataFrame:
         *_ARRIVAL,
         F.now().alias("rejected_at"),
         F.lit(settings.run_id).alias("run_id"),
+        *_load_of(ledger),
     )
 
 
-def gaps_of(measurements: DataFrame, fleet: Fleet) -> DataFrame:
-    """Every listed turbine's hours without a measurement, from the fleet's first to its last."""
-    turbines = fleet.register.select("turbine_id")
-    return missing_hours(measurements, turbines, "turbine_id", Span.of(measurements)).select(
+def gaps_of(measurements: DataFrame, fleet: Fleet, span: Span | None = None) -> DataFrame:
+    """Every listed turbine's hours without a measurement. This starts no job.
+
+    Args:
+        span: The hours to look at; by default from the fleet's first measurement to its last.
+    """
+    turbines, span = fleet.register.select("turbine_id"), span or LazySpan(measurements)
+    return missing_hours(measurements, turbines, "turbine_id", span).select(
         "timestamp",
         DAY,
         "turbine_id",
@@ -226,3 +266,8 @@ def unfilled_readings() -> dict[str, Column]:
         reading: F.when(~F.col(flag), F.col(reading))
         for reading, flag in zip(READINGS, IMPUTED_FLAGS, strict=True)
     }
+
+
+def _load_of(rows: DataFrame) -> list[str]:
+    """The column that names each row's load, if the rows come from the raw table."""
+    return [LOAD_ID] if LOAD_ID in rows.columns else []

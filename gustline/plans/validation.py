@@ -13,6 +13,7 @@ from gustline.telemetry import (
     GROUP_FILE_SUFFIX,
     LIMITS,
     LINEAGE,
+    LOAD_ID,
     RAW_TEXTS,
     READINGS,
     RESCUED,
@@ -34,7 +35,7 @@ def parse(raw: DataFrame, settings: Settings) -> DataFrame:
     """Keep each field's text as `raw_<field>`, and add typed values and source groups.
 
     Any column may be absent from `raw` and then counts as null. Rows without an ingestion time
-    count as ingested now. Unknown columns are dropped.
+    count as ingested now. Unknown columns are dropped, but the raw table's `load_id` stays.
     """
     present = set(raw.columns)
 
@@ -47,6 +48,7 @@ def parse(raw: DataFrame, settings: Settings) -> DataFrame:
         optional("source_file").alias("source_file"),
         optional("source_file_modified_at", "timestamp").alias("source_file_modified_at"),
         F.nvl(optional("ingestion_timestamp", "timestamp"), F.now()).alias("ingestion_timestamp"),
+        *present & {LOAD_ID},
     )
     typed = {field: parser(F.col(f"raw_{field}")) for field, parser in FIELD_PARSERS.items()}
     path, own_group = F.col("source_file"), source_group(settings.turbines_per_file)

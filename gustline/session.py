@@ -31,7 +31,7 @@ _PREFERRED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Logger files are a few KB, and telemetry compresses so well that 4 MB is a million rows.
     "spark.sql.files.openCostInBytes": "256k",
-    # Streams accept rows however late, so their state belongs on disk rather than on the heap.
+    # The status board's state grows with the fleet, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -52,6 +52,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def configure(spark: SparkSession) -> SparkSession:
     """Put a session on UTC and fill in preferred settings that its owner has left unset."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if not hasattr(spark, "sparkContext"):
+        return spark
     cores = spark.sparkContext.defaultParallelism
     preferred = {
         **_PREFERRED,
@@ -85,9 +87,11 @@ def build_session(
 def run_together(spark: SparkSession, *writes: Callable[[], None]) -> None:
     """Submit independent writes at once, so that each uses the cores that the others leave idle.
 
-    All of them run to their end. The first failure is raised after that.
+    All of them run to their end. The first failure is raised after that, with a note of the others.
     """
     with ThreadPoolExecutor(len(writes)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for write in running:
-        write.result()
+    if failures := [write.exception() for write in running if write.exception()]:
+        for other in failures[1:]:
+            failures[0].add_note(f"Another write failed too: {other}")
+        raise failures[0]

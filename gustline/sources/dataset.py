@@ -43,6 +43,11 @@ class Dataset:
         """The typed archive: at most one row per turbine and hour, nulls not filled."""
         return self.table("turbine_readings")
 
+    @cached_property
+    def limits(self) -> DataFrame:
+        """The wind speeds between which a turbine is meant to run, where they are known."""
+        return self.table("turbine_limits")
+
     @cached_property
     def inspections(self) -> DataFrame:
         """Service crews' visits and whether they found a fault."""

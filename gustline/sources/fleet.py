@@ -32,6 +32,10 @@ class Fleet:
             raise ValueError(f"a fleet cannot have {count} turbines")
         return _NumberedFleet(spark, count)
 
+    def unmeasured(self) -> "Fleet":
+        """The same fleet for plans that must start no job: Spark itself sizes up the register."""
+        return _UnmeasuredFleet(self.register)
+
     def describe(self, rows: DataFrame, *columns: Column | str, how: str = "inner") -> DataFrame:
         """Add register columns to rows. Unlisted turbines are left out, unless `how` is 'left'."""
         lookup = self.register.select("turbine_id", *columns)
@@ -47,6 +51,11 @@ class Fleet:
         return measured_bytes(self.register)
 
 
+class _UnmeasuredFleet(Fleet):
+    def describe(self, rows: DataFrame, *columns: Column | str, how: str = "inner") -> DataFrame:
+        return rows.join(self.register.select("turbine_id", *columns), "turbine_id", how)
+
+
 class _NumberedFleet(Fleet):
     """Membership is a comparison here, so it needs no join."""
 
@@ -54,6 +63,9 @@ class _NumberedFleet(Fleet):
         super().__init__(spark.range(1, count + 1).toDF("turbine_id"))
         self._count = count
 
+    def unmeasured(self) -> Fleet:
+        return self
+
     def mark_listed(self, rows: DataFrame) -> DataFrame:
         in_range = F.col("turbine_id").between(1, self._count)
         return rows.withColumn("is_listed", F.coalesce(in_range, F.lit(False)))

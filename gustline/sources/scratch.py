@@ -1,9 +1,11 @@
 """Intermediate results that outlive the loss of an executor."""
 
+import atexit
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,17 +17,25 @@ _CLEAN_UP: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder on the shared storage that `spark.checkpoint.dir` names."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gustline-"))
-        shared = context.getCheckpointDir()
-    folder = TemporaryFolder(spark, shared)
+    return _new_folder(spark).path
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = TemporaryFolder(spark, shared or Path(tempfile.gettempdir()).as_uri())
     if clean_up := _CLEAN_UP.get():
         clean_up.callback(folder.remove)
-    return folder.path
+    return folder
+
+
+def before_removal(clean_up: Callable[[], None]) -> None:
+    """Call a function just before the scratch folders made so far in this scope are removed."""
+    if scope := _CLEAN_UP.get():
+        scope.callback(clean_up)
+    else:
+        atexit.register(clean_up)
 
 
 @contextmanager
@@ -46,18 +56,33 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
         spark: The session in which to continue, if not that of the rows.
     """
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, spark, scratch_folder(spark))
 
 
 def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what a function builds, and remove the scratch that it needed on the way."""
-    path = f"{scratch_folder(spark)}/rows"
+    folder = scratch_folder(spark)
     with scratch_scope():
-        rows = build()
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        return _written(build(), spark, folder)
+
+
+class Rolling:
+    """The state of a loop. Each one is materialized, and removed once the next one is."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, _new_folder(rows.sparkSession)
+        stored = _written(rows, rows.sparkSession, self._folder.path)
+        if previous:
+            previous.remove()
+        return stored
+
+
+def _written(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager

@@ -7,35 +7,34 @@ from pyspark.sql import SparkSession
 
 def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
     """How many of a folder's entries have a name that matches a pattern; 0 without the folder."""
-    file_system, target = _resolve(spark, folder)
-    if not file_system.exists(target):
-        return 0
-    return len(file_system.listStatus(target, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
+    return len(_entries(spark, folder, pattern))
 
 
-def entry_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's files and subfolders; none without the folder."""
-    file_system, target = _resolve(spark, folder)
-    if not file_system.exists(target):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(target)]
+def entry_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names of a folder's entries that match a pattern; none without the folder."""
+    return [status.getPath().getName() for status in _entries(spark, folder, pattern)]
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    file_system, target = resolve(spark, path)
+    file_system.mkdirs(target)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which every store does in one step. It must not exist yet."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     file_system.create(target, False).close()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, which means the same in any working directory."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.makeQualified(target).toString()
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme and host."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.makeQualified(target).toUri().getPath()
 
 
@@ -44,7 +43,7 @@ class TemporaryFolder:
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         path = f"{parent.rstrip('/')}/gustline-{uuid4().hex}"
-        self._file_system, self._target = _resolve(spark, path)
+        self._file_system, self._target = resolve(spark, path)
         if self._file_system.exists(self._target) or not self._file_system.mkdirs(self._target):
             raise OSError(f"cannot make a new folder at {path}")
         self._file_system.deleteOnExit(self._target)
@@ -55,6 +54,14 @@ class TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._target)
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and its own form of the path."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def _entries(spark: SparkSession, folder: str, pattern: str):
+    file_system, target = resolve(spark, folder)
+    if not file_system.exists(target):
+        return []
+    return file_system.listStatus(target, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))

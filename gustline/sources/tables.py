@@ -1,7 +1,7 @@
-"""Named Parquet tables, with writes that can safely be repeated after a failure."""
+"""Named Parquet tables, with writes that keep the last good rows and can safely be repeated."""
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gustline.sources import storage
+from gustline.sources.staging import Staging
 from gustline.telemetry import DAY, LOAD_ID
 
 # Patterns for the names in a table's folder: all that Spark would read, and those that it writes.
@@ -20,6 +21,11 @@ _TABLE_ENTRIES = "{part-*.parquet,*=*}"
 # The partition value, by type, under which a table without rows keeps its one empty file.
 _PLACEHOLDERS = {"date": "1970-01-01", "int": "0", "string": "none"}
 
+# 4,096 consecutive turbine ids share a partition. The ranges' numbers start over after 256, so that
+# even scattered ids make no more partitions than that per day.
+_RANGE = "turbine_range"
+_RANGE_BITS, _RANGES = 12, 256
+
 
 def quoted(*parts: str) -> str:
     """A multi-part SQL name whose parts may hold any character."""
@@ -27,16 +33,23 @@ def quoted(*parts: str) -> str:
 
 
 def days_of(rows: DataFrame) -> list[date]:
-    """The days on which rows lie: one value per partition, whatever the size of the fleet."""
+    """The days on which rows lie: few values, whatever the size of the fleet."""
     return sorted(row[DAY] for row in rows.select(DAY).distinct().collect())
 
 
+def parts_of(rows: DataFrame, by: Sequence[str] = (DAY,)) -> list[str]:
+    """The partitions in which rows belong, such as `measurement_date=2025-03-10/turbine_range=0`."""
+    ranged, partitions = _laid_out(rows, by)
+    return sorted(part for (part,) in ranged.select(_folder(partitions)).distinct().collect())
+
+
 @dataclass(frozen=True)
 class Table:
     """A catalog table whose files lie at a fixed location.
 
-    A table is either replaced whole, or partitioned by load and written load by load, or
-    partitioned by `measurement_date` and revised day by day. It has one writer at a time.
+    A table is either replaced whole, or written load by load, or revised part by part. A part is
+    a day or a load and, where the rows have a `turbine_id`, a range of turbines. A write that fails
+    leaves the earlier rows as they were. A table has one writer at a time.
     """
 
     spark: SparkSession
@@ -47,19 +60,36 @@ class Table:
         """Whether the table has been written, by this session or an earlier one."""
         return self.spark.catalog.tableExists(self.name) or self._register_files()
 
+    def open_for_update(self) -> bool:
+        """Like `exists`, for the writer: first completes a replacement that a crash interrupted."""
+        self._recover()
+        return self.exists()
+
     def read(self) -> DataFrame:
         """The table's rows as they are now."""
-        if not self.exists():
-            raise LookupError(f"table {self.name} has not been written yet")
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        return self._stored().drop(_RANGE)
 
     def read_days(self, days: Sequence[date]) -> DataFrame:
         """The rows of some days. Other partitions aren't opened."""
         return self.read().where(F.col(DAY).isin(list(days)))
 
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of the partitions that `parts_of` named. No others are opened."""
+        if not parts:
+            return self.read().limit(0)
+        specs = list(map(_spec, parts))
+        leading, *_ = columns = list(specs[0])
+        # A metastore can apply the first condition itself.
+        near = self._stored().where(F.col(leading).isin({spec[leading] for spec in specs}))
+        return near.where(_folder(columns).isin(list(parts))).drop(_RANGE)
+
+    def read_ranges_of(self, rows: DataFrame) -> DataFrame:
+        """The rows of all turbines that share a range with one of the given rows' turbines."""
+        ranges = [number for (number,) in rows.select(_turbine_range()).distinct().collect()]
+        return self._stored().where(F.col(_RANGE).isin(ranges)).drop(_RANGE)
+
     def partition_values(self) -> list[str]:
-        """The loads or the days by which the table is partitioned, as the catalog names them."""
+        """The loads by which the table is partitioned, as the catalog names them."""
         if not self.exists():
             return []
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
@@ -75,17 +105,15 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to a table without partitions. Unlike the other writes, a repeat adds more."""
-        if self.exists():
+        if self.open_for_update():
             rows.write.insertInto(self.name)
         else:
             self._save(rows, [])
 
-    def overwrite(self, rows: DataFrame, *, by_day: bool = False) -> None:
-        """Replace the table, schema included."""
-        if by_day:
-            self._save(rows.hint("rebalance", DAY), [DAY])
-        else:
-            self._save(rows, [])
+    def overwrite(self, rows: DataFrame, *, by: Sequence[str] = ()) -> None:
+        """Replace the table, schema included. `by` lays it out to be revised part by part."""
+        ranged, partitions = _laid_out(rows, by)
+        self._save(ranged.hint("rebalance", *partitions) if by else rows, partitions)
 
     def put_load(self, rows: DataFrame, column: str, load: int | str) -> None:
         """Add the rows of one load as a partition, in place of any earlier attempt at that load.
@@ -96,7 +124,7 @@ class Table:
         # A later session infers the column's type from the folder names.
         if isinstance(load, str) and not re.fullmatch(r"[A-Za-z][A-Za-z0-9_.-]*", load):
             raise ValueError(f"{load!r} must be a letter followed by letters, digits or any of _.-")
-        if not self.exists():
+        if not self.open_for_update():
             self._save(rows.withColumn(column, F.lit(load)), [column])
             return
         session = rows.sparkSession
@@ -104,85 +132,109 @@ class Table:
         added = StructType([field for field in rows.schema if field.name.lower() not in known])
         if added.fields:
             session.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
-        self._overwrite_partition(rows, column, load)
+        session.sql(
+            f"INSERT OVERWRITE TABLE {self.name} PARTITION ({quoted(column)} = :load)"
+            " BY NAME SELECT * FROM {rows}",
+            args={"load": str(load)},
+            rows=rows,
+        )
 
-    def replace_days(
-        self, rows: DataFrame, *, covering: Iterable[date] = (), split_by: Sequence[str] = ()
+    def replace_parts(
+        self, rows: DataFrame, *, by: Sequence[str] = (DAY,), covering: Iterable[str] = ()
     ) -> None:
-        """Replace the days that occur in `rows` and leave the files of all others as they are.
+        """Replace the parts that occur in `rows` and leave the files of all others as they are.
 
         Args:
-            rows: The whole new content of these days. It may be derived from this table.
-            covering: Days that are to end up empty if they have no row.
-            split_by: Further partition columns. Only their values in `rows` are then replaced.
+            rows: The whole new content of these parts. It may be derived from this table.
+            covering: Parts that are to end up empty if they have no row.
         """
-        partitions = [DAY, *split_by]
-        balanced = rows.hint("rebalance", *partitions)
-        if not self.exists():
-            self._save(balanced, partitions)
+        if not self.open_for_update():
+            self.overwrite(rows, by=by)
             return
-        covering = list(covering)
-        old_files = self._files_of(covering)
-        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partitions).parquet(self.location)
-        self.spark.catalog.recoverPartitions(self.name)
-
-        leftovers = old_files & self._files_of(covering)
-        for day in covering:
-            if any(f"/{DAY}={day}/" in path for path in leftovers):
-                self._overwrite_partition(self._no_rows().drop(DAY), DAY, day)
-                self._add_empty_file({DAY: day})
+        ranged, partitions = _laid_out(rows, by)
+        with self._staging.attempt(whole=False) as path:
+            parts = self._write(ranged.hint("rebalance", *partitions), partitions, path)
+            for part in sorted(set(covering).difference(parts)):
+                if parts:
+                    storage.create_folder(self.spark, f"{path}/{part}")
+                else:
+                    self._write_no_rows(ranged.drop(*partitions), f"{path}/{part}")
+                parts.append(part)
+        with self._staging.moving_in(is_own=True):
+            if parts:
+                listed = " ".join(map(_partition_clause, parts))
+                self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {listed}")
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], *, delete_if: Column | None = None
     ) -> None:
         """Insert or replace `rows` by key. Those that meet `delete_if` remove their key instead.
 
-        Only the days that they touch are rewritten. `rows` is read more than once.
+        Only the parts that they touch are rewritten. `rows` is read more than once.
         """
         staying = rows if delete_if is None else rows.where(~delete_if)
-        if not self.exists():
-            self.replace_days(staying)
-        elif days := days_of(rows):
-            kept = self.read_days(days).join(rows, list(keys), "left_anti")
-            self.replace_days(staying.unionByName(kept), covering=() if delete_if is None else days)
+        if not self.open_for_update():
+            self.replace_parts(staying)
+        elif parts := parts_of(rows):
+            kept = self.read_parts(parts).join(rows, list(keys), "left_anti")
+            self.replace_parts(staying.unionByName(kept), covering=parts)
 
     def clear(self) -> None:
         """Replace the table, if there is one, with an empty one of the same layout."""
-        if self.exists():
-            self._save(self._no_rows(), self._partitions())
-
-    def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.read().schema).limit(0)
-
-    def _add_empty_file(self, partition: Mapping[str, object]) -> None:
-        """A later session learns the columns from the files, so an empty table needs one too."""
-        folder = "/".join(f"{column}={value}" for column, value in partition.items())
-        self._no_rows().drop(*partition).write.parquet(f"{self.location}/{folder}", mode="append")
+        if self.open_for_update():
+            self._save(self._stored().limit(0), self._partitions())
 
-    def _overwrite_partition(self, rows: DataFrame, column: str, value: int | str | date) -> None:
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE TABLE {self.name} PARTITION ({quoted(column)} = :value)"
-            " BY NAME SELECT * FROM {rows}",
-            args={"value": str(value)},
-            rows=rows,
-        )
+    @property
+    def _staging(self) -> Staging:
+        return Staging(self.spark, self.location)
 
-    def _files_of(self, days: Sequence[date]) -> set[str]:
-        return set(self.read_days(days).inputFiles()) if days else set()
+    def _stored(self) -> DataFrame:
+        if self._staging.is_ready():
+            raise LookupError(f"table {self.name} is being swapped; retry, or repeat its job")
+        if not self.exists():
+            raise LookupError(f"table {self.name} has not been written yet")
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
 
     def _partitions(self) -> list[str]:
         return [each.name for each in self.spark.catalog.listColumns(self.name) if each.isPartition]
 
+    def _write(self, rows: DataFrame, partitions: Sequence[str], path: str) -> list[str]:
+        rows.write.partitionBy(*partitions).parquet(path)
+        return self._staging.partitions(path)
+
+    def _write_no_rows(self, like: DataFrame, path: str) -> None:
+        """A later session learns the columns from the files, so an empty table needs one too."""
+        self.spark.createDataFrame([], like.schema).limit(0).write.parquet(path)
+
     def _save(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+        self._recover()
         entries = partial(storage.count_entries, self.spark, self.location)
         if entries(_VISIBLE_ENTRIES) > entries(_TABLE_ENTRIES):
             raise FileExistsError(f"{self.location} holds files that don't belong to a table")
-        writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partitions)
-        writer.options(path=self.location, partitionOverwriteMode="static").saveAsTable(self.name)
-        if partitions and not self.partition_values():
-            types = dict(rows.dtypes)
-            self._add_empty_file({column: _PLACEHOLDERS[types[column]] for column in partitions})
+        with self._staging.attempt(whole=True) as path:
+            if not self._write(rows, partitions, path) and partitions:
+                types = dict(rows.dtypes)
+                folder = "/".join(f"{name}={_PLACEHOLDERS[types[name]]}" for name in partitions)
+                self._write_no_rows(rows.drop(*partitions), f"{path}/{folder}")
+
+        layout = f"PARTITIONED BY ({', '.join(map(quoted, partitions))})" if partitions else ""
+        with self._staging.moving_in(is_own=True):
+            # The table is external, so this drops only its entry in the catalog.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({rows.schema.toNullable().toDDL()})"
+                f" USING parquet {layout} LOCATION :folder",
+                args={"folder": self.location},
+            )
+            if partitions:
+                self.spark.catalog.recoverPartitions(self.name)
+
+    def _recover(self) -> None:
+        if self._staging.is_ready():
+            with self._staging.moving_in(is_own=False):
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+                self._register_files()
 
     def _register_files(self) -> bool:
         """Enter an earlier session's files in the catalog, which forgets without a metastore."""
@@ -197,3 +249,29 @@ class Table:
         if self._partitions():
             self.spark.catalog.recoverPartitions(self.name)
         return True
+
+
+def _turbine_range() -> Column:
+    number = F.shiftright(F.zeroifnull("turbine_id").cast("long"), _RANGE_BITS)
+    return F.pmod(number, F.lit(_RANGES)).cast("int")
+
+
+def _laid_out(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The rows with all their partition columns, and the names of these."""
+    if by and "turbine_id" in rows.columns:
+        return rows.withColumn(_RANGE, _turbine_range()), [*by, _RANGE]
+    return rows, list(by)
+
+
+def _folder(partitions: Sequence[str]) -> Column:
+    names = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in partitions)
+    return F.concat_ws("/", *names)
+
+
+def _spec(part: str) -> dict[str, str]:
+    return dict(name.split("=") for name in part.split("/"))
+
+
+def _partition_clause(part: str) -> str:
+    values = (f"{quoted(name)} = '{value}'" for name, value in _spec(part).items())
+    return f"PARTITION ({', '.join(values)})"

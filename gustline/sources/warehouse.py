@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from gustline.session import configure
 from gustline.sources import storage
-from gustline.sources.scratch import scratch_folder
+from gustline.sources.scratch import before_removal, scratch_folder
 from gustline.sources.tables import Table, quoted
 
 
@@ -39,10 +39,21 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
-        """An empty warehouse for a one-off run, which can't collide with any other."""
+        """An empty warehouse for a one-off run, which can't collide with any other.
+
+        Its schemas are dropped with its folder, unless the session has been stopped by then.
+        """
         prefix = f"scratch_{uuid4().hex[:12]}"
         schemas = {layer: f"{prefix}_{layer}" for layer in ("bronze", "silver", "gold")}
-        return cls(spark, scratch_folder(spark), **schemas)
+        warehouse = cls(spark, scratch_folder(spark), **schemas)
+
+        def drop_schemas() -> None:
+            if SparkSession.getActiveSession():
+                for schema in schemas.values():
+                    spark.sql(f"DROP SCHEMA IF EXISTS {quoted(warehouse.catalog, schema)} CASCADE")
+
+        before_removal(drop_schemas)
+        return warehouse
 
     def create_schemas(self) -> None:
         """Create the layer schemas that are absent."""
@@ -71,6 +82,11 @@ class Warehouse:
         """The file versions whose lines are in the raw table."""
         return self.table(self.bronze, "loaded_files")
 
+    @property
+    def unreadable_files(self) -> Table:
+        """The file versions that the last ingest couldn't read, with the reason."""
+        return self.table(self.bronze, "unreadable_files")
+
     @property
     def measurements(self) -> Table:
         """One valid, complete row per turbine-hour."""
@@ -88,24 +104,14 @@ class Warehouse:
 
     @property
     def merged_loads(self) -> Table:
-        """The loads that are in the measurements. Only kept where loads are merged."""
+        """The raw table's loads that are in the cleaned tables, with the days that they cover."""
         return self.table(self.silver, "merged_loads")
 
-    @property
-    def load_quarantine(self) -> Table:
-        """The invalid rows of each merged load."""
-        return self.table(self.silver, "load_quarantine")
-
     @property
     def revisions(self) -> Table:
         """The turbine-hours that each merged load has changed."""
         return self.table(self.silver, "revisions")
 
-    @property
-    def unfillable_hours(self) -> Table:
-        """The winners that lack a value to be a measurement, as of the last merge."""
-        return self.table(self.silver, "unfillable_hours")
-
     @property
     def power_summary(self) -> Table:
         """Power statistics and completeness per turbine and window."""

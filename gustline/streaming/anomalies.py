@@ -2,16 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import HOURS_PER_DAY, hour_number
+from gustline.functions.clock import HOURS_PER_DAY, hours_between
 from gustline.plans.gold import judge_averages, window_averages
 from gustline.plans.silver import complete
+from gustline.plans.validation import parse
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet
 from gustline.sources.scratch import cached, materialize
-from gustline.sources.tables import Table, days_of
+from gustline.sources.tables import Table, days_of, parts_of
 from gustline.sources.warehouse import Warehouse
 from gustline.streaming.cleaning import batch_copies, merge_copies
 from gustline.streaming.runner import StreamRunner
@@ -51,15 +52,25 @@ def raise_early_alerts(
 
     An alert is 'raised' as soon as a turbine is flagged, without waiting for the rest of the
     window's rows. It is 'retracted' if later rows, its own or its peers', lift the flag. It is
-    'confirmed' if the flag stands once a window that starts `settle_hours` after its own has
-    ended gets its first reading. Even later rows can still retract it.
+    'confirmed' if the flag stands when a batch brings a row that was ingested `settle_hours` or more
+    after the window's end; no logger's clock has a say in that. Later rows can still retract it.
     """
     _prepare(warehouse, settings)
+    log, waiting = alerts_table(warehouse), warehouse.table(warehouse.gold, "unsettled_alert_days")
 
     def write(batch: DataFrame, batch_no: int) -> None:
+        # An alert can change because its day was revised, or because it has waited long enough.
         days = _revise(warehouse, batch, fleet, batch_no, settings)
-        events = _alert_events(warehouse, days, batch_no, settle_hours)
-        alerts_table(warehouse).put_load(materialize(events), "batch_no", batch_no)
+        if waiting.open_for_update():
+            days = sorted({*days, *days_of(waiting.read())})
+        arrivals = parse(batch, settings).agg(F.unix_micros(F.max("ingestion_timestamp")))
+        now = F.timestamp_micros(F.lit(arrivals.first()[0]).cast("long"))
+        is_settled = hours_between("window_end", now) >= settle_hours
+
+        alerts = materialize(_alerts(warehouse, days, batch_no, is_settled))
+        events = alerts.where("event != last_event").drop("last_event")
+        log.upsert(events.withColumn("batch_no", F.lit(batch_no)), [*TURBINE_WINDOW, "batch_no"])
+        waiting.overwrite(alerts.where("event = 'raised'").select(DAY).distinct())
 
     runner.run(raw, write)
 
@@ -77,42 +88,30 @@ def _revise(
     winners = warehouse.table(warehouse.silver, "live_winners")
     verdicts = live_anomalies_table(warehouse)
     with cached(batch_copies(batch, fleet, settings)) as copies:
-        days = merge_copies(winners, copies, batch_no)
+        parts, days = merge_copies(winners, copies, batch_no), days_of(copies)
         touched = copies.select(*TURBINE_DAY).distinct()
-        measurements = complete(winners.read_days(days).join(touched, TURBINE_DAY, "left_semi"))
+        measurements = complete(winners.read_parts(parts).join(touched, TURBINE_DAY, "left_semi"))
         averages = window_averages(measurements, settings, DAY)
-        if verdicts.exists():
+        if verdicts.open_for_update():
             untouched = verdicts.read_days(days).join(touched, TURBINE_DAY, "left_anti")
             averages = averages.unionByName(untouched.select(*averages.columns))
-        verdicts.replace_days(judge_averages(averages, settings), covering=days)
+        verdicts.replace_parts(judge_averages(averages, settings), covering=parts)
     return days
 
 
-def _alert_events(
-    warehouse: Warehouse, days: list[date], batch_no: int, settle_hours: int
-) -> DataFrame:
-    """Compare the alerts that should stand now with those that earlier batches left standing."""
-    verdicts, log = live_anomalies_table(warehouse), alerts_table(warehouse)
-    newest_start = verdicts.read().agg(hour_number(F.max("window_start"))).scalar()
-    is_settled = hour_number("window_end") + settle_hours <= newest_start
-    due = F.when(~F.col("is_anomaly"), "retracted").when(is_settled, "confirmed")
-    columns = [*TURBINE_WINDOW, *_EVIDENCE, due.otherwise("raised").alias("event")]
-    if not log.exists():
-        return verdicts.read().where("is_anomaly").select(*columns)
-
-    standing = (
-        log.read()
-        .where(F.col("batch_no") < batch_no)
-        .groupBy(*TURBINE_WINDOW, F.to_date("window_start").alias(DAY))
-        .agg(F.max_by("event", "batch_no").alias("last_event"))
-    )
-    # An alert can change because its day was revised, or because it has waited long enough.
-    open_days = sorted({*days, *days_of(standing.where(F.col("last_event") == "raised"))})
-    return (
-        verdicts.read_days(open_days)
-        .select(*columns)
-        .join(standing.where(F.col(DAY).isin(open_days)), TURBINE_WINDOW, "full")
-        .fillna("retracted", ["event", "last_event"])
-        .where(F.col("event") != F.col("last_event"))
-        .drop(DAY, "last_event")
-    )
+def _alerts(warehouse: Warehouse, days: list[date], batch_no: int, is_settled: Column) -> DataFrame:
+    """These days' alerts: the `event` that is due now, and the `last_event` of earlier batches."""
+    keys, log = [*TURBINE_WINDOW, DAY], alerts_table(warehouse)
+    verdicts = live_anomalies_table(warehouse).read_days(days)
+    if log.open_for_update():
+        earlier = log.read_days(days).where(F.col("batch_no") < batch_no)
+        standing = earlier.groupBy(*keys).agg(F.max_by("event", "batch_no").alias("last_event"))
+        verdicts = verdicts.join(standing, keys, "full").fillna("retracted", ["last_event"])
+    else:
+        verdicts = verdicts.withColumn("last_event", F.lit("retracted"))
+
+    is_final = is_settled | (F.col("last_event") == "confirmed")
+    flagged = F.when(is_final, "confirmed").otherwise("raised")
+    due = F.when(F.col("is_anomaly"), flagged).otherwise("retracted").alias("event")
+    alerts = verdicts.select(*keys, *_EVIDENCE, due, "last_event")
+    return alerts.where("event != 'retracted' OR last_event != 'retracted'")

@@ -1,7 +1,5 @@
 """Streams of raw rows: validation, and the latest copy of each turbine-hour."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from gustline.session import run_together
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet
 from gustline.sources.scratch import cached
-from gustline.sources.tables import Table, days_of
+from gustline.sources.tables import Table, parts_of
 from gustline.sources.warehouse import Warehouse
 from gustline.streaming.runner import StreamRunner
 from gustline.telemetry import DATED_HOUR, LINEAGE, READINGS, TURBINE_HOUR
@@ -77,12 +75,12 @@ def batch_copies(raw: DataFrame, fleet: Fleet, settings: Settings) -> DataFrame:
     return check(raw, fleet, settings).where("is_valid").select(*DATED_HOUR, *RECENCY, *READINGS)
 
 
-def merge_copies(winners: Table, copies: DataFrame, batch_no: int) -> list[date]:
-    """Merge a cached batch of copies into a table of winners, and return the days it touches."""
-    days = days_of(copies)
-    if winners.exists():
-        merged = merge_latest(winners.read_days(days), copies, DATED_HOUR, RECENCY, batch_no)
+def merge_copies(winners: Table, copies: DataFrame, batch_no: int) -> list[str]:
+    """Merge a cached batch of copies into a table of winners, and return the parts it touches."""
+    parts = parts_of(copies)
+    if winners.open_for_update():
+        merged = merge_latest(winners.read_parts(parts), copies, DATED_HOUR, RECENCY, batch_no)
     else:
         merged = keep_latest(copies, DATED_HOUR, RECENCY).withColumn(LAST_LOAD, F.lit(batch_no))
-    winners.replace_days(merged)
-    return days
+    winners.replace_parts(merged)
+    return parts

@@ -1,10 +1,9 @@
 """Streams of typed readings: window statistics and a status board.
 
-Spark's state store does the counting and hands each batch whole, current values. Writing them
-replaces rows rather than adding to them, so a replayed batch counts nothing twice.
+A replayed batch counts nothing twice, and no state outside the tables grows with time.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import hour_number
@@ -12,10 +11,13 @@ from gustline.operators.coverage import Span
 from gustline.plans.gold import summarise
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet
-from gustline.sources.tables import Table
+from gustline.sources.scratch import materialize
+from gustline.sources.tables import Table, parts_of
 from gustline.sources.warehouse import Warehouse
 from gustline.streaming.runner import StreamRunner
-from gustline.telemetry import DAY
+from gustline.telemetry import AVERAGE, DAY, TURBINE_WINDOW
+
+_LOWEST, _HIGHEST, _DEVIATION = (f"{name}_power_output_mw" for name in ("min", "max", "stddev"))
 
 
 def live_summary_table(warehouse: Warehouse) -> Table:
@@ -31,18 +33,55 @@ def status_table(warehouse: Warehouse) -> Table:
 def keep_power_summary(
     warehouse: Warehouse, readings: DataFrame, runner: StreamRunner, settings: Settings
 ) -> None:
-    """After each batch, upsert the statistics of the turbine-windows that it changed."""
+    """Pool each batch's statistics with the stored ones of the same turbine-windows.
+
+    The table is the stream's only memory, so a reading counts however late it comes.
+    """
     warehouse.create_schemas()
-    summary = (
-        summarise(readings.where(F.isnotnull("power_output")), settings=settings)
-        .drop("expected_count", "rejected_count", "superseded_count", "gap_count")
-        .withColumn(DAY, F.to_date("window_start"))
+    table = live_summary_table(warehouse)
+
+    def write(batch: DataFrame, batch_no: int) -> None:
+        summary = (
+            summarise(batch.where(F.isnotnull("power_output")), settings=settings)
+            .drop("expected_count", "rejected_count", "superseded_count", "gap_count")
+            .withColumns({"batch_no": F.lit(batch_no), DAY: F.to_date("window_start")})
+        )
+        if table.open_for_update():
+            fresh = materialize(summary)
+            summary = _pooled(table.read_parts(parts_of(fresh)), fresh, settings)
+        table.replace_parts(summary)
+
+    runner.run(readings, write)
+
+
+def _pooled(stored: DataFrame, fresh: DataFrame, settings: Settings) -> DataFrame:
+    """The statistics of both sets of readings together, by the update of Chan, Golub and LeVeque."""
+    keys = [*TURBINE_WINDOW, DAY]
+    figures = F.struct(*fresh.drop(*keys).columns)
+    old, new = F.col("old"), F.col("new")
+    n_old, n_new = old["observed_count"].cast("long"), new["observed_count"].cast("long")
+    count, shift = n_old + n_new, new[AVERAGE] - old[AVERAGE]
+
+    def squares(side: Column) -> Column:
+        return F.zeroifnull(side[_DEVIATION]) ** 2 * (side["observed_count"] - 1)
+
+    all_squares = squares(old) + squares(new) + shift**2 * n_old * n_new / count
+    together = F.struct(
+        count.cast("int").alias("observed_count"),
+        F.round(100 * count / settings.window_hours, 2).alias("completeness_pct"),
+        F.least(old[_LOWEST], new[_LOWEST]).alias(_LOWEST),
+        F.greatest(old[_HIGHEST], new[_HIGHEST]).alias(_HIGHEST),
+        (old[AVERAGE] + shift * n_new / count).alias(AVERAGE),
+        F.sqrt(all_squares / (count - 1)).alias(_DEVIATION),
+        new["batch_no"].alias("batch_no"),
+    )
+    # A stored row with this batch's number comes from an earlier attempt, and holds it already.
+    pooled = F.when(old["batch_no"] < new["batch_no"], together).otherwise(F.coalesce(old, new))
+    return (
+        stored.select(*keys, figures.alias("old"))
+        .join(fresh.select(*keys, figures.alias("new")), keys, "full")
+        .select(*TURBINE_WINDOW, F.inline(F.array(pooled)), DAY)
     )
-
-    def write(changed: DataFrame, _: int) -> None:
-        live_summary_table(warehouse).upsert(changed, ["turbine_id", "window_start"])
-
-    runner.run(summary, write, "update")
 
 
 def keep_turbine_status(

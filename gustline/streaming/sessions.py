@@ -2,7 +2,8 @@
 
 A late reading can join two sessions of any age. Spark's own session state allows for that only by
 rewriting all sessions ever seen after every batch. Here the table is the state instead. It is
-partitioned by the day on which a session ends, and a batch leaves the days before it alone.
+partitioned by the day on which a session ends and by range of turbines. A batch rewrites only the
+parts that hold a session within its reach.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.clock import SECONDS_PER_HOUR
 from gustline.sources.scratch import materialize
-from gustline.sources.tables import Table, days_of
+from gustline.sources.tables import Table, parts_of
 from gustline.sources.warehouse import Warehouse
 from gustline.streaming.runner import StreamRunner
 from gustline.telemetry import DAY
@@ -31,20 +32,39 @@ def keep_reporting_sessions(
 
     def write(batch: DataFrame, batch_no: int) -> None:
         fresh = _join_up(_single_readings(batch, batch_no), pause_seconds)
-        if not table.exists():
-            table.replace_days(fresh)
+        if not table.open_for_update():
+            table.replace_parts(fresh)
             return
         fresh = materialize(fresh)
-        reach = F.timestamp_seconds(F.unix_seconds(F.min("first_timestamp")) - pause_seconds)
-        stored = table.read().where(F.col(DAY) >= F.lit(fresh.agg(F.to_date(reach)).first()[0]))
-        pieces = stored.withColumn("is_done", F.col("batch_no") >= batch_no).unionByName(
+        reached = materialize(_within_reach(table, fresh, pause_seconds))
+        pieces = reached.withColumn("is_done", F.col("batch_no") >= batch_no).unionByName(
             fresh, allowMissingColumns=True
         )
-        table.replace_days(_join_up(pieces, pause_seconds), covering=days_of(stored))
+        # A joined session ends where one of its pieces does, so it lies in one of their parts.
+        parts = parts_of(pieces)
+        others = table.read_parts(parts).join(reached, ["turbine_id", "first_timestamp"], "anti")
+        table.replace_parts(_join_up(pieces, pause_seconds).unionByName(others), covering=parts)
 
     runner.run(readings, write)
 
 
+def _within_reach(table: Table, fresh: DataFrame, pause_seconds: int) -> DataFrame:
+    """The stored sessions that come within one pause of the time that their turbine's news spans."""
+    pause = F.make_dt_interval(secs=F.lit(pause_seconds))
+    spans = fresh.groupBy("turbine_id").agg(
+        (F.min("first_timestamp") - pause).alias("earliest"),
+        (F.max("last_timestamp") + pause).alias("latest"),
+    )
+    first_day = spans.agg(F.to_date(F.min("earliest"))).first()[0]
+    return (
+        table.read_ranges_of(fresh)
+        .where(F.col(DAY) >= F.lit(first_day))
+        .join(spans, "turbine_id")
+        .where("last_timestamp >= earliest AND first_timestamp <= latest")
+        .drop("earliest", "latest")
+    )
+
+
 def _single_readings(readings: DataFrame, batch_no: int) -> DataFrame:
     return readings.select(
         "turbine_id",

@@ -58,6 +58,10 @@ def write_awkward_fleet(folder: Path, seed: int = 0, *, without_rows: bool = Fal
         "turbine_raw": _raw_rows(rng, readings),
         "turbine_backfill": _backfill(rng, readings),
         "inspections": _inspections(rng),
+        "turbine_limits": [
+            {"turbine_id": turbine, "cut_in_speed": cut_in, "cut_out_speed": cut_out}
+            for turbine, cut_in, cut_out in ((1, 3.0, 25.0), (2, None, 9.0), (3, 4.5, None))
+        ],
         "landing_files": _landing_files(),
     }
     for name, rows in tables.items():

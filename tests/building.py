@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gustline.session import BROADCAST_BYTES, CROWD_ROWS, MATRIX_CELLS
+from gustline.sources.tables import Table
 
 # With these, every operator takes the route that it takes on a very large, skewed table.
 TINY_LIMITS = {
@@ -83,6 +84,12 @@ def land(folder: Path, name: str, *lines: str, modified: float = 30) -> None:
     os.utime(path, (at(modified).timestamp(),) * 2)
 
 
+def files_by_range(table: Table) -> list[set[str]]:
+    """A table's files for the first range of turbine ids, and those for the second."""
+    files = table.read().inputFiles()
+    return [{path for path in files if f"/turbine_range={number}/" in path} for number in (0, 1)]
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted rows as tuples, or as plain values if there is one column."""
     picked = rows.select(*columns) if columns else rows

@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gustline import Fleet, Settings, clean, merge_load, publish_silver, summarise
+from gustline import Fleet, Settings, merge_load, publish_silver, read_silver
+from gustline.plans.bronze import append_raw
 from gustline.plans.daily_refresh import daily_power_table, refresh_daily_power
-from gustline.plans.incremental import read_current
 from gustline.plans.replay import replay_rejects
 from gustline.sources.tables import Table
-from tests.building import at, line, raw_frame, reading, reading_frame, values
+from tests.building import at, files_by_range, line, raw_frame, reading, reading_frame, values
 from tests.comparing import assert_same_rows
 
 RUN = Settings(run_id="nightly")
@@ -16,8 +16,14 @@ RUN = Settings(run_id="nightly")
 
 @pytest.fixture
 def rebuild(spark, warehouse):
-    fleet = Fleet.numbered(spark, 2)
-    return lambda *lines: publish_silver(warehouse, raw_frame(spark, *lines), fleet, RUN)
+    """A function that makes any lines the raw table's first load, and cleans that table in full."""
+
+    def run(*lines: dict) -> None:
+        if lines:
+            append_raw(warehouse, raw_frame(spark, *lines), "first")
+        publish_silver(warehouse, warehouse.raw.read(), Fleet.numbered(spark, 2), RUN)
+
+    return run
 
 
 @pytest.fixture
@@ -36,14 +42,23 @@ def published(warehouse) -> list[tuple]:
 
 
 def test_loads_in_any_order_add_up_to_a_full_rebuild(awkward, warehouse):
-    part = F.pmod(F.xxhash64("ingestion_timestamp", "source_file"), 3)
-    publish_silver(warehouse, awkward.raw.where(part == 0), awkward.fleet, RUN)
-    for number, load_id in ((1, "west"), (2, "east")):
-        merge_load(warehouse, awkward.raw.where(part == number), awkward.fleet, load_id, RUN)
+    def stored() -> list:
+        measurements, rejects, gaps = read_silver(warehouse)
+        rejects = rejects.withColumn("validation_errors", F.array_join("validation_errors", ","))
+        tables = measurements, rejects.drop("rejected_at"), gaps.drop("gap_detected_at")
+        return [table.toArrow() for table in tables]
 
-    merged, whole = read_current(warehouse), clean(awkward.raw, awkward.fleet, RUN)
-    assert_same_rows(merged.measurements.select(*whole.measurements.columns), whole.measurements)
-    assert_same_rows(*(summarise(*each[:2], settings=RUN) for each in (merged, whole)))
+    first, *later = awkward.raw.randomSplit([1.0] * 3, seed=1)
+    append_raw(warehouse, first, "first")
+    publish_silver(warehouse, warehouse.raw.read(), awkward.fleet, RUN)
+    for rows, load_id in zip(later, ("west", "east"), strict=True):
+        merge_load(warehouse, rows, awkward.fleet, load_id, RUN)
+
+    merged = stored()
+    assert merged[0].num_rows + merged[1].num_rows == awkward.raw.count()
+    publish_silver(warehouse, warehouse.raw.read(), awkward.fleet, RUN)
+    for table, rebuilt in zip(merged, stored(), strict=True):
+        assert_same_rows(table, rebuilt)
 
 
 def test_withdrawing_a_value_deletes_its_fills_and_a_new_one_restores_them(
@@ -83,14 +98,40 @@ def test_a_failed_merge_is_completed_by_repeating_it(warehouse, rebuild, merge,
         assert published(warehouse) == [(at(0), 3, 2), (at(30), 4, 1), (at(31), 4, 1)]
 
 
-def test_merging_starts_afresh_after_a_full_rebuild(warehouse, rebuild, merge):
-    rebuild(line(1, 0, None))
-    assert merge("invalid", line(1, 0, "bad")) == []
-    merge("card", line(1, 1, None))
-    rebuild(line(1, 2, None))
-    merge("card", line(1, 3, "4"))
-    assert published(warehouse) == [(at(2), 4, 1), (at(3), 4, 1)]
-    assert read_current(warehouse).rejects.isEmpty()
+def test_a_full_run_keeps_what_was_merged_and_no_repeat_adds_it_again(warehouse, rebuild, merge):
+    rebuild(line(1, 0, " 2"), line(1, 30, None))
+    card = line(1, 0, "3", ingestion_timestamp=None), line(1, 31, "4"), line(1, 1, "bad")
+    for step in (lambda: merge("card", *card), rebuild, lambda: merge("card", *card)):
+        step()
+        assert published(warehouse) == [(at(0), 3, 2), (at(30), 4, 1), (at(31), 4, 1)]
+        assert values(warehouse.rejects.read(), "raw_power_output", "validation_errors") == [
+            (" 2", ["duplicate_turbine_hour"]),
+            ("bad", ["invalid_power_output"]),
+        ]
+        assert warehouse.raw.read().count() == 5
+
+
+def test_a_merge_needs_tables_that_were_cleaned_from_the_raw_table(merge):
+    with pytest.raises(LookupError, match="cleaning job"):
+        merge("card", line(1, 0))
+
+
+def test_a_merge_leaves_the_files_of_other_turbine_ranges_alone(spark, warehouse):
+    fleet = Fleet.numbered(spark, 5000)
+    append_raw(warehouse, raw_frame(spark, *[line(1, 0), line(5000, 0)] * 2), "first")
+    publish_silver(warehouse, warehouse.raw.read(), fleet, RUN)
+    before = [files_by_range(table) for table in (warehouse.measurements, warehouse.rejects)]
+    merge_load(warehouse, raw_frame(spark, line(1, 0, "2", loaded=101)), fleet, "card", RUN)
+    for table, (near, far) in zip((warehouse.measurements, warehouse.rejects), before, strict=True):
+        assert files_by_range(table)[1] == far != set()
+        assert files_by_range(table)[0].isdisjoint(near)
+
+
+def test_an_hour_that_only_a_replayed_row_fills_was_not_measured_before(spark, warehouse):
+    rescued = line(1, 0, "2", loaded=101, _rescued_data='{"note":"x"}')
+    raw = raw_frame(spark, line(1, 0, None), line(1, 1, None), rescued)
+    report = replay_rejects(warehouse, raw, Fleet.numbered(spark, 1), "rescued_data_present", RUN)
+    assert values(report, "timestamp", "was_measured", "is_measured") == [(at(0), False, True)]
 
 
 def test_a_replayed_row_competes_and_fills_like_any_other(spark, warehouse):

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gustline import Fleet, Settings, summarise
+from gustline import Fleet, Settings, preview, summarise
+from gustline.operators.coverage import Span
 from gustline.operators.lookup import join_lookup
 from gustline.plans.silver import build_ledger, gaps_of
 from gustline.session import BROADCAST_BYTES, CROWD_ROWS
+from gustline.sources import scratch
 from tests.building import line
 
 
@@ -39,11 +41,21 @@ def test_the_summary_takes_one_shuffle_of_partial_sums(awkward, plan_of):
 
 
 def test_gaps_are_found_without_a_cross_join_from_two_columns(awkward, plan_of):
-    plan = plan_of(gaps_of(awkward.readings, awkward.fleet))
+    plan = plan_of(gaps_of(awkward.readings, awkward.fleet, Span.of(awkward.readings)))
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
     assert "ReadSchema: struct<turbine_id:bigint,timestamp:timestamp>" in plan
 
 
+def test_a_preview_starts_no_job_and_needs_no_folder(spark, awkward, monkeypatch):
+    raw, fleet, jobs = awkward.raw, awkward.fleet, spark.sparkContext._jsc.sc().dagScheduler()
+    monkeypatch.setattr(scratch, "_new_folder", lambda _: pytest.fail("scratch was asked for"))
+    started = jobs.numTotalJobs()
+    tables = preview(raw, fleet, Settings())
+    assert jobs.numTotalJobs() == started
+    assert tables.measurements.count() + tables.rejects.count() == raw.count()
+    assert tables.anomalies.count() > 0
+
+
 def test_a_lookup_is_broadcast_only_while_its_content_is_small(spark, set_conf, plan_of):
     set_conf({BROADCAST_BYTES.key: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     for width, is_broadcast in ((10, True), (1000, False)):

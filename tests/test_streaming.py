@@ -10,7 +10,7 @@ from gustline.plans.gold import summarise
 from gustline.streaming import anomalies, cleaning, monitoring, sessions
 from gustline.streaming.runner import StreamRunner, parquet_stream
 from gustline.telemetry import DAY
-from tests.building import at, line, raw_frame, reading, reading_frame, values
+from tests.building import at, files_by_range, line, raw_frame, reading, reading_frame, values
 from tests.comparing import assert_same_rows, run_sql
 
 RUN = Settings()
@@ -75,14 +75,15 @@ def test_live_flags_equal_those_of_the_reporting_job(awkward, warehouse, deliver
     assert_same_rows(live, run_sql(measured, awkward.folder).select(live.columns))
 
 
-def test_an_alert_is_raised_then_retracted_or_confirmed(spark, warehouse, deliver):
-    def hour_with_one_stopped(hour: int, stopped: int) -> list[dict]:
-        return [line(each, hour, "0" if each == stopped else "3") for each in range(1, 9)]
+def hour_with_one_stopped(hour: int, stopped: int, loaded: int) -> list[dict]:
+    return [line(n, hour, "0" if n == stopped else "3", loaded=loaded) for n in range(1, 9)]
+
 
+def test_an_alert_is_raised_then_retracted_or_confirmed(spark, warehouse, deliver):
     parts = [
-        [row for day in range(3) for row in hour_with_one_stopped(24 * day, stopped=day + 1)],
-        [line(1, 0, "3", loaded=101), line(3, 48, None, loaded=101)],
-        [line(1, 96, loaded=102)],
+        [row for day in range(3) for row in hour_with_one_stopped(24 * day, day + 1, loaded=49)],
+        [line(1, 0, "3", loaded=95), line(3, 48, None, loaded=95)],
+        [line(1, 95, loaded=96)],
     ]
     for stream, runner in deliver(*(raw_frame(spark, *lines) for lines in parts)):
         anomalies.raise_early_alerts(warehouse, stream, Fleet.numbered(spark, 8), runner, RUN)
@@ -96,6 +97,40 @@ def test_an_alert_is_raised_then_retracted_or_confirmed(spark, warehouse, delive
     assert 3 not in values(withdrawn_day, "turbine_id")
 
 
+def test_a_logger_whose_clock_runs_ahead_settles_no_alert(spark, warehouse, deliver):
+    lines = *hour_with_one_stopped(0, stopped=1, loaded=1), line(2, 400 * 24, loaded=1)
+    for stream, runner in deliver(raw_frame(spark, *lines)):
+        anomalies.raise_early_alerts(warehouse, stream, Fleet.numbered(spark, 8), runner, RUN)
+    assert values(anomalies.alerts_table(warehouse).read(), "event") == ["raised"]
+
+
+@pytest.mark.parametrize("name", ["latest", "summary", "sessions"])
+def test_a_batch_leaves_the_files_of_other_turbine_ranges_alone(spark, warehouse, deliver, name):
+    fleet = Fleet.numbered(spark, 5000)
+    table, keep = {
+        "latest": (
+            cleaning.latest_readings_table(warehouse),
+            lambda rows, runner: cleaning.keep_latest_readings(warehouse, rows, fleet, runner, RUN),
+        ),
+        "summary": (
+            monitoring.live_summary_table(warehouse),
+            lambda rows, runner: monitoring.keep_power_summary(warehouse, rows, runner, RUN),
+        ),
+        "sessions": (
+            sessions.sessions_table(warehouse),
+            lambda rows, runner: sessions.keep_reporting_sessions(warehouse, rows, runner),
+        ),
+    }[name]
+    rows, row = (raw_frame, line) if name == "latest" else (reading_frame, reading)
+    files = []
+    for stream, runner in deliver(rows(spark, row(1, 5), row(5000, 5)), rows(spark, row(1, 4))):
+        keep(stream, runner)
+        files.append(files_by_range(table))
+    (near_before, far_before), (near, far) = files
+    assert far == far_before != set()
+    assert near.isdisjoint(near_before)
+
+
 def test_live_windows_must_not_cross_midnight(warehouse):
     with pytest.raises(ValueError, match="divide 24"):
         anomalies.keep_anomalies(warehouse, None, None, None, Settings(window_hours=7))
@@ -105,7 +140,7 @@ def test_the_live_summary_equals_the_batch_summary(awkward, warehouse, deliver):
     for stream, runner in deliver(*halves(awkward.readings)):
         monitoring.keep_power_summary(warehouse, stream, runner, RUN)
 
-    live = monitoring.live_summary_table(warehouse).read().drop(DAY)
+    live = monitoring.live_summary_table(warehouse).read().drop(DAY, "batch_no")
     whole = summarise(awkward.readings.where(F.isnotnull("power_output")), settings=RUN)
     assert_same_rows(live, whole.select(*live.columns))
 

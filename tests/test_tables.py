@@ -4,11 +4,14 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gustline import Warehouse
-from gustline.sources import scratch
-from gustline.sources.scratch import materialize, scratch_folder, scratch_scope
+from gustline.sources import scratch, staging
+from gustline.sources.scratch import Rolling, materialize, scratch_folder, scratch_scope
+from gustline.sources.staging import Staging
+from gustline.telemetry import DAY
 from tests.building import at, frame, values
 
 MONDAY, TUESDAY, WEDNESDAY = (at(24 * number).date() for number in range(3))
@@ -26,7 +29,7 @@ def test_reading_a_table_that_was_never_written_is_an_error(table):
 
 
 def test_overwriting_replaces_rows_schema_and_layout(spark, table):
-    table.overwrite(frame(spark, DATED, [(1, "a", MONDAY)]), by_day=True)
+    table.overwrite(frame(spark, DATED, [(1, "a", MONDAY)]), by=[DAY])
     table.overwrite(frame(spark, "value double", [(0.5,)]))
     assert [row.asDict() for row in table.read().collect()] == [{"value": 0.5}]
 
@@ -73,6 +76,47 @@ def test_an_upsert_rewrites_only_its_days_and_may_empty_one(spark, table):
     assert table.read_days([MONDAY]).inputFiles() == untouched
 
 
+@pytest.mark.parametrize("write", ["overwrite", "replace_parts"])
+def test_a_write_that_fails_half_way_leaves_the_old_rows(spark, table, write):
+    table.overwrite(frame(spark, DATED, [(1, "old", MONDAY)]), by=[DAY])
+    value = F.when(F.col("id") < 99, "new").otherwise(F.raise_error("made up for the test"))
+    rows = spark.range(0, 100, 1, 4).select(F.col("id").cast("int"), value, F.lit(MONDAY))
+    with pytest.raises(PySparkException, match="made up"):
+        getattr(table, write)(rows.toDF("key", "value", DAY))
+
+    assert values(spark.newSession().table(table.name)) == [(1, "old", MONDAY)]
+    spark.sql(f"DROP TABLE {table.name}")
+    assert values(table.read()) == [(1, "old", MONDAY)]
+
+
+@pytest.mark.parametrize("moves_before_crash", [1, 2])
+def test_the_next_write_completes_an_interrupted_swap(spark, table, monkeypatch, moves_before_crash):
+    table.upsert(frame(spark, DATED, [(1, "a", MONDAY), (2, "b", TUESDAY)]), ["key"])
+    move, moves = Staging._move, []
+
+    def move_until_crash(*args):
+        if len(moves) == moves_before_crash:
+            raise OSError("a crash made up for the test")
+        moves.append(move(*args))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(Staging, "_move", move_until_crash)
+        table.upsert(frame(spark, DATED, [(3, "c", MONDAY), (4, "d", TUESDAY)]), ["key"])
+    with pytest.raises(LookupError, match="being swapped"):
+        table.read()
+    table.upsert(frame(spark, DATED, [(5, "e", WEDNESDAY)]), ["key"])
+    assert values(table.read(), "value") == list("abcde")
+
+
+def test_replaced_files_are_deleted_only_if_this_run_wrote_them(spark, table, monkeypatch):
+    table.overwrite(spark.range(1))
+    monkeypatch.setattr(staging, "_OWN_FOLDERS", set())
+    for size in (2, 3):
+        table.overwrite(spark.range(size))
+    (kept,) = Path(urlparse(table.location).path).parent.glob("_replaced/example/*/files")
+    assert spark.read.parquet(str(kept)).count() == 1
+
+
 def test_a_table_is_found_again_after_the_catalog_has_forgotten_it(spark, table):
     table.put_load(frame(spark, "a string", [("a1",)]), "load", 1)
     table.put_load(frame(spark, "b string", [("b2",)]), "load", 2)
@@ -83,7 +127,7 @@ def test_a_table_is_found_again_after_the_catalog_has_forgotten_it(spark, table)
 
 
 def test_an_empty_table_by_day_is_found_again_too(spark, table):
-    table.overwrite(frame(spark, DATED, []), by_day=True)
+    table.overwrite(frame(spark, DATED, []), by=[DAY])
     spark.sql(f"DROP TABLE {table.name}")
     assert table.read().columns == ["key", "value", "measurement_date"]
     table.upsert(frame(spark, DATED, [(1, "a", MONDAY)]), ["key"])
@@ -110,6 +154,22 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
     assert outer.count() == 3
 
 
+def test_a_loop_keeps_only_its_last_state(spark):
+    states = Rolling()
+    first = states.store(spark.range(3))
+    (folder,) = {Path(urlparse(path).path).parent for path in first.inputFiles()}
+    assert states.store(first.where("id > 0")).count() == 2
+    assert not folder.exists()
+
+
+def test_a_scratch_warehouse_takes_its_schemas_with_it(spark):
+    with scratch_scope():
+        warehouse = Warehouse.scratch(spark)
+        warehouse.create_schemas()
+        warehouse.gaps.overwrite(spark.range(1))
+    assert not spark.catalog.databaseExists(warehouse.silver)
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "is_local", lambda _: False)
     monkeypatch.setattr(spark.conf, "get", lambda *_: None)
