@@ -6,7 +6,7 @@ WITH RECURSIVE passes AS (
     UNION ALL
     SELECT measurement_date, pass_no + 1, kept
     FROM (
-        SELECT *, list_filter(remaining, lambda x: abs(x - mean) <= 3 * deviation) AS kept
+        SELECT *, list_filter(remaining, lambda x: abs(x - mean) <= (3 + 1e-9) * deviation) AS kept
         FROM (
             SELECT *, list_avg(remaining) AS mean, list_stddev_samp(remaining) AS deviation
             FROM passes

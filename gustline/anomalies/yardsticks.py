@@ -6,7 +6,7 @@ Each rule takes the stored rows of `analytics.power.daily_averages`.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.operators.clipping import clip_outliers
+from gustline.operators.clipping import TIE_MARGIN, clip_outliers
 from gustline.operators.lookup import join_lookup
 from gustline.operators.median import group_medians
 from gustline.operators.peers import SCORE_DECIMALS, VERDICT, judge_against_peers, strays
@@ -110,7 +110,7 @@ def judge_after_clipping(
     """Judge by what remains of the fleet once all gross outliers have been clipped away."""
     # A remainder without any spread still shows up the averages that were clipped from it.
     differs_from_all = (F.col("peer_stddev") == 0) & (F.col(AVERAGE) != F.col("peer_mean"))
-    is_anomaly = strays(AVERAGE, settings.sigma) | F.nvl(differs_from_all, F.lit(False))
+    is_anomaly = strays(AVERAGE, settings.sigma + TIE_MARGIN) | F.nvl(differs_from_all, F.lit(False))
     return clip_outliers(averages, [DAY], AVERAGE, clip_sigma).select(
         DAY,
         "turbine_id",

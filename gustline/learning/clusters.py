@@ -11,6 +11,7 @@ from gustline.sources.scratch import materialize
 
 _STARTS = 3
 _MAX_STARTS = 20
+_MAX_STEPS = 300
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
@@ -59,12 +60,15 @@ def cluster_by_daily_cycle(readings: DataFrame, *, clusters: int = 4) -> DataFra
 
 
 def _best_split(points: DataFrame, clusters: int) -> KMeansModel:
-    """The tightest of several runs of k-means that left no cluster empty."""
+    """The tightest of several runs of k-means that converged and left no cluster empty."""
     complete = []
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed, initSteps=3, maxIter=300, tol=1e-9).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+        model = KMeans(k=clusters, seed=seed, initSteps=3, maxIter=_MAX_STEPS, tol=1e-9).fit(points)
+        is_full = sum(size > 0 for size in model.summary.clusterSizes) == clusters
+        if is_full and model.summary.numIter < _MAX_STEPS:
             complete.append(model)
         if len(complete) == _STARTS:
             break
-    return min(complete or [model], key=lambda each: each.summary.trainingCost)
+    if not complete:
+        raise ArithmeticError(f"k-means found no {clusters} stable clusters in {_MAX_STARTS} starts")
+    return min(complete, key=lambda each: each.summary.trainingCost)

@@ -1,94 +1,67 @@
 """Sigma clipping: removing a group's gross outliers, pass after pass, until none is left.
 
 What remains of a group is always the values within one interval, its band. So a pass needn't write
-any rows: it only narrows the band.
+any rows: it is one aggregate of the groups that are still shrinking, whatever their size.
 """
 
 import itertools
 import math
 from collections.abc import Sequence
-from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.operators.crowding import by_size, find_crowded
 from gustline.operators.lookup import join_lookup, measured_bytes
 from gustline.operators.peers import peer_stats
-from gustline.sources.scratch import materialize
+from gustline.sources.scratch import Rolling
 
-_BAND = "pass_no int, low double, high double, peer_mean double, peer_stddev double"
+# Deviations by which a value must pass a limit, so that rounding never decides about one on it.
+TIE_MARGIN = 1e-9
 
 
 def clip_outliers(rows: DataFrame, keys: Sequence[str], value: str, sigma: float) -> DataFrame:
     """Add `clipped_in`, the pass that removed a row, and the remainder's mean and deviation.
 
     Args:
-        rows: Read several times, so it should be stored. Keys and values must not be null.
+        rows: Read once per pass, so it should be stored. Keys and values must not be null.
     """
 
-    def bands(values: DataFrame, is_crowded: bool) -> DataFrame:
-        return (_bands_by_aggregates if is_crowded else _bands_in_task)(values, keys, value, sigma)
-
-    outcome = (
-        by_size(rows.select(*keys, value), find_crowded(rows, keys), bands)
-        .groupBy(*keys)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("pass_no", "low", "high"))).alias("bands"),
-            F.max_by("peer_mean", "pass_no").alias("peer_mean"),
-            F.max_by("peer_stddev", "pass_no").alias("peer_stddev"),
-        )
-    )
-
     def excludes(band: Column) -> Column:
         return ~F.col(value).between(band["low"], band["high"])
 
     return (
-        join_lookup(rows, materialize(outcome), keys)
+        join_lookup(rows, _bands(rows.select(*keys, value), keys, value, sigma), keys)
         .withColumn("clipped_in", F.get(F.filter("bands", excludes), 0)["pass_no"])
         .drop("bands")
     )
 
 
-def _bands_in_task(rows: DataFrame, keys: Sequence[str], value: str, sigma: float) -> DataFrame:
-    """Each pass's band for groups that fit a task, which then makes all passes at once."""
-
-    def narrow(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        rest, low, high, bands = group[value], -math.inf, math.inf, []
-        while not bands or not rest.between(low, high).all():
-            rest = rest[rest.between(low, high)]
-            # Measured from the least, equal values have exactly their mean and no deviation.
-            offsets = rest - rest.min()
-            mean, deviation = rest.min() + offsets.mean(), offsets.std()
-            if deviation > 0:
-                low, high = max(low, mean - sigma * deviation), min(high, mean + sigma * deviation)
-            bands.append((*key, len(bands) + 1, low, high, mean, deviation))
-        return pd.DataFrame(bands)
-
-    return rows.groupBy(*keys).applyInPandas(narrow, f"{rows.select(*keys).schema.toDDL()},{_BAND}")
-
-
-def _bands_by_aggregates(
-    rows: DataFrame, keys: Sequence[str], value: str, sigma: float
-) -> DataFrame:
-    """Each pass's band for groups of any size: one aggregate of those that are still shrinking."""
+def _bands(rows: DataFrame, keys: Sequence[str], value: str, sigma: float) -> DataFrame:
+    """Per group: the `bands` that its passes left, and the last pass's mean and deviation."""
     mean, deviation = F.col("peer_mean"), F.col("peer_stddev")
-    margin = F.when(deviation > 0, sigma * deviation)
+    margin = F.when(deviation > 0, (sigma + TIE_MARGIN) * deviation)
     narrower = {"low": F.greatest("low", mean - margin), "high": F.least("high", mean + margin)}
 
     rest = rows.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
-    passes = []
+    scratch, passes = Rolling(), None
     for number in itertools.count(1):
-        bands = materialize(
+        latest = (
             rest.groupBy(*keys, "low", "high")
             .agg(*peer_stats(value), F.min(value).alias("least"), F.max(value).alias("greatest"))
-            .withColumns(narrower)
+            .withColumns(narrower | {"pass_no": F.lit(number)})
         )
-        passes.append(bands.drop("least", "greatest").withColumn("pass_no", F.lit(number)))
-        shrinking = bands.where("least < low OR greatest > high").select(*keys, "low", "high")
+        passes = scratch.store(latest if passes is None else passes.unionByName(latest))
+        has_shrunk = (F.col("pass_no") == number) & F.expr("least < low OR greatest > high")
+        shrinking = passes.where(has_shrunk).select(*keys, "low", "high")
         if not (size := measured_bytes(shrinking)):
-            return reduce(DataFrame.unionByName, passes)
+            break
         rest = join_lookup(rows, shrinking, keys, lookup_bytes=size).where(
             F.col(value).between(F.col("low"), F.col("high"))
         )
+    return scratch.store(
+        passes.groupBy(*keys).agg(
+            F.sort_array(F.collect_list(F.struct("pass_no", "low", "high"))).alias("bands"),
+            F.max_by("peer_mean", "pass_no").alias("peer_mean"),
+            F.max_by("peer_stddev", "pass_no").alias("peer_stddev"),
+        )
+    )

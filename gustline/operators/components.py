@@ -7,34 +7,38 @@ MapReduce and Beyond" (2014). They never add edges, and need few passes even for
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.operators.lookup import with_group_stats
-from gustline.sources.scratch import materialize
+from gustline.operators.lookup import join_lookup
+from gustline.sources.scratch import Rolling
 
 
 def component_roots(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Each `node` with its component's least node, the `root`. Roots themselves get no row."""
     oriented = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    stars = materialize(oriented.where("high != low").distinct())
+    graph, minima = Rolling(), Rolling()
+    stars = graph.store(oriented.where("high != low").distinct())
     while not _are_stars(stars):
-        stars = materialize(_small_star(materialize(_large_star(stars))))
+        stars = graph.store(_large_star(stars, minima))
+        stars = graph.store(_small_star(stars, minima))
     return stars.toDF("node", "root")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: Rolling) -> DataFrame:
     """Connect each node's higher neighbours to its lowest neighbour, or else to itself."""
     both_ways = edges.union(edges.select("low", "high")).toDF("node", "neighbour")
+    lowest = scratch.store(both_ways.groupBy("node").agg(F.min("neighbour").alias("lowest")))
     return (
-        with_group_stats(both_ways, ["node"], F.min("neighbour").alias("lowest"))
+        join_lookup(both_ways, lowest, ["node"])
         .where("neighbour > node")
         .select(F.col("neighbour").alias("high"), F.least("node", "lowest").alias("low"))
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scratch: Rolling) -> DataFrame:
     """Connect each node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    lowest = scratch.store(edges.groupBy("high").agg(F.min("low").alias("lowest")))
     return (
-        with_group_stats(edges, ["high"], F.min("low").alias("lowest"))
+        join_lookup(edges, lowest, ["high"])
         .select(moved.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )

@@ -2,10 +2,13 @@
 
 A correlation over just the hours that two series share can't be bounded from either series alone,
 so an exact answer must look at every pair of a group. Pairs never become rows, though. A group is
-cut into tiles, a task compares two tiles by matrix products, and it returns one row per series.
+cut into tiles of members and blocks of time. A task sums the moments of two tiles over one block by
+matrix products, and the blocks' moments are added up. So the work grows with history only linearly.
 """
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from gustline.functions.clock import hour_number
 from gustline.operators.components import component_roots
 from gustline.operators.lookup import join_lookup
-from gustline.operators.matrices import link_correlated
+from gustline.operators.matrices import Moments, link_correlated
 from gustline.session import MATRIX_CELLS
 from gustline.sources.scratch import materialize
 
@@ -30,17 +33,30 @@ def correlation_clusters(
     max_cells = MATRIX_CELLS.of(rows.sparkSession)
     cells = rows.where(F.isnotnull(value)).select(group, member, hour_number("timestamp"), value)
     cells = cells.toDF("group", "member", "hour", "value")
+    members = materialize(cells.groupBy("group", "member").agg(F.avg("value").alias("centre")))
 
-    def compare(key: tuple, tiles: pd.DataFrame) -> pd.DataFrame:
-        left, right = (tiles[tiles["tile"] == tile] for tile in key[1:])
-        return link_correlated(left, right, min_shared, threshold, max_cells)
+    def sum_block(key: tuple, tiles: pd.DataFrame) -> pd.DataFrame:
+        moments = Moments.of(*(tiles[tiles["tile"] == tile] for tile in key[1:3]))
+        return pd.DataFrame([(*key[:3], moments.pack())])
 
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        blocks = (Moments.unpack(packed) for batch in batches for packed in batch["moments"])
+        yield link_correlated(reduce(Moments.plus, blocks), min_shared, threshold)
+
+    # Shifting a series keeps its correlations, and saves the sums from losing precision.
+    centred = join_lookup(cells, members, ["group", "member"]).selectExpr(
+        "group", "member", "hour", "value - centre AS value"
+    )
+    per_block = f"{cells.select('group').schema.toDDL()}, low bigint, high bigint, moments binary"
     found = materialize(
-        join_lookup(cells, _tile_counts(cells, max_cells), ["group"])
+        join_lookup(centred, _tiling(members, max_cells), ["group"])
         .withColumn("tile", F.pmod(F.xxhash64("member"), "tiles"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .drop("tiles", "partner")
+        .withColumn("block", F.floor(F.col("hour") / F.col("block_hours")))
+        .drop("tiles", "partner", "block_hours")
+        .groupBy("group", "low", "high", "block")
+        .applyInPandas(sum_block, per_block)
         .groupBy("group", "low", "high")
         .applyInPandas(compare, "member bigint, links bigint, root bigint")
     )
@@ -52,9 +68,8 @@ def correlation_clusters(
     )
 
 
-def _tile_counts(cells: DataFrame, max_cells: int) -> DataFrame:
-    """Enough tiles per group that neither a tile's rows nor its pairs outgrow a task."""
-    by_rows = F.count("*") / max_cells
-    by_members = F.count_distinct("member") / math.isqrt(max_cells)
-    tiles = F.ceil(F.greatest(by_rows, by_members)).alias("tiles")
-    return materialize(cells.groupBy("group").agg(tiles))
+def _tiling(members: DataFrame, max_cells: int) -> DataFrame:
+    """Per group, enough tiles that their pairs fit a task, and the hours for which a tile does."""
+    tiles = F.ceil(F.count("*") / math.isqrt(max_cells))
+    block_hours = F.ceil(max_cells * tiles / F.count("*")).alias("block_hours")
+    return materialize(members.groupBy("group").agg(tiles.alias("tiles"), block_hours))

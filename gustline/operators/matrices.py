@@ -1,9 +1,11 @@
 """The dense linear algebra that tasks do on one bounded tile of hourly series.
 
-Each function takes a tile in long form, with the columns `member`, `hour` and `value`.
+A tile comes in long form, with the columns `member`, `hour` and `value`.
 """
 
+import io
 import sys
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -15,15 +17,47 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _NOISE = 1e-12
 
 
-def link_correlated(
-    left: pd.DataFrame, right: pd.DataFrame, min_shared: int, threshold: float, max_cells: int
-) -> pd.DataFrame:
-    """Each member's number of `links` to the other tile, and the least member that it can reach.
+class Moments(NamedTuple):
+    """For each pair of a left and a right member, six sums over the hours that they share.
 
-    The two tiles are either the same or have no member in common.
+    They are the count, both sums, both sums of squares and the sum of products. The two sides are
+    either the same or have no member in common.
     """
-    left_ids, right_ids = np.unique(left["member"]), np.unique(right["member"])
-    count, sum_x, sum_y, sum_xx, sum_yy, sum_xy = _shared_moments(left, right, max_cells)
+
+    left_ids: np.ndarray
+    right_ids: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, left: pd.DataFrame, right: pd.DataFrame) -> Self:
+        left_ids, right_ids = np.unique(left["member"]), np.unique(right["member"])
+        hours = np.intersect1d(left["hour"], right["hour"])
+        (x, has_x), (y, has_y) = _dense(left, left_ids, hours), _dense(right, right_ids, hours)
+        factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
+        return cls(left_ids, right_ids, np.stack([one @ other.T for one, other in factors]))
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> Self:
+        return cls(**np.load(io.BytesIO(packed)))
+
+    def pack(self) -> bytes:
+        np.savez(packed := io.BytesIO(), **self._asdict())
+        return packed.getvalue()
+
+    def plus(self, other: Self) -> Self:
+        """The moments of two stretches of time together, whose members may differ."""
+        left_ids = np.union1d(self.left_ids, other.left_ids)
+        right_ids = np.union1d(self.right_ids, other.right_ids)
+        sums = np.zeros((len(self.sums), len(left_ids), len(right_ids)))
+        for each in (self, other):
+            rows = left_ids.searchsorted(each.left_ids)[:, None]
+            sums[:, rows, right_ids.searchsorted(each.right_ids)] += each.sums
+        return self._make((left_ids, right_ids, sums))
+
+
+def link_correlated(moments: Moments, min_shared: int, threshold: float) -> pd.DataFrame:
+    """Each member's number of `links` to the other side, and the least member that it can reach."""
+    left_ids, right_ids, (count, sum_x, sum_y, sum_xx, sum_yy, sum_xy) = moments
     spread_x, spread_y = count * sum_xx - sum_x**2, count * sum_yy - sum_y**2
     both_vary = (spread_x > _NOISE * count * sum_xx) & (spread_y > _NOISE * count * sum_yy)
     is_close = count * sum_xy - sum_x * sum_y >= threshold * np.sqrt(np.abs(spread_x * spread_y))
@@ -57,27 +91,6 @@ def fit_levels(tile: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"member": members, "level": levels})
 
 
-def _shared_moments(left: pd.DataFrame, right: pd.DataFrame, max_cells: int) -> np.ndarray:
-    """Count, sums, sums of squares and sum of products over the hours that two members share."""
-    left, right = _near_zero(left), _near_zero(right)
-    left_ids, right_ids = np.unique(left["member"]), np.unique(right["member"])
-    hours = np.intersect1d(left["hour"], right["hour"])
-    step = max(1, max_cells // max(len(left_ids), len(right_ids)))
-    moments = np.zeros((6, len(left_ids), len(right_ids)))
-    for start in range(0, len(hours), step):
-        x, has_x = _dense(left, left_ids, hours[start : start + step])
-        y, has_y = _dense(right, right_ids, hours[start : start + step])
-        factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
-        for moment, (one, other) in zip(moments, factors, strict=True):
-            moment += one @ other.T
-    return moments
-
-
-def _near_zero(tile: pd.DataFrame) -> pd.DataFrame:
-    """Shifting a series keeps its correlations, and saves the sums from losing precision."""
-    return tile.assign(value=tile["value"] - tile.groupby("member")["value"].transform("median"))
-
-
 def _dense(
     tile: pd.DataFrame, members: np.ndarray, hours: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

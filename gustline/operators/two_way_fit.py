@@ -5,14 +5,16 @@ the row-weighted mean of each connected set of members. That picks the solution
 effects average 0 within each set, without having to find the sets.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import hour_number
 from gustline.operators.lookup import join_lookup, measured_bytes
 from gustline.operators.matrices import fit_levels
-from gustline.session import MATRIX_CELLS
-from gustline.sources.scratch import materialize
+from gustline.session import MATRIX_CELLS, shuffle_partitions
+from gustline.sources.scratch import Rolling, cached, materialize
 
 # The fit has converged when no member's mean residual is above this share of the largest level.
 _TOLERANCE = 1e-12
@@ -36,7 +38,11 @@ def fit_member_levels(rows: DataFrame, group: str, member: str, value: str) -> D
 
     marked = join_lookup(cells, large, ["group"], "left")
     small_levels = _solve_directly(marked.where("is_large IS NULL").drop("is_large"))
-    large_levels = _solve_iteratively(materialize(marked.where("is_large").drop("is_large")))
+    # Kept by group and hour, the cells needn't be shuffled again at every step.
+    by_hour = marked.where("is_large").drop("is_large")
+    by_hour = by_hour.repartition(shuffle_partitions(rows.sparkSession), "group", "hour")
+    with cached(by_hour.sortWithinPartitions("group", "hour")) as stored:
+        large_levels = _solve_iteratively(stored)
     return small_levels.unionByName(large_levels).toDF(member, "level")
 
 
@@ -47,38 +53,36 @@ def _solve_directly(cells: DataFrame) -> DataFrame:
 def _solve_iteratively(cells: DataFrame) -> DataFrame:
     """Conjugate gradients on the normal equations, preconditioned by each member's row count."""
     count, level, residual, direction = map(F.col, ("count", "level", "residual", "direction"))
-    means = materialize(
+    scratch = Rolling()
+    means = scratch.store(
         cells.groupBy("member").agg(F.count("*").alias("count"), F.avg("value").alias("level"))
     )
     vector_bytes = measured_bytes(means)
-    unknowns, scale = means.agg(F.count("*"), F.max(F.abs(level))).first()
+    scale = means.agg(F.max(F.abs(level))).first()[0]
 
     def spread(vector: DataFrame) -> DataFrame:
         return join_lookup(cells, vector, ["member"], lookup_bytes=vector_bytes)
 
     errors = spread(means).withColumn("x", F.col("value") - level)
-    state = materialize(means.join(_sum_above_hourly_mean(errors, "residual"), "member"))
+    state = scratch.store(means.join(_sum_above_hourly_mean(errors, "residual"), "member"))
     state, last_size = state.withColumn("direction", F.lit(0.0)), 1.0
 
-    # Exact arithmetic would need at most one step per unknown.
-    for _ in range(10 * unknowns):
+    # The equations always have a solution, so the steps need no limit.
+    while True:
         size, worst = state.agg(F.sum(residual**2 / count), F.max(F.abs(residual) / count)).first()
+        if not math.isfinite(worst):
+            raise ArithmeticError("the two-way fit needs finite values")
         if worst <= _TOLERANCE * max(scale, 1.0):
             return state.select("member", "level")
         state = state.withColumn("direction", residual / count + size / last_size * direction)
         moves = spread(state.select("member", direction.alias("x")))
-        state = materialize(state.join(_sum_above_hourly_mean(moves, "response"), "member"))
+        state = scratch.store(state.join(_sum_above_hourly_mean(moves, "response"), "member"))
         step = size / state.agg(F.sum(direction * F.col("response"))).first()[0]
         moved = {"level": level + step * direction, "residual": residual - step * F.col("response")}
         state, last_size = state.withColumns(moved).drop("response"), size
-    raise ArithmeticError("the two-way fit did not converge")
 
 
 def _sum_above_hourly_mean(cells: DataFrame, name: str) -> DataFrame:
     """Per member, the sum over its hours of `x` minus its group's mean `x` at that hour."""
-    hourly = cells.groupBy("group", "hour").agg(F.avg("x").alias("hourly_mean"))
-    return (
-        join_lookup(cells, materialize(hourly), ["group", "hour"])
-        .groupBy("member")
-        .agg(F.sum(F.col("x") - F.col("hourly_mean")).alias(name))
-    )
+    above = F.col("x") - F.avg("x").over(Window.partitionBy("group", "hour"))
+    return cells.withColumn("above", above).groupBy("member").agg(F.sum("above").alias(name))

@@ -184,6 +184,19 @@ def test_clipping_goes_on_until_no_outlier_is_left(spark, rng, either_route):
     assert ("layered", 9.0, 4) in result
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_values_exactly_on_the_limit_are_not_clipped(spark, rng, either_route, partitions):
+    # Among 17 values in the middle, one on each side lies exactly three deviations away.
+    groups = [(rng.uniform(1, 9), rng.random()) for _ in range(40)]
+    rows = [
+        (key, value)
+        for key, (middle, step) in enumerate(groups)
+        for value in (*[middle] * 17, middle - step, middle + step)
+    ]
+    spread = frame(spark, "key int, value double", rows).repartition(partitions)
+    assert values(clip_outliers(spread, ["key"], "value", 3), "clipped_in") == [None] * len(rows)
+
+
 def test_components_follow_long_chains_and_large_stars(spark, rng):
     nodes = rng.sample(range(-100, 100), 90)
     chain, star = nodes[:40], nodes[40:]

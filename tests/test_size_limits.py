@@ -10,6 +10,9 @@ from tests.comparing import assert_same_rows, run_sql, started_together
 # Between them, these reach every such route.
 SIZE_DEPENDENT = [
     "correlated_peer_groups",
+    "gap_adjusted_averages",
+    "sigma_clipped_anomalies",
+    "backfill_merge",
     "silver_rejects",
     "gold_power_anomalies",
     "reject_replay",
