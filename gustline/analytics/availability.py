@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from gustline.analytics.power import speed_bin
 from gustline.functions.clock import hour_number, hour_start
-from gustline.functions.stats import total
-from gustline.operators.coverage import Span, daily_coverage, missing_stretches
+from gustline.operators.coverage import Span, daily_coverage, expected_hours, missing_stretches
 from gustline.operators.lookup import join_lookup
 from gustline.operators.runs import merge_runs
 from gustline.settings import Settings
@@ -18,8 +17,8 @@ from gustline.sources.fleet import Fleet, source_group
 from gustline.sources.scratch import materialize
 from gustline.telemetry import UNKNOWN_MODEL
 
-# Wind speeds in m/s at which any turbine should run: clear of both cut-in and storm cut-out.
-_GOOD_WIND = (5.0, 20.0)
+# Wind speeds in m/s that stand in for unknown limits: between them any turbine should run.
+_SAFE_LIMITS = {"cut_in_speed": 5.0, "cut_out_speed": 20.0}
 
 
 def find_outages(readings: DataFrame, fleet: Fleet) -> DataFrame:
@@ -57,24 +56,21 @@ def count_group_outages(readings: DataFrame, fleet: Fleet, settings: Settings) -
     )
 
 
-def find_standstills(readings: DataFrame, fleet: Fleet, *, min_hours: int = 3) -> DataFrame:
-    """One row per run of hours in which a listed turbine reported no power despite good wind.
+def find_standstills(
+    readings: DataFrame, fleet: Fleet, limits: DataFrame | None = None, *, min_hours: int = 3
+) -> DataFrame:
+    """One row per run of a listed turbine's standstill hours. The end is exclusive.
 
-    Each hour's lost energy is the mean power of the running turbines of the same model at that
-    wind speed, or 0 if none was ever seen. The end is exclusive.
+    A turbine stands still if it reports no power in good wind: from its `cut_in_speed` to its
+    `cut_out_speed` in `limits`, both included, or 5 and 20 m/s where these are unknown. Such an hour
+    loses the mean power of the same model's running turbines in good wind of that speed. The lost
+    energy is null if that is known for none of the hours.
     """
-    power, curve = F.col("power_output"), ["model", "speed_bin"]
-    in_good_wind = (
-        fleet.describe(readings.where(F.col("wind_speed").between(*_GOOD_WIND)), "model")
-        .fillna({"model": UNKNOWN_MODEL})
-        .withColumn("speed_bin", speed_bin())
-    )
-    usual = in_good_wind.where(power > 0).groupBy(*curve).agg(F.avg(power).alias("lost"))
-    idle_hours = join_lookup(in_good_wind.where(power == 0), materialize(usual), curve, "left")
+    idle_hours = _with_losses(readings, fleet, limits).where("is_standstill")
     stretches = idle_hours.withColumns({"start": hour_number("timestamp"), "length": F.lit(1)})
     start, length = F.col("start"), F.col("length")
     return (
-        merge_runs(stretches, ["turbine_id"], {"lost": total, "wind_speed": F.sum})
+        merge_runs(stretches, ["turbine_id"], {"lost": F.sum, "wind_speed": F.sum})
         .where(length >= min_hours)
         .select(
             "turbine_id",
@@ -85,3 +81,62 @@ def find_standstills(readings: DataFrame, fleet: Fleet, *, min_hours: int = 3) -
             F.col("lost").alias("lost_energy_mwh"),
         )
     )
+
+
+def measure_availability(
+    readings: DataFrame, fleet: Fleet, limits: DataFrame | None = None
+) -> DataFrame:
+    """Each listed turbine's hours per week, from Monday, and its availability by time and energy.
+
+    An hour is running if it has power, and a standstill as in `find_standstills`. It is put down to
+    the weather if the power is 0 and the wind is known but not good. Any other is unknown, also a
+    missing one. Only running hours and standstills count towards availability.
+    """
+    keys, power = ["week_start", "turbine_id"], F.col("power_output")
+    expected = (
+        expected_hours(fleet.register.select("turbine_id"), Span.of(readings))
+        .groupBy(F.trunc("measurement_date", "week").alias("week_start"), "turbine_id")
+        .agg(F.sum(F.bit_count("expected")).alias("hours"))
+    )
+    reported = (
+        _with_losses(readings, fleet, limits)
+        .groupBy(F.trunc(F.to_date("timestamp"), "week").alias("week_start"), "turbine_id")
+        .agg(
+            F.count_if(power > 0).alias("running"),
+            F.count_if("is_standstill").alias("standstill"),
+            F.count_if((power == 0) & ~F.col("is_good_wind")).alias("weather"),
+            F.sum(power).alias("energy"),
+            F.sum("lost").alias("lost"),
+        )
+    )
+    running, standstill, weather = map(F.zeroifnull, ("running", "standstill", "weather"))
+    energy, lost = F.zeroifnull("energy"), F.when(standstill == 0, 0.0).otherwise(F.col("lost"))
+    return expected.join(reported, keys, "left").select(
+        *keys,
+        running.alias("running_hours"),
+        standstill.alias("standstill_hours"),
+        weather.alias("weather_hours"),
+        (F.col("hours") - running - standstill - weather).alias("unknown_hours"),
+        energy.alias("energy_mwh"),
+        lost.alias("lost_energy_mwh"),
+        F.try_divide(running, running + standstill).alias("time_availability"),
+        F.try_divide(energy, energy + lost).alias("energy_availability"),
+    )
+
+
+def _with_losses(readings: DataFrame, fleet: Fleet, limits: DataFrame | None) -> DataFrame:
+    """Listed turbines' readings with `is_good_wind`, `is_standstill` and the power `lost` by it."""
+    power, curve = F.col("power_output"), ["model", "speed_bin"]
+    listed = fleet.describe(readings, "model").fillna({"model": UNKNOWN_MODEL})
+    if limits is None:
+        listed = listed.withColumns({name: F.lit(speed) for name, speed in _SAFE_LIMITS.items()})
+    else:
+        listed = join_lookup(listed, limits, ["turbine_id"], "left").fillna(_SAFE_LIMITS)
+    is_good_wind = F.col("wind_speed").between(*map(F.col, _SAFE_LIMITS))
+    hours = listed.withColumns({"speed_bin": speed_bin(), "is_good_wind": is_good_wind})
+    usual = hours.where(is_good_wind & (power > 0)).groupBy(*curve).agg(F.avg(power).alias("usual"))
+    return (
+        join_lookup(hours, materialize(usual), curve, "left")
+        .withColumn("is_standstill", is_good_wind & (power == 0))
+        .withColumn("lost", F.when(F.col("is_standstill"), F.col("usual")))
+    )

@@ -22,7 +22,13 @@ def source_group_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def standstill_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When turbines stood still in good wind, and how much energy that cost."""
     data = Dataset(spark, data_dir)
-    return availability.find_standstills(data.readings, data.fleet)
+    return availability.find_standstills(data.readings, data.fleet, data.limits)
+
+
+def turbine_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turbine's weekly availability by time and by energy, apart from weather and gaps."""
+    data = Dataset(spark, data_dir)
+    return availability.measure_availability(data.readings, data.fleet, data.limits)
 
 
 def fleet_energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

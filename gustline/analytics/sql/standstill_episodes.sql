@@ -1,17 +1,10 @@
--- needs: archive
-WITH in_good_wind AS (
-    SELECT *, avg(nullif(power_output, 0)) OVER (
-        PARTITION BY coalesce(model, '(unknown)'), floor(2 * wind_speed)
-    ) AS usual
-    FROM archive
-    JOIN turbines USING (turbine_id)
-    WHERE wind_speed BETWEEN 5 AND 20
-), idle AS (
+-- needs: judged_hours
+WITH idle AS (
     SELECT
         *,
         timestamp - to_hours(row_number() OVER (PARTITION BY turbine_id ORDER BY timestamp)) AS run
-    FROM in_good_wind
-    WHERE power_output = 0
+    FROM judged_hours
+    WHERE state = 'standstill'
 )
 SELECT
     turbine_id,
@@ -19,7 +12,7 @@ SELECT
     max(timestamp) + INTERVAL 1 HOUR AS standstill_end,
     count(*) AS standstill_hours,
     avg(wind_speed) AS avg_wind_speed,
-    coalesce(sum(usual), 0) AS lost_energy_mwh
+    sum(usual) AS lost_energy_mwh
 FROM idle
 GROUP BY turbine_id, run
 HAVING count(*) >= 3

@@ -57,30 +57,31 @@ def measure_arrival_lag(checked: DataFrame) -> DataFrame:
 def measure_settlement(checked: DataFrame, waits: Sequence[int] = (6, 24, 72, 168)) -> DataFrame:
     """Per measured day and hours waited after its end: how many of its turbine-hours were in.
 
-    An hour is in with its first valid copy. It is settled when no further copy follows.
+    An hour is in with its first valid copy. It is settled once it has the values that it still has;
+    an unchanged resend doesn't unsettle it. A wait that reaches beyond the last ingestion hasn't
+    passed, and has no figures yet.
     """
     day_end = F.date_add(DAY, 1).cast("timestamp")
-    hours = (
-        checked.where("is_valid")
-        .groupBy(*DATED_HOUR)
-        .agg(
-            hours_between(day_end, F.min("ingestion_timestamp")).alias("first_after"),
-            hours_between(day_end, F.max("ingestion_timestamp")).alias("last_after"),
-        )
-    )
+    versions = trace_reading_history(checked).withColumn(DAY, F.to_date("timestamp"))
+    last_ingestion = checked.agg(F.max("ingestion_timestamp")).scalar()
 
     def progress(wait: int) -> Column:
+        in_time = hours_between(day_end, "valid_from") <= wait
         return F.struct(
             F.lit(wait).alias("waited_hours"),
-            F.count("*").alias("turbine_hours"),
-            F.count_if(F.col("first_after") <= wait).alias("arrived_hours"),
-            F.count_if(F.col("last_after") <= wait).alias("settled_hours"),
+            F.count_if("is_current").alias("turbine_hours"),
+            F.count_if(in_time & (F.col("version_no") == 1)).alias("arrived_hours"),
+            F.count_if(in_time & F.col("is_current")).alias("settled_hours"),
         )
 
+    has_passed = F.col("has_passed")
     return (
-        hours.groupBy(DAY)
+        versions.groupBy(DAY)
         .agg(F.array(*map(progress, waits)).alias("progress"))
         .select(DAY, F.inline("progress"))
+        .withColumn("has_passed", hours_between(day_end, last_ingestion) >= F.col("waited_hours"))
+        .withColumn("arrived_hours", F.when(has_passed, F.col("arrived_hours")))
+        .withColumn("settled_hours", F.when(has_passed, F.col("settled_hours")))
         .withColumn("arrived_pct", 100 * F.col("arrived_hours") / F.col("turbine_hours"))
     )
 

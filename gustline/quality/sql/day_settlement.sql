@@ -1,19 +1,25 @@
--- needs: checked_rows
+-- needs: reading_history
 WITH hours AS (
     SELECT
-        measurement_date,
-        min(ingestion_timestamp) AS first_at,
-        max(ingestion_timestamp) AS last_at,
+        timestamp::DATE AS measurement_date,
+        min(valid_from) AS first_at,
+        max(valid_from) AS last_change_at,
         unnest([6, 24, 72, 168]) AS waited_hours
-    FROM checked_rows
-    WHERE len(codes) = 0
-    GROUP BY measurement_date, turbine_id, timestamp
+    FROM reading_history
+    GROUP BY turbine_id, timestamp
+), waits AS (
+    SELECT
+        *,
+        measurement_date + to_hours(24 + waited_hours) AS deadline,
+        deadline <= (SELECT max(ingestion_timestamp) FROM checked_rows) AS has_passed
+    FROM hours
 )
 SELECT
     measurement_date, waited_hours,
     count(*) AS turbine_hours,
-    count(*) FILTER (first_at <= measurement_date + to_hours(24 + waited_hours)) AS arrived_hours,
-    count(*) FILTER (last_at <= measurement_date + to_hours(24 + waited_hours)) AS settled_hours,
+    if(has_passed, count(*) FILTER (first_at <= deadline), NULL) AS arrived_hours,
+    if(has_passed, count(*) FILTER (last_change_at <= deadline), NULL) AS settled_hours,
+    has_passed,
     100 * arrived_hours / turbine_hours AS arrived_pct
-FROM hours
-GROUP BY measurement_date, waited_hours
+FROM waits
+GROUP BY measurement_date, waited_hours, has_passed
