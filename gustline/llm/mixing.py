@@ -231,11 +231,11 @@ def _children(seed: int) -> Column:
         return F.array(node(shard, half, firsts, left), node(shard + half, width - half, later, right))
 
     room = let(array_total(counts), lambda n: F.floor(n / width) * half + F.least(n % width, half))
-    drawn = _multivariate_hypergeometric(counts, room, F.xxhash64(F.lit(seed), shard, width))
+    drawn = multivariate_hypergeometric(counts, room, F.xxhash64(F.lit(seed), shard, width))
     return F.when(width > 1, let(drawn, halves)).otherwise(F.array(node(shard, width, firsts, counts)))
 
 
-def _multivariate_hypergeometric(counts: Column, n_drawn: Column, seed: Column) -> Column:
+def multivariate_hypergeometric(counts: Column, n_drawn: Column, seed: Column) -> Column:
     """How many of each kind are among `n_drawn` items taken without replacement."""
 
     def state(taken: Column, pool: Column, to_draw: Column) -> Column:
