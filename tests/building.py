@@ -40,13 +40,17 @@ def at(hours: float) -> datetime:
     return datetime(2024, 9, 2) + timedelta(hours=hours)
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+def table_of(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows given as tuples, or as dicts in which absent columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [
         row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows
     ]
-    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+    return pa.Table.from_pylist(records, fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    return spark.createDataFrame(table_of(schema, rows))
 
 
 def line(turbine: int, hour: float, power: str | None = "1.5", *, loaded: float = 100, **others):

@@ -5,9 +5,11 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from gustline import Settings, flag_anomalies, publish_gold, summarise
+from gustline import Fleet, Settings, flag_anomalies, publish_gold, read_silver, summarise
 from gustline.plans.gold import ROW_COUNTS, read_report
-from tests.building import at, frame, reading, reading_frame, values
+from gustline.plans.queries import summarised_warehouse
+from gustline.quality.reconciliation import reconcile_layers
+from tests.building import at, frame, line, raw_frame, reading, reading_frame, values
 
 HOURS = "turbine_id int, timestamp timestamp"
 CODED_HOURS = f"{HOURS}, validation_errors array<string>"
@@ -78,3 +80,13 @@ def test_a_rerun_replaces_both_tables(spark, warehouse):
     assert values(read_report(warehouse), "window_end", "observed_count") == [(at(24), 2)]
     for table in (warehouse.power_summary, warehouse.power_anomalies):
         assert [row.created_at > at(24) for row in table.read().collect()] == [True]
+
+
+def test_a_damaged_layer_does_not_balance(spark):
+    raw = raw_frame(spark, line(1, 0), line(1, 1, "bad"), line(1, 2))
+    warehouse = summarised_warehouse(raw, Fleet.numbered(spark, 1))
+    sound, summary = read_silver(warehouse), warehouse.power_summary.read()
+    for name, table in sound._asdict().items():
+        doubled = sound._replace(**{name: table.union(table)})
+        assert values(reconcile_layers(raw, doubled, summary), "is_balanced") == [False]
+    assert values(reconcile_layers(raw.limit(2), sound, summary), "is_balanced") == [False]
