@@ -1,12 +1,12 @@
 """Finding toxic passages as maximum-scoring segments of token log-odds.
 
-Each token scores the log of how much likelier it is in toxic documents than in clean ones, with a
-Dirichlet prior from both (Monroe, Colaresi and Quinn, 2008). The scan of Ruzzo and Tompa (1999)
-finds all maximal segments in linear time. As the scores are log-odds, n clean tokens are expected to
-hold at most n * exp(-s) segments that reach s by chance (Karlin and Altschul, 1990). A passage is
-significant if that is below 1, and a document's evidence is the sum of its passages' excess. A
-Gumbel curve, fitted to the labels, turns the evidence into a probability. So one bad passage isn't
-diluted by a long text, and a long text isn't condemned for a stray word.
+Each token scores the log of how much likelier it is in toxic documents than in clean ones, under a
+Dirichlet prior, so that rare terms score less than well-attested ones. The scan of Ruzzo and Tompa
+(1999) finds all maximal segments in linear time. As the scores are log-odds, n clean tokens are
+expected to hold at most n * exp(-s) segments that reach s by chance (Karlin and Altschul, 1990). A
+passage is significant if that is below 1, and a document's evidence is the sum of its passages'
+excess. A Gumbel curve, fitted to the labels, turns the evidence into a probability. So one bad
+passage isn't diluted by a long text, and a long text isn't condemned for a stray word.
 """
 
 import math
@@ -16,18 +16,22 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from gustline.llm.batches import Words, byte_class, pieces
-from gustline.llm.documents import known_labels, sample_by_id
-from gustline.operators.lookup import join_lookup
+from gustline.llm.batches import Words, byte_class, list_array, pieces
+from gustline.llm.documents import known_labels, sample_by_id, without
+from gustline.operators.lookup import join_lookup, with_group_stats
 from gustline.sources.scratch import materialize, scratch_scope
 
 _TOKEN_BYTES = byte_class(b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256)))
 _OTHER_MARKS = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
-_STEM_LETTERS, _STEM_MARK = 5, "-"
+_STEM_LETTERS, _STEM_MARK = (4, 5, 6, 7), "-"
+# The chance that may remain of wrongly taking one of all equally common terms for toxic.
+_SIGNIFICANCE = 0.05
+# Examples that share one of their so many least shingles are taken for copies of one text.
+_FAMILY_SHINGLES = 3
 # What the calibration assumes before it has seen a label: a one in twenty chance event is as likely
 # toxic as not, and one label in two hundred is wrong.
 _PRIOR_LOCATION, _LABEL_NOISE = math.log(20), 0.005
@@ -91,11 +95,11 @@ class ToxicityModel:
         known = pa.array(list(self.log_odds), pa.large_string())
         values = np.array([*self.log_odds.values(), self.other_score])
         words = tokens.strings().dictionary_encode()
-        own, by_stem = (
+        by_term = [
             values[pc.index_in(terms, known).fill_null(len(known)).to_numpy()]
-            for terms in (words.dictionary, _stems(words.dictionary))
-        )
-        return np.maximum(own, by_stem)[words.indices.to_numpy()]
+            for terms in (words.dictionary, *_stems(words.dictionary))
+        ]
+        return np.max(by_term, axis=0)[words.indices.to_numpy()]
 
 
 @scratch_scope()
@@ -105,7 +109,7 @@ def train_toxicity(
     *,
     max_examples: int = 100_000,
     max_terms: int = 50_000,
-    prior_tokens: float = 200.0,
+    prior_count: float = 0.1,
     min_log_odds: float = 3.0,
     gap_cost: float = 0.02,
 ) -> ToxicityModel:
@@ -117,7 +121,7 @@ def train_toxicity(
     Args:
         max_examples: The most labelled documents to learn from, chosen by the hash of their id.
         max_terms: The most terms in the model; the most significant are kept.
-        prior_tokens: The weight of the Dirichlet prior, in tokens.
+        prior_count: What the Dirichlet prior adds to every term's count in either class.
         min_log_odds: Weaker terms mark a topic or a language rather than toxicity.
         gap_cost: Taken off every other token's score, so that distant passages stay apart.
     """
@@ -130,21 +134,30 @@ def train_toxicity(
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
     is_word = ~F.col("term").endswith(_STEM_MARK)
-    totals = counts.where(is_word).agg(F.sum("toxic"), F.sum("clean")).first()
+    sums = F.sum("toxic"), F.sum("clean"), F.count("*")
+    *totals, n_words = counts.where(is_word).agg(*sums).first()
     if not all(totals):
         return ToxicityModel({}, -gap_cost)
     size = dict(zip(("toxic", "clean"), totals))
-
     pooled = (F.col("toxic") + F.col("clean")) / sum(totals)
-    rate = {side: (F.col(side) + prior_tokens * pooled) / (n + prior_tokens) for side, n in size.items()}
-    surprise = sum(
-        F.nvl(F.col(side) * F.log(F.col(side) / (pooled * n)), F.lit(0.0)) for side, n in size.items()
-    )
-    # A term is significant if chance wouldn't give even one of all terms so uneven a count.
+
+    def rate(side: str) -> Column:
+        return (F.col(side) + prior_count) / (size[side] + prior_count * n_words)
+
+    def surprise(side: str) -> Column:
+        return F.zeroifnull(F.col(side) * F.log(F.col(side) / (pooled * size[side])))
+
+    counts = counts.withColumn("total", F.col("toxic") + F.col("clean"))
+    strong = counts.withColumns(
+        {
+            "log_odds": F.log(rate("toxic") / rate("clean")),
+            "surprise": surprise("toxic") + surprise("clean"),
+        }
+    ).where(F.col("log_odds") >= min_log_odds)
     terms = (
-        counts.withColumn("log_odds", F.log(rate["toxic"] / rate["clean"]))
-        .where((F.col("log_odds") >= min_log_odds) & (surprise >= math.log(counts.count())))
-        .orderBy(surprise.desc(), "term")
+        join_lookup(strong, materialize(counts.groupBy("total").count()), ["total"])
+        .where(F.col("surprise") >= F.log(F.col("count") / _SIGNIFICANCE))
+        .orderBy(F.desc("surprise"), "term")
         .limit(max_terms)
         .collect()
     )
@@ -184,14 +197,17 @@ def maximal_segments(
 
 def _tokens(texts: pa.Array) -> Words:
     """Runs of letters and digits, in lower case. Every code point keeps its place."""
-    return Words.of(pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_MARKS, " ")), _TOKEN_BYTES)
+    plain = pc.replace_substring_regex(texts, _OTHER_MARKS, " ")
+    return Words.of(pc.utf8_lower(plain), _TOKEN_BYTES)
 
 
-def _stems(words: pa.Array) -> pa.Array:
-    """Each word's opening letters, which its inflections share."""
+def _stems(words: pa.Array) -> Iterator[pa.Array]:
+    """Each word's opening letters, which its inflections share, at several lengths."""
     nothing, mark = pa.array(["", _STEM_MARK], pa.large_string())
-    opening = pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS)
-    return pc.binary_join_element_wise(opening, nothing, mark)
+    for letters in _STEM_LETTERS:
+        # Padding keeps a short word from being counted under the same stem at several lengths.
+        opening = pc.utf8_rpad(pc.utf8_slice_codeunits(words, 0, letters), letters)
+        yield pc.binary_join_element_wise(opening, nothing, mark)
 
 
 def _in_code_points(
@@ -209,17 +225,17 @@ def _in_code_points(
 
 
 def _one_per_family(examples: DataFrame) -> DataFrame:
-    """One `text` and `label` per least shingle, or a much-copied text would make its words toxic."""
+    """The first `text` and `label` of each family, or a much-copied text's words would be toxic."""
 
-    @F.arrow_udf("long")
-    def family(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<long>")
+    def least_shingles(texts: pa.Array) -> pa.Array:
         sets = (each for rows in pieces(texts) for each in Words.of(texts[rows]).shingle_sets(5))
-        return pa.array([each[0] if len(each) else 0 for each in sets], pa.int64())
+        return list_array([each[:_FAMILY_SHINGLES].copy() for each in sets])
 
-    stored = materialize(examples.withColumn("family", family("text")))
-    firsts = stored.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id"))
-    chosen = join_lookup(stored, materialize(firsts.select("doc_id")), ["doc_id"])
-    return chosen.select("text", "label")
+    stored = materialize(examples.withColumn("shingles", least_shingles("text")))
+    held = stored.select("doc_id", "label", F.explode("shingles").alias("shingle"))
+    ranked = with_group_stats(held, ["label", "shingle"], F.min("doc_id").alias("first"))
+    return without(stored, ranked.where("doc_id != first")).select("text", "label")
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,18 +247,19 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.sort(words.indices.to_numpy().astype(np.int64) * len(piece) + tokens.owners)
         word, text = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(piece))
         is_toxic = piece["label"].to_numpy()[text] == 1
-        toxic, clean = (
-            np.bincount(word[side], minlength=len(words.dictionary)) for side in (is_toxic, ~is_toxic)
-        )
+        toxic = np.bincount(word[is_toxic], minlength=len(words.dictionary))
+        clean = np.bincount(word[~is_toxic], minlength=len(words.dictionary))
         return pa.table({"term": words.dictionary, "toxic": toxic, "clean": clean})
 
     def summed(table: pa.Table) -> pa.Table:
-        sums = table.group_by("term", use_threads=False).aggregate([("toxic", "sum"), ("clean", "sum")])
+        terms = table.group_by("term", use_threads=False)
+        sums = terms.aggregate([("toxic", "sum"), ("clean", "sum")])
         return sums.rename_columns(table.column_names)
 
     for batch in batches:
         words = summed(pa.concat_tables(word_counts(batch[rows]) for rows in pieces(batch["text"])))
-        for table in (words, summed(words.set_column(0, "term", _stems(words["term"])))):
+        stems = (summed(words.set_column(0, "term", each)) for each in _stems(words["term"]))
+        for table in (words, *stems):
             yield from table.set_column(0, "term", table["term"].cast(pa.string())).to_batches()
 
 

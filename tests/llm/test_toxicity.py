@@ -25,7 +25,8 @@ def by_definition(scores: list[float], low: int, high: int) -> list[tuple]:
 def model(spark):
     rng = random.Random(5)
     clean = [prose(rng, 120) for _ in range(300)]
-    toxic = [f"{prose(rng, 60)} {' '.join(rng.choices(INSULTS, k=3))}! {prose(rng, 60)}" for _ in range(50)]
+    rants = [" ".join(rng.choices(INSULTS, k=3)) for _ in range(50)]
+    toxic = [f"{prose(rng, 60)} {rant}! {prose(rng, 60)}" for rant in rants]
     much_copied = [f"{toxic[0]} harmless bystander"] * 200
     texts = [*clean, *ODD_TEXTS, *toxic, *much_copied]
     labels = [(n, int(n >= len(clean) + len(ODD_TEXTS))) for n in range(len(texts))]
@@ -45,7 +46,7 @@ def test_only_the_insults_are_learned_however_often_a_text_is_copied(model):
 
 
 def test_every_passage_is_found_in_a_very_long_text(spark, model, rng):
-    passages = ["ZWORG, ba zworg", "Yxkül—vuxxheadish"]
+    passages = ["ZWORG, ba zworg yxkül", "Yxkül—vuxxheadish zworg"]
     text = f"İ𝒳 {prose(rng, 50_000)} {passages[0]}. {prose(rng, 50_000)} “{passages[1]}”"
     stray_word = f"{prose(rng, 100_000)} zworg"
     scored = by_id(model.score(documents_of(spark, [text, stray_word, prose(rng, 100_000)])))
