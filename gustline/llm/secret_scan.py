@@ -38,7 +38,7 @@ _HEX = "[0-9a-f]{24,}"
 
 # The characters of keys, in the classes that the models fall back on for pairs they haven't seen.
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_=-")
-_KEY_CHARACTER = "[A-Za-z0-9+/_=-]"
+_KEY_CHARACTER, _PADDING = "[A-Za-z0-9+/_-]", "={0,2}"
 _CLASS_SHARE = 0.3
 _CODES = 128
 
@@ -66,9 +66,10 @@ class SecretScanner:
 
         Rows with a null are skipped. Unless both labels occur, only the patterns find anything.
         """
+        runs = matches(F.col("sample"), f"{_KEY_CHARACTER}+{_PADDING}")
         pairs = (
             samples.where("is_random IS NOT NULL")
-            .select("is_random", F.explode(matches(F.col("sample"), f"{_KEY_CHARACTER}+")))
+            .select("is_random", F.explode(runs))
             .select("is_random", F.explode(_pair_codes(F.col("col"))).alias("pair"))
         )
         counts = {True: Counter(), False: Counter()}
@@ -101,7 +102,7 @@ class SecretScanner:
             return self.log_ratio(run) >= F.greatest(by_length, F.lit(self.min_log_ratio))
 
         def in_order(whole: Column) -> Column:
-            run = f"(?<!{_KEY_CHARACTER}){_KEY_CHARACTER}{{{self.min_length},}}"
+            run = f"(?<!{_KEY_CHARACTER}){_KEY_CHARACTER}{{{self.min_length},}}{_PADDING}"
             found = F.concat(
                 _located(whole, "assign", _ASSIGNMENT, _is_long_enough, group=2),
                 _located(whole, "access", _ACCESS_KEY),

@@ -69,7 +69,7 @@ def test_the_models_tell_unseen_keys_from_identifiers(spark, scanner, rng):
     keys = ["".join(rng.choices(alphabet, k=32)) for alphabet in alphabets * 100]
     names = [rng.choice(["", "_", "-", "/"]).join(some_words(rng, 8)) for _ in range(200)]
     names += ["getUserAccountBalance", "SPDX-License-Identifier", "2024-09-02/4111111111111111"]
-    found = scanned(spark, scanner, [f"é {run}." for run in keys + names])
+    found = scanned(spark, scanner, [f"é={run}." for run in keys + names])
     assert sum(spans == [("random", 2, 34)] for spans in found[: len(keys)]) >= 0.97 * len(keys)
     assert not any(found[len(keys) :])
 
