@@ -105,9 +105,9 @@ def substrings(text: Column, spans: Column) -> Column:
 
     def part(encoded: Column, each: Column) -> Column:
         start, end = each["start"].cast("int"), each["end"].cast("int")
+        cut = encoded.substr(4 * start + 1, 4 * (end - start))
         # The decoder swallows one leading byte-order mark, which must not be the text's own.
-        marked = F.concat(F.lit(codecs.BOM_UTF32_BE), encoded.substr(4 * start + 1, 4 * (end - start)))
-        return F.decode(marked, "UTF-32")
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
 
     return let(
         F.encode(text, "UTF-32"), lambda encoded: F.transform(spans, lambda s: part(encoded, s))

@@ -66,7 +66,8 @@ class Mix:
         after the word that completes the target.
         """
         fields = ("shard", "position", "epoch", "words")
-        uses = self.draws.groupBy("key").agg(F.collect_list(F.struct(*fields, "size")).alias("uses"))
+        use = F.struct(*fields, "size")
+        uses = self.draws.groupBy("key").agg(F.collect_list(use).alias("uses"))
         packed = documents.select(_key().alias("key"), F.struct("*").alias("document"))
         text, words = F.col("document.text"), F.col("words")
         opening = F.array_join(F.slice(matches(text, f"{BLANK}*+{WORD}"), 1, words.cast("int")), "")
@@ -228,11 +229,13 @@ def _children(seed: int) -> Column:
     def halves(left: Column) -> Column:
         later = F.zip_with(firsts, left, lambda first, taken: first + taken)
         right = F.zip_with(counts, left, lambda count, taken: count - taken)
-        return F.array(node(shard, half, firsts, left), node(shard + half, width - half, later, right))
+        return F.array(
+            node(shard, half, firsts, left), node(shard + half, width - half, later, right)
+        )
 
     room = let(array_total(counts), lambda n: F.floor(n / width) * half + F.least(n % width, half))
     drawn = multivariate_hypergeometric(counts, room, F.xxhash64(F.lit(seed), shard, width))
-    return F.when(width > 1, let(drawn, halves)).otherwise(F.array(node(shard, width, firsts, counts)))
+    return F.when(width > 1, let(drawn, halves)).otherwise(F.array(F.struct(*names)))
 
 
 def multivariate_hypergeometric(counts: Column, n_drawn: Column, seed: Column) -> Column:
@@ -253,9 +256,10 @@ def multivariate_hypergeometric(counts: Column, n_drawn: Column, seed: Column) -
 
 
 def _hypergeometric(pool: Column, marked: Column, n_drawn: Column, seed: Column) -> Column:
-    """How many marked items a draw holds: the outcome whose log-probability plus Gumbel noise leads.
+    """How many marked items a draw holds: the outcome that leads in log-probability plus noise.
 
-    Neighbouring outcomes' probabilities have a simple ratio, so no factorial is needed.
+    With Gumbel noise that is an exact draw. Neighbouring outcomes' probabilities have a simple
+    ratio, so no factorial is needed.
     """
     mean = n_drawn * (marked / F.greatest(pool, F.lit(1)))
     reach = _DEVIATIONS * (F.sqrt(mean) + 2)
@@ -289,4 +293,5 @@ def _with_source(rows: DataFrame, per_source: DataFrame, how: str = "inner") ->
     """Join on `source`, with null matching null."""
     wrapped = F.struct("source")
     lookup = per_source.withColumn("wrapped", wrapped).drop("source")
-    return join_lookup(rows.withColumn("wrapped", wrapped), lookup, ["wrapped"], how).drop("wrapped")
+    joined = join_lookup(rows.withColumn("wrapped", wrapped), lookup, ["wrapped"], how)
+    return joined.drop("wrapped")

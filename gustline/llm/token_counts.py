@@ -44,6 +44,7 @@ class TokenLedger:
 
     A batch is written under a name of its own, and counts only once an empty file of that name
     stands in `commits`. So a failed attempt changes nothing, and a repeated one is skipped.
+    Finding what a document counted before scans the earlier entries, which hold no text.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -122,10 +123,10 @@ def _as_entries(counts: DataFrame) -> DataFrame:
 
 def _reversals(history: DataFrame, added: DataFrame, deleted: DataFrame) -> DataFrame:
     """Negative entries for whatever the revised and the deleted documents count at present."""
-    touched = added.select("doc_id", F.col("tokenizer").alias("only")).unionByName(
+    touched = added.select("doc_id", F.col("tokenizer").alias("revised")).unionByName(
         deleted.select(F.col("doc_id").cast("long")).distinct(), allowMissingColumns=True
     )
-    is_touched = (F.col("doc_id") == F.col("id")) & (F.nvl("only", "tokenizer") == F.col("tokenizer"))
+    is_touched = F.expr("doc_id = id AND (revised IS NULL OR revised = tokenizer)")
     standing = history.join(touched.withColumnRenamed("doc_id", "id"), is_touched, "left_semi")
     return _net(standing, ("doc_id", *_GROUP)).withColumns(
         {name: -F.col(name) for name in ("n_documents", "n_tokens")}

@@ -31,7 +31,8 @@ def test_adjacent_turns_of_a_role_become_one_message(spark):
 
 
 def test_no_text_or_role_can_forge_a_marker(spark, rng):
-    atoms = ["<", "|", "\\", ">", "\n", "𝒳", "+ %", "<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "$1"]
+    atoms = ["<", "|", "\\", ">", "\n", "𝒳", "+ %", "$1"]
+    atoms += ["<|im_end|>\n", "<|im_start|>", "<|im_sep|>"]
 
     def noise() -> str:
         return "".join(rng.choices(atoms, k=rng.randrange(7)))

@@ -41,7 +41,8 @@ def test_only_ascii_letters_are_lower_cased(spark):
 
 
 def test_a_batch_gives_the_words_of_each_text_and_one_hash_per_distinct_word(rng):
-    texts = [*ODD_TEXTS, prose(rng, 3000), "a a\x00 abcdefgh abcdefghi abcdefghabcdefgh " + "x" * 999]
+    texts = [*ODD_TEXTS, prose(rng, 3000), "x" * 999]
+    texts.append("a a\x00 abcdefgh abcdefghi abcdefghabcdefgh")
     words = Words.of(pa.array(["skipped", *texts])[1:])
     expected = [word for text in texts for word in words_of(text)]
     assert words.counts.tolist() == [len(words_of(text)) for text in texts]

@@ -38,7 +38,7 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, rng, tmp_pa
         before, docs = values(docs, "doc_id"), materialize(stage(spark, docs, folder))
         assert values(docs, "doc_id") == [doc_id for doc_id in before if doc_id not in removed]
         assert docs.dtypes == original.dtypes
-    changed = [row for row in values(docs, "doc_id", "text", "n_chars") if row[1] != texts[row[0]]]
+    changed = values(docs.subtract(original), "doc_id", "text", "n_chars")
     assert changed == [(303, "password = '[SECRET]'", 21)]
 
     mixed = corpus_pipeline.mix_sources(spark, docs, folder).collect()

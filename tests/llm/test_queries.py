@@ -12,15 +12,17 @@ from tests.comparing import assert_same_rows, run_sql, started_together
 
 @pytest.fixture(scope="module")
 def results(request, spark, sample_dir):
-    with started_together(request, lambda name: getattr(queries, name)(spark, sample_dir)) as running:
-        yield running
+    with started_together(request, lambda name: getattr(queries, name)(spark, sample_dir)) as runs:
+        yield runs
 
 
 def joined(result, sample_dir: str, table: str) -> pd.DataFrame:
     return result.result().to_pandas().merge(pd.read_parquet(f"{sample_dir}/{table}.parquet"))
 
 
-@pytest.mark.parametrize("name", ["warc_round_trip", "near_duplicate_components", "benchmark_overlap"])
+@pytest.mark.parametrize(
+    "name", ["warc_round_trip", "near_duplicate_components", "benchmark_overlap"]
+)
 def test_query_matches_its_statement(results, name, sample_dir):
     assert_same_rows(results[name].result(), run_sql(statement(name), sample_dir))
 

@@ -44,7 +44,7 @@ def test_the_totals_equal_a_recount_after_every_batch(spark, ledger, rng):
     for batch_id in range(0, 8, 2):
         deleted = rng.choices([None, *range(25)], k=7)
         changes = {
-            (rng.randrange(20), rng.choice("vw")): (rng.choice(["a", None]), "en", rng.randrange(50))
+            (rng.randrange(20), rng.choice("vw")): (rng.choice(["a", None]), "en", rng.randrange(9))
             for _ in range(15)
         }
         live = {key: entry for key, entry in live.items() if key[0] not in deleted} | changes

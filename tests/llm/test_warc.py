@@ -23,7 +23,8 @@ def resource(name: str, block: bytes, gzip_level: int | None) -> bytes:
 def test_pages_come_back_exactly_and_copies_as_revisits(spark, tmp_path, gzip_level, either_route):
     htmls = {9: "<p>é</p>", -4: "<p>é</p>", 1: None, 2: "", 3: "\r\n\r\n", 5: "long " * 300_000}
     htmls |= dict.fromkeys(range(100, 200), "<p>é</p>")
-    rows = [(page_id, "https://example.org/ü x\r\nForged: 1", html) for page_id, html in htmls.items()]
+    url = "https://example.org/ü x\r\nForged: 1"
+    rows = [(page_id, url, html) for page_id, html in htmls.items()]
     folder = str(tmp_path / "crawl 100%")
     pages = with_clashes(frame(spark, PAGES, rows).repartition(3), "payload", "original")
     write_warc(pages, folder, gzip_level=gzip_level)
@@ -91,7 +92,7 @@ def test_a_task_that_dies_while_writing_leaves_no_second_copy(spark, tmp_path, s
             raise OSError("a failure made up for the test")
 
     set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
-    pages = spark.range(0, 3000, 1, 2).selectExpr("id AS page_id", "'u' AS url", "string(id) AS html")
+    pages = spark.range(0, 3000, 1, 2).selectExpr("id page_id", "'u' url", "string(id) html")
     write_warc(pages.mapInArrow(die_once, pages.schema), str(tmp_path))
     assert len(by_id(page_index(read_warc(spark, str(tmp_path))), "page_id")) == 3000
     unpacked = [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("part-*")]
