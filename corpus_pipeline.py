@@ -40,12 +40,16 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder. Every document stays."""
     scanner = SecretScanner.train(labelled_samples(docs))
-    return _with_length(scanner.redact(docs))
+    redacted = scanner.redact(docs.select("text", F.struct("*").alias("document")))
+    text, document = F.col("text"), F.col("document")
+    revised = document.withField("text", text).withField("n_chars", F.length(text).cast("long"))
+    current = F.when(text != document["text"], revised).otherwise(document)
+    return redacted.select(F.inline(F.array(current)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw each source to its weight: a row per use, with `shard`, `position`, `epoch`, `words`."""
-    return _with_length(rotating_mix(docs).shards(docs))
+    return rotating_mix(docs).shards(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 STAGES = [
@@ -63,8 +67,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_only(spark, partial(stage, spark, docs, sf_dir))
     return docs
-
-
-def _with_length(docs: DataFrame) -> DataFrame:
-    """Bring `n_chars` up to date with the texts."""
-    return docs.withColumn("n_chars", F.length("text").cast("long"))
