@@ -62,9 +62,9 @@ def find_standstills(
     """One row per run of a listed turbine's standstill hours. The end is exclusive.
 
     A turbine stands still if it reports no power in good wind: from its `cut_in_speed` to its
-    `cut_out_speed` in `limits`, both included, or 5 and 20 m/s where these are unknown. Such an hour
-    loses the mean power of the same model's running turbines in good wind of that speed. The lost
-    energy is null if that is known for none of the hours.
+    `cut_out_speed` in `limits`, both included, or 5 and 20 m/s where these are unknown. Such an
+    hour loses the mean power of the same model's running turbines in good wind of that speed. The
+    lost energy is null if that is known for none of the hours.
     """
     idle_hours = _with_losses(readings, fleet, limits).where("is_standstill")
     stretches = idle_hours.withColumns({"start": hour_number("timestamp"), "length": F.lit(1)})

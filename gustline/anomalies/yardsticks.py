@@ -110,7 +110,8 @@ def judge_after_clipping(
     """Judge by what remains of the fleet once all gross outliers have been clipped away."""
     # A remainder without any spread still shows up the averages that were clipped from it.
     differs_from_all = (F.col("peer_stddev") == 0) & (F.col(AVERAGE) != F.col("peer_mean"))
-    is_anomaly = strays(AVERAGE, settings.sigma + TIE_MARGIN) | F.nvl(differs_from_all, F.lit(False))
+    is_far = strays(AVERAGE, settings.sigma + TIE_MARGIN)
+    is_anomaly = is_far | F.nvl(differs_from_all, F.lit(False))
     return clip_outliers(averages, [DAY], AVERAGE, clip_sigma).select(
         DAY,
         "turbine_id",

@@ -70,5 +70,5 @@ def _best_split(points: DataFrame, clusters: int) -> KMeansModel:
         if len(complete) == _STARTS:
             break
     if not complete:
-        raise ArithmeticError(f"k-means found no {clusters} stable clusters in {_MAX_STARTS} starts")
+        raise ArithmeticError(f"no {clusters} stable clusters in {_MAX_STARTS} runs of k-means")
     return min(complete, key=lambda each: each.summary.trainingCost)

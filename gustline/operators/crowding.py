@@ -53,9 +53,9 @@ def find_crowded(rows: DataFrame, keys: Sequence[str]) -> CrowdedKeys | None:
     names = [f"crowded_{key}" for key in keys]
     # The first row counts the whole sample, and the largest keys follow. Its own keys are null,
     # which Arrow allows for a struct only if the struct's fields may be null too.
-    nullable = [F.col(key.name).cast(key.dataType) for key in rows.select(*keys).schema.toNullable()]
+    nullable = rows.select(*keys).schema.toNullable()
     counts = (
-        rows.select(*nullable)
+        rows.select(*(F.col(key.name).cast(key.dataType) for key in nullable))
         .toDF(*names)
         .sample(hits_at_limit / limit, seed=0)
         .groupingSets([names, []], *names)

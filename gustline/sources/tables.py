@@ -38,7 +38,7 @@ def days_of(rows: DataFrame) -> list[date]:
 
 
 def parts_of(rows: DataFrame, by: Sequence[str] = (DAY,)) -> list[str]:
-    """The partitions in which rows belong, such as `measurement_date=2025-03-10/turbine_range=0`."""
+    """The parts in which rows belong, such as `measurement_date=2025-03-10/turbine_range=0`."""
     ranged, partitions = _laid_out(rows, by)
     return sorted(part for (part,) in ranged.select(_folder(partitions)).distinct().collect())
 

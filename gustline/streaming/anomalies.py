@@ -12,7 +12,7 @@ from gustline.plans.validation import parse
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet
 from gustline.sources.scratch import cached, materialize
-from gustline.sources.tables import Table, days_of, parts_of
+from gustline.sources.tables import Table, days_of
 from gustline.sources.warehouse import Warehouse
 from gustline.streaming.cleaning import batch_copies, merge_copies
 from gustline.streaming.runner import StreamRunner
@@ -52,8 +52,8 @@ def raise_early_alerts(
 
     An alert is 'raised' as soon as a turbine is flagged, without waiting for the rest of the
     window's rows. It is 'retracted' if later rows, its own or its peers', lift the flag. It is
-    'confirmed' if the flag stands when a batch brings a row that was ingested `settle_hours` or more
-    after the window's end; no logger's clock has a say in that. Later rows can still retract it.
+    'confirmed' if the flag stands when a batch brings a row that was ingested `settle_hours` or
+    more after the window's end, whatever the loggers' clocks say. Later rows can still retract it.
     """
     _prepare(warehouse, settings)
     log, waiting = alerts_table(warehouse), warehouse.table(warehouse.gold, "unsettled_alert_days")

@@ -55,7 +55,7 @@ def keep_power_summary(
 
 
 def _pooled(stored: DataFrame, fresh: DataFrame, settings: Settings) -> DataFrame:
-    """The statistics of both sets of readings together, by the update of Chan, Golub and LeVeque."""
+    """The statistics of both sets of readings together, after Chan, Golub and LeVeque (1979)."""
     keys = [*TURBINE_WINDOW, DAY]
     figures = F.struct(*fresh.drop(*keys).columns)
     old, new = F.col("old"), F.col("new")

@@ -49,7 +49,7 @@ def keep_reporting_sessions(
 
 
 def _within_reach(table: Table, fresh: DataFrame, pause_seconds: int) -> DataFrame:
-    """The stored sessions that come within one pause of the time that their turbine's news spans."""
+    """The stored sessions within one pause of the span of their turbine's fresh readings."""
     pause = F.make_dt_interval(secs=F.lit(pause_seconds))
     spans = fresh.groupBy("turbine_id").agg(
         (F.min("first_timestamp") - pause).alias("earliest"),

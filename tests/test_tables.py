@@ -89,13 +89,13 @@ def test_a_write_that_fails_half_way_leaves_the_old_rows(spark, table, write):
     assert values(table.read()) == [(1, "old", MONDAY)]
 
 
-@pytest.mark.parametrize("moves_before_crash", [1, 2])
-def test_the_next_write_completes_an_interrupted_swap(spark, table, monkeypatch, moves_before_crash):
+@pytest.mark.parametrize("moves_done", [1, 2])
+def test_the_next_write_completes_an_interrupted_swap(spark, table, monkeypatch, moves_done):
     table.upsert(frame(spark, DATED, [(1, "a", MONDAY), (2, "b", TUESDAY)]), ["key"])
     move, moves = Staging._move, []
 
     def move_until_crash(*args):
-        if len(moves) == moves_before_crash:
+        if len(moves) == moves_done:
             raise OSError("a crash made up for the test")
         moves.append(move(*args))
 
