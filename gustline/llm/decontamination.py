@@ -6,7 +6,9 @@ texts share keeps the same hash in both, so joining these few fingerprints misse
 then extended to the windows around it, which are compared word for word.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,6 @@ from pyspark.sql import functions as F
 from gustline.llm.documents import row_key, without
 from gustline.llm.expressions import (
     array_total,
-    gram_hashes,
     let,
     lower_ascii,
     matches,
@@ -28,6 +29,8 @@ from gustline.sources.scratch import materialize, materialize_only
 
 # Digits, lower-case ASCII letters, and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Texts are winnowed in blocks of so many words, so that no row has to carry a whole text.
+_BLOCK_WORDS = 256
 
 
 @dataclass(frozen=True)
@@ -102,7 +105,7 @@ class Decontaminator:
         def windows_of(words: Column) -> Column:
             length = F.least(F.size(words), F.lit(self.window_words))
             starts = one_to(F.size(words) - length + 1)
-            return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
+            return F.transform(starts, lambda at: F.array_join(F.slice(words, at, length), " "))
 
         length = F.col("length")
         power_of_two = F.pow(2, F.length(F.bin(length)) - 1).cast("int")
@@ -116,69 +119,100 @@ class Decontaminator:
         )
 
 
-def winnow(words: Column, reach: int) -> Column:
-    """The fingerprints that stand for every run of `reach` words.
+def winnow(texts: DataFrame, reaches: Sequence[int]) -> DataFrame:
+    """The fingerprints that stand for all runs of as many words as each of the `reaches`.
 
-    Each has the `first` and at most the `last` run, counted from 1, whose least k-gram it is.
+    A row has its text's `key` and `n_words`, a `fingerprint`, and the `start` of the first run
+    whose least k-gram that is. Every text has a row that starts at 0, if need be without one.
     """
-    n_grams = max(1, reach // 2)
-
-    def select(grams: Column, minima: Column) -> Column:
-        def has_new_minimum(run: Column) -> Column:
-            # Of equal hashes the leftmost counts, so its leaving starts a new fingerprint too.
-            least = minima[run - 1]
-            return (run == 1) | (least != F.get(minima, run - 2)) | (least == F.get(grams, run - 2))
-
-        return F.transform(
-            F.filter(one_to(F.size(minima)), has_new_minimum),
-            lambda run: F.struct(
-                minima[run - 1].alias("fingerprint"),
-                run.alias("first"),
-                (run + (n_grams - 1)).alias("last"),
-            ),
-        )
+    longest = max(reaches)
+
+    def in_blocks(hashes: Column) -> Column:
+        def block(offset: Column) -> Column:
+            own = F.slice(hashes, offset + 1, _BLOCK_WORDS + longest - 1).alias("hashes")
+            return F.struct(F.size(hashes).alias("n_words"), offset.alias("offset"), own)
+
+        return F.transform(_from_zero(F.size(hashes), step=_BLOCK_WORDS), block)
 
-    def from_grams(grams: Column) -> Column:
-        runs = one_to(F.size(grams) - (n_grams - 1))
-        minima = F.transform(runs, lambda run: F.array_min(F.slice(grams, run, n_grams)))
-        return let(minima, lambda bound: select(grams, bound))
+    # With one row per word and one column per neighbour, all the rest runs as generated code.
+    places = _from_zero(F.least(F.size("hashes"), F.lit(_BLOCK_WORDS)))
+    neighbours = {f"word_{n}": F.get("hashes", F.col("at") + (n - 1)) for n in range(longest + 1)}
+    words = list(map(F.col, neighbours))
+    minima = {f"least_{reach}": _least_gram(words[1:], reach) for reach in reaches}
 
-    return let(gram_hashes(words, reach - n_grams + 1), from_grams)
+    def fingerprint(reach: int) -> Column:
+        """A run's least k-gram is new if it has just come in, or if the last one has just left."""
+        least, k = F.col(f"least_{reach}"), _gram_words(reach)
+        left, entered = _gram(words[:k]), _gram(words[reach - k + 1 : reach + 1])
+        is_new = (entered == least) | F.nvl(left <= least, F.lit(True))
+        return F.when(words[reach].isNotNull() & is_new, least)
+
+    return (
+        texts.select("key", F.inline(let(_hashes(_words()), in_blocks)))
+        .withColumn("at", F.explode(places))
+        .withColumns(neighbours | {"start": F.col("offset") + F.col("at")})
+        .withColumns(minima)
+        .withColumn("fingerprint", F.explode(F.array(*map(fingerprint, reaches))))
+        .where("fingerprint IS NOT NULL OR start = 0")
+        .select("key", "n_words", "fingerprint", "start")
+    )
 
 
 def _words() -> Column:
     return matches(lower_ascii(or_empty("text")), _WORD)
 
 
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _from_zero(stop: Column, step: int = 1) -> Column:
+    """The numbers from 0 to just below `stop`, and at least 0 itself."""
+    return F.sequence(F.lit(0), F.greatest(stop - 1, F.lit(0)), F.lit(step))
+
+
+def _gram_words(reach: int) -> int:
+    """The k of the k-grams by which runs of `reach` words are winnowed: 8 for 13."""
+    return reach - max(1, reach // 2) + 1
+
+
+def _gram(hashes: Sequence[Column]) -> Column:
+    """One hash for consecutive words' hashes. The shifts make their order count."""
+    shifted = (F.shiftleft(each, place) for place, each in enumerate(hashes))
+    return reduce(lambda one, other: one.bitwiseXOR(other), shifted)
+
+
+def _least_gram(hashes: Sequence[Column], reach: int) -> Column:
+    k = _gram_words(reach)
+    grams = [_gram(hashes[start : start + k]) for start in range(reach - k + 1)]
+    return F.least(*grams) if len(grams) > 1 else grams[0]
+
+
 def _fingerprint_hits(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per document: `n_words`, and the `hits` of its fingerprints among those of the benchmark."""
+    """Per document: `n_words`, and the `hits` of its fingerprints among those of the benchmark.
+
+    A hit has the `first` and the `last` word at which windows of its `lengths` may start.
+    """
     # At most one reach per power of two below the window size, and that size itself.
     reaches = sorted(row.reach for row in windows.select("reach").distinct().collect()) or [1]
-    item_words = F.split("window", " ")
-    opening = F.coalesce(
-        *(F.when(F.col("reach") == reach, winnow(item_words, reach)[0]) for reach in reaches)
-    )
-    wanted = windows.select(opening["fingerprint"].alias("fingerprint"), "length")
-    wanted = wanted.groupBy("fingerprint").agg(F.collect_set("length").alias("lengths"))
-
-    def winnowed(words: Column) -> Column:
-        prints = F.concat(*(winnow(words, reach) for reach in reaches))
-        return F.array(F.struct(F.size(words).alias("n_words"), prints.alias("prints")))
-
-    prints = (
-        texts.select("key", F.inline(let(_words(), winnowed)))
-        .select("key", "n_words", F.posexplode_outer("prints").alias("number", "print"))
-        .select("key", "n_words", "number", "print.*")
+    words = [F.get("hashes", place) for place in range(max(reaches))]
+    opening = (F.when(F.col("reach") == reach, _least_gram(words, reach)) for reach in reaches)
+    wanted = (
+        windows.withColumn("hashes", _hashes(F.split("window", " ")))
+        .groupBy(F.coalesce(*opening).alias("fingerprint"))
+        .agg(F.collect_set("length").alias("lengths"))
     )
-    is_hit = F.col("lengths").isNotNull()
+    start, is_hit = F.col("start"), F.col("lengths").isNotNull()
+    last = start + (max(reaches) - _gram_words(max(reaches)))
+    hit = F.struct(start.alias("first"), last.alias("last"), "lengths")
     # A document's first row stays even without a hit, to carry its number of words.
     return (
-        join_lookup(prints, materialize(wanted), ["fingerprint"], "left")
-        .where(is_hit | (F.nvl("number", F.lit(0)) == 0))
+        join_lookup(winnow(texts, reaches), materialize(wanted), ["fingerprint"], "left")
+        .where(is_hit | (start == 0))
         .groupBy("key")
         .agg(
             F.max("n_words").cast("long").alias("n_words"),
-            F.collect_set(F.when(is_hit, F.struct("first", "last", "lengths"))).alias("hits"),
+            F.collect_set(F.when(is_hit, hit)).alias("hits"),
         )
     )
 
@@ -188,7 +222,7 @@ def _extend(texts: DataFrame, hit: DataFrame, windows: DataFrame) -> DataFrame:
 
     def places_around(each: Column) -> Column:
         def starting_at(start: Column) -> Column:
-            return F.transform(each["lengths"], lambda length: span(start - 1, start - 1 + length))
+            return F.transform(each["lengths"], lambda length: span(start, start + length))
 
         return F.flatten(F.transform(F.sequence(each["first"], each["last"]), starting_at))
 
@@ -199,7 +233,8 @@ def _extend(texts: DataFrame, hit: DataFrame, windows: DataFrame) -> DataFrame:
             return F.struct(place.alias("place"), window.alias("window"))
 
         places = F.flatten(F.transform("hits", places_around))
-        return F.transform(F.filter(places, lambda place: place["end"] <= F.size(words)), with_words)
+        within_text = F.filter(places, lambda place: place["end"] <= F.size(words))
+        return F.transform(within_text, with_words)
 
     around_hits = join_lookup(texts, hit.select("key", "hits"), ["key"]).select(
         "key", F.inline(let(_words(), candidates))
