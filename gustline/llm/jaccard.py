@@ -124,31 +124,20 @@ class JaccardJoin:
         each. So a set can't link if too few of its first shingles are among any other's first.
         """
         heads = materialize(self._shingled(texts, partial(_head_length, self.percent)))
+        sets = materialize(_with_set_ids(heads))
         unshared = (
-            heads.select("doc_id", F.explode("shingles").alias("shingle"))
+            without(heads, sets.where("doc_id != set_id"))
+            .select("doc_id", F.explode("shingles").alias("shingle"))
             .groupBy("shingle")
             .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
             .where("holders = 1")
         )
-        described = F.struct("n_shingles", "fingerprint", F.size("shingles").alias("head"))
-        size = F.col("n_shingles")
-        needed = 1 + F.floor(self._least_overlap(size) / _MARGIN_EVERY)
-        sets = materialize(
-            heads.groupBy("doc_id")
-            .agg(F.max(described).alias("set"))
-            .select("doc_id", "set.*")
-            .join(unshared.groupBy("doc_id").count(), "doc_id", "left")
-            .withColumn("may_link", F.col("head") - F.nvl("count", F.lit(0)) >= needed)
-        )
-        firsts = (
-            sets.where((size > 0) & F.col("doc_id").isNotNull())
-            .groupBy("fingerprint")
-            .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-            .where("copies > 1")
-        )
-        set_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id"))
-        return join_lookup(sets, materialize(firsts), ["fingerprint"], "left").select(
-            "doc_id", "n_shingles", "fingerprint", "may_link", set_id.alias("set_id")
+        shared = F.col("head") - F.nvl("count", F.lit(0))
+        needed = 1 + F.floor(self._least_overlap(F.col("n_shingles")) / _MARGIN_EVERY)
+        # The count of an id with several rows may hold shingles of more than one text.
+        may_link = (shared >= needed) | (F.col("rows") > 1)
+        return sets.join(unshared.groupBy("doc_id").count(), "doc_id", "left").select(
+            "doc_id", "n_shingles", "fingerprint", "set_id", may_link.alias("may_link")
         )
 
     def _ordered_sets(self, texts: DataFrame, screened: DataFrame) -> DataFrame:
@@ -199,8 +188,8 @@ class JaccardJoin:
         """Each linked set with the least set of its component."""
         # Every slice meets itself and the slice with half its number, which ties a family together.
         own = _in_tile(members, F.col("slice"), F.lit(0), stored=True, probing=True)
-        halved = F.shiftright("slice", 1)
-        visiting = _in_tile(members.where("slice > 0"), halved, F.lit(0), stored=False, probing=True)
+        later, halved = members.where("slice > 0"), F.shiftright("slice", 1)
+        visiting = _in_tile(later, halved, F.lit(0), stored=False, probing=True)
         roots = self._connect(own.union(visiting))
 
         wide = members.where("n_slices > 2")
@@ -240,6 +229,22 @@ def _head_length(percent: int, size: int) -> int:
     return size - least_overlap + 1 + size // _MARGIN_EVERY
 
 
+def _with_set_ids(heads: DataFrame) -> DataFrame:
+    """One row per document, with the length of its `head` and the least id of an equal set."""
+    described = F.struct("n_shingles", "fingerprint", F.size("shingles").alias("head"))
+    sets = heads.groupBy("doc_id").agg(F.max(described).alias("set"), F.count("*").alias("rows"))
+    sets, has_id = materialize(sets.select("doc_id", "rows", "set.*")), F.col("doc_id").isNotNull()
+    firsts = (
+        sets.where(has_id & (F.col("n_shingles") > 0))
+        .groupBy("fingerprint")
+        .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    return join_lookup(sets, materialize(firsts), ["fingerprint"], "left").select(
+        *sets.columns, F.when(has_id, F.coalesce("first", "doc_id")).alias("set_id")
+    )
+
+
 def _below(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
