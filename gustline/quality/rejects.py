@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.stats import total
+from gustline.operators.lookup import join_lookup
 from gustline.operators.rules import code_list
 from gustline.operators.sampling import sample_per_group
 from gustline.plans.silver import Outcome
@@ -50,7 +51,7 @@ def find_misrouted_turbines(checked: DataFrame) -> DataFrame:
     An hour is lost if a misrouted row was otherwise valid and the hour has no valid row at all.
     """
     route = ["turbine_id", "source_group_id", "expected_source_group_id"]
-    misrouted_hours = (
+    misrouted_hours = materialize(
         checked.where("is_listed AND source_group_id != expected_source_group_id")
         .groupBy(*route, "timestamp")
         .agg(
@@ -58,7 +59,9 @@ def find_misrouted_turbines(checked: DataFrame) -> DataFrame:
             F.bool_or(F.col("error_codes") == MISROUTED_CODE).alias("was_usable"),
         )
     )
-    valid_hours = checked.where("is_valid").select(*TURBINE_HOUR).distinct()
+    in_doubt = materialize(misrouted_hours.where("was_usable").select(*TURBINE_HOUR).distinct())
+    valid_rows = checked.where("is_valid").select(*TURBINE_HOUR)
+    valid_hours = join_lookup(valid_rows, in_doubt, TURBINE_HOUR).distinct()
     return (
         misrouted_hours.join(valid_hours.withColumn("arrived", F.lit(True)), TURBINE_HOUR, "left")
         .groupBy(*route)
