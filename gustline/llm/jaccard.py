@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -26,7 +26,8 @@ from gustline.llm.batches import Words, list_array, pieces
 from gustline.llm.documents import without
 from gustline.llm.prefix_tree import OrderedSet, PrefixTree
 from gustline.operators.components import component_roots
-from gustline.operators.lookup import join_lookup
+from gustline.operators.crowding import by_size, find_crowded
+from gustline.operators.lookup import join_lookup, with_group_stats
 from gustline.sources.scratch import materialize, materialize_only
 
 # The screening looks at one more shingle per so many, beyond the least that is safe.
@@ -125,20 +126,10 @@ class JaccardJoin:
         """
         heads = materialize(self._shingled(texts, partial(_head_length, self.percent)))
         sets = materialize(_with_set_ids(heads))
-        unshared = (
-            without(heads, sets.where("doc_id != set_id"))
-            .select("doc_id", F.explode("shingles").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-            .where("holders = 1")
-        )
-        shared = F.col("head") - F.nvl("count", F.lit(0))
+        shared = _shared(without(heads, sets.where("doc_id != set_id"))).groupBy("doc_id").count()
         needed = 1 + F.floor(self._least_overlap(F.col("n_shingles")) / _MARGIN_EVERY)
-        # The count of an id with several rows may hold shingles of more than one text.
-        may_link = (shared >= needed) | (F.col("rows") > 1)
-        return sets.join(unshared.groupBy("doc_id").count(), "doc_id", "left").select(
-            "doc_id", "n_shingles", "fingerprint", "set_id", may_link.alias("may_link")
-        )
+        may_link = (F.zeroifnull("count") >= needed).alias("may_link")
+        return sets.join(shared, "doc_id", "left").select(*sets.columns, may_link)
 
     def _ordered_sets(self, texts: DataFrame, screened: DataFrame) -> DataFrame:
         """Each set that may link: its shared `elements`, rarest first, and their early `owners`."""
@@ -147,18 +138,12 @@ class JaccardJoin:
         )
         sets = self._shingled(join_lookup(texts, wanted, ["doc_id"]), lambda size: size)
         sets = materialize(sets.where("fingerprint = wanted").select("doc_id", "shingles"))
-        held = sets.select("doc_id", F.explode("shingles").alias("shingle"))
-        shared = (
-            held.groupBy("shingle")
-            .agg(F.count("*").alias("holders"), F.min("doc_id").alias("owner"))
-            .where("holders > 1")
-        )
         # One number sorts by rarity, in powers of two, and then by hash.
         rarity = F.shiftleft(F.floor(F.log2("holders")), 57)
         element = rarity.bitwiseOR(F.shiftrightunsigned("shingle", 7)).alias("element")
         early = F.size("entries") - self._least_overlap(F.col("n_shingles")).cast("int") + 1
         return (
-            held.join(materialize(shared), "shingle")
+            _shared(sets)
             .groupBy("doc_id")
             .agg(F.sort_array(F.collect_set(F.struct(element, "owner"))).alias("entries"))
             .join(screened.select("doc_id", "n_shingles"), "doc_id")
@@ -230,10 +215,9 @@ def _head_length(percent: int, size: int) -> int:
 
 
 def _with_set_ids(heads: DataFrame) -> DataFrame:
-    """One row per document, with the length of its `head` and the least id of an equal set."""
-    described = F.struct("n_shingles", "fingerprint", F.size("shingles").alias("head"))
-    sets = heads.groupBy("doc_id").agg(F.max(described).alias("set"), F.count("*").alias("rows"))
-    sets, has_id = materialize(sets.select("doc_id", "rows", "set.*")), F.col("doc_id").isNotNull()
+    """One row per document, with the least id of an equal set."""
+    sets = heads.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "fingerprint")).alias("set"))
+    sets, has_id = materialize(sets.select("doc_id", "set.*")), F.col("doc_id").isNotNull()
     firsts = (
         sets.where(has_id & (F.col("n_shingles") > 0))
         .groupBy("fingerprint")
@@ -245,6 +229,20 @@ def _with_set_ids(heads: DataFrame) -> DataFrame:
     )
 
 
+def _shared(sets: DataFrame) -> DataFrame:
+    """Each `shingle` of a set that others have too, with its count of `holders` and `owner`."""
+    held = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    stats = {"holders": F.count("*"), "owner": F.min("doc_id")}
+
+    def counted(some: DataFrame, is_crowded: bool) -> DataFrame:
+        if is_crowded:
+            return with_group_stats(some, ["shingle"], *(stats[name].alias(name) for name in stats))
+        equal = Window.partitionBy("shingle")
+        return some.withColumns({name: stats[name].over(equal) for name in stats})
+
+    return by_size(held, find_crowded(held, ["shingle"]), counted).where("holders > 1")
+
+
 def _below(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
