@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.batches import Words, byte_class, pieces
@@ -78,24 +78,37 @@ class QualityModel:
     knots: np.ndarray
     probabilities: np.ndarray
 
-    def score(self, documents: DataFrame) -> DataFrame:
-        """Add or replace `quality`, the probability of label 1, from the whole `text` alone.
+    def score(self, described: DataFrame) -> DataFrame:
+        """Add or replace `quality`, the probability of label 1, from a row's `statistics` alone.
 
-        A null text is scored as an empty one. Repeated rows and all other columns are passed on.
-        Nothing is shuffled.
+        Repeated rows and all other columns are passed on. Nothing is shuffled.
         """
 
         @F.arrow_udf("double")
-        def probability(texts: pa.Array) -> pa.Array:
-            ridge = [self.features.of(block) @ self.weights for block in _blocks(describe(texts))]
-            return pa.array(np.interp(np.concatenate(ridge), self.knots, self.probabilities))
+        def probability(statistics: pa.Array) -> pa.Array:
+            blocks = _blocks(_matrix(statistics))
+            ridge = np.concatenate([self.features.of(block) @ self.weights for block in blocks])
+            return pa.array(np.interp(ridge, self.knots, self.probabilities))
 
-        return documents.withColumn("quality", probability(F.col("text").cast("string")))
+        return described.withColumn("quality", probability("statistics"))
+
+
+def with_statistics(documents: DataFrame) -> DataFrame:
+    """Add or replace the `statistics` of each whole `text`. A null text counts as empty.
+
+    Training and scoring need nothing else, so with these stored no text is read twice or shuffled.
+    """
+
+    @F.arrow_udf("array<double>")
+    def statistics(texts: pa.Array) -> pa.Array:
+        return pa.array(describe(texts).tolist(), pa.list_(pa.float64()))
+
+    return documents.withColumn("statistics", statistics(F.col("text").cast("string")))
 
 
 @scratch_scope()
 def train_quality(
-    documents: DataFrame,
+    described: DataFrame,
     labels: DataFrame,
     *,
     n_features: int = 512,
@@ -103,7 +116,7 @@ def train_quality(
     penalty: float = 0.1,
     seed: int = 0,
 ) -> QualityModel:
-    """Learn from all documents that have a `quality` label of 0 or 1.
+    """Learn from the `statistics` of all documents that have a `quality` label of 0 or 1.
 
     Null and contradictory labels are skipped, and a repeated row counts again. With one class only,
     every document gets that label, and without examples every score is 0.5.
@@ -113,8 +126,8 @@ def train_quality(
         penalty: The weight of the ridge.
     """
     known = materialize(known_labels(labels, "quality"))
-    labelled = join_lookup(documents.select("doc_id", "text"), known, ["doc_id"])
-    examples = materialize(labelled.select("label", _statistics("text").alias("statistics")))
+    labelled = join_lookup(described.select("doc_id", "statistics"), known, ["doc_id"])
+    examples = materialize(labelled.drop("doc_id"))
     spreads = (F.stddev_pop(F.col("statistics")[number]) for number in range(len(STATISTICS)))
     n_examples, *deviations = examples.agg(F.count("*"), *spreads).first()
     # The floor keeps a statistic that hardly varies among the examples from outweighing the rest.
@@ -191,12 +204,8 @@ def _describe_piece(texts: pa.Array) -> np.ndarray:
     )
 
 
-def _statistics(text: str) -> Column:
-    @F.arrow_udf("array<double>")
-    def statistics(texts: pa.Array) -> pa.Array:
-        return pa.array(describe(texts).tolist(), pa.list_(pa.float64()))
-
-    return statistics(F.col(text).cast("string"))
+def _matrix(statistics: pa.Array) -> np.ndarray:
+    return statistics.flatten().to_numpy().reshape(-1, len(STATISTICS))
 
 
 def _blocks(rows: np.ndarray) -> list[np.ndarray]:
@@ -208,8 +217,8 @@ def _designs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of examples, as features and labels."""
     for batch in batches:
-        statistics = batch["statistics"].flatten().to_numpy().reshape(-1, len(STATISTICS))
-        yield from zip(map(features.of, _blocks(statistics)), _blocks(batch["label"].to_numpy()))
+        statistics, labels = _matrix(batch["statistics"]), batch["label"].to_numpy()
+        yield from zip(map(features.of, _blocks(statistics)), _blocks(labels))
 
 
 def _normal_equations(

@@ -12,12 +12,12 @@ from gustline.llm.decontamination import Decontaminator
 from gustline.llm.jaccard import JaccardJoin
 from gustline.llm.line_rules import LineRules
 from gustline.llm.mixing import Mix, Mixer, measure
-from gustline.llm.quality_model import train_quality
+from gustline.llm.quality_model import train_quality, with_statistics
 from gustline.llm.secret_scan import PATTERN_KINDS, SecretScanner, labelled_samples
 from gustline.llm.toxicity import ToxicityModel, train_toxicity
 from gustline.llm.warc import page_index, read_warc, write_warc
 from gustline.sources.dataset import Dataset
-from gustline.sources.scratch import scratch_folder
+from gustline.sources.scratch import materialize, scratch_folder
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +46,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality. A quarter of the labels is held out, to judge the scores by."""
     data, held_out = Dataset(spark, data_dir), _in_fold(2, of=4)
-    documents = data.table("documents")
-    scored = train_quality(documents, data.table("labels").where(~held_out)).score(documents)
+    described = materialize(with_statistics(data.table("documents")).select("doc_id", "statistics"))
+    scored = train_quality(described, data.table("labels").where(~held_out)).score(described)
     return scored.select(*_verdict(F.col("quality"), 0.7, held_out))
 
 

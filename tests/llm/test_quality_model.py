@@ -11,6 +11,7 @@ from gustline.llm.quality_model import (
     describe,
     isotonic_curve,
     train_quality,
+    with_statistics,
 )
 from tests.building import frame, values
 from tests.llm.corpus import ODD_TEXTS, documents_of, identified, prose, with_clashes
@@ -48,7 +49,7 @@ def test_unseen_junk_is_told_from_prose_whatever_the_partitions(spark, rng, monk
     damages = [str.upper, lambda text: text.replace(" ", " | "), lambda text: text[:40] * 9]
     texts = [prose(rng, rng.randrange(40, 200)) for _ in range(400)]
     texts = [text if n % 4 else rng.choice(damages)(text) for n, text in enumerate(texts)]
-    documents = documents_of(spark, texts)
+    documents = with_statistics(documents_of(spark, texts))
     labels = frame(spark, LABELS, [(n, int(n % 4 > 0)) for n in range(300)])
 
     def unseen_scores() -> list[float]:
@@ -66,7 +67,7 @@ def test_unseen_junk_is_told_from_prose_whatever_the_partitions(spark, rng, monk
 )
 def test_odd_rows_and_missing_classes_have_a_score(spark, labels, score):
     rows = [*enumerate(ODD_TEXTS), (None, "long " * 400_000), (1, ""), (1, "")]
-    documents = with_clashes(identified(spark, rows), "quality", "statistics")
+    documents = with_statistics(with_clashes(identified(spark, rows), "quality", "statistics"))
     model = train_quality(documents, frame(spark, LABELS, labels), n_features=32)
     assert values(model.score(documents), "quality") == [score] * len(rows)
     assert model.score(documents.limit(0)).isEmpty()
