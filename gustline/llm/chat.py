@@ -28,9 +28,9 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text`.
 
-    Returns `conv_id`, `part`, `formatted` and `loss_spans`, the code points of the texts spoken in
-    `loss_roles`. A conversation is one row, unless it has more than `turns_per_part` turns. Then it
-    goes on in further parts, each well-formed by itself, so that no task has to hold all of it.
+    Returns `conv_id`, `part`, `n_parts`, `formatted` and `loss_spans`, the code points of the texts
+    spoken in `loss_roles`. A conversation with more than `turns_per_part` turns goes on in further
+    parts, each well-formed by itself, so that no task has to hold all of it.
 
     Turns are sorted by `turn`, nulls last, and ties by role and text. Repeated rows all stay, and
     no text is shortened. A null role or text is empty, and rows without a `conv_id` are one
@@ -45,17 +45,18 @@ def format_conversations(
     rows = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
 
     def collect_parts(some: DataFrame, is_crowded: bool) -> DataFrame:
-        earlier = {"earlier": Running("sum", F.lit(1), "before")}
+        counts = {over: Running("sum", F.lit(1), over) for over in ("before", "all")}
         return (
-            with_running(some, ["conversation"], ["turn"], earlier, in_blocks=is_crowded)
-            .withColumn("part", F.floor(F.nvl("earlier", F.lit(0)) / turns_per_part))
-            .groupBy("conversation", "part")
+            with_running(some, ["conversation"], ["turn"], counts, in_blocks=is_crowded)
+            .withColumn("part", F.floor(F.zeroifnull("before") / turns_per_part))
+            .withColumn("n_parts", F.ceil(F.col("all") / turns_per_part))
+            .groupBy("conversation", "part", "n_parts")
             .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         )
 
     parts = by_size(rows, find_crowded(rows, ["conversation"]), collect_parts)
     rendered = let(_pieces(_messages(F.col("turns")), loss_roles), _render)
-    return parts.select("conversation.conv_id", "part", F.inline(F.array(rendered)))
+    return parts.select("conversation.conv_id", "part", "n_parts", F.inline(F.array(rendered)))
 
 
 def transcript_digests(parts: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def transcript_digests(parts: DataFrame) -> DataFrame:
 
     `turns_sha256` covers each turn's role and text, each followed by a line feed. `loss_sha256`
     covers the texts under the loss mask, which have `loss_chars` code points. SHA-256 can't be
-    merged from pieces, so this check, unlike the formatting, needs a conversation in one task.
+    merged from pieces, so for this check the parts of a long conversation do meet in one task.
     """
     formatted, line_feed = F.col("formatted"), F.lit("\n")
     read = F.struct(
@@ -71,20 +72,27 @@ def transcript_digests(parts: DataFrame) -> DataFrame:
         parse(formatted).alias("turns"),
         masked_texts(formatted, F.col("loss_spans")).alias("masked"),
     )
-    whole = parts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read)).alias("parts"),
+
+    def digests(in_order: Column) -> Column:
+        turns = F.flatten(in_order["turns"])
+        masked = F.array_join(F.flatten(in_order["masked"]), "")
+        lines = F.transform(turns, lambda t: F.concat(t["role"], line_feed, t["text"], line_feed))
+        return F.struct(
+            F.size(turns).cast("long").alias("n_turns"),
+            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+            F.length(masked).cast("long").alias("loss_chars"),
+            F.sha2(masked, 256).alias("loss_sha256"),
+        )
+
+    # A conversation in one part is digested where it is, and its text isn't shuffled again.
+    is_whole = F.col("n_parts") == 1
+    gathered = parts.groupBy("conv_id").agg(
+        F.max(F.when(is_whole, let(F.array(read), digests))).alias("done"),
+        F.sort_array(F.collect_list(F.when(~is_whole, read))).alias("parts"),
         F.sum(F.length(formatted)).alias("formatted_chars"),
     )
-    turns, masked = F.flatten("parts.turns"), F.array_join(F.flatten("parts.masked"), "")
-    lines = F.transform(turns, lambda t: F.concat(t["role"], line_feed, t["text"], line_feed))
-    return whole.select(
-        "conv_id",
-        F.size(turns).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(masked).cast("long").alias("loss_chars"),
-        F.sha2(masked, 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    done = F.coalesce("done", let(F.col("parts"), digests))
+    return gathered.select("conv_id", F.inline(F.array(done)), "formatted_chars")
 
 
 def parse(formatted: Column) -> Column:
