@@ -4,6 +4,9 @@ Follows Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Documen
 (2003). Of the k-grams in every window of words, only the least hash is kept. A window that two
 texts share keeps the same hash in both, so joining these few fingerprints misses none. Each hit is
 then extended to the windows around it, which are compared word for word.
+
+The documents are read once and never shuffled. A Bloom filter of bounded size lets through the
+fingerprints that the benchmark may have, and only these travel on, with the few words around them.
 """
 
 from collections.abc import Sequence
@@ -31,6 +34,8 @@ from gustline.sources.scratch import materialize, materialize_only
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Texts are winnowed in blocks of so many words, so that no row has to carry a whole text.
 _BLOCK_WORDS = 256
+# The Bloom filter has at most 2^20 rows of 64 bits each, however large the benchmark is.
+_SLOT_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -69,9 +74,16 @@ class Decontaminator:
     def _report(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         texts = documents.select(row_key("text").alias("key"), "text")
         windows = materialize(self._windows(benchmark))
-        scanned = materialize(_fingerprint_hits(texts, windows))
-        found = materialize(_extend(texts, scanned.where(F.size("hits") > 0), windows))
-
+        # At most one row per length up to the window size.
+        kinds = windows.select("reach", "length").distinct().collect() or [(1, 1)]
+        reaches, longest = sorted({reach for reach, _ in kinds}), max(length for _, length in kinds)
+        n_shifts = reaches[-1] - _gram_words(reaches[-1]) + 1
+        wanted = materialize(_opening_fingerprints(windows, reaches))
+        suspects = materialize(_sieved(winnow(texts, reaches, n_shifts - 1 + longest), wanted))
+        hits = join_lookup(suspects.where("context IS NOT NULL"), wanted, ["fingerprint"])
+        found = materialize(_extend(hits, n_shifts, windows))
+
+        scanned = suspects.where("start = 0").select("key", "n_words").distinct()
         covered = found.groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places"))
         named = (
             found.select("key", "window")
@@ -119,20 +131,22 @@ class Decontaminator:
         )
 
 
-def winnow(texts: DataFrame, reaches: Sequence[int]) -> DataFrame:
+def winnow(texts: DataFrame, reaches: Sequence[int], context_words: int) -> DataFrame:
     """The fingerprints that stand for all runs of as many words as each of the `reaches`.
 
-    A row has its text's `key` and `n_words`, a `fingerprint`, and the `start` of the first run
-    whose least k-gram that is. Every text has a row that starts at 0, if need be without one.
+    A row has its text's `key` and `n_words`, a `fingerprint`, the `start` of the first run whose
+    least k-gram that is, and the `context` of words from there on. Every text has a row that starts
+    at 0, if need be without a fingerprint.
     """
     longest = max(reaches)
 
-    def in_blocks(hashes: Column) -> Column:
+    def in_blocks(words: Column) -> Column:
         def block(offset: Column) -> Column:
-            own = F.slice(hashes, offset + 1, _BLOCK_WORDS + longest - 1).alias("hashes")
-            return F.struct(F.size(hashes).alias("n_words"), offset.alias("offset"), own)
+            own = F.slice(words, offset + 1, _BLOCK_WORDS + max(longest, context_words) - 1)
+            n_words = F.size(words).cast("long").alias("n_words")
+            return F.struct(n_words, offset.alias("offset"), own.alias("words"))
 
-        return F.transform(_from_zero(F.size(hashes), step=_BLOCK_WORDS), block)
+        return F.transform(_from_zero(F.size(words), step=_BLOCK_WORDS), block)
 
     # With one row per word and one column per neighbour, all the rest runs as generated code.
     places = _from_zero(F.least(F.size("hashes"), F.lit(_BLOCK_WORDS)))
@@ -148,13 +162,15 @@ def winnow(texts: DataFrame, reaches: Sequence[int]) -> DataFrame:
         return F.when(words[reach].isNotNull() & is_new, least)
 
     return (
-        texts.select("key", F.inline(let(_hashes(_words()), in_blocks)))
+        texts.select("key", F.inline(let(_words(), in_blocks)))
+        .withColumn("hashes", _hashes(F.col("words")))
         .withColumn("at", F.explode(places))
         .withColumns(neighbours | {"start": F.col("offset") + F.col("at")})
         .withColumns(minima)
         .withColumn("fingerprint", F.explode(F.array(*map(fingerprint, reaches))))
         .where("fingerprint IS NOT NULL OR start = 0")
-        .select("key", "n_words", "fingerprint", "start")
+        .withColumn("context", F.slice("words", F.col("at") + 1, context_words))
+        .select("key", "n_words", "fingerprint", "start", "context")
     )
 
 
@@ -188,59 +204,54 @@ def _least_gram(hashes: Sequence[Column], reach: int) -> Column:
     return F.least(*grams) if len(grams) > 1 else grams[0]
 
 
-def _fingerprint_hits(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per document: `n_words`, and the `hits` of its fingerprints among those of the benchmark.
-
-    A hit has the `first` and the `last` word at which windows of its `lengths` may start.
-    """
-    # At most one reach per power of two below the window size, and that size itself.
-    reaches = sorted(row.reach for row in windows.select("reach").distinct().collect()) or [1]
+def _opening_fingerprints(windows: DataFrame, reaches: Sequence[int]) -> DataFrame:
+    """Each `fingerprint` of a window's first `reach` words, with the `lengths` of such windows."""
     words = [F.get("hashes", place) for place in range(max(reaches))]
     opening = (F.when(F.col("reach") == reach, _least_gram(words, reach)) for reach in reaches)
-    wanted = (
+    return (
         windows.withColumn("hashes", _hashes(F.split("window", " ")))
         .groupBy(F.coalesce(*opening).alias("fingerprint"))
         .agg(F.collect_set("length").alias("lengths"))
     )
-    start, is_hit = F.col("start"), F.col("lengths").isNotNull()
-    last = start + (max(reaches) - _gram_words(max(reaches)))
-    hit = F.struct(start.alias("first"), last.alias("last"), "lengths")
-    # A document's first row stays even without a hit, to carry its number of words.
+
+
+def _sieved(prints: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The fingerprints that may be wanted, and each text's first row, if only without context."""
+    mixed = F.xxhash64("fingerprint")
+    slot = F.shiftrightunsigned(mixed, 64 - _SLOT_BITS)
+    one, other = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), part.bitwiseAND(63).cast("int"))
+        for part in (mixed, F.shiftright(mixed, 6))
+    )
+    bits = one.bitwiseOR(other)
+    bloom = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("mask"))
+    passes = F.col("mask").bitwiseAND(bits) == bits
     return (
-        join_lookup(winnow(texts, reaches), materialize(wanted), ["fingerprint"], "left")
-        .where(is_hit | (start == 0))
-        .groupBy("key")
-        .agg(
-            F.max("n_words").cast("long").alias("n_words"),
-            F.collect_set(F.when(is_hit, hit)).alias("hits"),
-        )
+        prints.join(F.broadcast(bloom), slot == F.col("slot"), "left")
+        .where(passes | (F.col("start") == 0))
+        .withColumn("context", F.when(passes, F.col("context")))
+        .select(*prints.columns)
     )
 
 
-def _extend(texts: DataFrame, hit: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per document and benchmark `window` that truly stands around a hit: all its `places`."""
+def _extend(hits: DataFrame, n_shifts: int, windows: DataFrame) -> DataFrame:
+    """Per document and benchmark `window` that truly stands around a hit: all its `places`.
 
-    def places_around(each: Column) -> Column:
-        def starting_at(start: Column) -> Column:
-            return F.transform(each["lengths"], lambda length: span(start, start + length))
-
-        return F.flatten(F.transform(F.sequence(each["first"], each["last"]), starting_at))
+    A fingerprint stands for at most `n_shifts` runs, of which its `start` is the first.
+    """
 
-    def candidates(words: Column) -> Column:
-        def with_words(place: Column) -> Column:
-            start, end = place["start"].cast("int"), place["end"].cast("int")
-            window = F.array_join(F.slice(words, start + 1, end - start), " ")
-            return F.struct(place.alias("place"), window.alias("window"))
+    def shifted_by(shift: Column) -> Column:
+        def candidate(length: Column) -> Column:
+            start, words = F.col("start") + shift, F.slice("context", shift + 1, length)
+            window = F.when(shift + length <= F.size("context"), F.array_join(words, " "))
+            return F.struct(span(start, start + length).alias("place"), window.alias("window"))
 
-        places = F.flatten(F.transform("hits", places_around))
-        within_text = F.filter(places, lambda place: place["end"] <= F.size(words))
-        return F.transform(within_text, with_words)
+        return F.transform("lengths", candidate)
 
-    around_hits = join_lookup(texts, hit.select("key", "hits"), ["key"]).select(
-        "key", F.inline(let(_words(), candidates))
-    )
+    candidates = F.flatten(F.transform(_from_zero(F.lit(n_shifts)), shifted_by))
+    distinct_windows = materialize(windows.select("window").distinct())
     return (
-        join_lookup(around_hits, materialize(windows.select("window").distinct()), ["window"])
+        join_lookup(hits.select("key", F.inline(candidates)), distinct_windows, ["window"])
         .groupBy("key", "window")
         .agg(F.collect_set("place").alias("places"))
     )

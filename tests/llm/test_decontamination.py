@@ -57,9 +57,17 @@ def test_every_occurrence_of_every_window_is_found(spark, rng, either_route):
         assert row["n_hit"] == len(hit)
 
 
+def test_a_window_is_found_wherever_the_blocks_are_cut(spark, rng):
+    items = [prose(rng, 13), prose(rng, 11)]
+    texts = [f"{'x ' * before}{item} x" for before in range(235, 260) for item in items]
+    benchmark = frame(spark, BENCHMARK, enumerate(items))
+    report = Decontaminator().report(documents_of(spark, texts), benchmark)
+    assert [n_hit for _, n_hit in values(report, "doc_id", "n_hit")] == [13, 11] * 25
+
+
 def test_winnowing_keeps_about_two_hashes_in_seven(spark, rng):
     text = frame(spark, "key int, text string", [(1, prose(rng, 7000))])
-    assert 1850 < winnow(text, [13]).count() < 2150
+    assert 1850 < winnow(text, [13], context_words=1).count() < 2150
 
 
 def test_a_twentieth_of_the_words_contaminates(spark, rng):
