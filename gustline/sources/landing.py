@@ -19,8 +19,6 @@ from gustline.sources.scratch import cached
 from gustline.telemetry import RESCUED, TEXT_FIELDS
 
 FILE_VERSION = ["source_file", "source_file_modified_at"]
-# How Spark's file stream names listed files: Hadoop's wildcard matching can't cope with a colon.
-_EXACT_PATHS = {"__globPaths__": "false"}
 
 
 class LandingFolder:
@@ -40,19 +38,20 @@ class LandingFolder:
 
     def read_lines(self, paths: Sequence[str]) -> DataFrame:
         """The lines of some files, named by the `path` that `versions` gives."""
-        return self._lines(self.spark.read.load(list(paths), "text", **_EXACT_PATHS))
+        return self._lines(self.spark.read.text([_without_wildcards(path) for path in paths]))
 
     def read_plain_lines(self, path: str) -> DataFrame:
         """The lines of one UTF-8 file whose name misleads Spark's text reader. It is read whole.
 
-        That reader takes a name such as `a.csv.gz` for a promise of compression, and a local file
-        system can't work out the name of the checksum file for one with a colon.
+        That reader takes a name such as `a.csv.gz` for a promise of compression. A colon in a name
+        defeats Hadoop's wildcard matching, and its search for a local checksum file.
         """
-        unchecked = {
+        literally = {
+            "__globPaths__": "false",
             "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "fs.file.impl.disable.cache": "true",
         }
-        file = self.spark.read.load(path, "binaryFile", **_EXACT_PATHS, **unchecked)
+        file = self.spark.read.load(path, "binaryFile", **literally)
         text = F.regexp_replace(F.validate_utf8(F.col("content").cast("string")), r"\A\uFEFF", "")
         lines = F.explode(F.split(text, r"\r\n?|\n")).alias("line")
         return file.select(*self._version(), F.lit(True).alias("in_first_block"), lines)

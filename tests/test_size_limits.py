@@ -10,7 +10,6 @@ from tests.comparing import assert_same_rows, run_sql, started_together
 # Between them, these reach every such route.
 SIZE_DEPENDENT = [
     "correlated_peer_groups",
-    "gap_adjusted_averages",
     "sigma_clipped_anomalies",
     "backfill_merge",
     "silver_rejects",
@@ -35,3 +34,8 @@ def results(request, spark, awkward_dir):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_size_limits_change_no_result(results, name, awkward_dir):
     assert_same_rows(results[name].result(), run_sql(statement(name), awkward_dir))
+
+
+@pytest.mark.parametrize("name", ["gap_adjusted_averages"])
+def test_the_iterative_fit_equals_the_direct_one(results, spark, name, awkward_dir):
+    assert_same_rows(results[name].result(), dataset_queries()[name](spark, awkward_dir))
