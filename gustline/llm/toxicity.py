@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from gustline.llm.batches import Words, byte_class, list_array, pieces
 from gustline.llm.documents import known_labels, sample_by_id, without
-from gustline.operators.lookup import join_lookup, with_group_stats
+from gustline.operators.lookup import join_lookup
 from gustline.sources.scratch import materialize, scratch_scope
 
 _TOKEN_BYTES = byte_class(b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256)))
@@ -234,8 +234,10 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
 
     stored = materialize(examples.withColumn("shingles", least_shingles("text")))
     held = stored.select("doc_id", "label", F.explode("shingles").alias("shingle"))
-    ranked = with_group_stats(held, ["label", "shingle"], F.min("doc_id").alias("first"))
-    return without(stored, ranked.where("doc_id != first")).select("text", "label")
+    keys = ["label", "shingle"]
+    families = held.groupBy(*keys).agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
+    members = join_lookup(held, materialize(families.where("size > 1")), keys)
+    return without(stored, members.where("doc_id != first")).select("text", "label")
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
