@@ -152,6 +152,8 @@ class Table:
             self.overwrite(rows, by=by)
             return
         ranged, partitions = _laid_out(rows, by)
+        if unmatched := set(ranged.columns) ^ set(self._stored().columns):
+            raise ValueError(f"rows and table {self.name} differ in {', '.join(sorted(unmatched))}")
         with self._staging.attempt(whole=False) as path:
             parts = self._write(ranged.hint("rebalance", *partitions), partitions, path)
             for part in sorted(set(covering).difference(parts)):

@@ -108,6 +108,13 @@ def test_the_next_write_completes_an_interrupted_swap(spark, table, monkeypatch,
     assert values(table.read(), "value") == list("abcde")
 
 
+def test_parts_of_another_layout_are_refused(spark, table):
+    rows = frame(spark, DATED, [(1, "a", MONDAY)])
+    table.overwrite(rows, by=[DAY])
+    with pytest.raises(ValueError, match="differ in key, turbine_id, turbine_range"):
+        table.replace_parts(rows.withColumnRenamed("key", "turbine_id"))
+
+
 def test_replaced_files_are_deleted_only_if_this_run_wrote_them(spark, table, monkeypatch):
     table.overwrite(spark.range(1))
     monkeypatch.setattr(staging, "_OWN_FOLDERS", set())
