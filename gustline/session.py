@@ -31,6 +31,8 @@ _PREFERRED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Logger files are a few KB, and telemetry compresses so well that 4 MB is a million rows.
     "spark.sql.files.openCostInBytes": "256k",
+    # A Python worker keeps the memory of its largest batch, and 10,000 texts make a large one.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # The status board's state grows with the fleet, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
