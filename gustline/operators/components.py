@@ -4,28 +4,40 @@ Uses the alternating large-star and small-star steps of Kiveris et al., "Connect
 MapReduce and Beyond" (2014). They never add edges, and need few passes even for long chains.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.operators.lookup import join_lookup
 from gustline.sources.scratch import Rolling
 
+_EDGES_PER_TASK = 500_000
+
+_Store = Callable[[DataFrame], DataFrame]
+
 
 def component_roots(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Each `node` with its component's least node, the `root`. Roots themselves get no row."""
     oriented = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     graph, minima = Rolling(), Rolling()
     stars = graph.store(oriented.where("high != low").distinct())
-    while not _are_stars(stars):
-        stars = graph.store(_large_star(stars, minima))
-        stars = graph.store(_small_star(stars, minima))
+    # No step adds an edge, so a graph that is small for its session stays in few tasks and files.
+    n_tasks = stars.count() // _EDGES_PER_TASK + 1
+
+    def store_minima(rows: DataFrame) -> DataFrame:
+        return minima.store(rows.coalesce(n_tasks))
+
+    while not _branching_nodes(stars).coalesce(n_tasks).isEmpty():
+        for step in (_large_star, _small_star):
+            stars = graph.store(step(stars, store_minima).coalesce(n_tasks))
     return stars.toDF("node", "root")
 
 
-def _large_star(edges: DataFrame, scratch: Rolling) -> DataFrame:
+def _large_star(edges: DataFrame, store: _Store) -> DataFrame:
     """Connect each node's higher neighbours to its lowest neighbour, or else to itself."""
     both_ways = edges.union(edges.select("low", "high")).toDF("node", "neighbour")
-    lowest = scratch.store(both_ways.groupBy("node").agg(F.min("neighbour").alias("lowest")))
+    lowest = store(both_ways.groupBy("node").agg(F.min("neighbour").alias("lowest")))
     return (
         join_lookup(both_ways, lowest, ["node"])
         .where("neighbour > node")
@@ -33,10 +45,10 @@ def _large_star(edges: DataFrame, scratch: Rolling) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame, scratch: Rolling) -> DataFrame:
+def _small_star(edges: DataFrame, store: _Store) -> DataFrame:
     """Connect each node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    lowest = scratch.store(edges.groupBy("high").agg(F.min("low").alias("lowest")))
+    lowest = store(edges.groupBy("high").agg(F.min("low").alias("lowest")))
     return (
         join_lookup(edges, lowest, ["high"])
         .select(moved.alias("high"), F.col("lowest").alias("low"))
@@ -44,8 +56,8 @@ def _small_star(edges: DataFrame, scratch: Rolling) -> DataFrame:
     )
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other neighbour."""
+def _branching_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that have a lower neighbour and another one. Without any, all are in stars."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("edges"))
-    return nodes.where("is_high = 1 AND edges > 1").isEmpty()
+    return nodes.where("is_high = 1 AND edges > 1")
