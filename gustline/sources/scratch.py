@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.session import is_local
-from gustline.sources.storage import TemporaryFolder
+from gustline.sources.storage import TemporaryFolder, create_marker, exists, move
 
 _CLEAN_UP: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
@@ -66,6 +66,30 @@ def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
         return _written(build(), spark, folder)
 
 
+def materialize_apart(rows: DataFrame, column: str) -> DataFrame:
+    """Materialize rows in a folder per value of a column, so that a filter on it skips the rest."""
+    spark = rows.sparkSession
+    return _written(rows, spark, scratch_folder(spark), by=[column]).select(*rows.columns)
+
+
+def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The lasting Parquet table at a path, which is built unless an earlier run completed it.
+
+    A failed build leaves nothing at the path. Anything else that is found there is refused.
+    """
+    marker = f"{path}/_COMPLETE"
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} exists, but isn't a completed result")
+        with scratch_scope():
+            attempt = TemporaryFolder(spark, f"{path}/../_staging")
+            before_removal(attempt.remove)
+            _written(build(), spark, attempt.path)
+            move(spark, f"{attempt.path}/rows", path)
+            create_marker(spark, marker)
+    return spark.read.parquet(path)
+
+
 class Rolling:
     """The state of a loop. Each one is materialized, and removed once the next one is."""
 
@@ -73,15 +97,22 @@ class Rolling:
         self._folder: TemporaryFolder | None = None
 
     def store(self, rows: DataFrame) -> DataFrame:
-        previous, self._folder = self._folder, _new_folder(rows.sparkSession)
-        stored = _written(rows, rows.sparkSession, self._folder.path)
+        return self.store_only(rows.sparkSession, lambda: rows)
+
+    def store_only(self, spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+        """Store what a function builds, and remove the scratch that it needed on the way."""
+        previous, self._folder = self._folder, _new_folder(spark)
+        with scratch_scope():
+            stored = _written(build(), spark, self._folder.path)
         if previous:
             previous.remove()
         return stored
 
 
-def _written(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _written(
+    rows: DataFrame, spark: SparkSession, folder: str, by: list[str] | None = None
+) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", partitionBy=by)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

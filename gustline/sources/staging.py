@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from gustline.sources.storage import TemporaryFolder, entry_names, resolve
+from gustline.sources.storage import TemporaryFolder, entry_names, exists, move, resolve
 
 # What this application has moved into place: for each folder of files, the hash of their names,
 # which hold the id of the write. Only such folders are ever deleted.
@@ -35,13 +35,13 @@ class Staging:
         folder = TemporaryFolder(self._spark, self._attempts)
         try:
             yield f"{folder.path}/{'whole' if whole else 'parts'}"
-            self._move(folder.path, self._ready)
+            move(self._spark, folder.path, self._ready)
         finally:
             folder.remove()
 
     def is_ready(self) -> bool:
         """Whether complete files wait to be moved into place."""
-        return self._exists(self._ready)
+        return exists(self._spark, self._ready)
 
     @contextmanager
     def moving_in(self, *, is_own: bool) -> Iterator[None]:
@@ -49,15 +49,15 @@ class Staging:
         aside = f"{self._replaced}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
         parts = [f"/{part}" for part in self.partitions(f"{self._ready}/parts")]
         moves = {f"{self._ready}/parts{part}": part for part in parts}
-        if self._exists(f"{self._ready}/whole"):
+        if exists(self._spark, f"{self._ready}/whole"):
             moves[f"{self._ready}/whole"] = ""
         for source, part in moves.items():
             target = self._location + part
-            if self._exists(target):
+            if exists(self._spark, target):
                 files = self._files_in(target)
                 self._retire(target, f"{aside}/files{part}", files in _OWN_FOLDERS)
                 _OWN_FOLDERS.discard(files)
-            self._move(source, target)
+            move(self._spark, source, target)
             if is_own and (files := self._files_in(target)):
                 _OWN_FOLDERS.add(files)
         yield
@@ -79,14 +79,4 @@ class Staging:
             file_system, path = resolve(self._spark, folder)
             file_system.delete(path, True)
         else:
-            self._move(folder, aside)
-
-    def _exists(self, folder: str) -> bool:
-        file_system, path = resolve(self._spark, folder)
-        return file_system.exists(path)
-
-    def _move(self, source: str, target: str) -> None:
-        (file_system, old), (_, new) = resolve(self._spark, source), resolve(self._spark, target)
-        file_system.mkdirs(new.getParent())
-        if file_system.exists(new) or not file_system.rename(old, new):
-            raise OSError(f"cannot move {source} to {target}")
+            move(self._spark, folder, aside)

@@ -15,6 +15,19 @@ def entry_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[st
     return [status.getPath().getName() for status in _entries(spark, folder, pattern)]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, target = resolve(spark, path)
+    return file_system.exists(target)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that isn't taken yet."""
+    (file_system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     file_system, target = resolve(spark, path)
     file_system.mkdirs(target)

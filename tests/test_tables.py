@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gustline import Warehouse
 from gustline.sources import scratch, staging
 from gustline.sources.scratch import Rolling, materialize, scratch_folder, scratch_scope
-from gustline.sources.staging import Staging
 from gustline.telemetry import DAY
 from tests.building import at, frame, values
 
@@ -92,7 +91,7 @@ def test_a_write_that_fails_half_way_leaves_the_old_rows(spark, table, write):
 @pytest.mark.parametrize("moves_done", [1, 2])
 def test_the_next_write_completes_an_interrupted_swap(spark, table, monkeypatch, moves_done):
     table.upsert(frame(spark, DATED, [(1, "a", MONDAY), (2, "b", TUESDAY)]), ["key"])
-    move, moves = Staging._move, []
+    move, moves = staging.move, []
 
     def move_until_crash(*args):
         if len(moves) == moves_done:
@@ -100,7 +99,7 @@ def test_the_next_write_completes_an_interrupted_swap(spark, table, monkeypatch,
         moves.append(move(*args))
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
-        patch.setattr(Staging, "_move", move_until_crash)
+        patch.setattr(staging, "move", move_until_crash)
         table.upsert(frame(spark, DATED, [(3, "c", MONDAY), (4, "d", TUESDAY)]), ["key"])
     with pytest.raises(LookupError, match="being swapped"):
         table.read()
