@@ -20,7 +20,7 @@ from gustline.plans.validation import parse, validate
 from gustline.session import run_together
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet
-from gustline.sources.scratch import materialize, scratch_scope
+from gustline.sources.scratch import materialize, materialize_apart, scratch_scope
 from gustline.sources.warehouse import Warehouse
 from gustline.telemetry import (
     DATED_HOUR,
@@ -82,7 +82,8 @@ class Cleaned(NamedTuple):
 @scratch_scope()
 def publish_silver(warehouse: Warehouse, raw: DataFrame, fleet: Fleet, settings: Settings) -> None:
     """Clean raw rows and replace the measurements, rejects and gaps tables with the result."""
-    publish_ledger(warehouse, materialize(build_ledger(raw, fleet, settings)), fleet, settings)
+    ledger = materialize_apart(build_ledger(raw, fleet, settings), "outcome")
+    publish_ledger(warehouse, ledger, fleet, settings)
 
 
 def read_silver(warehouse: Warehouse) -> Cleaned:
