@@ -4,7 +4,9 @@ Only new and revised texts are ever tokenized. A batch takes back what its docum
 adds what they count now, and applies the difference to the last totals.
 """
 
+import operator
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from uuid import uuid4
 
 import pyarrow as pa
@@ -12,11 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.vocabularies import Vocabulary
-from gustline.sources.storage import create_marker, entry_names
+from gustline.sources.scratch import materialize, scratch_scope
+from gustline.sources.storage import create_marker, entry_names, exists
 
 _GROUP = ("source", "lang", "tokenizer")
 _TOTALS = "source string, lang string, tokenizer string, n_documents long, n_tokens long"
 _ENTRIES = f"doc_id long, {_TOTALS}"
+# The ids that a batch touches are looked up as at most 2^5 + 1 ranges.
+_RANGE_BITS = 5
 
 
 def count_tokens(documents: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
@@ -44,17 +49,25 @@ class TokenLedger:
 
     A batch is written under a name of its own, and counts only once an empty file of that name
     stands in `commits`. So a failed attempt changes nothing, and a repeated one is skipped.
-    Finding what a document counted before scans the earlier entries, which hold no text.
+
+    Entries hold no text and are sorted by id. To find what its documents counted before, a batch
+    reads only the Parquet pages that overlap its own ranges of ids.
+
+    Args:
+        balance_every: After so many batches, one also stores every document's net count. Later
+            ones start from these balances, so their work doesn't grow with the ledger's age.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, *, balance_every: int = 32) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.balance_every = balance_every
 
     def totals(self) -> DataFrame:
         """`n_documents` and `n_tokens` per `source`, `lang` and `tokenizer`, nulls included."""
         return self._read("totals", _TOTALS, list(self._commits().values())[-1:])
 
+    @scratch_scope()
     def commit(
         self, batch_id: int, counts: DataFrame | None = None, deleted: DataFrame | None = None
     ) -> bool:
@@ -76,19 +89,32 @@ class TokenLedger:
             raise ValueError(f"batch {batch_id} is older than the ledger's last batch")
         earlier, name = list(commits.values()), f"{batch_id}-{uuid4().hex}"
         nothing = self._read("entries", _ENTRIES, [])
-
-        added = nothing if counts is None else _as_entries(counts)
-        deleted = nothing if deleted is None else deleted
-        history = self._read("entries", _ENTRIES, earlier)
-        entries = added.unionByName(_reversals(history, added, deleted)) if earlier else added
-        entries.write.parquet(self._path(name, "entries"))
-
-        changes = self._read("entries", _ENTRIES, [name]).drop("doc_id")
-        totals = _net(self._read("totals", _TOTALS, earlier[-1:]).unionByName(changes), _GROUP)
-        totals.write.parquet(self._path(name, "totals"))
+        history, n_unbalanced = self._history(earlier)
+
+        entries = nothing if counts is None else _as_entries(counts)
+        if earlier:
+            # Stored, or the texts would be tokenized again to learn which ids they revise.
+            added, deleted = materialize(entries), nothing if deleted is None else deleted
+            entries = added.unionByName(_reversals(history, added, deleted))
+        entries.sortWithinPartitions("doc_id").write.parquet(self._path(name, "entries"))
+
+        changes = self._read("entries", _ENTRIES, [name])
+        totals = self._read("totals", _TOTALS, earlier[-1:]).unionByName(changes.drop("doc_id"))
+        _net(totals, _GROUP).write.parquet(self._path(name, "totals"))
+        if n_unbalanced + 1 >= self.balance_every:
+            balances = _net(history.unionByName(changes), ("doc_id", *_GROUP))
+            balances.sort("doc_id").write.parquet(self._path(name, "balances"))
         create_marker(self.spark, f"{self.folder}/commits/{name}")
         return True
 
+    def _history(self, batches: Sequence[str]) -> tuple[DataFrame, int]:
+        """The last balances together with all later entries, and how many batches wrote these."""
+        balanced, later = list(batches), []
+        while balanced and not exists(self.spark, self._path(balanced[-1], "balances")):
+            later.append(balanced.pop())
+        balances = self._read("balances", _ENTRIES, balanced[-1:])
+        return balances.unionByName(self._read("entries", _ENTRIES, later)), len(later)
+
     def _commits(self) -> dict[int, str]:
         """The names of the committed batches, by ascending id."""
         names = entry_names(self.spark, f"{self.folder}/commits")
@@ -127,12 +153,25 @@ def _reversals(history: DataFrame, added: DataFrame, deleted: DataFrame) -> Data
         deleted.select(F.col("doc_id").cast("long")).distinct(), allowMissingColumns=True
     )
     is_touched = F.expr("doc_id = id AND (revised IS NULL OR revised = tokenizer)")
-    standing = history.join(touched.withColumnRenamed("doc_id", "id"), is_touched, "left_semi")
+    touched = materialize(touched.where("doc_id IS NOT NULL"))
+    nearby = history.where(_in_ranges_of(touched))
+    standing = nearby.join(touched.withColumnRenamed("doc_id", "id"), is_touched, "left_semi")
     return _net(standing, ("doc_id", *_GROUP)).withColumns(
         {name: -F.col(name) for name in ("n_documents", "n_tokens")}
     )
 
 
+def _in_ranges_of(ids: DataFrame) -> Column:
+    """A condition that every listed `doc_id` meets, and by which Parquet can skip pages."""
+    ends = F.min("doc_id"), F.max("doc_id")
+    least, greatest = ids.agg(*ends).first()
+    if least is None:
+        return F.lit(False)
+    shift = max((greatest - least).bit_length() - _RANGE_BITS, 0)
+    ranges = ids.groupBy(F.shiftright("doc_id", shift)).agg(*ends).collect()
+    return reduce(operator.or_, (F.col("doc_id").between(low, high) for _, low, high in ranges))
+
+
 def _net(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum signed entries, and drop the keys that have no document left."""
     sums = (F.sum(name).alias(name) for name in ("n_documents", "n_tokens"))

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from gustline.llm import token_counts
 from gustline.llm.token_counts import TokenLedger, count_tokens
@@ -84,3 +85,37 @@ def test_empty_batches_rivals_and_rows_without_an_id(spark, ledger):
     rows = [(1, "v", "a", None, 3), (1, "v", "b", None, 4), *[(None, "v", "b", None, 10)] * 2]
     ledger.commit(1, frame(spark, COUNTS, rows))
     assert values(ledger.totals()) == [("b", None, "v", 3, 24)]
+
+
+def test_a_revision_is_counted_only_once(spark, ledger):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def n_tokens(doc_id):
+        calls.add(1)
+        return doc_id
+
+    ledger.commit(0, counts_of(spark, dict.fromkeys(range(10), 1)))
+    revised = counts_of(spark, dict.fromkeys(range(4), 0))
+    ledger.commit(1, revised.withColumn("n_tokens", n_tokens("doc_id")))
+    assert values(ledger.totals(), "n_documents", "n_tokens") == [(10, 12)]
+    assert calls.value == 4
+
+
+def test_batches_before_the_last_balances_are_not_read_again(spark, tmp_path):
+    ids = [-(2**63), -1, 0, 5, 2**40, 2**63 - 1]
+    ledger = TokenLedger(spark, str(tmp_path), balance_every=2)
+    ledger.commit(0, counts_of(spark, dict.fromkeys([*ids, None], 10)))
+    ledger.commit(1, counts_of(spark, {ids[0]: 1, ids[-1]: 2}), counts_of(spark, {0: 0}))
+    # Deliberately corrupted for the test, so that any read of them would fail.
+    for file in tmp_path.glob("batches/*/entries/*.parquet"):
+        file.write_bytes(b"not parquet")
+
+    ledger.commit(2, counts_of(spark, {ids[0]: 100, 0: 1000}), counts_of(spark, {ids[-1]: 0}))
+    ledger.commit(3, deleted=counts_of(spark, {5: 0, None: 0}))
+    assert values(ledger.totals(), "n_documents", "n_tokens") == [(5, 1130)]
+
+
+def counts_of(spark, tokens_by_id: dict):
+    rows = [(doc_id, "v", "web", "en", n_tokens) for doc_id, n_tokens in tokens_by_id.items()]
+    return frame(spark, COUNTS, rows)
