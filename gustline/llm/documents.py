@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.llm.expressions import one_bit
 from gustline.operators.lookup import join_lookup
 from gustline.sources.scratch import materialize
 
@@ -16,10 +17,12 @@ def row_key(*content: str) -> Column:
 
 def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose `doc_id` isn't listed, with all their columns. Null ids stay."""
-    listed = materialize(ids.select("doc_id").distinct().withColumn("is_listed", F.lit(True)))
-    packed = documents.select("doc_id", F.struct("*").alias("document"))
-    unlisted = join_lookup(packed, listed, ["doc_id"], "left").where("is_listed IS NULL")
-    return unlisted.select("document.*")
+    return _looked_up(documents, ids).where("is_listed IS NOT TRUE").select("document.*")
+
+
+def among(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is listed, with all their columns. Null ids go."""
+    return _looked_up(documents, ids).where("is_listed").select("document.*")
 
 
 def sample_by_id(rows: DataFrame, size: int) -> DataFrame:
@@ -41,3 +44,17 @@ def known_labels(labels: DataFrame, name: str) -> DataFrame:
         .where("label = highest")
         .drop("highest")
     )
+
+
+def _looked_up(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each `document`, and whether it `is_listed`, which may be null where it isn't.
+
+    The list travels as one bit mask per 64 consecutive ids. Where ids are dense, that lets a list
+    up to 64 times as long be broadcast, so that the texts need no shuffle to meet it.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    slot, bit = F.shiftright(doc_id, 6).alias("slot"), one_bit(doc_id)
+    masks = materialize(ids.groupBy(slot).agg(F.bit_or(bit).alias("mask")))
+    packed = documents.select(slot, "doc_id", F.struct("*").alias("document"))
+    is_listed = (F.col("mask").bitwiseAND(bit) != 0).alias("is_listed")
+    return join_lookup(packed, masks, ["slot"], "left").select("document", is_listed)

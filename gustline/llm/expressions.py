@@ -44,6 +44,11 @@ def one_to(last: Column) -> Column:
     return F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
 
 
+def one_bit(number: Column) -> Column:
+    """A long with only that bit set which the number's last six bits name."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+
+
 def gram_hashes(words: Column, width: int) -> Column:
     """A 64-bit hash of every run of `width` consecutive words, in order."""
     starts = one_to(F.size(words) - (width - 1))

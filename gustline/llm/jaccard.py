@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from gustline.llm.batches import Words, list_array, pieces
-from gustline.llm.documents import without
+from gustline.llm.documents import among, without
 from gustline.llm.prefix_tree import OrderedSet, PrefixTree
 from gustline.operators.components import component_roots
 from gustline.operators.crowding import by_size, find_crowded
@@ -133,11 +133,12 @@ class JaccardJoin:
 
     def _ordered_sets(self, texts: DataFrame, screened: DataFrame) -> DataFrame:
         """Each set that may link: its shared `elements`, rarest first, and their early `owners`."""
-        wanted = screened.where("may_link AND doc_id = set_id").select(
-            "doc_id", F.col("fingerprint").alias("wanted")
-        )
-        sets = self._shingled(join_lookup(texts, wanted, ["doc_id"]), lambda size: size)
-        sets = materialize(sets.where("fingerprint = wanted").select("doc_id", "shingles"))
+        wanted = screened.where("may_link AND doc_id = set_id")
+        # Only an id with several rows has to say which of their sets it stands for.
+        chosen = wanted.where("is_repeated").select("doc_id", F.col("fingerprint").alias("chosen"))
+        texts = join_lookup(among(texts, wanted), chosen, ["doc_id"], "left")
+        sets = self._shingled(texts, lambda size: size).where("(fingerprint = chosen) IS NOT FALSE")
+        sets = materialize(sets.select("doc_id", "shingles"))
         # One number sorts by rarity, in powers of two, and then by hash.
         rarity = F.shiftleft(F.floor(F.log2("holders")), 57)
         element = rarity.bitwiseOR(F.shiftrightunsigned("shingle", 7)).alias("element")
@@ -216,8 +217,10 @@ def _head_length(percent: int, size: int) -> int:
 
 def _with_set_ids(heads: DataFrame) -> DataFrame:
     """One row per document, with the least id of an equal set."""
-    sets = heads.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "fingerprint")).alias("set"))
-    sets, has_id = materialize(sets.select("doc_id", "set.*")), F.col("doc_id").isNotNull()
+    largest = F.max(F.struct("n_shingles", "fingerprint")).alias("set")
+    sets = heads.groupBy("doc_id").agg(largest, (F.count("*") > 1).alias("is_repeated"))
+    sets = materialize(sets.select("doc_id", "set.*", "is_repeated"))
+    has_id = F.col("doc_id").isNotNull()
     firsts = (
         sets.where(has_id & (F.col("n_shingles") > 0))
         .groupBy("fingerprint")
