@@ -23,6 +23,7 @@ from gustline.llm.expressions import (
     lower_ascii,
     matches,
     merged_spans,
+    one_bit,
     one_to,
     or_empty,
     span,
@@ -65,11 +66,25 @@ class Decontaminator:
         0 with exclusive ends; `n_hit`, their words; `items`, the ids of the items whose windows
         occur, sorted as strings; and `contaminated`.
         """
-        return materialize_only(documents.sparkSession, lambda: self._report(documents, benchmark))
+        spark = documents.sparkSession
+        return materialize_only(spark, lambda: self._report(documents, benchmark).drop("content"))
 
     def decontaminate(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The documents, with all their columns, except those with a contaminated id."""
-        return without(documents, self.report(documents, benchmark).where("contaminated"))
+        """The documents, with all their columns, except those with a contaminated id.
+
+        A document without an id is judged by its own text.
+        """
+
+        def named(content: Column) -> Column:
+            return F.coalesce("doc_id", content).alias("doc_id")
+
+        def contaminated() -> DataFrame:
+            report = self._report(documents, benchmark)
+            return report.where("contaminated").select(named(F.col("content")))
+
+        ids = materialize_only(documents.sparkSession, contaminated)
+        rows = documents.select(named(F.xxhash64("text")), F.struct("*").alias("row"))
+        return without(rows, ids).select("row.*")
 
     def _report(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         texts = documents.select(row_key("text").alias("key"), "text")
@@ -81,13 +96,14 @@ class Decontaminator:
         wanted = materialize(_opening_fingerprints(windows, reaches))
         suspects = materialize(_sieved(winnow(texts, reaches, n_shifts - 1 + longest), wanted))
         hits = join_lookup(suspects.where("context IS NOT NULL"), wanted, ["fingerprint"])
-        found = materialize(_extend(hits, n_shifts, windows))
+        items = materialize(windows.groupBy("window").agg(F.collect_set("item").alias("items")))
+        found = materialize(_extend(hits, n_shifts, items.select("window")))
 
         scanned = suspects.where("start = 0").select("key", "n_words").distinct()
         covered = found.groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places"))
         named = (
-            found.select("key", "window")
-            .join(windows.select("window", "item"), "window")
+            join_lookup(found.select("key", "window"), items, ["window"])
+            .select("key", F.explode("items").alias("item"))
             .groupBy("key")
             .agg(F.sort_array(F.collect_set("item")).alias("items"))
         )
@@ -96,7 +112,7 @@ class Decontaminator:
             scanned.join(covered, "key", "left")
             .join(named, "key", "left")
             .select(
-                "key.doc_id",
+                "key.*",
                 "n_words",
                 F.coalesce(merged_spans(F.col("places")), F.array()).alias("spans"),
                 F.coalesce("items", F.array()).alias("items"),
@@ -219,11 +235,7 @@ def _sieved(prints: DataFrame, wanted: DataFrame) -> DataFrame:
     """The fingerprints that may be wanted, and each text's first row, if only without context."""
     mixed = F.xxhash64("fingerprint")
     slot = F.shiftrightunsigned(mixed, 64 - _SLOT_BITS)
-    one, other = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), part.bitwiseAND(63).cast("int"))
-        for part in (mixed, F.shiftright(mixed, 6))
-    )
-    bits = one.bitwiseOR(other)
+    bits = one_bit(mixed).bitwiseOR(one_bit(F.shiftright(mixed, 6)))
     bloom = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("mask"))
     passes = F.col("mask").bitwiseAND(bits) == bits
     return (
@@ -234,7 +246,7 @@ def _sieved(prints: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _extend(hits: DataFrame, n_shifts: int, windows: DataFrame) -> DataFrame:
+def _extend(hits: DataFrame, n_shifts: int, distinct_windows: DataFrame) -> DataFrame:
     """Per document and benchmark `window` that truly stands around a hit: all its `places`.
 
     A fingerprint stands for at most `n_shifts` runs, of which its `start` is the first.
@@ -249,7 +261,6 @@ def _extend(hits: DataFrame, n_shifts: int, windows: DataFrame) -> DataFrame:
         return F.transform("lengths", candidate)
 
     candidates = F.flatten(F.transform(_from_zero(F.lit(n_shifts)), shifted_by))
-    distinct_windows = materialize(windows.select("window").distinct())
     return (
         join_lookup(hits.select("key", F.inline(candidates)), distinct_windows, ["window"])
         .groupBy("key", "window")

@@ -88,3 +88,10 @@ def test_either_table_may_be_empty(spark):
     unhit = Decontaminator().report(documents, benchmark.limit(0))
     assert values(unhit) == [(0, 2, [], [], 0, False)]
     assert Decontaminator().report(documents.limit(0), benchmark).isEmpty()
+
+
+def test_documents_without_an_id_are_judged_each_by_its_own_text(spark, rng):
+    item, clean = prose(rng, 20), prose(rng, 20)
+    documents = identified(spark, [(None, item), (None, clean), (None, None)])
+    kept = Decontaminator().decontaminate(documents, frame(spark, BENCHMARK, [(1, item)]))
+    assert values(kept, "text") == [None, clean]
