@@ -101,7 +101,7 @@ class Mixer:
         budget: The size of the mix, as a multiple of all documents' words.
         max_epochs: How often a document may be used. What a source can't supply within that is
             shared among the others by weight.
-        max_sources: A node of the tree holds one count per source, so more are refused.
+        max_sources: The root of the tree holds one count per source, so more are refused.
     """
 
     budget: float = 1.0
@@ -181,7 +181,7 @@ class Mixer:
         """The `shard` of every source's every `block`."""
         n_blocks = sources.agg(F.sum("quota")).first()[0] or 0
         n_shards = max(1, math.ceil(n_blocks / self.blocks_per_shard))
-        shares = split_quotas(sources, n_shards, self.seed).where("count > 0")
+        shares = split_quotas(sources, n_shards, self.seed)
         last = F.col("first") + F.col("count") - 1
         permuted = F.col("turn").cast("decimal(18,0)") * _PRIME + self._hash("number")
         return (
@@ -197,40 +197,45 @@ class Mixer:
 def split_quotas(sources: DataFrame, n_shards: int, seed: int) -> DataFrame:
     """Deal each `quota` of the sources with `number` 0, 1, ... to shards of equal size, at random.
 
-    Returns, per `shard` and `number`, the `count` of blocks and the `first` of their turns. A
-    source's turns run from 0 to its quota, and each belongs to exactly one shard.
+    Returns, per `shard` and `number`, the `first` of their turns and their `count`. A source's
+    turns run from 0 to its quota, and each belongs to exactly one shard. A node lists only the
+    sources that it has blocks of, so no level has more entries than there are blocks.
     """
-    counts = F.sort_array(F.collect_list(F.struct("number", "quota")))["quota"].cast("array<long>")
-    nodes = sources.agg(counts.alias("counts")).select(
-        F.lit(0).alias("shard"),
-        F.lit(n_shards).alias("width"),
-        F.array_repeat(F.lit(0).cast("long"), F.size("counts")).alias("firsts"),
-        "counts",
-    )
+    whole = _share(F.col("number"), F.lit(0), F.col("quota"))
+    root = sources.where("quota > 0").agg(F.sort_array(F.collect_list(whole)).alias("shares"))
+    nodes = root.select(F.lit(0).alias("shard"), F.lit(n_shards).alias("width"), "shares")
     for level in range(1, (n_shards - 1).bit_length() + 1):
         nodes = nodes.select(F.inline(_children(seed)))
         if level % _LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition("shard")
-    shares = F.arrays_zip(F.col("firsts").alias("first"), F.col("counts").alias("count"))
-    return nodes.select("shard", F.posexplode(shares).alias("number", "share")).select(
-        "shard", "number", "share.*"
-    )
+    return nodes.select("shard", F.inline("shares"))
+
+
+def _share(number: Column, first: Column, count: Column) -> Column:
+    first, count = first.cast("long"), count.cast("long")
+    return F.struct(number.alias("number"), first.alias("first"), count.alias("count"))
 
 
 def _children(seed: int) -> Column:
     """The two halves of a node that spans `width` shards from `shard` on, or a leaf itself."""
-    names = ("shard", "width", "firsts", "counts")
-    shard, width, firsts, counts = map(F.col, names)
-    half = F.shiftright(width, 1)
+    names = ("shard", "width", "shares")
+    shard, width, shares = map(F.col, names)
+    half, counts = F.shiftright(width, 1), shares["count"]
 
-    def node(*values: Column) -> Column:
+    def node(start: Column, size: Column, dealt: Column) -> Column:
+        values = start, size, F.filter(dealt, lambda share: share["count"] > 0)
         return F.struct(*(value.alias(name) for value, name in zip(values, names)))
 
-    def halves(left: Column) -> Column:
-        later = F.zip_with(firsts, left, lambda first, taken: first + taken)
-        right = F.zip_with(counts, left, lambda count, taken: count - taken)
+    def opening(share: Column, taken: Column) -> Column:
+        return _share(share["number"], share["first"], taken)
+
+    def rest(share: Column, taken: Column) -> Column:
+        return _share(share["number"], share["first"] + taken, share["count"] - taken)
+
+    def halves(taken: Column) -> Column:
         return F.array(
-            node(shard, half, firsts, left), node(shard + half, width - half, later, right)
+            node(shard, half, F.zip_with(shares, taken, opening)),
+            node(shard + half, width - half, F.zip_with(shares, taken, rest)),
         )
 
     room = let(array_total(counts), lambda n: F.floor(n / width) * half + F.least(n % width, half))
