@@ -9,6 +9,7 @@ text passes them unchanged and is then left out of the mix, since it has no word
 pass together and are mixed once. An empty table gives an empty result.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,15 @@ from gustline.llm.decontamination import Decontaminator
 from gustline.llm.jaccard import JaccardJoin
 from gustline.llm.queries import rotating_mix, toxicity_model
 from gustline.llm.secret_scan import SecretScanner, labelled_samples
+from gustline.session import build_session
 from gustline.sources.dataset import Dataset
-from gustline.sources.scratch import materialize_only
+from gustline.sources.scratch import Rolling, write_once
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are likelier toxic than not."""
-    return toxicity_model(docs, Dataset(spark, sf_dir).table("labels")).remove_toxic(docs)
+    """Drop the documents that are likelier toxic than not, as learned from the labelled table."""
+    data = Dataset(spark, sf_dir)
+    return toxicity_model(data.table("documents"), data.table("labels")).remove_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +65,35 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`."""
-    docs = Dataset(spark, sf_dir).table("documents")
+    """Apply all stages to `documents`. Scratch never holds more than two stages' results."""
+    docs, results = Dataset(spark, sf_dir).table("documents"), Rolling()
     for _, stage in STAGES:
-        docs = materialize_only(spark, partial(stage, spark, docs, sf_dir))
+        docs = results.store_only(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep each stage's result in a subfolder of its name, and return them all.
+
+    Stages that are already complete there are skipped, so a run that was stopped resumes where it
+    was. A folder therefore belongs to one input: take a new one when the tables change.
+    """
+    docs, results = Dataset(spark, sf_dir).table("documents"), {}
+    for name, stage in STAGES:
+        build = partial(stage, spark, docs, sf_dir)
+        docs = results[name] = write_once(spark, f"{folder}/{name}", build)
+    return results
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Publish from the command line, and print how many rows each stage leaves."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the stages' results")
+    options = parser.parse_args(arguments)
+    for name, rows in publish(build_session(), options.data, options.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
