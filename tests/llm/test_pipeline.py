@@ -1,5 +1,9 @@
 """The whole pipeline on a corpus with planted cases, all made up for the test."""
 
+from pathlib import Path
+
+import pytest
+
 import corpus_pipeline
 from gustline.sources.scratch import materialize
 from tests.building import frame, values
@@ -51,3 +55,40 @@ def test_an_empty_corpus_gives_empty_shards(spark, tmp_path):
     shards = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], []))
     assert shards.isEmpty()
     assert {"doc_id", "text", "shard", "position"} <= set(shards.columns)
+
+
+def test_toxicity_is_learned_from_the_labelled_table_whatever_is_filtered(spark, rng, tmp_path):
+    def row(doc_id: int, is_toxic: bool) -> tuple:
+        return doc_id, prose(rng, 100) + " zworg yxkul zworg" * is_toxic, None, None, None
+
+    labels = [(n, int(n >= 200)) for n in range(240)]
+    folder = write_tables(spark, tmp_path, [row(*label) for label in labels], labels, [])
+    fresh = frame(spark, DOCUMENTS, [row(1000, True), row(1001, False)])
+    assert values(corpus_pipeline.remove_toxic(spark, fresh, folder), "doc_id") == [1001]
+
+
+def test_a_run_leaves_only_its_last_result_in_scratch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda _, docs, __: docs)] * 3)
+    folder = write_tables(spark, tmp_path, [(1, "a", None, None, 1)], [], [])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert values(corpus_pipeline.run(spark, folder), "doc_id") == [1]
+    assert len(set(shared.iterdir()) - before) == 1
+
+
+def test_publishing_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(_, docs, __):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise OSError("a crash made up for the test")
+        return docs.union(docs)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name in "abc"])
+    folder = write_tables(spark, tmp_path, [(1, "a", None, None, 1)], [], [])
+    with pytest.raises(OSError, match="made up"):
+        corpus_pipeline.publish(spark, folder, f"{folder}/output")
+    results = corpus_pipeline.publish(spark, folder, f"{folder}/output")
+    assert {name: rows.count() for name, rows in results.items()} == {"a": 2, "b": 4, "c": 8}
+    assert calls == [1, 2, 2, 4]
