@@ -61,26 +61,33 @@ def array_total(values: Column, term: Callable[[Column], Column] = lambda value:
 
 
 def running_totals(numbers: Column) -> Column:
-    """For each element, the sum up to and including it.
+    """For each element, the sum up to and including it."""
+    return running_states(numbers, F.lit(0), "long", lambda total, number: total + number)
 
-    Appending copies an array, so the sums are built in blocks of about the root of their number.
+
+def running_states(
+    elements: Column, start: Column, state_type: str, step: Callable[[Column, Column], Column]
+) -> Column:
+    """For each element, the state that a fold from `start` has reached after it.
+
+    Appending copies an array, so the states are built in blocks of about the root of their number.
     """
 
-    def extended(totals: Column, block: Column) -> Column:
+    def extended(states: Column, block: Column) -> Column:
         continued = F.aggregate(
             block,
-            F.slice(totals, -1, 1),
-            lambda sums, number: F.array_append(sums, F.element_at(sums, -1) + number),
+            F.slice(states, -1, 1),
+            lambda some, element: F.array_append(some, step(F.element_at(some, -1), element)),
         )
-        return F.concat(totals, F.slice(continued, 2, F.size(block)))
+        return F.concat(states, F.slice(continued, 2, F.size(block)))
 
     def in_blocks(values: Column) -> Column:
         width = F.sqrt(F.size(values)).cast("int") + 1
         blocks = F.transform(one_to(width), lambda n: F.slice(values, (n - 1) * width + 1, width))
-        zero = F.array(F.lit(0)).cast("array<long>")
-        return F.slice(F.aggregate(blocks, zero, extended), 2, F.size(values))
+        first = F.array(start).cast(f"array<{state_type}>")
+        return F.slice(F.aggregate(blocks, first, extended), 2, F.size(values))
 
-    return let(numbers, in_blocks)
+    return let(elements, in_blocks)
 
 
 def merged_spans(spans: Column) -> Column:

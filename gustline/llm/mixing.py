@@ -23,6 +23,7 @@ from gustline.llm.expressions import (
     let,
     matches,
     or_empty,
+    running_states,
 )
 from gustline.operators.lookup import join_lookup
 from gustline.operators.running import Running, with_running
@@ -204,8 +205,9 @@ def split_quotas(sources: DataFrame, n_shards: int, seed: int) -> DataFrame:
     whole = _share(F.col("number"), F.lit(0), F.col("quota"))
     root = sources.where("quota > 0").agg(F.sort_array(F.collect_list(whole)).alias("shares"))
     nodes = root.select(F.lit(0).alias("shard"), F.lit(n_shards).alias("width"), "shares")
+    children = F.inline(_children(seed))
     for level in range(1, (n_shards - 1).bit_length() + 1):
-        nodes = nodes.select(F.inline(_children(seed)))
+        nodes = nodes.select(children)
         if level % _LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition("shard")
     return nodes.select("shard", F.inline("shares"))
@@ -250,14 +252,16 @@ def multivariate_hypergeometric(counts: Column, n_drawn: Column, seed: Column) -
         return F.struct(taken.alias("taken"), pool.alias("pool"), to_draw.alias("to_draw"))
 
     def next_kind(so_far: Column, count: Column) -> Column:
-        taken, pool, to_draw = so_far["taken"], so_far["pool"], so_far["to_draw"]
+        # The pool shrinks with every kind that has items, so each of those gets a seed of its own.
+        pool, to_draw = so_far["pool"], so_far["to_draw"]
         return let(
-            _hypergeometric(pool, count, to_draw, F.xxhash64(seed, F.size(taken))),
-            lambda hits: state(F.array_append(taken, hits), pool - count, to_draw - hits),
+            _hypergeometric(pool, count, to_draw, F.xxhash64(seed, pool)),
+            lambda hits: state(hits, pool - count, to_draw - hits),
         )
 
-    start = state(F.array().cast("array<long>"), array_total(counts), n_drawn)
-    return F.aggregate(counts, start, next_kind)["taken"]
+    start = state(F.lit(0), array_total(counts), n_drawn)
+    state_type = "struct<taken:long,pool:long,to_draw:long>"
+    return running_states(counts, start, state_type, next_kind)["taken"]
 
 
 def _hypergeometric(pool: Column, marked: Column, n_drawn: Column, seed: Column) -> Column:
