@@ -77,7 +77,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     scanner = SecretScanner.train(labelled_samples(documents))
-    return scanner.scan(documents).select(
+    return scanner.scan(documents, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),

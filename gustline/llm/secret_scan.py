@@ -88,13 +88,16 @@ class SecretScanner:
         table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
         return F.aggregate(_pair_codes(run), F.lit(0.0), lambda total, pair: total + table[pair])
 
-    def spans(self, text: Column) -> Column:
+    def spans(self, text: Column, *, whole_matches: bool = False) -> Column:
         """Every secret's `kind`, `start` and exclusive `end` in code points, by start and kind.
 
         - `assign`: the value, of six characters or more, given to a password, token or key.
         - `access`: an access key id.
         - `hex`: 24 or more lower-case hexadecimal digits.
         - `random`: a run that the models find random, unless a pattern found exactly that span.
+
+        Args:
+            whole_matches: Start an `assign` span at the name that the value is given to.
         """
 
         def looks_random(run: Column) -> Column:
@@ -109,19 +112,21 @@ class SecretScanner:
                 _located(whole, "hex", _HEX),
                 _located(whole, "random", run, looks_random),
             )
-            return let(F.sort_array(found), _without_echoes)
+            secrets = let(F.sort_array(found), _without_echoes)
+            return F.sort_array(F.transform(secrets, _whole_match)) if whole_matches else secrets
 
         return F.transform(
             let(or_empty(text), in_order),
             lambda each: F.struct(*(each[name].alias(name) for name in ("kind", "start", "end"))),
         )
 
-    def scan(self, documents: DataFrame) -> DataFrame:
+    def scan(self, documents: DataFrame, *, whole_matches: bool = False) -> DataFrame:
         """Add or replace `secrets`: the spans of each row's whole `text`, and none for a null.
 
         Repeated rows and all other columns are passed on. Nothing is shuffled.
         """
-        return documents.withColumn("secrets", F.explode(F.array(self.spans(F.col("text")))))
+        spans = self.spans(F.col("text"), whole_matches=whole_matches)
+        return documents.withColumn("secrets", F.explode(F.array(spans)))
 
     def redact(self, documents: DataFrame, placeholder: str = "[SECRET]") -> DataFrame:
         """Replace each stretch of secrets in `text`. Other texts, nulls included, stay the same."""
@@ -236,19 +241,28 @@ def _located(
     """
 
     def placed(values: Column, accepted: Column) -> Column:
+        whole = matches(text, pattern) if group else values
         steps = F.zip_with(
             F.slice(F.split(text, pattern), 1, F.size(values)),
-            matches(text, pattern) if group else values,
+            whole,
             lambda before, match: F.length(before) + F.length(match),
         )
-        spans = F.zip_with(
+        lengths = F.zip_with(
             values,
+            whole,
+            lambda value, match: F.struct(
+                F.length(value).alias("value"), F.length(match).alias("match")
+            ),
+        )
+        spans = F.zip_with(
+            lengths,
             running_totals(steps),
-            lambda value, end: F.struct(
-                (end - F.length(value)).alias("start"),
+            lambda length, end: F.struct(
+                (end - length["value"]).alias("start"),
                 F.lit(KINDS.index(kind)).alias("rank"),
                 end.alias("end"),
                 F.lit(kind).alias("kind"),
+                (end - length["match"]).alias("match_start"),
             ),
         )
         wanted = F.filter(spans, lambda _, number: accepted[number])
@@ -262,6 +276,10 @@ def _located(
     )
 
 
+def _whole_match(secret: Column) -> Column:
+    return secret.withField("start", secret["match_start"])
+
+
 def _without_echoes(spans: Column) -> Column:
     """Drop the models' spans that a pattern found too. Sorted spans have those just before them."""
 

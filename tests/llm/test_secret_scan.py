@@ -3,9 +3,11 @@
 import random
 import re
 import string
+from hashlib import sha256
 
 import pytest
 
+from gustline.llm.queries import secret_spans
 from gustline.llm.secret_scan import SecretScanner, labelled_samples
 from tests.building import frame, values
 from tests.llm.corpus import (
@@ -95,3 +97,19 @@ def test_overlapping_secrets_are_redacted_once_and_all_else_stays(spark, scanner
     ]
     assert not runs_python(redacted)
     assert scanner.scan(documents.limit(0)).isEmpty()
+
+
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    expected = {
+        "𝒳 Token = 'abcdef'": "assign:2:17",
+        f"secret:{'0a' * 12}": "assign:0:31,hex:7:31",
+        f"AKIA{'Z' * 11}TOKEN=abcdef": "access:0:20,assign:15:27",
+        "token=short": "",
+        None: "",
+    }
+    documents_of(spark, list(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = by_id(secret_spans(spark, str(tmp_path)))
+    for number, spans in enumerate(expected.values()):
+        assert rows[number]["base_sha256"] == sha256(spans.encode()).hexdigest()
+        assert rows[number]["n_assign"] == spans.count("assign")
+        assert set(spans.split(",")) <= set(rows[number]["spans"].split(","))
