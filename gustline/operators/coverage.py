@@ -39,13 +39,24 @@ class Span:
     def hours(self) -> int:
         return 0 if self.first_hour is None else self.last_hour - self.first_hour + 1
 
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"first_hour": self.first, "last_hour": self.last})
+
 
 class LazySpan:
-    """A span that is found by a subquery of the plan that uses it, and so starts no job."""
+    """A span that is found by the plan that uses it, and so starts no job.
+
+    It is joined as one row: a subquery is planned on its own, and may compute its input again.
+    """
 
     def __init__(self, rows: DataFrame) -> None:
-        bounds = rows.agg(F.array(F.min("timestamp"), F.max("timestamp"))).scalar()
-        self.first, self.last = hour_number(bounds[0]), hour_number(bounds[1])
+        self._bounds = rows.agg(
+            hour_number(F.min("timestamp")).alias("first_hour"),
+            hour_number(F.max("timestamp")).alias("last_hour"),
+        )
+
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        return rows.crossJoin(F.broadcast(self._bounds))
 
 
 def expected_hours(entities: DataFrame, span: Span | LazySpan) -> DataFrame:
@@ -56,9 +67,9 @@ def expected_hours(entities: DataFrame, span: Span | LazySpan) -> DataFrame:
     begin = F.greatest(first - midnight, F.lit(0))
     end = F.least(last + 1 - midnight, F.lit(HOURS_PER_DAY))
     # A register is small enough to be read by a few tasks, but each of its rows becomes many.
+    spread = entities.repartition(shuffle_partitions(entities.sparkSession), *entities.columns)
     return (
-        entities.repartition(shuffle_partitions(entities.sparkSession), *entities.columns)
-        .withColumns({"first_hour": span.first, "last_hour": span.last})
+        span.added_to(spread)
         .withColumn("measurement_date", F.explode(days))
         .withColumn("expected", _bit(end) - _bit(begin))
         .drop("first_hour", "last_hour")

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.session import CROWD_ROWS, shuffle_partitions
+from gustline.session import CROWD_ROWS, TASK_ROWS, shuffle_partitions
 
 # The sample is just large enough for a key at the limit to show up about this often.
 _HITS_AT_LIMIT = 100
@@ -74,6 +74,26 @@ def find_crowded(rows: DataFrame, keys: Sequence[str]) -> CrowdedKeys | None:
     return CrowdedKeys(keys, spark.createDataFrame(listing))
 
 
+def find_crowded_lazily(rows: DataFrame, keys: Sequence[str]) -> CrowdedKeys:
+    """The keys with more than `spark.gustline.crowdRows` rows. This starts no job.
+
+    The plan that uses them counts all rows and no sample, so that every use finds the same keys.
+    """
+    counts = rows.groupBy(*(F.col(key).alias(f"crowded_{key}") for key in keys))
+    slices = F.ceil(F.count("*") / CROWD_ROWS.of(rows.sparkSession)).alias("slices")
+    return CrowdedKeys(keys, counts.agg(slices).where("slices > 1"))
+
+
+def gathered(rows: DataFrame, keys: Sequence[str], row_count: int = 0) -> DataFrame:
+    """Shuffle rows by keys, into enough partitions to sort `row_count` rows without spilling."""
+    tasks = math.ceil(row_count / TASK_ROWS.of(rows.sparkSession))
+    # Left to merge partitions by their compressed size, Spark would put millions of rows in each.
+    if tasks > 1:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(max(tasks, cores), *keys)
+    return rows.repartition(*keys)
+
+
 def by_size(
     rows: DataFrame, crowded: CrowdedKeys | None, compute: Callable[[DataFrame, bool], DataFrame]
 ) -> DataFrame:

@@ -6,13 +6,12 @@ partition picks the same winner.
 """
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.stats import total
-from gustline.operators.crowding import CrowdedKeys
+from gustline.operators.crowding import CrowdedKeys, gathered
 from gustline.session import CROWD_ROWS, shuffle_partitions
 
 COPIES = "duplicate_count"
@@ -73,7 +72,8 @@ def mark_latest(
     recency: Sequence[str],
     *,
     competes: Column,
-    crowded: CrowdedKeys | Literal["any"] | None,
+    crowded: CrowdedKeys | None,
+    row_count: int = 0,
 ) -> DataFrame:
     """Keep every row, and add `is_latest` and, for winners, `duplicate_count`.
 
@@ -85,17 +85,16 @@ def mark_latest(
         within: The remaining columns of the key.
         competes: Which rows may win and are counted. The others only pass through.
         crowded: Groups too large for one task. Their copies first compete within their lanes,
-            and only the best of each goes on to meet the others. 'any' treats all groups so.
+            and only the best of each goes on to meet the others.
+        row_count: The number of rows, if known, to size the shuffle by.
     """
     rows = rows.withColumns({"is_latest": competes, COPIES: F.lit(1).cast("bigint")})
     rows = rows.withColumn(LANE, F.lit(0))
-    if crowded == "any":
-        rows = _compete(_in_short_lanes(rows), group, within, recency)
-    elif crowded is not None:
+    if crowded is not None:
         ordinary, crowd = crowded.split(rows)
         rows = ordinary.unionByName(_compete(_in_short_lanes(crowd), group, within, recency))
     finals = rows.withColumn(LANE, F.when(~F.col("is_latest"), F.col(LANE)))
-    return _compete(finals.repartition(*group, LANE), group, within, recency)
+    return _compete(gathered(finals, [*group, LANE], row_count), group, within, recency)
 
 
 def _in_short_lanes(rows: DataFrame) -> DataFrame:

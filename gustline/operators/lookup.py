@@ -12,6 +12,8 @@ from gustline.session import BROADCAST_BYTES
 from gustline.sources.scratch import materialize
 
 _WORD_BYTES = 8
+# How many times larger than its files a table is taken to be in memory.
+_EXPANSION = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -24,6 +26,11 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(size).first()[0]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """About how much memory the rows take, judged by Spark's statistics. This starts no job."""
+    return _EXPANSION * int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

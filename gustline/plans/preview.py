@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.plans.gold import ROW_COUNTS, flag_anomalies, summarise
-from gustline.plans.silver import clean
+from gustline.plans.silver import clean, clean_keys
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet
 from gustline.telemetry import AVERAGE
@@ -27,7 +27,8 @@ class Preview(NamedTuple):
 def preview(raw: DataFrame, fleet: Fleet, settings: Settings) -> Preview:
     """Apply the publishing jobs' own rules to raw rows."""
     cleaned = clean(raw, fleet, settings)
-    summary = summarise(*cleaned, settings=settings)
+    reported = clean_keys(raw, fleet, settings, "power_output", lazily=True)
+    summary = summarise(*reported, settings=settings)
     return Preview(*cleaned, summary, flag_anomalies(summary, settings))
 
 

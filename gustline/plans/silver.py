@@ -11,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.parsing import parse_number
 from gustline.operators.coverage import LazySpan, Span, missing_hours
-from gustline.operators.crowding import find_crowded
+from gustline.operators.crowding import find_crowded, find_crowded_lazily
 from gustline.operators.dedupe import COPIES, LANE, mark_latest
 from gustline.operators.impute import circular_mean, fill_nulls, lower_median
 from gustline.operators.rules import Rule, broken_codes, code_list
@@ -20,7 +21,7 @@ from gustline.plans.validation import parse, validate
 from gustline.session import run_together
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet
-from gustline.sources.scratch import materialize, materialize_apart, scratch_scope
+from gustline.sources.scratch import computed_once, materialize, materialize_apart, scratch_scope
 from gustline.sources.warehouse import Warehouse
 from gustline.telemetry import (
     DATED_HOUR,
@@ -94,21 +95,28 @@ def read_silver(warehouse: Warehouse) -> Cleaned:
 def clean(raw: DataFrame, fleet: Fleet, settings: Settings) -> Cleaned:
     """Clean raw rows lazily: this starts no job, stores nothing and needs no scratch folder.
 
-    Every use of a result computes it anew, and without a look at the data all keys are treated as
-    possibly crowded. So where several results are wanted, `publish_silver` is cheaper.
+    Every use of a result computes it anew. So where several are wanted, `publish_silver` or
+    `clean_keys` is cheaper.
     """
     ledger = decide(parse(raw, settings), fleet, settings, lazily=True)
     measurements = measurements_of(ledger, settings)
     return Cleaned(measurements, rejects_of(ledger, settings), gaps_of(measurements, fleet))
 
 
-def clean_keys(raw: DataFrame, fleet: Fleet, settings: Settings, *values: str) -> Cleaned:
-    """Like `clean`, but for reports: it stores only the keys, the codes and the named values."""
-    ledger = build_ledger(raw, fleet, settings).select(*DATED_HOUR, *values, "error_codes")
-    stored, codes = materialize(ledger), F.col("error_codes")
+def clean_keys(
+    raw: DataFrame, fleet: Fleet, settings: Settings, *values: str, lazily: bool = False
+) -> Cleaned:
+    """Like `clean`, but for reports: it stores only the keys, the codes and the named values.
+
+    Args:
+        lazily: Store nothing and start no job. A plan that uses all three results cleans once.
+    """
+    ledger = decide(parse(raw, settings), fleet, settings, lazily=lazily)
+    ledger = ledger.select(*DATED_HOUR, *values, "error_codes")
+    stored, codes = (computed_once if lazily else materialize)(ledger), F.col("error_codes")
     measurements = stored.where(codes == "").drop(codes)
     rejects = stored.where(codes != "").withColumn("validation_errors", code_list(codes))
-    gaps = gaps_of(measurements, fleet, Span.of(measurements))
+    gaps = gaps_of(measurements, fleet, None if lazily else Span.of(measurements))
     return Cleaned(measurements, rejects.drop(codes), gaps)
 
 
@@ -138,15 +146,17 @@ def decide(
         lazily: Whether to do without measuring the fleet and sampling the rows.
     """
     keep = [*keep, *_load_of(parsed)]
-    needed = (*_PLACE, *_ARRIVAL, *RAW_TEXTS, *READINGS, "error_codes", "is_valid", *keep)
+    checked = validate(parsed, fleet.unmeasured() if lazily else fleet, settings)
     ranked = mark_latest(
-        validate(parsed, fleet.unmeasured() if lazily else fleet, settings).select(*needed),
+        _each_field_once(checked, keep),
         group=TURBINE_DAY,
         within=["timestamp"],
         recency=[*RECENCY, *keep],
         competes=F.col("is_valid"),
-        crowded="any" if lazily else find_crowded(parsed, TURBINE_DAY),
+        crowded=(find_crowded_lazily if lazily else find_crowded)(parsed, TURBINE_DAY),
+        row_count=0 if lazily else parsed.count(),
     )
+    ranked = with_readings(ranked, F.col("is_valid"))
     filled = fill_nulls(ranked, [*TURBINE_DAY, LANE], FILLS, among=F.col("is_latest"))
 
     is_invalid, has_lost = ~F.col("is_valid"), ~F.col("is_latest")
@@ -163,7 +173,9 @@ def decide(
         .when(is_reject, Outcome.UNFILLABLE.value)
         .otherwise(Outcome.ACCEPTED.value)
     )
-    texts = (F.when(is_reject, F.col(text)).alias(text) for text in RAW_TEXTS)
+    sent = {text: F.col(text) for text in RAW_TEXTS}
+    sent["raw_timestamp"] = F.coalesce("raw_timestamp", F.col("timestamp").cast("string"))
+    texts = (F.when(is_reject, text).alias(name) for name, text in sent.items())
     return filled.select(
         *MEASUREMENT_COLUMNS, outcome.alias("outcome"), codes.alias("error_codes"), *texts, *keep
     )
@@ -247,6 +259,20 @@ def valid_copies(checked: DataFrame) -> DataFrame:
     return checked.where("is_valid").select(*TURBINE_HOUR, DAY, *RECENCY, *GROUPS, *READINGS)
 
 
+def with_readings(rows: DataFrame, is_valid: Column | bool = True) -> DataFrame:
+    """Parse the readings again, from texts that crossed a shuffle anyway since they break ties.
+
+    The texts of valid rows have been checked, and need only be cast.
+    """
+    texts = {reading: F.col(f"raw_{reading}") for reading in READINGS}
+    return rows.withColumns(
+        {
+            reading: F.when(F.lit(is_valid), text.try_cast("double")).otherwise(parse_number(text))
+            for reading, text in texts.items()
+        }
+    )
+
+
 def complete(winners: DataFrame, *apart: str) -> DataFrame:
     """The winners of whole turbine-days, filled, without those that are unfillable.
 
@@ -269,6 +295,26 @@ def unfilled_readings() -> dict[str, Column]:
     }
 
 
+def _each_field_once(checked: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """What the shuffle carries: readings as text only, and a time's text only if it doesn't parse.
+
+    The columns that a file's rows have in common stand side by side, where they compress as one.
+    """
+    return checked.select(
+        DAY,
+        *GROUPS,
+        *_ARRIVAL,
+        "is_valid",
+        "source_file",
+        *keep,
+        "error_codes",
+        F.when(F.isnull("timestamp"), F.col("raw_timestamp")).alias("raw_timestamp"),
+        "raw_turbine_id",
+        *TURBINE_HOUR,
+        *(f"raw_{reading}" for reading in READINGS),
+    )
+
+
 def _load_of(rows: DataFrame) -> list[str]:
     """The column that names each row's load, if the rows come from the raw table."""
     return [LOAD_ID] if LOAD_ID in rows.columns else []

@@ -23,6 +23,8 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.gustline.broadcastBytes", 64 * 1024 * 1024)
 # A key with no more rows than this is never spread over several tasks.
 CROWD_ROWS = Limit("spark.gustline.crowdRows", 100_000)
+# A shuffle whose rows are sorted afterwards is cut into partitions of about this many rows.
+TASK_ROWS = Limit("spark.gustline.taskRows", 500_000)
 # The most cells of a turbine-by-hour or turbine-by-turbine matrix that one task builds.
 MATRIX_CELLS = Limit("spark.gustline.matrixCells", 1_000_000)
 

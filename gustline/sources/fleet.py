@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.stats import ceil_div
-from gustline.operators.lookup import join_lookup, measured_bytes
-from gustline.session import configure
+from gustline.operators.lookup import estimated_bytes, join_lookup, measured_bytes
+from gustline.session import BROADCAST_BYTES, configure
 
 
 def source_group(turbines_per_file: int) -> Column:
@@ -53,7 +53,9 @@ class Fleet:
 
 class _UnmeasuredFleet(Fleet):
     def describe(self, rows: DataFrame, *columns: Column | str, how: str = "inner") -> DataFrame:
-        return rows.join(self.register.select("turbine_id", *columns), "turbine_id", how)
+        lookup = self.register.select("turbine_id", *columns)
+        is_small = estimated_bytes(lookup) <= BROADCAST_BYTES.of(rows.sparkSession)
+        return rows.join(F.broadcast(lookup) if is_small else lookup, "turbine_id", how)
 
 
 class _NumberedFleet(Fleet):

@@ -8,8 +8,9 @@ from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gustline.session import is_local
+from gustline.session import is_local, shuffle_partitions
 from gustline.sources.storage import TemporaryFolder, create_marker, exists, move
 
 _CLEAN_UP: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
@@ -116,6 +117,17 @@ def _written(
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Share rows among the branches of one plan, through a shuffle. This starts no job.
+
+    Spark reuses a shuffle only if all branches ask it for the same rows and columns. So each row
+    crosses it packed into one value, which keeps the branches' filters and projections behind it.
+    """
+    packed = rows.select(F.array(F.struct("*")).alias("row"), F.spark_partition_id().alias("task"))
+    moved = packed.repartitionById(shuffle_partitions(rows.sparkSession), F.col("task"))
+    return moved.select(F.inline("row"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share rows among the actions of a block. Lost partitions are recomputed from lineage."""
