@@ -9,6 +9,7 @@ import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,3 +103,29 @@ def by_size(
         return compute(rows, False)
     ordinary, crowd = crowded.split(rows)
     return compute(ordinary, False).unionByName(compute(crowd, True))
+
+
+@dataclass(frozen=True)
+class Gathering:
+    """One shuffle by coarse keys, for all aggregates and windows whose own keys include these.
+
+    Neighbouring rows stay together and so compress well, and nothing is sorted before the shuffle.
+    """
+
+    keys: Sequence[str]
+    crowded: CrowdedKeys | None
+    row_count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], *, unit: Sequence[str] = ()) -> Self:
+        """Size up the rows. Crowds are looked for by the columns in `unit`, or else by the keys."""
+        return cls(keys, find_crowded(rows, unit or keys), rows.count())
+
+    def apply(self, rows: DataFrame, compute: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+        """Like `by_size`. Crowded keys aren't gathered, so an aggregate first shrinks them."""
+
+        def arranged(some: DataFrame, is_crowded: bool) -> DataFrame:
+            placed = some if is_crowded else gathered(some, self.keys, self.row_count)
+            return compute(placed, is_crowded)
+
+        return by_size(rows, self.crowded, arranged)

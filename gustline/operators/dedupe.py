@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.stats import total
-from gustline.operators.crowding import CrowdedKeys, gathered
+from gustline.operators.crowding import CrowdedKeys, Gathering, gathered
 from gustline.session import CROWD_ROWS, shuffle_partitions
 
 COPIES = "duplicate_count"
@@ -44,7 +44,12 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) ->
 
 
 def merge_latest(
-    stored: DataFrame, copies: DataFrame, keys: Sequence[str], recency: Sequence[str], load_no: int
+    stored: DataFrame,
+    copies: DataFrame,
+    keys: Sequence[str],
+    recency: Sequence[str],
+    load_no: int,
+    gathering: Gathering | None = None,
 ) -> DataFrame:
     """Let a further load's copies compete with stored winners, and add them to the counts.
 
@@ -53,16 +58,20 @@ def merge_latest(
     """
     winner = latest_copy(recency, [name for name in copies.columns if name not in keys])
     added = F.when(F.max(LAST_LOAD) >= load_no, 0).otherwise(F.count_if(F.isnull(LAST_LOAD)))
-    return (
-        stored.unionByName(copies, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(
-            winner.alias("winner"),
-            (total(COPIES) + added).alias(COPIES),
-            F.greatest(F.max(LAST_LOAD), F.lit(load_no)).alias(LAST_LOAD),
+
+    def merged(rows: DataFrame, _: bool) -> DataFrame:
+        return (
+            rows.groupBy(*keys)
+            .agg(
+                winner.alias("winner"),
+                (total(COPIES) + added).alias(COPIES),
+                F.greatest(F.max(LAST_LOAD), F.lit(load_no)).alias(LAST_LOAD),
+            )
+            .select(*keys, "winner.*", COPIES, LAST_LOAD)
         )
-        .select(*keys, "winner.*", COPIES, LAST_LOAD)
-    )
+
+    both = stored.unionByName(copies, allowMissingColumns=True)
+    return gathering.apply(both, merged) if gathering else merged(both, False)
 
 
 def mark_latest(

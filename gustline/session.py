@@ -33,6 +33,10 @@ _PREFERRED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Logger files are a few KB, and telemetry compresses so well that 4 MB is a million rows.
     "spark.sql.files.openCostInBytes": "256k",
+    # Writing a table's parts sorts each task's rows, which should fit in memory.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    # A task that writes to only a few folders needn't sort its rows at all.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
     # A Python worker keeps the memory of its largest batch, and 10,000 texts make a large one.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # The status board's state grows with the fleet, so it belongs on disk rather than on the heap.

@@ -1,5 +1,6 @@
 """The few file-system calls that the DataFrame API lacks, for any store that Spark can read."""
 
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -69,7 +70,7 @@ class TemporaryFolder:
 
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system for a path, and its own form of the path."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = _hadoop_class(spark._jvm, "Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
@@ -77,4 +78,10 @@ def _entries(spark: SparkSession, folder: str, pattern: str):
     file_system, target = resolve(spark, folder)
     if not file_system.exists(target):
         return []
-    return file_system.listStatus(target, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return file_system.listStatus(target, _hadoop_class(spark._jvm, "GlobFilter")(pattern))
+
+
+@cache
+def _hadoop_class(jvm, name: str):
+    """Looking a class up takes far longer than the call that it is needed for."""
+    return getattr(jvm, f"org.apache.hadoop.fs.{name}")

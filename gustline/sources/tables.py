@@ -26,6 +26,10 @@ _PLACEHOLDERS = {"date": "1970-01-01", "int": "0", "string": "none"}
 _RANGE = "turbine_range"
 _RANGE_BITS, _RANGES = 12, 256
 
+# A block is one such run of ids. Rows shuffled by block and day lie together as their parts do.
+BLOCK = "turbine_block"
+BLOCK_DAY = [BLOCK, DAY]
+
 
 def quoted(*parts: str) -> str:
     """A multi-part SQL name whose parts may hold any character."""
@@ -37,6 +41,11 @@ def days_of(rows: DataFrame) -> list[date]:
     return sorted(row[DAY] for row in rows.select(DAY).distinct().collect())
 
 
+def with_block(rows: DataFrame) -> DataFrame:
+    """Add the number of each row's block of turbines."""
+    return rows.withColumn(BLOCK, F.shiftright("turbine_id", _RANGE_BITS))
+
+
 def parts_of(rows: DataFrame, by: Sequence[str] = (DAY,)) -> list[str]:
     """The parts in which rows belong, such as `measurement_date=2025-03-10/turbine_range=0`."""
     ranged, partitions = _laid_out(rows, by)
@@ -110,10 +119,15 @@ class Table:
         else:
             self._save(rows, [])
 
-    def overwrite(self, rows: DataFrame, *, by: Sequence[str] = ()) -> None:
-        """Replace the table, schema included. `by` lays it out to be revised part by part."""
+    def overwrite(self, rows: DataFrame, *, by: Sequence[str] = (), grouped: bool = False) -> None:
+        """Replace the table, schema included. `by` lays it out to be revised part by part.
+
+        Args:
+            grouped: Whether each part's rows lie in few tasks already, and so need no shuffle.
+        """
         ranged, partitions = _laid_out(rows, by)
-        self._save(ranged.hint("rebalance", *partitions) if by else rows, partitions)
+        is_placed = grouped or not by
+        self._save(ranged if is_placed else ranged.hint("rebalance", *partitions), partitions)
 
     def put_load(self, rows: DataFrame, column: str, load: int | str) -> None:
         """Add the rows of one load as a partition, in place of any earlier attempt at that load.
@@ -140,22 +154,29 @@ class Table:
         )
 
     def replace_parts(
-        self, rows: DataFrame, *, by: Sequence[str] = (DAY,), covering: Iterable[str] = ()
+        self,
+        rows: DataFrame,
+        *,
+        by: Sequence[str] = (DAY,),
+        covering: Iterable[str] = (),
+        grouped: bool = False,
     ) -> None:
         """Replace the parts that occur in `rows` and leave the files of all others as they are.
 
         Args:
             rows: The whole new content of these parts. It may be derived from this table.
             covering: Parts that are to end up empty if they have no row.
+            grouped: Whether each part's rows lie in few tasks already, and so need no shuffle.
         """
         if not self.open_for_update():
-            self.overwrite(rows, by=by)
+            self.overwrite(rows, by=by, grouped=grouped)
             return
         ranged, partitions = _laid_out(rows, by)
         if unmatched := set(ranged.columns) ^ set(self._stored().columns):
             raise ValueError(f"rows and table {self.name} differ in {', '.join(sorted(unmatched))}")
         with self._staging.attempt(whole=False) as path:
-            parts = self._write(ranged.hint("rebalance", *partitions), partitions, path)
+            placed = ranged if grouped else ranged.hint("rebalance", *partitions)
+            parts = self._write(placed, partitions, path)
             for part in sorted(set(covering).difference(parts)):
                 if parts:
                     storage.create_folder(self.spark, f"{path}/{part}")

@@ -1,19 +1,23 @@
 """Streams of raw rows: validation, and the latest copy of each turbine-hour."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.operators.dedupe import LAST_LOAD, keep_latest, merge_latest
-from gustline.plans.silver import RECENCY
+from gustline.operators.crowding import Gathering
+from gustline.operators.dedupe import COPIES, LAST_LOAD, keep_latest, merge_latest
+from gustline.operators.turbine_days import TurbineDays
+from gustline.plans.silver import RECENCY, with_readings
 from gustline.plans.validation import check, quarantined
 from gustline.session import run_together
 from gustline.settings import Settings
 from gustline.sources.fleet import Fleet
-from gustline.sources.scratch import cached
-from gustline.sources.tables import Table, parts_of
+from gustline.sources.scratch import cached, materialize
+from gustline.sources.tables import BLOCK, BLOCK_DAY, Table, parts_of, with_block
 from gustline.sources.warehouse import Warehouse
 from gustline.streaming.runner import StreamRunner
-from gustline.telemetry import DATED_HOUR, LINEAGE, READINGS, TURBINE_HOUR
+from gustline.telemetry import DATED_HOUR, DAY, LINEAGE, READINGS, TURBINE_DAY, TURBINE_HOUR
 
 
 def accepted_table(warehouse: Warehouse) -> Table:
@@ -64,23 +68,36 @@ def keep_latest_readings(
     warehouse.create_schemas()
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch_copies(batch, fleet, settings)) as copies:
-            merge_copies(latest_readings_table(warehouse), copies, batch_no)
+        copies = batch_copies(batch, fleet, settings)
+        merge_copies(latest_readings_table(warehouse), copies, TurbineDays(copies), batch_no)
 
     runner.run(raw, write)
 
 
 def batch_copies(raw: DataFrame, fleet: Fleet, settings: Settings) -> DataFrame:
-    """The valid rows, with the texts that break ties, since a batch may end within a file."""
-    return check(raw, fleet, settings).where("is_valid").select(*DATED_HOUR, *RECENCY, *READINGS)
+    """Store the valid rows, with the texts that break ties, since a batch may end within a file."""
+    return materialize(check(raw, fleet, settings).where("is_valid").select(*DATED_HOUR, *RECENCY))
+
 
+def merge_copies(
+    winners: Table, copies: DataFrame, touched: TurbineDays, batch_no: int
+) -> list[str]:
+    """Merge `batch_copies` into a table of winners, and return the parts that they touch.
 
-def merge_copies(winners: Table, copies: DataFrame, batch_no: int) -> list[str]:
-    """Merge a cached batch of copies into a table of winners, and return the parts it touches."""
-    parts = parts_of(copies)
+    Only the copies and the winners of their turbine-days are shuffled, once.
+    """
+    parts, keys = parts_of(copies), [BLOCK, DAY, *TURBINE_HOUR]
+    copies = with_block(copies)
+    gathering = Gathering.of(copies, BLOCK_DAY, unit=TURBINE_DAY)
     if winners.open_for_update():
-        merged = merge_latest(winners.read_parts(parts), copies, DATED_HOUR, RECENCY, batch_no)
+        rivals, others = touched.split(winners.read_parts(parts))
+        gathering = replace(gathering, row_count=gathering.row_count + rivals.count())
+        rivals = with_block(rivals.drop(*READINGS))
+        merged = merge_latest(rivals, copies, keys, RECENCY, batch_no, gathering)
+        rows = with_readings(merged.drop(BLOCK)).unionByName(others)
     else:
-        merged = keep_latest(copies, DATED_HOUR, RECENCY).withColumn(LAST_LOAD, F.lit(batch_no))
-    winners.replace_parts(merged)
+        merged = gathering.apply(copies, lambda some, _: keep_latest(some, keys, RECENCY))
+        rows = with_readings(merged.drop(BLOCK)).withColumn(LAST_LOAD, F.lit(batch_no))
+    columns = (*DATED_HOUR, *RECENCY, *READINGS, COPIES, LAST_LOAD)
+    winners.replace_parts(rows.select(*columns), grouped=True)
     return parts

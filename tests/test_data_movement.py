@@ -4,11 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline import Fleet, Settings, preview
-from tests.building import at, line, raw_frame, values
+from gustline.operators.turbine_days import TurbineDays
+from gustline.streaming import anomalies
+from gustline.streaming.runner import StreamRunner, parquet_stream
+from tests.building import at, frame, line, raw_frame, values
 
 RUN = Settings()
 TURBINES, HOURS = 40, 72
 ROWS = TURBINES * HOURS
+ROWS_PER_DAY = TURBINES * 24
+LATE = line(1, 0, "9", loaded=101)
 
 
 @pytest.fixture
@@ -45,9 +50,42 @@ def shuffled(spark):
     return rows_shuffled_by
 
 
+@pytest.fixture
+def stream_twice(spark, warehouse, raw, fleet, shuffled, tmp_path):
+    """A function that gives the rows a stream shuffles for all of `raw`, then for one late row."""
+
+    def run(job) -> tuple[int, int]:
+        def resume() -> None:
+            stream = parquet_stream(spark, f"{tmp_path}/raw")
+            job(warehouse, stream, fleet, StreamRunner(f"{tmp_path}/progress"), RUN)
+
+        first = shuffled(resume)
+        raw_frame(spark, LATE).write.parquet(f"{tmp_path}/raw", mode="append")
+        return first, shuffled(resume)
+
+    return run
+
+
 def test_a_preview_cleans_its_rows_once(raw, fleet, shuffled):
     tables = preview(raw, fleet, RUN)
     assert ROWS <= shuffled(tables.anomalies.collect) < 2.5 * ROWS
     assert values(tables.summary, "window_start", "observed_count") == [
         (at(hour), 24) for hour in range(0, HOURS, 24) for _ in range(TURBINES)
     ]
+
+
+def test_a_late_row_raises_its_alert_without_shuffling_its_whole_day(warehouse, stream_twice):
+    _, late = stream_twice(anomalies.raise_early_alerts)
+    assert late < ROWS_PER_DAY / 2
+    alerts = anomalies.alerts_table(warehouse).read()
+    assert values(alerts, "turbine_id", "batch_no", "event") == [(1, 1, "confirmed")]
+
+
+def test_turbine_days_tell_all_ids_apart(spark, either_route):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 127, 2**63 - 1]
+    rows = [(turbine, at(hour).date()) for turbine in ids for hour in (0, 24, 48)]
+    nowhere, schema = [(None, at(0).date()), (1, None)], "turbine_id long, measurement_date date"
+    chosen = TurbineDays(frame(spark, schema, rows[::2] * 2 + nowhere))
+    inside, outside = chosen.split(frame(spark, schema, rows + nowhere))
+    assert values(inside) == rows[::2]
+    assert values(outside) == values(frame(spark, schema, rows[1::2] + nowhere))
