@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gustline import Fleet, Settings, preview
+from gustline import Fleet, Settings, preview, publish_silver
 from gustline.operators.turbine_days import TurbineDays
+from gustline.plans.silver import build_ledger
+from gustline.session import TASK_ROWS
 from gustline.streaming import anomalies
 from gustline.streaming.runner import StreamRunner, parquet_stream
 from tests.building import at, frame, line, raw_frame, values
@@ -89,3 +91,16 @@ def test_turbine_days_tell_all_ids_apart(spark, either_route):
     inside, outside = chosen.split(frame(spark, schema, rows + nowhere))
     assert values(inside) == rows[::2]
     assert values(outside) == values(frame(spark, schema, rows[1::2] + nowhere))
+
+
+def test_publishing_the_cleaned_tables_takes_no_second_shuffle(warehouse, raw, fleet, shuffled):
+    assert shuffled(lambda: publish_silver(warehouse, raw, fleet, RUN)) < 1.25 * ROWS
+    measurements = warehouse.measurements.read()
+    assert measurements.count() == ROWS
+    assert len(measurements.inputFiles()) == HOURS / 24
+
+
+def test_more_rows_are_cleaned_by_more_tasks(spark, raw, fleet, set_conf):
+    set_conf({TASK_ROWS.key: str(HOURS)})
+    tasks = build_ledger(raw, fleet, RUN).rdd.getNumPartitions()
+    assert tasks == max(TURBINES, spark.sparkContext.defaultParallelism)
