@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gustline import Fleet, Settings, preview, publish_silver
+from gustline import Fleet, Settings, merge_load, preview, publish_silver
 from gustline.operators.turbine_days import TurbineDays
+from gustline.plans.queries import loaded_warehouse
 from gustline.plans.silver import build_ledger
 from gustline.session import TASK_ROWS
 from gustline.streaming import anomalies
@@ -104,3 +105,9 @@ def test_more_rows_are_cleaned_by_more_tasks(spark, raw, fleet, set_conf):
     set_conf({TASK_ROWS.key: str(HOURS)})
     tasks = build_ledger(raw, fleet, RUN).rdd.getNumPartitions()
     assert tasks == max(TURBINES, spark.sparkContext.defaultParallelism)
+
+
+def test_a_merge_shuffles_no_measurements_of_other_turbines(spark, raw, fleet, shuffled):
+    warehouse, late = loaded_warehouse(raw, fleet), raw_frame(spark, LATE)
+    assert shuffled(lambda: merge_load(warehouse, late, fleet, "late", RUN)) < ROWS_PER_DAY / 2
+    assert values(warehouse.measurements.read(), "power_output") == [1.5] * (ROWS - 1) + [9]
