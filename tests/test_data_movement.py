@@ -8,6 +8,7 @@ from gustline.operators.turbine_days import TurbineDays
 from gustline.plans.queries import loaded_warehouse
 from gustline.plans.silver import build_ledger
 from gustline.session import TASK_ROWS
+from gustline.sources.tables import Table
 from gustline.streaming import anomalies
 from gustline.streaming.runner import StreamRunner, parquet_stream
 from tests.building import at, frame, line, raw_frame, values
@@ -111,3 +112,22 @@ def test_a_merge_shuffles_no_measurements_of_other_turbines(spark, raw, fleet, s
     warehouse, late = loaded_warehouse(raw, fleet), raw_frame(spark, LATE)
     assert shuffled(lambda: merge_load(warehouse, late, fleet, "late", RUN)) < ROWS_PER_DAY / 2
     assert values(warehouse.measurements.read(), "power_output") == [1.5] * (ROWS - 1) + [9]
+
+
+def test_a_failed_run_and_its_repeat_take_one_shuffle_each(
+    warehouse, raw, fleet, shuffled, monkeypatch
+):
+    write = Table._write
+
+    def write_then_fail(*args):
+        write(*args)
+        raise OSError("a failure made up for the test")
+
+    def fail_and_repeat() -> None:
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+            patch.setattr(Table, "_write", write_then_fail)
+            publish_silver(warehouse, raw, fleet, RUN)
+        publish_silver(warehouse, raw, fleet, RUN)
+
+    assert shuffled(fail_and_repeat) < 2.5 * ROWS
+    assert warehouse.measurements.read().count() == ROWS
