@@ -131,3 +131,10 @@ def test_a_failed_run_and_its_repeat_take_one_shuffle_each(
 
     assert shuffled(fail_and_repeat) < 2.5 * ROWS
     assert warehouse.measurements.read().count() == ROWS
+
+
+def test_days_without_null_readings_are_averaged_where_they_lie(warehouse, stream_twice):
+    first, _ = stream_twice(anomalies.keep_anomalies)
+    assert first < 1.25 * ROWS
+    counts = values(anomalies.live_anomalies_table(warehouse).read(), "observed_count")
+    assert counts == [24] * (ROWS // 24)
