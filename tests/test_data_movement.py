@@ -9,7 +9,7 @@ from gustline.plans.queries import loaded_warehouse
 from gustline.plans.silver import build_ledger
 from gustline.session import TASK_ROWS
 from gustline.sources.tables import Table
-from gustline.streaming import anomalies
+from gustline.streaming import anomalies, cleaning
 from gustline.streaming.runner import StreamRunner, parquet_stream
 from tests.building import at, frame, line, raw_frame, values
 
@@ -138,3 +138,11 @@ def test_days_without_null_readings_are_averaged_where_they_lie(warehouse, strea
     assert first < 1.25 * ROWS
     counts = values(anomalies.live_anomalies_table(warehouse).read(), "observed_count")
     assert counts == [24] * (ROWS // 24)
+
+
+def test_a_batch_shuffles_only_its_copies_and_their_rivals(warehouse, stream_twice):
+    first, late = stream_twice(cleaning.keep_latest_readings)
+    assert first < 1.25 * ROWS
+    assert late < ROWS_PER_DAY / 4
+    latest = cleaning.latest_readings_table(warehouse).read()
+    assert values(latest, "power_output", "duplicate_count") == [(1.5, 1)] * (ROWS - 1) + [(9, 2)]
