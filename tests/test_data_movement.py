@@ -7,7 +7,7 @@ from gustline import Fleet, Settings, merge_load, preview, publish_silver
 from gustline.operators.turbine_days import TurbineDays
 from gustline.plans.queries import loaded_warehouse
 from gustline.plans.silver import build_ledger
-from gustline.session import TASK_ROWS
+from gustline.session import BROADCAST_BYTES, TASK_ROWS
 from gustline.sources.tables import Table
 from gustline.streaming import anomalies, cleaning
 from gustline.streaming.runner import StreamRunner, parquet_stream
@@ -146,3 +146,13 @@ def test_a_batch_shuffles_only_its_copies_and_their_rivals(warehouse, stream_twi
     assert late < ROWS_PER_DAY / 4
     latest = cleaning.latest_readings_table(warehouse).read()
     assert values(latest, "power_output", "duplicate_count") == [(1.5, 1)] * (ROWS - 1) + [(9, 2)]
+
+
+def test_a_load_for_many_turbines_shuffles_only_the_day_it_touches(
+    spark, raw, fleet, shuffled, set_conf
+):
+    warehouse = loaded_warehouse(raw.union(raw), fleet)
+    card = raw_frame(spark, *(line(turbine + 1, 0, "9", loaded=101) for turbine in range(20)))
+    set_conf({BROADCAST_BYTES.key: "200", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert shuffled(lambda: merge_load(warehouse, card, fleet, "card", RUN)) < 1.5 * ROWS
+    assert warehouse.rejects.read().count() == ROWS + 20
