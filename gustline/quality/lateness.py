@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from gustline.functions.clock import hours_between
 from gustline.functions.stats import total
-from gustline.operators.crowding import by_size, find_crowded
+from gustline.operators.crowding import Gathering, by_size, find_crowded
 from gustline.operators.dedupe import keep_latest, latest_copy
 from gustline.operators.peers import judge_against_peers
 from gustline.operators.running import Running, with_running
 from gustline.plans import gold, silver
 from gustline.settings import Settings
 from gustline.sources.scratch import materialize
-from gustline.telemetry import AVERAGE, DATED_HOUR, DAY, READINGS, TURBINE_HOUR
+from gustline.telemetry import AVERAGE, DATED_HOUR, DAY, READINGS, TURBINE_DAY, TURBINE_HOUR
 
 _EDITIONS = ("early", "final")
 _NEGLIGIBLE_MW = 1e-9
@@ -126,22 +126,30 @@ def find_restatements(
     """The turbine-windows whose count, average or flag changed through rows that came late.
 
     The early figures use only rows ingested less than `deadline_hours` after their day began.
-    One pass over the rows finds each hour's early and final winner.
+    One shuffle of the rows finds and fills each hour's early and final winner.
     """
     day_start = F.date_trunc("day", "timestamp")
     is_in_time = hours_between(day_start, "ingestion_timestamp") < deadline_hours
-    winners = (
-        silver.valid_copies(checked)
-        .groupBy(*DATED_HOUR)
-        .agg(
-            latest_copy(silver.RECENCY, READINGS, among=is_in_time).alias("early"),
-            latest_copy(silver.RECENCY, READINGS).alias("final"),
-        )
-        .unpivot(DATED_HOUR, list(_EDITIONS), "edition", "winner")
-        .where(F.isnotnull("winner"))
-        .select(*DATED_HOUR, "edition", *(f"winner.{reading}" for reading in READINGS))
+    # Unlike `unpivot`, a generator lets Spark know that the rows stay in their partitions.
+    editions = F.array(
+        *(F.struct(F.lit(name).alias("edition"), F.col(name).alias("winner")) for name in _EDITIONS)
     )
-    averages = gold.window_averages(silver.complete(winners, "edition"), settings, "edition")
+
+    def averaged(copies: DataFrame, _: bool) -> DataFrame:
+        winners = (
+            copies.groupBy(*DATED_HOUR)
+            .agg(
+                latest_copy(silver.RECENCY, [], among=is_in_time).alias("early"),
+                latest_copy(silver.RECENCY, []).alias("final"),
+            )
+            .select(*DATED_HOUR, F.inline(editions))
+            .where(F.isnotnull("winner"))
+            .select(*DATED_HOUR, "edition", "winner.*")
+        )
+        measurements = silver.complete(silver.with_readings(winners), "edition")
+        return gold.window_averages(measurements, settings, "edition")
+
+    averages = Gathering.of(checked, TURBINE_DAY).apply(silver.valid_copies(checked), averaged)
     peers = ["edition", "window_start"]
     judged = judge_against_peers(materialize(averages), peers, AVERAGE, settings.sigma)
 

@@ -7,6 +7,8 @@ from gustline import Fleet, Settings, merge_load, preview, publish_silver
 from gustline.operators.turbine_days import TurbineDays
 from gustline.plans.queries import loaded_warehouse
 from gustline.plans.silver import build_ledger
+from gustline.plans.validation import check
+from gustline.quality import lateness
 from gustline.session import BROADCAST_BYTES, TASK_ROWS
 from gustline.sources.tables import Table
 from gustline.streaming import anomalies, cleaning
@@ -156,3 +158,8 @@ def test_a_load_for_many_turbines_shuffles_only_the_day_it_touches(
     set_conf({BROADCAST_BYTES.key: "200", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert shuffled(lambda: merge_load(warehouse, card, fleet, "card", RUN)) < 1.5 * ROWS
     assert warehouse.rejects.read().count() == ROWS + 20
+
+
+def test_both_editions_of_a_report_take_one_shuffle(raw, fleet, shuffled):
+    checked = check(raw, fleet, RUN)
+    assert shuffled(lambda: lateness.find_restatements(checked, RUN).collect()) < 1.25 * ROWS
