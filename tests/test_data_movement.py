@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gustline import Fleet, Settings, merge_load, preview, publish_silver
 from gustline.operators.turbine_days import TurbineDays
+from gustline.plans.bronze import distinct_lines
 from gustline.plans.queries import loaded_warehouse
 from gustline.plans.silver import build_ledger
 from gustline.plans.validation import check
@@ -163,3 +164,11 @@ def test_a_load_for_many_turbines_shuffles_only_the_day_it_touches(
 def test_both_editions_of_a_report_take_one_shuffle(raw, fleet, shuffled):
     checked = check(raw, fleet, RUN)
     assert shuffled(lambda: lateness.find_restatements(checked, RUN).collect()) < 1.25 * ROWS
+
+
+def test_compaction_keeps_the_lines_of_a_file_and_day_together(raw, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lines = distinct_lines(raw.union(raw)).withColumn("task", F.spark_partition_id()).collect()
+    assert [row.copy_count for row in lines] == [2] * ROWS
+    places = {(row.source_file, row.timestamp[:10], row.task) for row in lines}
+    assert len(places) == len({place[:2] for place in places})
