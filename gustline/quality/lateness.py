@@ -92,25 +92,26 @@ def trace_reading_history(checked: DataFrame) -> DataFrame:
     An unchanged resend starts no version; a return to earlier values does.
     """
     arrival, *tie_breaks = silver.RECENCY
-    copies = checked.where("is_valid").select(
-        *TURBINE_HOUR, *silver.RECENCY, F.struct(*READINGS).alias("state")
-    )
-    states = keep_latest(copies, [*TURBINE_HOUR, arrival], tie_breaks).select(
-        *TURBINE_HOUR, F.col(arrival).alias("valid_from"), "state"
-    )
 
-    def number(rows: DataFrame, is_crowded: bool) -> DataFrame:
+    def number(copies: DataFrame, is_crowded: bool) -> DataFrame:
         def running(rows: DataFrame, **columns: Running) -> DataFrame:
-            return with_running(rows, TURBINE_HOUR, ["valid_from"], columns, in_blocks=is_crowded)
+            return with_running(rows, DATED_HOUR, ["valid_from"], columns, in_blocks=is_crowded)
 
-        compared = running(rows, previous=Running("max", F.struct("valid_from", "state"), "before"))
+        winners = silver.with_readings(keep_latest(copies, [*DATED_HOUR, arrival], tie_breaks))
+        states = winners.select(
+            *DATED_HOUR, F.col(arrival).alias("valid_from"), F.struct(*READINGS).alias("state")
+        )
+        dated_state = F.struct("valid_from", "state")
+        compared = running(states, previous=Running("max", dated_state, "before"))
         return running(
             compared.where(~F.equal_null("previous.state", "state")).drop("previous"),
             earlier_versions=Running("sum", F.lit(1), "before"),
             valid_to=Running("min", "valid_from", "after"),
         )
 
-    return by_size(states, find_crowded(checked, TURBINE_HOUR), number).select(
+    valid = checked.where("is_valid").select(*DATED_HOUR, *silver.RECENCY)
+    versions = Gathering.of(checked, TURBINE_DAY).apply(valid, number)
+    return versions.select(
         *TURBINE_HOUR,
         (F.zeroifnull("earlier_versions") + 1).cast("int").alias("version_no"),
         "state.*",

@@ -172,3 +172,8 @@ def test_compaction_keeps_the_lines_of_a_file_and_day_together(raw, set_conf):
     assert [row.copy_count for row in lines] == [2] * ROWS
     places = {(row.source_file, row.timestamp[:10], row.task) for row in lines}
     assert len(places) == len({place[:2] for place in places})
+
+
+def test_the_history_of_readings_takes_one_shuffle(raw, fleet, shuffled):
+    checked = check(raw, fleet, RUN)
+    assert shuffled(lambda: lateness.trace_reading_history(checked).collect()) < 1.25 * ROWS
