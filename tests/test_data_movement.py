@@ -177,3 +177,8 @@ def test_compaction_keeps_the_lines_of_a_file_and_day_together(raw, set_conf):
 def test_the_history_of_readings_takes_one_shuffle(raw, fleet, shuffled):
     checked = check(raw, fleet, RUN)
     assert shuffled(lambda: lateness.trace_reading_history(checked).collect()) < 1.25 * ROWS
+
+
+def test_the_settlement_of_days_takes_one_shuffle(raw, fleet, shuffled):
+    checked = check(raw, fleet, RUN)
+    assert shuffled(lambda: lateness.measure_settlement(checked).collect()) < 1.25 * ROWS
