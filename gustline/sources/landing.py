@@ -5,7 +5,6 @@ whose columns are reordered. Files are therefore read as lines, which keeps larg
 and each line is joined to the layout that its file's header describes.
 """
 
-import re
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
@@ -16,6 +15,7 @@ from gustline.functions.csv_text import header_names, split_fields
 from gustline.operators.lookup import join_lookup
 from gustline.sources import storage
 from gustline.sources.scratch import cached
+from gustline.sources.storage import without_wildcards
 from gustline.telemetry import RESCUED, TEXT_FIELDS
 
 FILE_VERSION = ["source_file", "source_file_modified_at"]
@@ -29,16 +29,9 @@ class LandingFolder:
         self.path = path
         self._prefix = storage.absolute_path(spark, path).rstrip("/") + "/"
 
-    def stream_lines(self, files_per_batch: int) -> DataFrame:
-        """The lines of each path that the stream hasn't seen before."""
-        reader = self.spark.readStream.options(
-            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-        )
-        return self._lines(reader.text(_without_wildcards(self.path)))
-
     def read_lines(self, paths: Sequence[str]) -> DataFrame:
         """The lines of some files, named by the `path` that `versions` gives."""
-        return self._lines(self.spark.read.text([_without_wildcards(path) for path in paths]))
+        return self._lines(self.spark.read.text([without_wildcards(path) for path in paths]))
 
     def read_plain_lines(self, path: str) -> DataFrame:
         """The lines of one UTF-8 file whose name misleads Spark's text reader. It is read whole.
@@ -59,7 +52,7 @@ class LandingFolder:
     def versions(self) -> DataFrame:
         """The current version of every file that isn't empty. No content is read."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(_without_wildcards(self.path)).select(*self._version(), "path")
+        return reader.load(without_wildcards(self.path)).select(*self._version(), "path")
 
     def _lines(self, text: DataFrame) -> DataFrame:
         return text.select(
@@ -143,7 +136,3 @@ def _rescued_fields() -> Column:
 
 def _positional_name(index: Column) -> Column:
     return F.concat(F.lit("_c"), index.cast("string"))
-
-
-def _without_wildcards(path: str) -> str:
-    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)

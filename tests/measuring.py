@@ -4,11 +4,22 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+# A task sends up to this many bytes of metrics, even if it has no result.
+_METRICS_BYTES = 10_000
+
 
 def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
 
 
+def bytes_collected(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the results that tasks send back."""
+    return sum(
+        max(stage.resultSize() - _METRICS_BYTES * stage.numCompleteTasks(), 0)
+        for stage in _stages_of(spark, action)
+    )
+
+
 def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     first_job = context.dagScheduler().numTotalJobs()
