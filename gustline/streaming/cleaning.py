@@ -84,11 +84,11 @@ def merge_copies(
 ) -> list[str]:
     """Merge `batch_copies` into a table of winners, and return the parts that they touch.
 
-    Only the copies and the winners of their turbine-days are shuffled, once.
+    Only the copies and the winners of their turbine-days are shuffled, once and packed.
     """
     parts, keys = parts_of(copies), [BLOCK, DAY, *TURBINE_HOUR]
     copies = with_block(copies)
-    gathering = Gathering.of(copies, BLOCK_DAY, unit=TURBINE_DAY)
+    gathering = Gathering.of(copies, BLOCK_DAY, unit=TURBINE_DAY, packed=True)
     if winners.open_for_update():
         rivals, others = touched.split(winners.read_parts(parts))
         gathering = replace(gathering, row_count=gathering.row_count + rivals.count())

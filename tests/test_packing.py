@@ -8,6 +8,8 @@ import pytest
 from gustline import Fleet, Settings, publish_silver
 from gustline.operators.crowding import gathered
 from gustline.plans.validation import parse
+from gustline.streaming.cleaning import keep_latest_readings, latest_readings_table
+from gustline.streaming.runner import StreamRunner, parquet_stream
 from gustline.telemetry import DATED_HOUR, DAY, RAW_TEXTS, READINGS, TURBINE_DAY
 from tests.building import line, raw_frame, values
 from tests.measuring import bytes_shuffled
@@ -65,3 +67,14 @@ def test_cleaning_shuffles_its_lines_packed(spark, warehouse, raw, fleet):
     moved = bytes_shuffled(spark, lambda: publish_silver(warehouse, raw, fleet, RUN))
     assert moved < PACKED_BYTES * ROWS
     assert warehouse.measurements.read().count() == ROWS
+
+
+def test_a_stream_shuffles_its_copies_packed(spark, warehouse, raw, fleet, tmp_path):
+    stream, runner = parquet_stream(spark, f"{tmp_path}/raw"), StreamRunner(f"{tmp_path}/progress")
+
+    def keep() -> None:
+        keep_latest_readings(warehouse, stream, fleet, runner, RUN)
+
+    assert bytes_shuffled(spark, keep) < PACKED_BYTES * ROWS
+    latest = latest_readings_table(warehouse).read()
+    assert values(latest, "raw_power_output") == values(raw, "power_output")
