@@ -5,6 +5,7 @@ whose columns are reordered. Files are therefore read as lines, which keeps larg
 and each line is joined to the layout that its file's header describes.
 """
 
+import os
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from gustline.functions.csv_text import header_names, split_fields
 from gustline.operators.lookup import join_lookup
 from gustline.sources import storage
+from gustline.sources.listing import list_mounted
 from gustline.sources.scratch import cached
 from gustline.sources.storage import without_wildcards
 from gustline.telemetry import RESCUED, TEXT_FIELDS
@@ -50,7 +52,15 @@ class LandingFolder:
         return file.select(*self._version(), F.lit(True).alias("in_first_block"), lines)
 
     def versions(self) -> DataFrame:
-        """The current version of every file that isn't empty. No content is read."""
+        """The current version of every file that isn't empty. No content is read.
+
+        The listing of a mounted folder stays with the executors. Other stores are reached only by
+        Spark's readers, which gather it in one place.
+        """
+        address = storage.qualified(self.spark, self.path).rstrip("/") + "/"
+        if address.startswith("file:") and os.path.isdir(self._prefix):
+            files = list_mounted(self.spark, self._prefix).toDF(*FILE_VERSION)
+            return files.withColumn("path", F.concat(F.lit(address), "source_file"))
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return reader.load(without_wildcards(self.path)).select(*self._version(), "path")
 

@@ -1,11 +1,12 @@
 """How much of the landing folder's listing a run gathers in one place."""
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from gustline import Settings, ingest
+from gustline.sources.landing import FILE_VERSION, LandingFolder
 from gustline.sources.tables import Table
-from tests.building import HEADER, at, land
+from tests.building import HEADER, at, land, values
 from tests.measuring import bytes_collected
 
 FARMS, FILES = 40, 800
@@ -59,3 +60,30 @@ def test_a_stopped_run_and_its_restart_list_the_folder_once_each(
 
     assert bytes_collected(spark, stop_and_restart) < 2.5 * one_listing
     assert warehouse.raw.read().count() == FILES + 1
+
+
+def test_an_overwritten_file_is_found_without_gathering_the_listing(
+    spark, warehouse, landing, site, one_listing
+):
+    ingest(*site, Settings())
+    deliver(landing, 1, hour=1)
+    assert bytes_collected(spark, lambda: ingest(*site, Settings())) < one_listing / 4
+    assert warehouse.raw.read().count() == FILES + 1
+
+
+def test_a_mounted_folder_has_the_files_that_spark_finds_in_it(spark, tmp_path):
+    root = tmp_path / "100% a+b"
+    shown = ["a.csv", "b c/d/e/ü.csv", "_day=1/f.csv", "_g=2.csv"]
+    for name in [*shown, "_SUCCESS", ".h.csv", "_temporary/i.csv", ".j/k.csv", "l._COPYING_"]:
+        land(root, name, HEADER, modified=30.0001234)
+    land(root, "empty.csv")
+    land(tmp_path, "elsewhere/m.csv", HEADER)
+    (root / "linked").symlink_to(tmp_path / "elsewhere")
+    (root / "broken").symlink_to(tmp_path / "nowhere")
+
+    listed = LandingFolder(spark, str(root)).versions()
+    found = spark.read.load(str(root), "binaryFile", recursiveFileLookup=True)
+    assert values(listed, "source_file") == sorted([*shown, "linked/m.csv"])
+    assert values(listed, "path", FILE_VERSION[1]) == values(found, "path", "modificationTime")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        LandingFolder(spark, str(tmp_path / "nowhere")).versions()
