@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
-from gustline import Settings, ingest
+from gustline import Fleet, Settings, TaskFailed, ingest, run_job
 from gustline.sources.landing import FILE_VERSION, LandingFolder
 from gustline.sources.tables import Table
 from tests.building import HEADER, at, land, values
@@ -87,3 +87,16 @@ def test_a_mounted_folder_has_the_files_that_spark_finds_in_it(spark, tmp_path):
     assert values(listed, "path", FILE_VERSION[1]) == values(found, "path", "modificationTime")
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         LandingFolder(spark, str(tmp_path / "nowhere")).versions()
+
+
+def test_a_restarted_job_fetches_no_file_that_it_has_loaded(
+    spark, warehouse, site, one_listing, monkeypatch
+):
+    def run() -> None:
+        run_job(*site, Fleet.numbered(spark, 5 * FILES), Settings(run_id="first"))
+
+    with monkeypatch.context() as patch, pytest.raises(TaskFailed):
+        stop_after_writing(patch, warehouse.loaded_files)
+        run()
+    assert bytes_collected(spark, run) < one_listing / 4
+    assert warehouse.measurements.read().count() == warehouse.raw.read().count() == FILES
