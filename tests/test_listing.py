@@ -100,3 +100,13 @@ def test_a_restarted_job_fetches_no_file_that_it_has_loaded(
         run()
     assert bytes_collected(spark, run) < one_listing / 4
     assert warehouse.measurements.read().count() == warehouse.raw.read().count() == FILES
+
+
+def test_an_incremental_job_gathers_only_what_is_new(spark, warehouse, landing, site, one_listing):
+    def run() -> None:
+        run_job(*site, Fleet.numbered(spark, 5 * FILES), Settings(), incremental=True)
+
+    run()
+    deliver(landing, 1, hour=1)
+    assert bytes_collected(spark, run) < one_listing / 4
+    assert warehouse.measurements.read().count() == FILES + 1
