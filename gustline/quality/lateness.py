@@ -110,7 +110,7 @@ def trace_reading_history(checked: DataFrame) -> DataFrame:
         )
 
     valid = checked.where("is_valid").select(*DATED_HOUR, *silver.RECENCY)
-    versions = Gathering.of(checked, TURBINE_DAY).apply(valid, number)
+    versions = Gathering.of(checked, TURBINE_DAY, packed=True).apply(valid, number)
     return versions.select(
         *TURBINE_HOUR,
         (F.zeroifnull("earlier_versions") + 1).cast("int").alias("version_no"),

@@ -7,7 +7,8 @@ import pytest
 
 from gustline import Fleet, Settings, publish_silver
 from gustline.operators.crowding import gathered
-from gustline.plans.validation import parse
+from gustline.plans.validation import check, parse
+from gustline.quality.lateness import measure_settlement
 from gustline.streaming.cleaning import keep_latest_readings, latest_readings_table
 from gustline.streaming.runner import StreamRunner, parquet_stream
 from gustline.telemetry import DATED_HOUR, DAY, RAW_TEXTS, READINGS, TURBINE_DAY
@@ -78,3 +79,9 @@ def test_a_stream_shuffles_its_copies_packed(spark, warehouse, raw, fleet, tmp_p
     assert bytes_shuffled(spark, keep) < PACKED_BYTES * ROWS
     latest = latest_readings_table(warehouse).read()
     assert values(latest, "raw_power_output") == values(raw, "power_output")
+
+
+def test_the_settlement_of_days_shuffles_its_copies_packed(spark, raw, fleet):
+    days = measure_settlement(check(raw, fleet, RUN), waits=[28])
+    assert bytes_shuffled(spark, days.collect) < PACKED_BYTES * ROWS
+    assert values(days, "settled_hours") == [0, 0, TURBINES * 24]
