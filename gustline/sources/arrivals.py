@@ -23,7 +23,7 @@ def stream_arrivals(versions: DataFrame, log_path: str, files_per_batch: int) ->
     storage.create_folder(spark, log_path)
     pattern = storage.without_wildcards(log_path)
     logged = spark.read.schema(versions.schema).parquet(pattern)
-    with cached(versions.join(logged, FILE_VERSION, "left_anti")) as new:
+    with cached(versions.join(logged.hint("merge"), FILE_VERSION, "left_anti")) as new:
         if batches := math.ceil(new.count() / files_per_batch):
             writer = new.repartitionByRange(batches, *reversed(FILE_VERSION)).write
             writer.option("maxRecordsPerFile", files_per_batch).parquet(log_path, mode="append")

@@ -5,9 +5,11 @@ whose columns are reordered. Files are therefore read as lines, which keeps larg
 and each line is joined to the layout that its file's header describes.
 """
 
+import math
 import os
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from gustline.functions.csv_text import header_names, split_fields
 from gustline.operators.lookup import join_lookup
 from gustline.sources import storage
-from gustline.sources.listing import list_mounted
+from gustline.sources.listing import list_mounted, read_mounted
 from gustline.sources.scratch import cached
 from gustline.sources.storage import without_wildcards
 from gustline.telemetry import RESCUED, TEXT_FIELDS
@@ -30,6 +32,32 @@ class LandingFolder:
         self.spark = spark
         self.path = path
         self._prefix = storage.absolute_path(spark, path).rstrip("/") + "/"
+        self._address = storage.qualified(spark, path).rstrip("/") + "/"
+
+    def read_versions(self, versions: DataFrame) -> DataFrame | None:
+        """The lines of the files in some stored rows of `versions`, or None without such rows.
+
+        Spark's reader gathers the status of every file in one place, and loggers send very many.
+        So tasks read the small, plain files of a mounted folder themselves. The few of these that
+        `read_mounted` leaves out give no lines here, and need `read_lines`.
+        """
+        conf = self.spark._jconf
+        task_bytes = conf.filesMaxPartitionBytes()
+        is_small = (
+            F.lit(self._is_mounted())
+            & (F.col("length") <= min(conf.filesOpenCostInBytes(), task_bytes))
+            & F.lower("source_file").endswith(".csv")
+        )
+        small, parts = versions.where(is_small), []
+        count, length = small.agg(F.count("*"), F.sum("length")).first()
+        if count:
+            tasks = max(math.ceil(length / task_bytes), self.spark.sparkContext.defaultParallelism)
+            files = read_mounted(small.select("source_file"), self._prefix, min(tasks, count))
+            lines = _whole_file_lines(F.col("content").cast("string"))
+            parts.append(files.toDF(*FILE_VERSION, "content").select(*FILE_VERSION, *lines))
+        if paths := [path for (path,) in versions.where(~is_small).select("path").collect()]:
+            parts.append(self.read_lines(paths))
+        return reduce(DataFrame.union, parts) if parts else None
 
     def read_lines(self, paths: Sequence[str]) -> DataFrame:
         """The lines of some files, named by the `path` that `versions` gives."""
@@ -47,22 +75,23 @@ class LandingFolder:
             "fs.file.impl.disable.cache": "true",
         }
         file = self.spark.read.load(path, "binaryFile", **literally)
-        text = F.regexp_replace(F.validate_utf8(F.col("content").cast("string")), r"\A\uFEFF", "")
-        lines = F.explode(F.split(text, r"\r\n?|\n")).alias("line")
-        return file.select(*self._version(), F.lit(True).alias("in_first_block"), lines)
+        text = F.validate_utf8(F.col("content").cast("string"))
+        return file.select(*self._version(), *_whole_file_lines(text))
 
     def versions(self) -> DataFrame:
-        """The current version of every file that isn't empty. No content is read.
+        """The current version and `length` of every file that isn't empty. No content is read.
 
         The listing of a mounted folder stays with the executors. Other stores are reached only by
         Spark's readers, which gather it in one place.
         """
-        address = storage.qualified(self.spark, self.path).rstrip("/") + "/"
-        if address.startswith("file:") and os.path.isdir(self._prefix):
-            files = list_mounted(self.spark, self._prefix).toDF(*FILE_VERSION)
-            return files.withColumn("path", F.concat(F.lit(address), "source_file"))
+        if self._is_mounted():
+            files = list_mounted(self.spark, self._prefix).toDF(*FILE_VERSION, "length")
+            return files.withColumn("path", F.concat(F.lit(self._address), "source_file"))
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(without_wildcards(self.path)).select(*self._version(), "path")
+        return reader.load(without_wildcards(self.path)).select(*self._version(), "length", "path")
+
+    def _is_mounted(self) -> bool:
+        return self._address.startswith("file:") and os.path.isdir(self._prefix)
 
     def _lines(self, text: DataFrame) -> DataFrame:
         return text.select(
@@ -132,6 +161,11 @@ def text_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     return split.select(*known, _rescued_fields().alias(RESCUED), *FILE_VERSION)
 
 
+def _whole_file_lines(text: Column) -> list[Column]:
+    lines = F.split(F.regexp_replace(text, r"\A\uFEFF", ""), r"\r\n?|\n")
+    return [F.lit(True).alias("in_first_block"), F.explode(lines).alias("line")]
+
+
 def _rescued_fields() -> Column:
     width = F.size("spare_names")
 

@@ -1,29 +1,33 @@
-"""Listing a mounted folder tree on the executors, without gathering its names in one place."""
+"""Listing and reading a mounted folder on the executors, without gathering its names."""
 
 import os
 import re
 from collections.abc import Iterator
 from contextlib import suppress
 from functools import reduce
+from pathlib import Path
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.sources.scratch import materialize
 
 # The names that Spark's readers pass over: markers, checksums and unfinished copies.
 _HIDDEN = re.compile(r"\A\.|\A_[^=]*\Z|\._COPYING_\Z")
-# A folder has no time.
-_ENTRY = "name string, modified_millis long"
+# A folder has no time and no size.
+_ENTRY = "name string, modified_millis long, length long"
+_CONTENT = "name string, modified_millis long, content binary"
+# How Spark's readers report a file that they can't read.
+_READ_FAILED = "[FAILED_READ_FILE]"
 
 
 def list_mounted(spark: SparkSession, root: str) -> DataFrame:
-    """The `name` below `root` and the `modified_at` of every visible file that isn't empty.
+    """The `name` below `root`, `modified_at` and `length` of every visible file that isn't empty.
 
     Each level of the tree is one job, whose tasks share out its folders and store what they find.
     """
 
-    def entries(folder: Row) -> Iterator[tuple[str, int | None]]:
+    def entries(folder: Row) -> Iterator[tuple[str, int | None, int | None]]:
         # Whatever is moved away meanwhile is no longer part of the tree.
         with suppress(FileNotFoundError), os.scandir(os.path.join(root, folder.name)) as found:
             for entry in found:
@@ -32,9 +36,9 @@ def list_mounted(spark: SparkSession, root: str) -> DataFrame:
                 name = os.path.join(folder.name, os.fsencode(entry.name).decode(errors="replace"))
                 with suppress(FileNotFoundError):
                     if entry.is_dir():
-                        yield name, None
-                    elif entry.stat().st_size:
-                        yield name, entry.stat().st_mtime_ns // 1_000_000
+                        yield name, None, None
+                    elif length := entry.stat().st_size:
+                        yield name, entry.stat().st_mtime_ns // 1_000_000, length
 
     context, levels = spark.sparkContext, []
     folders = context.parallelize([Row(name="")], 1)
@@ -45,4 +49,34 @@ def list_mounted(spark: SparkSession, root: str) -> DataFrame:
             break
         folders = deeper.repartition(context.defaultParallelism).rdd
     files = reduce(DataFrame.union, levels).dropna()
-    return files.select("name", F.timestamp_millis("modified_millis").alias("modified_at"))
+    return files.select("name", _modified_at(), "length")
+
+
+def read_mounted(names: DataFrame, root: str, tasks: int) -> DataFrame:
+    """The `name`, `modified_at` and whole `content` of the small files with these names.
+
+    A file with a checksum beside it is left out, because only Spark's readers verify those. So is
+    one that has become empty.
+    """
+
+    def contents(row: Row) -> Iterator[tuple[str, int, bytes]]:
+        path = Path(root, row.name)
+        if os.path.exists(path.with_name(f".{path.name}.crc")):
+            return
+        try:
+            with path.open("rb") as file:
+                status = os.fstat(file.fileno())
+                content = file.read(status.st_size)
+        except OSError as error:
+            raise OSError(f"{_READ_FAILED} {error}") from error
+        if content:
+            yield row.name, status.st_mtime_ns // 1_000_000, content
+
+    # A task that is repeated must read the same files in the same order.
+    shares = names.toDF("name").repartition(tasks, "name").sortWithinPartitions("name")
+    files = names.sparkSession.createDataFrame(shares.rdd.flatMap(contents), _CONTENT)
+    return files.select("name", _modified_at(), "content")
+
+
+def _modified_at() -> Column:
+    return F.timestamp_millis("modified_millis").alias("modified_at")

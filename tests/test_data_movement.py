@@ -14,7 +14,9 @@ from gustline.session import BROADCAST_BYTES, TASK_ROWS
 from gustline.sources.tables import Table
 from gustline.streaming import anomalies, cleaning
 from gustline.streaming.runner import StreamRunner, parquet_stream
+from gustline.telemetry import DAY, TURBINE_HOUR
 from tests.building import at, frame, line, raw_frame, values
+from tests.measuring import bytes_collected
 
 RUN = Settings()
 TURBINES, HOURS = 40, 72
@@ -117,6 +119,22 @@ def test_a_merge_shuffles_no_measurements_of_other_turbines(spark, raw, fleet, s
     assert values(warehouse.measurements.read(), "power_output") == [1.5] * (ROWS - 1) + [9]
 
 
+@pytest.mark.parametrize("grouped", [True, False])
+def test_an_upsert_does_not_gather_its_keys(spark, warehouse, tmp_path, grouped):
+    count, table = 2000 * 24, warehouse.measurements
+    spark.range(0, count, 1, 1).select(
+        F.expr("id div 24").alias("turbine_id"),
+        F.timestamp_seconds(F.col("id") % 24 * 3600).alias("timestamp"),
+    ).withColumn(DAY, F.to_date("timestamp")).write.parquet(f"{tmp_path}/hours")
+    hours = spark.read.parquet(f"{tmp_path}/hours")
+    table.upsert(hours.withColumn("edition", F.lit(1)), TURBINE_HOUR)
+    changed = hours.where("turbine_id > 0").withColumn("edition", F.lit(2))
+
+    gathered = bytes_collected(spark, lambda: table.upsert(changed, TURBINE_HOUR, grouped=grouped))
+    assert gathered < count / 2
+    assert values(table.read().groupBy("edition").count()) == [(1, 24), (2, count - 24)]
+
+
 def test_a_failed_run_and_its_repeat_take_one_shuffle_each(
     warehouse, raw, fleet, shuffled, monkeypatch
 ):

@@ -1,11 +1,14 @@
 """How much of the landing folder's listing a run gathers in one place."""
 
+import gzip
+
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from gustline import Fleet, Settings, TaskFailed, ingest, run_job
-from gustline.sources.landing import FILE_VERSION, LandingFolder
+from gustline.sources.landing import FILE_VERSION, LandingFolder, file_layouts, numbered, text_rows
 from gustline.sources.tables import Table
+from gustline.telemetry import RESCUED, TEXT_FIELDS
 from tests.building import HEADER, at, land, values
 from tests.measuring import bytes_collected
 
@@ -110,3 +113,61 @@ def test_an_incremental_job_gathers_only_what_is_new(spark, warehouse, landing,
     deliver(landing, 1, hour=1)
     assert bytes_collected(spark, run) < one_listing / 4
     assert warehouse.measurements.read().count() == FILES + 1
+
+
+def test_loading_small_files_gathers_no_listing_of_them(spark, warehouse, site, one_listing):
+    assert bytes_collected(spark, lambda: ingest(*site, Settings())) < one_listing / 10
+    assert warehouse.raw.read().count() == FILES
+
+
+def test_small_files_give_the_rows_that_the_text_reader_gives(spark, tmp_path):
+    # The broken bytes are made up for the test.
+    contents = {
+        "ends.csv": b"timestamp,turbine_id\r\na,1\rb,2\n\nc,3\r\r\n",
+        "a b/100% \u00fc+.CSV": "\ufeffturbine_id\n\ufeff4\n5\x0b\x0c\x85\u20286".encode(),
+        "broken.csv": b'timestamp,odd\xff\n\xe2\x82\n"\xc3",\x00\xf0\x9f',
+        "late header.csv": b"\nturbine_id\n7",
+        "mark.csv": b"\xef\xbb\xbf",
+        "packed.csv.gz": gzip.compress(b"turbine_id\n8"),
+        "large.csv": b"turbine_id\n" + b"9" * 300_000,
+    }
+    (tmp_path / "a b").mkdir()
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+
+    def rows_of(read) -> list:
+        with numbered(read) as lines:
+            rows = text_rows(lines, file_layouts(lines))
+            return values(rows, *FILE_VERSION, *TEXT_FIELDS, RESCUED)
+
+    folder = LandingFolder(spark, str(tmp_path))
+    versions = folder.versions()
+    expected = rows_of(folder.read_lines(values(versions, "path")))
+    assert len(expected) == 11
+    assert rows_of(folder.read_versions(versions)) == expected
+
+
+@pytest.mark.parametrize("fault", ["removed", "checksum"])
+def test_a_small_file_that_cannot_be_read_is_reported(
+    spark, warehouse, tmp_path, monkeypatch, fault
+):
+    root, versions = tmp_path / "landing", LandingFolder.versions
+    spark.range(2, 3, 1, 1).toDF("turbine_id").write.csv(str(root), header=True)
+    (bad,) = root.glob("*.csv")
+    land(root, "good.csv", HEADER, "t,1")
+
+    def list_then_damage(folder: LandingFolder):
+        # The damage is made up for the test.
+        listed = versions(folder)
+        if fault == "removed":
+            bad.unlink()
+        else:
+            bad.write_bytes(b"turbine_id\n\xff\n")
+        return listed
+
+    if fault == "removed":
+        (root / f".{bad.name}.crc").unlink()
+    monkeypatch.setattr(LandingFolder, "versions", list_then_damage)
+    ingest(warehouse, str(root), str(tmp_path / "progress"), Settings())
+    assert values(warehouse.raw.read(), "turbine_id") == ["1"]
+    assert values(warehouse.unreadable_files.read(), "source_file") == [bad.name]
